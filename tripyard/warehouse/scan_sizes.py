@@ -1,0 +1,91 @@
+"""How much a question would read from each layout of a table, worked out from Parquet footers.
+
+A scan opens the files of the partitions in range, skips the row groups whose statistics rule them
+out, and reads only the question's columns from the others. No trip is read to find this out.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
+
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tripyard.operators.reshape import records
+from tripyard.schemas import DATE, INTEGER
+from tripyard.session import literal_rows
+from tripyard.sinks.tables import Table
+from tripyard.sources.parquet_files import map_footers
+from tripyard.warehouse.layout import DAY
+
+_ROW_GROUP = "rows bigint, columns map<string, struct<bytes: bigint, low: string, high: string>>"
+
+
+@dataclass(frozen=True)
+class Question:
+    """The columns that a query selects, its range of whole days, and integers that must match."""
+
+    name: str
+    selects: tuple[str, ...]
+    days: tuple[date, date] | None = None
+    equals: Mapping[str, int] = field(default_factory=dict)
+
+
+def compare_scans(
+    spark: SparkSession, layouts: Mapping[str, Table], time: str, questions: Sequence[Question]
+) -> DataFrame:
+    """Files, row groups, rows and bytes read per question and layout.
+
+    Days refer to the column `time`. `relative_bytes` compares each layout with the first.
+    """
+    costs = records(_cost(question, time) for question in questions)
+    totals = (
+        _row_groups(spark, layouts)
+        .select("layout", "path", "rows", F.inline(costs))
+        .groupBy("question", "layout")
+        .agg(
+            F.count_distinct(F.when(F.col("opened"), F.col("path"))).alias("files_opened"),
+            F.count_if("read").alias("row_groups_read"),
+            F.sum(F.when(F.col("read"), F.col("rows")).otherwise(0)).alias("rows_read"),
+            F.sum(F.when(F.col("read"), F.col("bytes")).otherwise(0)).alias("bytes_read"),
+        )
+    )
+    of_first_layout = F.when(F.col("layout") == next(iter(layouts)), F.col("bytes_read"))
+    baseline = F.max(of_first_layout).over(Window.partitionBy("question"))
+    return totals.withColumn("relative_bytes", F.try_divide("bytes_read", baseline))
+
+
+def _row_groups(spark: SparkSession, layouts: Mapping[str, Table]) -> DataFrame:
+    def describe(footer: pq.FileMetaData) -> list[dict]:
+        described = []
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            columns = []
+            for chunk in map(group.column, range(group.num_columns)):
+                figures = {"bytes": chunk.total_compressed_size}
+                if chunk.is_stats_set and chunk.statistics.has_min_max:
+                    figures |= {"low": str(chunk.statistics.min), "high": str(chunk.statistics.max)}
+                columns.append((chunk.path_in_schema, figures))
+            described.append({"rows": group.num_rows, "columns": columns})
+        return described
+
+    files = ((name, uri) for name, table in layouts.items() for uri in table.scan().inputFiles())
+    return map_footers(literal_rows(spark, files, "layout string, path string"), describe, _ROW_GROUP)
+
+
+def _cost(question: Question, time: str) -> dict[str, Column | str]:
+    chunks = F.col("columns")
+    needed = {*question.selects, *question.equals}
+    opened = read = F.lit(True)
+    if question.days:
+        first, last = question.days
+        needed.add(time)
+        folder = F.regexp_extract("path", f"/{DAY}=([^/]+)/[^/]+$", 1)
+        opened = (folder == "") | folder.try_cast(DATE).between(first, last)
+        low, high = (chunks[time][bound].cast(DATE) for bound in ("low", "high"))
+        read = opened & (low <= last) & (high >= first)
+    for column, value in question.equals.items():
+        low, high = (chunks[column][bound].cast(INTEGER) for bound in ("low", "high"))
+        read &= F.lit(value).between(low, high)
+    size = sum(chunks[column]["bytes"] for column in sorted(needed))
+    return {"question": question.name, "opened": opened, "read": read, "bytes": size}
