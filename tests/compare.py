@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with DuckDB's answer to the same question."""
+"""Looking at results: as rows, as plans, and beside DuckDB's answer to the same question."""
 
 import math
 from pathlib import Path
@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tripyard.sinks.tables import Table
 from tripyard.sources.dataset import TABLES, table_path
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -51,3 +52,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after running it, as adaptive execution left it."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scan_metric(frame: DataFrame, name: str) -> int:
+    """What Spark measures, such as `numFiles`, while it runs a plain filtered scan."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply(name).value()
+
+
+def files_of(table: Table) -> set[str]:
+    """The table's data files. Every write gives its files new names."""
+    return set(table.scan().inputFiles())

@@ -14,7 +14,7 @@ from tripyard.functions.numbers import exact_sum, to_cents
 from tripyard.functions.times import day_of, in_interval, next_month, on_days, seconds_between
 from tripyard.operators.joins import with_lookup
 from tripyard.operators.ranking import first_rows, largest, smallest
-from tripyard.operators.reshape import count_by
+from tripyard.operators.reshape import computed_once, count_by
 from tripyard.schemas import NUMBER, TEXT, Service
 from tripyard.sources.monthly import file_name
 
@@ -109,7 +109,7 @@ def overview(trips: DataFrame, service: Service, zones: DataFrame, day: date) ->
 
 def rows_per_file(trips: DataFrame, service: Service) -> DataFrame:
     """Rows per monthly CSV file, by its `filename`."""
-    name = file_name(service, F.col("file_month"), "csv").alias("filename")
+    name = computed_once(file_name(service, F.col("file_month"), "csv")).alias("filename")
     return count_by(trips, "file_month").select(name, "row_count")
 
 

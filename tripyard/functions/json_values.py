@@ -1,35 +1,46 @@
 """Strictly typed access to JSON text.
 
-`parse` turns text into a variant once; the other functions read from that variant. A value of the
-wrong JSON type is null rather than converted, so `"5"` is no number and `5.0` is no integer.
+A value of the wrong JSON type is null rather than converted, so `"5"` is no number and `5.0` is no
+integer. `parse_record` is the quick way to the numbers of a flat object. `parse` gives a variant,
+from which the other functions read values of any shape.
+
+Both parsers are one-row generators, to be selected as a column of their own. Filters cannot be
+pushed through a generator, which keeps Spark from parsing again for each use of the result.
+
+Spark stops reading after the first value in a text. To prove that nothing trails it, both parsers
+enclose the text in a document that ends with the text's length.
 """
 
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 from tripyard.functions.times import from_epoch_millis, parse_time
-from tripyard.schemas import INTEGER, NUMBER, TEXT, TIME
+from tripyard.schemas import INTEGER, NUMBER, TEXT, record
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse(text: Column) -> Column:
-    """The variant in `text`, or null unless the whole text is exactly one JSON value.
 
-    The result is a one-row generator, to be selected as a column of its own. Filters cannot be
-    pushed through a generator, which keeps Spark from parsing again for each use of the value.
-    """
-    # Spark stops reading after the first value. Enclosing the text in an array that ends with the
-    # text's length proves that nothing trails it.
+def parse_record(text: Column, schema: StructType) -> Column:
+    """The declared fields as a struct, or null unless the whole text is one JSON object."""
+    size = F.octet_length(text)
+    enclosed = F.concat(F.lit('{"record":'), text, F.lit(',"size":'), size.cast(TEXT), F.lit("}"))
+    parsed = F.from_json(enclosed, record(record=schema, size=INTEGER), _STANDARD_JSON)
+    return F.explode(F.transform(F.array(parsed), lambda one: F.when(one.size == size, one.record)))
+
+
+def parse(text: Column) -> Column:
+    """The variant in `text`, or null unless the whole text is one JSON value."""
     size = F.octet_length(text)
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast(TEXT), F.lit("]")))
+    enclosed = F.concat(F.lit("["), text, F.lit(","), size.cast(TEXT), F.lit("]"))
 
     def unwrap(pair: Column) -> Column:
         whole = F.try_variant_get(pair, "$[1]", "int") == size
         return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
 
-    return F.explode(F.transform(F.array(enclosed), unwrap))
+    return F.explode(F.transform(F.array(F.try_parse_json(enclosed)), unwrap))
 
 
 def field(document: Column, name: str) -> Column:
@@ -37,17 +48,14 @@ def field(document: Column, name: str) -> Column:
     return F.try_variant_get(document, f"$['{name}']", "variant")
 
 
-def fields(document: Column) -> Column:
-    """An object as a map from names to variants. Null for any other value."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+def field_in_any_case(document: Column, name: str) -> Column:
+    """Like `field`, ignoring ASCII case. The other names are searched only if `name` is absent."""
 
+    def is_spelling(key: Column, _value: Column) -> Column:
+        return F.translate(key, string.ascii_uppercase, string.ascii_lowercase) == name.lower()
 
-def fields_in_lower_case(document: Column) -> Column:
-    """Like `fields`, with ASCII letters in names lowered. Names must differ by more than case."""
-    return F.transform_keys(
-        fields(document),
-        lambda name, _: F.translate(name, string.ascii_uppercase, string.ascii_lowercase),
-    )
+    spellings = F.map_filter(F.try_variant_get(document, "$", "map<string,variant>"), is_spelling)
+    return F.coalesce(field(document, name), F.get(F.map_values(spellings), 0))
 
 
 def elements(value: Column) -> Column:
@@ -76,19 +84,6 @@ def as_text_time(value: Column) -> Column:
     return parse_time(value.try_cast(TEXT))
 
 
-def as_epoch_time(value: Column) -> Column:
-    """The UTC time of the value if it is an integer of epoch milliseconds."""
-    return from_epoch_millis(as_integer(value))
-
-
 def as_any_time(value: Column) -> Column:
-    """A time that may be given either as text or as epoch milliseconds."""
-    return F.coalesce(as_text_time(value), as_epoch_time(value))
-
-
-_READERS = {TEXT: as_text, INTEGER: as_integer, NUMBER: as_number, TIME: as_text_time}
-
-
-def as_type(value: Column, kind: DataType) -> Column:
-    """The value as the declared column type `kind`."""
-    return _READERS[kind](value)
+    """A time that is given either as such text or as an integer of epoch milliseconds."""
+    return F.coalesce(as_text_time(value), from_epoch_millis(as_integer(value)))

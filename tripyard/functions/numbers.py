@@ -5,15 +5,28 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripyard.schemas import INTEGER, NUMBER, TEXT
+from tripyard.schemas import AMOUNT, INTEGER, NUMBER, TEXT
 
 CODE_TEXT = r"\A *\d{1,9}(\.0)? *\z"
 
 
-def exact_sum(amount: Column | str) -> Column:
+def exact_amount(name: str) -> Column:
+    """A double column as `AMOUNT`, rounded half away from zero.
+
+    Spark's cast prints each double as text first. Nearly all amounts are a whole number of
+    thousandths, and those are converted by arithmetic instead.
+    """
+    thousandths, amount = f"rint({name} * 1000)", AMOUNT.simpleString()
+    return F.expr(
+        f"CASE WHEN abs({name}) < 1e10 AND {thousandths} / 1000 = {name} "
+        f"THEN CAST(CAST(bigint({thousandths}) AS decimal(14, 0)) * 0.001BD AS {amount}) "
+        f"ELSE CAST({name} AS {amount}) END AS {name}"
+    )
+
+
+def exact_sum(name: str) -> Column:
     """Sum doubles as decimals, so that the total does not depend on the order of the rows."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(column.try_cast("decimal(28,10)"))
+    return F.sum(F.col(name).try_cast("decimal(28,10)"))
 
 
 def to_cents(total: Column) -> Column:

@@ -5,10 +5,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions import json_values
+from tripyard.functions.json_values import (
+    as_integer,
+    as_number,
+    as_text,
+    as_text_time,
+    field_in_any_case,
+)
 from tripyard.functions.numbers import exact_sum, percentage, share, to_cents
-from tripyard.operators.reshape import computed_once, count_by
-from tripyard.schemas import INTEGER, NUMBER, TEXT, TIME
+from tripyard.operators.reshape import count_by
 from tripyard.sinks.tables import Table
 from tripyard.sources import pages
 from tripyard.sources.pages import Paging
@@ -16,18 +21,18 @@ from tripyard.workspace import temporary_folder
 
 log = logging.getLogger(__name__)
 
-# Each column with the field that the endpoints send for it, and its type.
+# Each column with the field that the endpoints send for it, and how that is read.
 RIDE_FIELDS = {
-    "vendor_name": ("vendor_name", TEXT),
-    "trip_pickup_date_time": ("Trip_Pickup_DateTime", TIME),
-    "trip_dropoff_date_time": ("Trip_Dropoff_DateTime", TIME),
-    "passenger_count": ("Passenger_Count", INTEGER),
-    "trip_distance": ("Trip_Distance", NUMBER),
-    "payment_type": ("Payment_Type", TEXT),
-    "fare_amt": ("Fare_Amt", NUMBER),
-    "tip_amt": ("Tip_Amt", NUMBER),
-    "tolls_amt": ("Tolls_Amt", NUMBER),
-    "total_amt": ("Total_Amt", NUMBER),
+    "vendor_name": ("vendor_name", as_text),
+    "trip_pickup_date_time": ("Trip_Pickup_DateTime", as_text_time),
+    "trip_dropoff_date_time": ("Trip_Dropoff_DateTime", as_text_time),
+    "passenger_count": ("Passenger_Count", as_integer),
+    "trip_distance": ("Trip_Distance", as_number),
+    "payment_type": ("Payment_Type", as_text),
+    "fare_amt": ("Fare_Amt", as_number),
+    "tip_amt": ("Tip_Amt", as_number),
+    "tolls_amt": ("Tolls_Amt", as_number),
+    "total_amt": ("Total_Amt", as_number),
 }
 
 CREDIT_CARD = "Credit"
@@ -35,12 +40,11 @@ CREDIT_CARD = "Credit"
 
 def typed_rides(records: DataFrame) -> DataFrame:
     """Replace the variant `record` by typed columns. Field names match whatever their case."""
-    named = computed_once(json_values.fields_in_lower_case(F.col("record")))
-    values = {
-        column: json_values.as_type(F.col("record")[field.lower()], kind)
-        for column, (field, kind) in RIDE_FIELDS.items()
-    }
-    return records.withColumn("record", named).withColumns(values).drop("record")
+    found, typed = {}, {}
+    for column, (field, read) in RIDE_FIELDS.items():
+        found[column] = field_in_any_case(F.col("record"), field)
+        typed[column] = read(F.col(column))
+    return records.withColumns(found).withColumns(typed).drop("record")
 
 
 def load_rides(endpoints: DataFrame, table: Table, paging: Paging = Paging()) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.keys import row_hash
@@ -19,7 +19,7 @@ from tripyard.sources.csv_files import read_csv
 from tripyard.sources.monthly import MonthlyFiles, file_name, source_month
 
 
-def unique_row_id(service: Service) -> Column:
+def unique_row_id(service: Service, separator: str = "") -> Column:
     """A trip's id: the hash of its vendor, times, locations, fare and distance."""
     return row_hash(
         F.col("vendorid"),
@@ -29,6 +29,41 @@ def unique_row_id(service: Service) -> Column:
         F.col("dolocationid"),
         plain_text(F.col("fare_amount")),
         plain_text(F.col("trip_distance")),
+        separator=separator,
+    )
+
+
+def with_identity(trips: DataFrame, service: Service, month: Column, extension: str) -> DataFrame:
+    """The service's columns, led by each row's id and the name of the file of `month`."""
+    return trips.select(
+        unique_row_id(service).alias("unique_row_id"),
+        file_name(service, month, extension).alias("filename"),
+        *service.schema.names,
+    )
+
+
+def shared_ids(trips: DataFrame, service: Service) -> DataFrame:
+    """The ids that several rows have, and how many of those rows a merge would leave out.
+
+    `distinct_trips` is above one where different values merely run together to the same text.
+    """
+    copies = count_by(
+        trips,
+        unique_row_id(service).alias("unique_row_id"),
+        unique_row_id(service, separator="|").alias("trip"),
+        "file_month",
+    )
+    first_file = F.min("file_month").over(Window.partitionBy("unique_row_id"))
+    left_out = F.when(F.col("file_month") > first_file, F.col("row_count")).otherwise(0)
+    return (
+        copies.withColumn("left_out", left_out)
+        .groupBy("unique_row_id")
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count_distinct("trip").alias("distinct_trips"),
+            F.sum("left_out").alias("rows_left_out"),
+        )
+        .where(F.col("row_count") > 1)
     )
 
 
@@ -88,13 +123,10 @@ class MonthlyMerge:
         return self._report(file_rows)
 
     def _identified(self, paths: list[str]) -> DataFrame:
-        service = self.service
-        return read_csv(self.database.spark, paths, service.schema).select(
-            unique_row_id(service).alias("unique_row_id"),
-            file_name(service, source_month(), self.files.extension).alias("filename"),
-            "*",
-            month_of(F.coalesce(service.pickup, service.dropoff)).alias("trip_month"),
-        )
+        service, extension = self.service, self.files.extension
+        trips = read_csv(self.database.spark, paths, service.schema)
+        month = month_of(F.coalesce(service.pickup, service.dropoff))
+        return with_identity(trips, service, source_month(), extension).withColumn("trip_month", month)
 
     def _report(self, file_rows: dict[str, int]) -> DataFrame:
         files = literal_rows(

@@ -1,16 +1,18 @@
 """Ingestion jobs fed from a dataset folder. Each call stores its tables in a new database."""
 
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripyard.ingest import api_rides, csv_load, metrics, validated
+from tripyard.ingest.monthly_merge import shared_ids, with_identity
 from tripyard.schemas import FOR_HIRE, GREEN, YELLOW
 from tripyard.sinks.jdbc import DatabaseTable
 from tripyard.sources import pages
 from tripyard.sources.dataset import read_table, read_trips, trips_table
-from tripyard.sources.jdbc import Connection, read_query
-from tripyard.workspace import new_database
+from tripyard.sources.jdbc import Connection, embedded_database, read_query
+from tripyard.workspace import materialize, new_database
 
 _PICKUP_LOCATION_FIGURES = """
 SELECT "pulocationid",
@@ -36,11 +38,26 @@ def csv_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_load.load_profile(read_table(spark, data_dir, "yellow_csv_lines"))
 
 
-def api_rides_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Time span, card share and tips of the rides in recorded endpoint pages."""
+def recorded_api_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rides in recorded endpoint pages, each feed up to its first empty page."""
     recorded = read_table(spark, data_dir, "api_pages")
     endings = pages.feed_endings(pages.with_status(recorded))
-    return api_rides.ride_summary(api_rides.typed_rides(pages.page_records(recorded, endings)))
+    return api_rides.typed_rides(pages.page_records(recorded, endings))
+
+
+def api_rides_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time span, card share and tips of those rides."""
+    return api_rides.ride_summary(recorded_api_rides(spark, data_dir))
+
+
+def trips_with_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips with the id and the file name that a monthly merge gives them."""
+    return with_identity(read_trips(spark, data_dir, GREEN), GREEN, F.col("file_month"), "csv")
+
+
+def shared_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that several yellow rows share, to see what a monthly merge would leave out."""
+    return shared_ids(read_trips(spark, data_dir, YELLOW), YELLOW)
 
 
 def validated_month_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,20 +75,24 @@ def load_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_load_and_query(
-    spark: SparkSession, data_dir: str, target: DatabaseTable | None = None
+    spark: SparkSession,
+    data_dir: str,
+    connection: Connection | None = None,
+    table: str = "green_trips",
+    batch_size: int = DatabaseTable.batch_size,
 ) -> DataFrame:
     """Replace a database table with the green trips and let it summarise each pickup location.
 
-    Without a `target`, an in-process database stands in, which works in a local session only.
+    Without a `connection`, an in-process database stands in, which only a local session can use.
     """
-    target = target or DatabaseTable(Connection.embedded(uuid.uuid4().hex), "green_trips")
-    target.replace(read_trips(spark, data_dir, GREEN))
-    figures = read_query(spark, target.connection, _PICKUP_LOCATION_FIGURES.format(table=target.name))
-    return figures.selectExpr(
-        "pulocationid",
-        "CAST(trips AS bigint)",
-        "CAST(long_trips AS bigint)",
-        "CAST(first_pickup AS timestamp_ntz)",
-        "CAST(last_pickup AS timestamp_ntz)",
-        "largest_tip",
-    )
+    with nullcontext(connection) if connection else embedded_database(spark) as database:
+        DatabaseTable(database, table, batch_size).replace(read_trips(spark, data_dir, GREEN))
+        figures = read_query(spark, database, _PICKUP_LOCATION_FIGURES.format(table=table))
+        return materialize(figures).selectExpr(
+            "pulocationid",
+            "CAST(trips AS bigint)",
+            "CAST(long_trips AS bigint)",
+            "CAST(first_pickup AS timestamp_ntz)",
+            "CAST(last_pickup AS timestamp_ntz)",
+            "largest_tip",
+        )

@@ -80,6 +80,40 @@ SELECT count(*) AS rides, min(trip_pickup_date_time) AS start_date,
 FROM ({API_RIDES})
 """
 
+
+def _with_row_ids(service: str, prefix: str) -> str:
+    return rf"""
+SELECT md5(array_to_string(parts, '')) AS unique_row_id,
+       strftime(file_month, '{service}_tripdata_%Y-%m.csv') AS filename, *
+FROM (
+    SELECT *, ['', vendorid::VARCHAR, strftime({prefix}_pickup_datetime, '%Y-%m-%d %H:%M:%S'),
+               strftime({prefix}_dropoff_datetime, '%Y-%m-%d %H:%M:%S'),
+               pulocationid::VARCHAR, dolocationid::VARCHAR,
+               regexp_replace(fare_amount::VARCHAR::DECIMAL(38, 20)::VARCHAR, '\.?0+$', ''),
+               regexp_replace(trip_distance::VARCHAR::DECIMAL(38, 20)::VARCHAR, '\.?0+$', '')
+           ] AS parts
+    FROM {service}_trips
+)
+"""
+
+
+YELLOW_ROW_IDS = _with_row_ids("yellow", "tpep")
+
+GREEN_ROW_IDS = _with_row_ids("green", "lpep")
+
+GREEN_TRIPS_WITH_IDS = f"SELECT * EXCLUDE (file_month, parts) FROM ({GREEN_ROW_IDS})"
+
+SHARED_ROW_IDS = f"""
+SELECT unique_row_id, count(*) AS row_count, count(DISTINCT parts) AS distinct_trips,
+       count(*) FILTER (place > 1) AS rows_left_out
+FROM (
+    SELECT *, rank() OVER (PARTITION BY unique_row_id ORDER BY file_month) AS place
+    FROM ({YELLOW_ROW_IDS})
+)
+GROUP BY ALL
+HAVING row_count > 1
+"""
+
 MONTH_VERDICTS = """
 WITH calendar AS (
     SELECT unnest(generate_series(min(file_month), max(file_month), INTERVAL 1 MONTH))::DATE AS month

@@ -19,7 +19,7 @@ PUBLISHED = "published"
 
 
 def published_table(database: Database, name: str) -> Table:
-    """A target for `publish_months`, which stages rows by month and so needs no second shuffle."""
+    """A target for `publish_months`, which stages rows by month and so needs no shuffle."""
     return database.table(name, by_column("file_month"), arranged=True)
 
 
@@ -61,8 +61,7 @@ def publish_months(
     spark = table.spark
     table.create(trips.schema)
     with temporary_folder(spark, "staged") as folder:
-        by_month = trips.hint("rebalance", "file_month")
-        by_month.write.partitionBy("file_month").parquet(f"{folder}/months")
+        trips.write.partitionBy("file_month").parquet(f"{folder}/months")
         staged = spark.read.schema(trips.schema).parquet(f"{folder}/months")
 
         checked = month_verdicts(staged, service, first, last)

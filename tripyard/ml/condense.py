@@ -1,0 +1,75 @@
+"""Shrinking any number of examples to a few weighted ones that fit exactly the same.
+
+The squared error of a linear model depends only on the first and second moments of its inputs.
+Examples that share their categories are therefore replaced by their mean, weighted by their
+number. That loses only the scatter of the numbers around those means, which is the same small
+matrix for every model. It is put back by splitting one weighted row into pairs around its mean.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from tripyard.ml.features import CATEGORICAL, LABEL, NUMERIC
+from tripyard.session import cached, literal_rows
+
+WEIGHT = "example_weight"
+
+_NUMBERS = (*NUMERIC, LABEL)
+_PAIRS = list(combinations_with_replacement(_NUMBERS, 2))
+_GROUP = (*CATEGORICAL, "_nulls")
+_COLUMNS = (*CATEGORICAL, *_NUMBERS, WEIGHT)
+
+
+@contextmanager
+def condensed(examples: DataFrame) -> Iterator[DataFrame]:
+    """Weighted rows on which every linear model has the squared error that it has on `examples`.
+
+    They come from one aggregation, which is cached for the length of the block.
+    """
+    with cached(_groups(examples)) as groups:
+        largest = F.max(F.struct(WEIGHT, *_GROUP, *_NUMBERS))
+        totals = (F.sum(F.col("_scatter")[pair]) for pair in range(len(_PAIRS)))
+        anchor, *scatter = groups.agg(largest, *totals).first()
+        rows = groups.select(*_COLUMNS)
+        if anchor is not None:
+            is_anchor = F.lit(True)
+            for name in _GROUP:
+                is_anchor &= F.col(name).eqNullSafe(anchor[name])
+            pairs = literal_rows(rows.sparkSession, _split(anchor, scatter), rows.schema.toDDL())
+            rows = groups.where(~is_anchor).select(*_COLUMNS).union(pairs.coalesce(1))
+        yield rows
+
+
+def _groups(examples: DataFrame) -> DataFrame:
+    """Size, means and scatter per combination of categories and of missing numbers."""
+    nulls = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(NUMERIC))
+    numbers = (f"double({name}) AS {name}" for name in _NUMBERS)
+    scatter = (f"zeroifnull(sum({a} * {b}) - sum({a}) * sum({b}) / count(*))" for a, b in _PAIRS)
+    return (
+        examples.selectExpr(*CATEGORICAL, *numbers, f"{nulls} AS _nulls")
+        .groupBy(*_GROUP)
+        .agg(
+            F.expr(f"double(count(*)) AS {WEIGHT}"),
+            F.expr(f"array({', '.join(scatter)}) AS _scatter"),
+            *(F.expr(f"sum({name}) / count(*) AS {name}") for name in _NUMBERS),
+        )
+    )
+
+
+def _split(anchor: Row, scatter: list[float]) -> Iterator[tuple]:
+    """Rows with the anchor's total weight and mean, and with the given scatter around that mean."""
+    matrix = np.zeros((len(_NUMBERS), len(_NUMBERS)))
+    matrix[np.triu_indices_from(matrix)] = scatter
+    spreads, directions = np.linalg.eigh(matrix, UPLO="U")
+
+    weight = anchor[WEIGHT] / (2 * len(_NUMBERS))
+    steps = (directions * np.sqrt(spreads.clip(min=0) / (2 * weight))).T
+    means = [anchor[name] for name in _NUMBERS]
+    for step in (*steps, *-steps):
+        numbers = (None if mean is None else mean + float(by) for mean, by in zip(means, step))
+        yield (*(anchor[name] for name in CATEGORICAL), *numbers, weight)

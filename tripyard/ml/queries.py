@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.ml import features, serving, training
-from tripyard.ml.training import Penalty, TrainingSet
+from tripyard.ml.training import Penalty
 from tripyard.schemas import YELLOW
 from tripyard.sources.dataset import read_table, read_trips
 from tripyard.workspace import new_database, new_folder
@@ -67,13 +67,12 @@ def tip_model_penalized_fit(
     spark: SparkSession, data_dir: str, penalty: Penalty = Penalty(l1=20.0, l2=10.0)
 ) -> DataFrame:
     """Fit all examples under a chosen penalty; return the weights and the objective they reach."""
-    examples = _examples(spark, data_dir)
-    model = TrainingSet.encode(examples).fit(penalty)
+    model, objective = training.fit_penalized(_examples(spark, data_dir), penalty)
     return (
         model.to_rows(spark)
         .fillna({"category": training.NULL_CATEGORY})
         .select("feature", "category", "weight")
-        .withColumn("objective", F.lit(training.objective(model, examples, penalty)))
+        .withColumn("objective", F.lit(objective))
     )
 
 

@@ -1,9 +1,10 @@
 """Fitting, validating and tuning the tip model with MLlib's linear regression.
 
-Up to 4,096 terms, MLlib reduces the examples to normal equations in one distributed pass. Beyond
-that it iterates over them. Either way only the terms, never the examples, are brought together.
+The examples are scanned once to condense them. Every fit and every trial then works on the
+condensed rows, whose number depends on the categories and not on the trips.
 """
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,11 +16,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.ml.condense import WEIGHT, condensed
 from tripyard.ml.features import CATEGORICAL, FEATURES, LABEL, NUMERIC
 from tripyard.ml.model import INTERCEPT, PREDICTION, Term, TipModel
 from tripyard.operators.joins import join_summary
 from tripyard.operators.reshape import count_by, summary_rows
-from tripyard.schemas import NUMBER
 from tripyard.session import cached, literal_rows, run_together
 
 NULL_CATEGORY = "null"
@@ -34,6 +35,11 @@ L2_CANDIDATES = (0.0, 0.1, 1.0, 10.0)
 # singular. A trace of L2 picks one of the equally good solutions.
 _SMALLEST_L2 = 1e-4
 
+_TRIAL_COLUMNS = (
+    "trial_id int, l1_reg double, l2_reg double, examples bigint, holdout_mse double, "
+    "overall_mse double, is_best boolean"
+)
+
 
 class Penalty(NamedTuple):
     """What is added to half the summed squared error: `l1 * sum|w| + l2 / 2 * sum(w^2)`."""
@@ -49,27 +55,32 @@ class Penalty(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples as vectors with one position per term, ready for any number of fits."""
+    """Condensed examples as vectors with one position per term, ready for any number of fits."""
 
     vectors: DataFrame
     terms: tuple[Term, ...]
-    size: int
+    size: float
     label_spread: float
 
     @classmethod
-    def encode(cls, examples: DataFrame) -> "TrainingSet":
-        """Learn the means and categories of the examples, and encode them by those."""
-        size, spread, *means = examples.agg(
-            F.count("*"), F.stddev_pop(LABEL), *(F.zeroifnull(F.avg(name)) for name in NUMERIC)
+    def encode(cls, rows: DataFrame) -> "TrainingSet":
+        """Learn the means and categories of condensed examples, and encode them by those."""
+        size, label_mean, label_square, *means = rows.agg(
+            F.sum(WEIGHT),
+            _weighted_mean(F.col(LABEL)),
+            _weighted_mean(F.col(LABEL) * F.col(LABEL)),
+            *(F.zeroifnull(_weighted_mean(F.col(name))) for name in NUMERIC),
         ).first()
         terms = [Term(name, "", 0.0, mean) for name, mean in zip(NUMERIC, means)]
         if not size:
-            return cls(examples, tuple(terms), 0, 0.0)
+            return cls(rows, tuple(terms), 0.0, 0.0)
 
-        counts = category_counts(examples).collect()
-        counts.sort(key=lambda row: (CATEGORICAL.index(row.feature), _label(row.category)))
-        terms += (Term(row.feature, row.category, 0.0, row.examples / size) for row in counts)
-        return cls(_vectors(examples, terms), tuple(terms), size, spread)
+        values = rows.unpivot(WEIGHT, list(CATEGORICAL), "feature", "category")
+        found = values.groupBy("feature", "category").sum(WEIGHT).collect()
+        found.sort(key=lambda row: (CATEGORICAL.index(row.feature), _label(row.category)))
+        terms += (Term(feature, category, 0.0, count / size) for feature, category, count in found)
+        spread = math.sqrt(max(label_square - label_mean**2, 0.0))
+        return cls(_vectors(rows, terms), tuple(terms), size, spread)
 
     def fit(self, penalty: Penalty = Penalty()) -> TipModel:
         """The model that minimises half the summed squared error plus the penalty."""
@@ -80,6 +91,7 @@ class TrainingSet:
         l2 = max(penalty.l2, _SMALLEST_L2) * (self.label_spread or 1.0) / self.size
         fitted = LinearRegression(
             labelCol=LABEL,
+            weightCol=WEIGHT,
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2),
             standardization=False,
@@ -92,13 +104,12 @@ class TrainingSet:
 
 
 class Trial(NamedTuple):
-    """One penalty's model and its mean squared errors."""
+    """One penalty's model and its summed squared errors."""
 
     penalty: Penalty
     model: TipModel
-    examples: int
-    holdout_mse: float | None
-    overall_mse: float | None
+    training_error: float
+    holdout_error: float
 
 
 def holdout_condition(examples: DataFrame) -> Column:
@@ -118,14 +129,15 @@ def holdout_condition(examples: DataFrame) -> Column:
 def train(examples: DataFrame) -> tuple[TipModel, DataFrame]:
     """Fit by least squares on all but the holdout. Returns the model and the held-out examples."""
     held_out = holdout_condition(examples)
-    model = TrainingSet.encode(examples.where(~held_out)).fit().centred()
-    return model, examples.where(held_out)
+    with condensed(examples.where(~held_out)) as rows:
+        return TrainingSet.encode(rows).fit().centred(), examples.where(held_out)
 
 
-def objective(model: TipModel, examples: DataFrame, penalty: Penalty) -> float:
-    """Half the model's summed squared error, plus the penalty."""
-    (squares,) = model.predict(examples).agg(F.zeroifnull(F.sum(_squared_error()))).first()
-    return squares / 2 + penalty.cost(model)
+def fit_penalized(examples: DataFrame, penalty: Penalty) -> tuple[TipModel, float]:
+    """Fit all examples. Returns the model and half its summed squared error plus the penalty."""
+    with condensed(examples) as rows:
+        model = TrainingSet.encode(rows).fit(penalty)
+        return model, _squared_error(model, rows) / 2 + penalty.cost(model)
 
 
 def candidate_penalties(trials: int, seed: int = 0) -> list[Penalty]:
@@ -142,34 +154,32 @@ def candidate_penalties(trials: int, seed: int = 0) -> list[Penalty]:
 def tune(examples: DataFrame, trials: int = 5, at_a_time: int = 2) -> tuple[TipModel, DataFrame]:
     """Try several penalties against one holdout. Returns the best model and a row per trial."""
     spark, held_out = examples.sparkSession, holdout_condition(examples)
-    training = TrainingSet.encode(examples.where(~held_out))
-
-    def attempt(penalty: Penalty) -> Trial:
-        model, error = training.fit(penalty), _squared_error()
-        measures = F.count("*"), F.avg(F.when(held_out, error)), F.avg(error)
-        return Trial(penalty, model, *model.predict(examples).agg(*measures).first())
-
-    with cached(training.vectors):
-        attempts = (partial(attempt, penalty) for penalty in candidate_penalties(trials))
-        results = run_together(spark, attempts, at_most=at_a_time)
-
-    best = min(results, key=lambda trial: trial.holdout_mse or 0.0)
-    report = literal_rows(
-        spark,
-        (
-            (number, *one.penalty, one.examples, one.holdout_mse, one.overall_mse, one is best)
-            for number, one in enumerate(results, start=1)
-        ),
-        "trial_id int, l1_reg double, l2_reg double, examples bigint, holdout_mse double, "
-        "overall_mse double, is_best boolean",
-    )
-    return best.model, report
+    with (
+        condensed(examples.where(~held_out)) as kept,
+        condensed(examples.where(held_out)) as holdout,
+    ):
+        training = TrainingSet.encode(kept)
+        holdout_size = round(holdout.agg(F.sum(WEIGHT)).first()[0] or 0)
 
+        def attempt(penalty: Penalty) -> Trial:
+            model = training.fit(penalty)
+            errors = (_squared_error(model, rows) for rows in (kept, holdout))
+            return Trial(penalty, model, *errors)
 
-def category_counts(examples: DataFrame) -> DataFrame:
-    """The number of `examples` per `feature` and `category`, null being one."""
-    values = examples.unpivot([], list(CATEGORICAL), "feature", "category")
-    return count_by(values, "feature", "category", name="examples")
+        with cached(training.vectors):
+            attempts = (partial(attempt, penalty) for penalty in candidate_penalties(trials))
+            results = run_together(spark, attempts, at_most=at_a_time)
+
+    best = min(results, key=lambda trial: trial.holdout_error)
+    size = round(training.size) + holdout_size
+
+    def describe(number: int, trial: Trial) -> tuple:
+        holdout_mse = trial.holdout_error / holdout_size if holdout_size else None
+        overall_mse = (trial.training_error + trial.holdout_error) / size if size else None
+        return (number, *trial.penalty, size, holdout_mse, overall_mse, trial is best)
+
+    report = (describe(*numbered) for numbered in enumerate(results, start=1))
+    return best.model, literal_rows(spark, report, _TRIAL_COLUMNS)
 
 
 def weight_report(model: TipModel, examples: DataFrame) -> DataFrame:
@@ -178,7 +188,8 @@ def weight_report(model: TipModel, examples: DataFrame) -> DataFrame:
     numbers = summary_rows(
         examples, ({"feature": name, "category": "", "examples": n} for name, n in counted.items())
     )
-    found = numbers.unionByName(category_counts(examples))
+    values = examples.unpivot([], list(CATEGORICAL), "feature", "category")
+    found = numbers.unionByName(count_by(values, "feature", "category", name="examples"))
     terms = model.to_rows(examples.sparkSession)
     return join_summary(found, terms, ["feature", "category"], "left").select(
         "feature",
@@ -193,17 +204,20 @@ def _label(category: str | None) -> str:
     return NULL_CATEGORY if category is None else category
 
 
-def _squared_error() -> Column:
+def _weighted_mean(value: Column) -> Column:
+    weight = F.col(WEIGHT)
+    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
+
+
+def _squared_error(model: TipModel, rows: DataFrame) -> float:
     error = F.col(PREDICTION) - F.col(LABEL)
-    return error * error
+    return model.predict(rows).agg(F.sum(error * error * F.col(WEIGHT))).first()[0] or 0.0
 
 
-def _vectors(examples: DataFrame, terms: Sequence[Term]) -> DataFrame:
-    """The label and a `features` vector whose positions follow `terms`."""
+def _vectors(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
+    """Label, weight and a `features` vector whose positions follow `terms`."""
     stand_ins = {term.feature: term.mean for term in terms if term.feature in NUMERIC}
-    rows = examples.withColumns({name: F.col(name).cast(NUMBER) for name in NUMERIC}).fillna(
-        stand_ins | dict.fromkeys(CATEGORICAL, NULL_CATEGORY)
-    )
+    rows = rows.fillna(stand_ins | dict.fromkeys(CATEGORICAL, NULL_CATEGORY))
     indexes = [f"{name}_index" for name in CATEGORICAL]
     for name, index in zip(CATEGORICAL, indexes):
         labels = [_label(term.category) for term in terms if term.feature == name]
@@ -212,4 +226,4 @@ def _vectors(examples: DataFrame, terms: Sequence[Term]) -> DataFrame:
     flags = [f"{name}_flags" for name in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False).fit(rows)
     assembler = VectorAssembler(inputCols=[*NUMERIC, *flags], outputCol="features")
-    return assembler.transform(encoder.transform(rows)).select("features", LABEL)
+    return assembler.transform(encoder.transform(rows)).select("features", LABEL, WEIGHT)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.times import Moment, time_literal, utc_now
+from tripyard.functions.times import time_literal, utc_now
 from tripyard.operators.reshape import count_by, union_all
 from tripyard.quality import checks
 from tripyard.quality.checks import Check, QueryCheck, RowCheck, Tables
@@ -37,7 +37,7 @@ def landing_table(database: Database) -> Table:
     return database.table(LANDING, by_month("pickup_datetime", "pickup_month"))
 
 
-def harmonize(raw: DataFrame, service: Service, extracted_at: Moment) -> DataFrame:
+def harmonize(raw: DataFrame, service: Service) -> DataFrame:
     """A service's trips in the landing table's columns. Those that its files lack are null."""
     renamed = raw.withColumnsRenamed(
         {
@@ -46,9 +46,10 @@ def harmonize(raw: DataFrame, service: Service, extracted_at: Moment) -> DataFra
             "pulocationid": "pickup_location_id",
             "dolocationid": "dropoff_location_id",
         }
-    ).withColumns({"taxi_type": F.lit(service.name), "extracted_at": time_literal(extracted_at)})
-    absent = {name: F.lit(None) for name in LANDED_TRIPS.names if name not in renamed.columns}
-    typed = (F.col(field.name).cast(field.dataType) for field in LANDED_TRIPS)
+    ).withColumn("taxi_type", F.lit(service.name))
+    wanted = [field for field in LANDED_TRIPS if field.name != "extracted_at"]
+    absent = {field.name: F.lit(None) for field in wanted if field.name not in renamed.columns}
+    typed = (F.col(field.name).cast(field.dataType) for field in wanted)
     return renamed.withColumns(absent).select(*typed)
 
 
@@ -60,15 +61,15 @@ def land_months(
     services: Sequence[Service] = (YELLOW,),
 ) -> Table:
     """Append the Parquet files from the month of `start` through that of `end`, in one write."""
-    table, extracted_at = landing_table(database), utc_now()
+    table = landing_table(database)
     table.create(LANDED_TRIPS)
     extracts = [
-        harmonize(raw, service, extracted_at)
+        harmonize(raw, service)
         for service in services
         if (raw := _read_months(database.spark, files, service, start, end)) is not None
     ]
     if extracts:
-        table.append(union_all(extracts))
+        table.append(union_all(extracts).withColumn("extracted_at", time_literal(utc_now())))
     return table
 
 

@@ -11,15 +11,34 @@ from tripyard.operators.joins import missing_from
 from tripyard.operators.reshape import union_all
 from tripyard.plans.extracts import landing, merges, refresh
 from tripyard.quality.checks import failing_rows, run_checks
-from tripyard.schemas import LANDED_TRIPS
+from tripyard.schemas import GREEN, LANDED_TRIPS, YELLOW
 from tripyard.sinks.loads import refill_with_backup
 from tripyard.sinks.tables import Table
-from tripyard.sources.dataset import read_table
+from tripyard.sources.dataset import read_table, read_trips
 from tripyard.workspace import new_database
 
 NEW_SINCE = date(2022, 4, 1)
 
 
+def harmonized_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw yellow and green trips as one table, under the landing table's column names."""
+    return union_all(
+        landing.harmonize(read_trips(spark, data_dir, service), service)
+        for service in (YELLOW, GREEN)
+    )
+
+
+def cleaned_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of each usable landed trip, with its payment label."""
+    trips = refresh.clean_extracts(read_table(spark, data_dir, landing.LANDING))
+    return refresh.with_payment_name(trips, read_table(spark, data_dir, landing.PAYMENT_LOOKUP))
+
+
+def full_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and fares per day, service and payment type over everything that has landed."""
+    return refresh.daily_report(cleaned_extracts(spark, data_dir))
+
+
 def ingest_column_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every check on the landing table and the payment lookup."""
     names = (landing.LANDING, landing.PAYMENT_LOOKUP)

@@ -19,6 +19,31 @@ def _reloaded(start: str, end: str) -> str:
     return f"({_cleaned(f'{_EARLIER} AND NOT {inside}')}) UNION ALL ({_cleaned(inside)})"
 
 
+FILED_TRIPS = " UNION ALL ".join(
+    f"""
+SELECT {prefix}_pickup_datetime AS pickup_datetime, {prefix}_dropoff_datetime AS dropoff_datetime,
+       pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id, fare_amount,
+       payment_type, '{service}' AS taxi_type, file_month
+FROM {service}_trips
+"""
+    for service, prefix in [("yellow", "tpep"), ("green", "lpep")]
+)
+
+HARMONIZED_TRIPS = f"SELECT * EXCLUDE (file_month) FROM ({FILED_TRIPS})"
+
+CLEANED_EXTRACTS = f"""
+SELECT trips.*, description AS payment_type_name
+FROM ({_cleaned("true")}) trips
+LEFT JOIN payment_types USING (payment_type)
+"""
+
+FULL_DAILY_REPORT = f"""
+SELECT pickup_datetime::DATE AS pickup_date, taxi_type, payment_type, payment_type_name,
+       count(*) AS trip_count, sum(fare_amount::DECIMAL(28, 10))::DOUBLE AS fare_total
+FROM ({CLEANED_EXTRACTS})
+GROUP BY ALL
+"""
+
 RELOADED_STAGING = f"""
 SELECT trips.*, description AS payment_type_name
 FROM ({_reloaded("2022-01-01", "2022-02-01")}) trips

@@ -36,6 +36,16 @@ def dev_sample_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(built, label="model")
 
 
+def staged_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips that have a vendor, under the star schema's names and types."""
+    return _staged(spark, data_dir, GREEN)
+
+
+def staged_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yellow trips that have a vendor, under the star schema's names and types."""
+    return _staged(spark, data_dir, YELLOW)
+
+
 def stage_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging view of the for-hire trips."""
     staged = staging.stage_for_hire(read_trips(spark, data_dir, FOR_HIRE))
@@ -58,10 +68,17 @@ def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_keys(_unioned(spark, data_dir), key)
 
 
-def fact_rows(spark: SparkSession, data_dir: str, files_before: date | None = None) -> DataFrame:
-    """The trip fact, not stored, optionally from only the monthly files before a date."""
+def identified_trips(
+    spark: SparkSession, data_dir: str, files_before: date | None = None
+) -> DataFrame:
+    """One record per trip, with its id and payment label, from the files before a date or all."""
     payment_types = read_table(spark, data_dir, "payment_types")
-    trips = models.identify_trips(_unioned(spark, data_dir, files_before), payment_types)
+    return models.identify_trips(_unioned(spark, data_dir, files_before), payment_types)
+
+
+def fact_rows(spark: SparkSession, data_dir: str, files_before: date | None = None) -> DataFrame:
+    """The trip fact of those trips, not stored."""
+    trips = identified_trips(spark, data_dir, files_before)
     return models.trip_fact(trips, _zones(spark, data_dir))
 
 
@@ -88,6 +105,23 @@ def trip_fact_incremental(
     )
 
 
+def trips_behind_mark(
+    spark: SparkSession, data_dir: str, first_run_before: date = date(2020, 1, 1)
+) -> DataFrame:
+    """The trips that an incremental run would skip because they were filed late, per month.
+
+    Only a full refresh brings them in.
+    """
+    stored = _unioned(spark, data_dir, files_before=first_run_before)
+    return reports.skipped_by_increment(_unioned(spark, data_dir), stored)
+
+
+def revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per zone and service straight from the raw trips, storing nothing."""
+    trips = models.deduplicate_trips(_unioned(spark, data_dir))
+    return models.monthly_revenue(models.with_zone(trips, _zones(spark, data_dir), "pickup"))
+
+
 def vendor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vendor dimension. Deduplication loses no vendor, so staged trips suffice."""
     vendors = models.vendor_rows(_unioned(spark, data_dir))

@@ -1,11 +1,15 @@
-"""Questions answered from the monthly revenue model, stored or not."""
+"""Questions answered from the star schema's models, stored or not."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.times import month_of
+from tripyard.operators.joins import missing_from
 from tripyard.operators.ranking import largest, leaderboard, smallest
+from tripyard.operators.reshape import count_by
+from tripyard.plans.star_schema.models import TRIP_KEY
 
 
 def best_zones(revenue: DataFrame, service_type: str, year: int, count: int = 3) -> DataFrame:
@@ -25,6 +29,16 @@ def month_total(revenue: DataFrame, service_type: str, year: int, month: int) ->
     return zones.agg(F.sum("total_monthly_trips").alias("total_trips"))
 
 
+def skipped_by_increment(current: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per service and month, the trips that are neither stored nor after the latest stored pickup."""
+    pickup = F.col("pickup_datetime")
+    mark = stored.agg(F.max(pickup)).scalar()
+    behind = current.where(mark.isNotNull() & (pickup.isNull() | (pickup <= mark)))
+    skipped = missing_from(behind.select(*TRIP_KEY).distinct(), stored, TRIP_KEY)
+    month = month_of(pickup).alias("pickup_month")
+    return count_by(skipped, "service_type", month, name="skipped_trips")
+
+
 def _months(revenue: DataFrame, service_type: str, first: date, last: date) -> DataFrame:
     of_service = F.col("service_type") == service_type
     return revenue.where(of_service & F.col("revenue_month").between(first, last))

@@ -76,6 +76,10 @@ LEFT JOIN taxi_zones goal ON dropoff_location_id = goal.locationid
 """
 
 
+STAGED_GREEN_TRIPS = f"SELECT * EXCLUDE (file_month) FROM ({_GREEN})"
+
+STAGED_YELLOW_TRIPS = f"SELECT * EXCLUDE (file_month, trip_type, ehail_fee) FROM ({_YELLOW})"
+
 STAGED_FOR_HIRE_TRIPS = f"""
 SELECT dispatching_base_num, affiliated_base_number, pulocationid AS pickup_location_id,
        dolocationid AS dropoff_location_id, pickup_datetime, dropoff_datetime,
@@ -93,8 +97,23 @@ GROUP BY ALL
 HAVING copies > 1
 """
 
+IDENTIFIED_TRIPS = _identified()
+
 TRIP_FACT = _fact()
 
+TRIPS_BEHIND_MARK = f"""
+WITH trips AS (
+    SELECT service_type, vendor_id, pickup_datetime, pickup_location_id,
+           min(file_month) < '2020-01-01' AS stored
+    FROM ({_UNIONED}) GROUP BY ALL
+), marked AS (SELECT *, max(pickup_datetime) FILTER (stored) OVER () AS mark FROM trips)
+SELECT service_type, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+       count(*) AS skipped_trips
+FROM marked
+WHERE NOT stored AND coalesce(pickup_datetime, mark) <= mark
+GROUP BY ALL
+"""
+
 INCREMENTAL_TRIP_FACT = f"""
 WITH first_run AS ({_fact("file_month < DATE '2020-01-01'")}),
 mark AS (SELECT max(pickup_datetime) AS latest FROM first_run)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.numbers import lenient_code
+from tripyard.functions.numbers import exact_amount, lenient_code
 from tripyard.schemas import AMOUNT, GREEN, INTEGER, YELLOW, Service
 
 SERVICE_TYPES = {GREEN: "Green", YELLOW: "Yellow"}
@@ -88,4 +88,4 @@ def _stage_metered(raw: DataFrame, service: Service) -> DataFrame:
     )
     exact = (*CHARGES, "trip_distance")
     present = (name for name in UNIONED_COLUMNS if name in renamed.columns)
-    return renamed.select(*(F.col(name).cast(AMOUNT) if name in exact else name for name in present))
+    return renamed.select(*(exact_amount(name) if name in exact else name for name in present))

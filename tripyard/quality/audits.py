@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import Moment, hours_between, time_literal
-from tripyard.operators.reshape import count_by, summary_rows
+from tripyard.operators.reshape import count_by
 from tripyard.quality.checks import accepted_values, failing_rows, orphans
 from tripyard.schemas import TEXT
+from tripyard.session import literal_rows
 from tripyard.sinks.tables import quoted
 
 
@@ -40,23 +41,25 @@ def unknown_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """For each column: the table's rows, its non-null values and its exact distinct values."""
+    """For each column: its type, the table's rows, and its non-null and exact distinct values."""
     # Adding zero makes -0.0 and 0.0 the same text.
     texts = (
         (F.col(quoted(name)) + 0.0 if kind == "double" else F.col(quoted(name))).cast(TEXT)
         for name, kind in rows.dtypes
     )
     cells = rows.select(F.posexplode(F.array(*texts)).alias("position", "value"))
-    values = count_by(cells, "position", "value", name="cells")
-
-    def profile(position: int, name: str) -> dict:
-        own = F.col("position") == position
-        filled = own & F.col("value").isNotNull()
-        return {
-            "column_name": name,
-            "row_count": F.zeroifnull(F.sum(F.when(own, F.col("cells")))),
-            "filled_count": F.zeroifnull(F.sum(F.when(filled, F.col("cells")))),
-            "distinct_count": F.count_if(filled),
-        }
-
-    return summary_rows(values, (profile(*column) for column in enumerate(rows.columns)))
+    counts = (
+        count_by(cells, "position", "value", name="cells")
+        .groupBy("position")
+        .agg(
+            F.sum("cells").alias("row_count"),
+            F.sum(F.when(F.col("value").isNotNull(), F.col("cells"))).alias("filled_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    columns = literal_rows(
+        rows.sparkSession,
+        ((position, *column) for position, column in enumerate(rows.dtypes)),
+        "position int, column_name string, data_type string",
+    )
+    return columns.join(counts, "position", "left").fillna(0).drop("position")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripyard.operators.joins import broadcast_if_small
-from tripyard.operators.reshape import count_by, records, summary_rows, union_all
-from tripyard.schemas import INTEGER
+from tripyard.operators.reshape import count_by, records, union_all
+from tripyard.session import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,7 @@ class RowCheck:
     column: str
     name: str
     fails: Column
+    expected: int = 0
 
 
 @dataclass(frozen=True)
@@ -104,19 +105,28 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_column: str)
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check, failed or not. All row checks of a table share one scan."""
-    row_checks: dict[str, list[RowCheck]] = {}
-    outcomes = []
-    for check in checks:
+    failure_counts: dict[str, list[Column]] = {}
+    observations = []
+    for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
-            row_checks.setdefault(check.table, []).append(check)
+            entry = F.lit(number), F.count_if(check.fails)
+            failure_counts.setdefault(check.table, []).extend(entry)
         else:
             answer = check.query(tables).toDF("value")
-            only_value = F.when(F.count("*") == 1, F.max("value")).cast(INTEGER)
-            outcomes.append(summary_rows(answer, [_outcome(check, only_value, check.expected)]))
-    for table, group in row_checks.items():
-        counts = [_outcome(check, F.count_if(check.fails), 0) for check in group]
-        outcomes.append(summary_rows(tables[table], counts))
-    return union_all(outcomes)
+            only_value = "bigint(IF(count(*) = 1, max(value), NULL))"
+            observations.append(answer.selectExpr(f"map({number}, {only_value}) AS found"))
+    for table, entries in failure_counts.items():
+        observations.append(tables[table].agg(F.create_map(entries).alias("found")))
+
+    observed = union_all(observations).select(F.explode("found").alias("number", "observed"))
+    declared = literal_rows(
+        observed.sparkSession,
+        ((n, one.table, one.column, one.name, one.expected) for n, one in enumerate(checks)),
+        "number int, table_name string, column_name string, check_name string, expected bigint",
+    )
+    return observed.join(declared, "number").selectExpr(
+        "table_name", "column_name", "check_name", "observed", "observed <=> expected AS passed"
+    )
 
 
 def failing_rows(rows: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
@@ -137,13 +147,3 @@ def report_failures(outcomes: DataFrame) -> list[Row]:
     for failure in failures:
         log.warning("%s.%s fails %s: observed %s", *failure[:4])
     return failures
-
-
-def _outcome(check: Check, observed: Column, expected: int) -> dict:
-    return {
-        "table_name": check.table,
-        "column_name": check.column,
-        "check_name": check.name,
-        "observed": observed,
-        "passed": observed.eqNullSafe(expected),
-    }

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import Moment
 from tripyard.operators.reshape import union_all
-from tripyard.quality.audits import freshness, unknown_locations, unlisted_values
-from tripyard.schemas import GREEN, SERVICES, YELLOW, Service
+from tripyard.quality.audits import column_profile, freshness, unknown_locations, unlisted_values
+from tripyard.schemas import FOR_HIRE, GREEN, SERVICES, YELLOW, Service
 from tripyard.sources.dataset import read_table, read_trips, trips_table
 
 # The codes that the taxi meters are specified to send.
@@ -48,5 +48,10 @@ def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trip_column_profile(spark: SparkSession, data_dir: str, service: Service = FOR_HIRE) -> DataFrame:
+    """Each column of a service's raw trips: its type, and its non-null and distinct values."""
+    return column_profile(read_trips(spark, data_dir, service))
+
+
 def _about(service: Service, report: DataFrame) -> DataFrame:
     return report.select(F.lit(trips_table(service)).alias("table_name"), "*")

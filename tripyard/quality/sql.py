@@ -1,5 +1,7 @@
 """The quality reports in DuckDB SQL: an independent statement that the tests compare with."""
 
+from tripyard.sources.dataset import TABLES
+
 SOURCE_FRESHNESS = """
 SELECT *, (epoch_us(TIMESTAMP '2025-12-02 12:00:00') - epoch_us(newest_pickup)) / 3.6e9 AS age_hours,
        CASE WHEN newest_pickup IS NULL OR age_hours > 48 THEN 'error'
@@ -38,3 +40,13 @@ WHERE {column} IS NOT NULL GROUP BY {column}
     for table in ("yellow_trips", "green_trips", "fhv_trips")
     for column in ("pulocationid", "dolocationid")
 )
+
+FOR_HIRE_COLUMN_PROFILE = " UNION ALL ".join(
+    f"""
+SELECT '{column.name}' AS column_name, '{column.dataType.simpleString()}' AS data_type,
+       count(*) AS row_count, count({column.name}) AS filled_count,
+       count(DISTINCT {column.name}) AS distinct_count
+FROM fhv_trips
+"""
+    for column in TABLES["fhv_trips"]
+)

@@ -18,19 +18,36 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Get or start a session. Without `master`, the one given to spark-submit applies."""
+# On one machine, files are cheap to open, and quickest to list and rename directly.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session on the cluster that spark-submit was given."""
     builder = SparkSession.builder.appName("tripyard")
-    if master:
-        builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or start a session on this machine."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

@@ -69,9 +69,13 @@ class Table:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self._identifier)
 
-    def scan(self) -> DataFrame:
-        """The current rows with their partition columns, whichever session wrote them."""
+    def refresh(self) -> "Table":
+        """Forget what the session has cached about the table, after something else wrote to it."""
         self.spark.catalog.refreshTable(self._identifier)
+        return self
+
+    def scan(self) -> DataFrame:
+        """The current rows with their partition columns."""
         return self.spark.table(self._identifier)
 
     def read(self) -> DataFrame:
@@ -170,13 +174,13 @@ class Table:
         self._insert(_OVERWRITE_WRITTEN, rows)
 
     def clear(self, partition: PartitionKey = ()) -> None:
-        """Delete the rows of one partition or, by default, of the whole table."""
-        fixed = dict(zip(self.partition_names, partition))
+        """Delete all rows, or those whose leading partition columns have the given values."""
         statement = _OVERWRITE_ALL.format(table=self._identifier)
-        if fixed:
-            values = (f"{quoted(name)} = {_literal(value)}" for name, value in fixed.items())
-            statement += f" PARTITION ({', '.join(values)})"
-        nulls = ", ".join(["NULL"] * (len(self.scan().columns) - len(fixed)))
+        if partition:
+            names = list(map(quoted, self.partition_names))
+            fixed = [f"{name} = {_literal(value)}" for name, value in zip(names, partition)]
+            statement += f" PARTITION ({', '.join(fixed + names[len(fixed) :])})"
+        nulls = ", ".join(["NULL"] * (len(self.scan().columns) - len(partition)))
         self.spark.sql(f"{statement} SELECT {nulls} WHERE false")
 
     def _without_derived(self, rows: DataFrame) -> DataFrame:
@@ -199,6 +203,7 @@ class Table:
         # Only SQL takes the overwrite mode per statement; `insertInto` would use the session's.
         statement = command.format(table=self._identifier) + " BY NAME SELECT * FROM {rows}"
         rows.sparkSession.sql(statement, rows=rows)
+        self.refresh()
 
 
 @dataclass(frozen=True)

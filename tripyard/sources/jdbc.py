@@ -4,9 +4,12 @@ JDBC passes timestamps through the JVM's time zone, which shifts wall-clock time
 cross the connection as text, here and in `tripyard.sinks.jdbc`.
 """
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,22 +20,34 @@ TIME_AS_TEXT = "VARCHAR(32)"
 
 @dataclass(frozen=True)
 class Connection:
-    """A database's URL, its JDBC properties (user, password) and its names for two column types."""
+    """A database's URL and its JDBC properties, such as user and password."""
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     time_type: str = "TIMESTAMP"
-    text_type: str = "TEXT"
 
-    @classmethod
-    def embedded(cls, name: str) -> "Connection":
-        """An in-memory Derby database, which only a local session can use.
+    @property
+    def text_type(self) -> str:
+        """The database's type for text of any length."""
+        return "CLOB" if self.url.startswith("jdbc:derby:") else "TEXT"
 
-        Derby's own timestamps skip the JVM's daylight-saving gaps, so it keeps times as ISO text,
-        which sorts in the same order.
-        """
-        url = f"jdbc:derby:memory:{name};create=true"
-        return cls(url, time_type=TIME_AS_TEXT, text_type="CLOB")
+
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Connection]:
+    """A new in-memory Derby database that lasts for a block. Only a local session can reach it.
+
+    Derby's own timestamps skip the JVM's daylight-saving gaps, so it keeps times as ISO text,
+    which sorts in the same order.
+    """
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    manager = spark._jvm.java.sql.DriverManager
+    manager.getConnection(f"{url};create=true").close()
+    try:
+        yield Connection(url, time_type=TIME_AS_TEXT)
+    finally:
+        # Derby reports even a successful drop as an error.
+        with suppress(Py4JJavaError):
+            manager.getConnection(f"{url};drop=true")
 
 
 def sql_name(column: str) -> str:

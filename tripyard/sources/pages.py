@@ -30,6 +30,33 @@ class Paging:
     timeout_seconds: float = 60.0
     backoff_seconds: float = 1.0
 
+    def downloader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """A self-contained task function, so that executors need not have this package installed."""
+        attempts, timeout, backoff = self.attempts, self.timeout_seconds, self.backoff_seconds
+        pages_per_batch = 32
+
+        def download(url: str) -> str | None:
+            """The body; None if there is no such page; empty text if it keeps failing."""
+            for attempt in range(attempts):
+                time.sleep(backoff * attempt)
+                try:
+                    with urlopen(url, timeout=timeout) as answer:
+                        return answer.read().decode(errors="replace")
+                except (OSError, HTTPException) as error:
+                    no_file = isinstance(getattr(error, "reason", None), FileNotFoundError)
+                    if no_file or getattr(error, "code", None) == 404:
+                        return None
+            return ""
+
+        def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, pages_per_batch):
+                    requests = batch.slice(start, pages_per_batch)
+                    bodies = pa.array(map(download, requests["url"].to_pylist()), pa.string())
+                    yield requests.drop_columns(["url"]).append_column("body", bodies)
+
+        return download_all
+
 
 def with_status(pages: DataFrame) -> DataFrame:
     """Add each page's `status`: full, empty, unreadable or, without a body, missing."""
@@ -93,7 +120,7 @@ def fetch_pages(endpoints: DataFrame, folder: str, paging: Paging = Paging()) ->
     first, length = 1, paging.first_wave
     while not waves or not unfinished.isEmpty():
         waves.append(f"{folder}/from_page_{first}")
-        answers = _requests(unfinished, first, length).mapInArrow(_downloader(paging), API_PAGES)
+        answers = _requests(unfinished, first, length).mapInArrow(paging.downloader(), API_PAGES)
         with_status(answers).write.parquet(waves[-1])
 
         per_feed = stored.parquet(waves[-1]).groupBy("feed_id")
@@ -112,31 +139,3 @@ def _requests(endpoints: DataFrame, first: int, length: int) -> DataFrame:
         .select(F.col("feed_id").cast(INTEGER), "page_number", url.alias("url"))
         .repartition(tasks, "feed_id", "page_number")
     )
-
-
-def _downloader(paging: Paging) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A self-contained task function, so that executors need not have this package installed."""
-    attempts, timeout, backoff = paging.attempts, paging.timeout_seconds, paging.backoff_seconds
-    pages_per_batch = 32
-
-    def download(url: str) -> str | None:
-        """The body; None if there is no such page; empty text if it keeps failing."""
-        for attempt in range(attempts):
-            time.sleep(backoff * attempt)
-            try:
-                with urlopen(url, timeout=timeout) as answer:
-                    return answer.read().decode(errors="replace")
-            except (OSError, HTTPException) as error:
-                no_file = isinstance(getattr(error, "reason", None), FileNotFoundError)
-                if no_file or getattr(error, "code", None) == 404:
-                    return None
-        return ""
-
-    def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, pages_per_batch):
-                requests = batch.slice(start, pages_per_batch)
-                bodies = pa.array(map(download, requests["url"].to_pylist()), pa.string())
-                yield requests.drop_columns(["url"]).append_column("body", bodies)
-
-    return download_all

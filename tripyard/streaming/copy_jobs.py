@@ -1,14 +1,14 @@
 """Jobs that move rows between tables and topics, one message per row.
 
 Tables are written through Spark's file sink, whose commit log ignores a batch that is repeated
-after a crash. Every message therefore arrives exactly once.
+after a crash. Every message therefore arrives exactly once. Each job returns its table.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripyard.sinks.tables import Table
+from tripyard.sinks.tables import Database, Table
 from tripyard.streaming.consumer import Consumer, await_all
 from tripyard.streaming.rides import decode_green, decode_yellow, encode_rides
 from tripyard.streaming.topics import Topic
@@ -19,21 +19,31 @@ def publish_trips(trips: DataFrame, topic: Topic) -> None:
     topic.publish(encode_rides(trips))
 
 
-def archive_messages(consumer: Consumer, table: Table) -> DataFrame:
-    """Copy messages to a table as they are, and return it."""
+def archive_messages(
+    consumer: Consumer, database: Database, name: str = "message_archive"
+) -> DataFrame:
+    """Copy messages to a table as they are."""
+    table = database.table(name)
     await_all(_append(consumer.messages(in_batches=True), consumer, table))
-    return table.read()
+    return table.refresh().read()
 
 
-def copy_yellow_rides(consumer: Consumer, table: Table) -> DataFrame:
-    """Copy every yellow message that is a JSON object to a typed table, and return it."""
+def copy_yellow_rides(consumer: Consumer, database: Database) -> DataFrame:
+    """Copy every yellow message that is a JSON object to the typed table `yellow_rides`."""
+    table = database.table("yellow_rides")
     rides = decode_yellow(consumer.messages(in_batches=True)).drop("received_at", "payload")
     await_all(_append(rides, consumer, table))
-    return table.read()
+    return table.refresh().read()
 
 
-def drain_green_rides(consumer: Consumer, table: Table, rejects: Table) -> DataFrame:
-    """Copy the green rides to a typed table and every other message to `rejects`, with a reason."""
+def rejects_table(database: Database) -> Table:
+    """The messages that `drain_green_rides` refused, each with its reason."""
+    return database.table("green_ride_rejects")
+
+
+def drain_green_rides(consumer: Consumer, database: Database) -> DataFrame:
+    """Copy the green rides to the typed table `green_rides`, and set every other message aside."""
+    table, rejects = database.table("green_rides"), rejects_table(database)
     for_rides, for_rejects = consumer.branch("rides"), consumer.branch("rejects")
     is_ride = F.col("reason").isNull()
     rides = decode_green(for_rides.messages(in_batches=True)).where(is_ride)
@@ -42,7 +52,8 @@ def drain_green_rides(consumer: Consumer, table: Table, rejects: Table) -> DataF
         _append(rides.drop("received_at", "payload", "reason"), for_rides, table),
         _append(refused.select("msg_offset", "payload", "reason"), for_rejects, rejects),
     )
-    return table.read()
+    rejects.refresh()
+    return table.refresh().read()
 
 
 def _append(rows: DataFrame, consumer: Consumer, table: Table) -> StreamingQuery:

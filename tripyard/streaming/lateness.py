@@ -1,11 +1,18 @@
-"""How far out of order a topic is, to choose a watermark's patience."""
+"""How far out of order the green topic is, to choose a watermark's patience.
 
+A message's mark is the latest event time at any earlier offset. The message is late if it is
+before its mark, and lost if the mark, less the patience, has reached the end of its window.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.numbers import share
 from tripyard.functions.times import day_of, epoch_seconds
+from tripyard.operators.reshape import summary_rows
 from tripyard.operators.running import range_bounds, with_earlier_maximum
 from tripyard.streaming.rides import green_events
 from tripyard.streaming.window_jobs import SLOT
@@ -16,11 +23,40 @@ from tripyard.workspace import materialize
 def lateness_by_day(
     messages: DataFrame, window: timedelta = SLOT, patience: timedelta = PATIENCE
 ) -> DataFrame:
-    """Green messages per day of arrival that are in order, late, or too late for their window.
+    """Messages per day of arrival that are in order, late for an open window, or lost."""
+    lateness = (
+        F.when(F.col("lag") == 0, "in_order")
+        .when(F.col("overdue") >= patience.total_seconds(), "window_closed")
+        .otherwise("window_open")
+    )
+    return (
+        _delays(messages, window)
+        .groupBy("received_day", lateness.alias("lateness"))
+        .agg(F.count("*").alias("messages"), F.max("lag").alias("max_lag_seconds"))
+    )
+
+
+def losses_by_patience(
+    messages: DataFrame, patience_seconds: Sequence[int], window: timedelta = SLOT
+) -> DataFrame:
+    """For each candidate patience, how many messages would find their window closed."""
+    lost = {seconds: F.col("overdue") >= seconds for seconds in patience_seconds}
+    return summary_rows(
+        _delays(messages, window),
+        (
+            {
+                "patience_seconds": seconds,
+                "messages": F.count("*"),
+                "lost_messages": F.count_if(condition),
+                "lost_share": share(condition),
+            }
+            for seconds, condition in lost.items()
+        ),
+    )
 
-    A message is late if an earlier offset has a later event time. It is too late if that time,
-    less the patience, has reached the end of the message's window.
-    """
+
+def _delays(messages: DataFrame, window: timedelta) -> DataFrame:
+    """By how many seconds each mark is past the message (`lag`) and past its window (`overdue`)."""
     arrivals = materialize(
         green_events(messages).select(
             "msg_offset",
@@ -34,11 +70,4 @@ def lateness_by_day(
     second, mark, length = F.col("second"), F.col("mark"), int(window.total_seconds())
     window_end = second - F.pmod(second, length) + length
     lag = F.greatest(mark - second, F.lit(0))
-    lateness = (
-        F.when(lag == 0, "in_order")
-        .when(window_end <= mark - patience.total_seconds(), "window_closed")
-        .otherwise("window_open")
-    )
-    return marked.groupBy("received_day", lateness.alias("lateness")).agg(
-        F.count("*").alias("messages"), F.max(lag).alias("max_lag_seconds")
-    )
+    return marked.select("received_day", lag.alias("lag"), (mark - window_end).alias("overdue"))

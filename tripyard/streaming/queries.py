@@ -4,15 +4,16 @@ A job reads the recording as one backlog, with a new checkpoint and into a new d
 applies the same job's transformation to the recording in one batch, which gives the same rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.functions.json_values import as_text
 from tripyard.schemas import GREEN
 from tripyard.sources.dataset import read_table, read_trips, table_path
 from tripyard.streaming import copy_jobs, reports, session_job, window_jobs
 from tripyard.streaming.consumer import Consumer
-from tripyard.streaming.lateness import lateness_by_day
-from tripyard.streaming.rides import decode_green
+from tripyard.streaming.lateness import lateness_by_day, losses_by_patience
+from tripyard.streaming.rides import GREEN_RIDE, decode_green, ride_fields, with_fields
 from tripyard.streaming.topics import FolderTopic
 from tripyard.streaming.window_jobs import WindowJob
 from tripyard.workspace import new_database, new_folder
@@ -21,10 +22,20 @@ GREEN_TOPIC = "green_ride_messages"
 YELLOW_TOPIC = "yellow_ride_messages"
 
 
+def rides_to_send(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The green trips as they would be published, with defaults in place of missing values."""
+    return ride_fields(read_trips(spark, data_dir, GREEN))
+
+
+def decoded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every green message with whatever fields can be read, and why it is no ride if it is not."""
+    return decode_green(read_table(spark, data_dir, GREEN_TOPIC)).drop("received_at", "payload")
+
+
 def stream_publish_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the green trips to a new topic, and return its messages beside their fields."""
     messages = _published_trips(spark, data_dir).read(spark).select("payload")
-    return decode_green(messages, read_time=as_text).drop("reason")
+    return with_fields(messages, GREEN_RIDE).drop("is_object")
 
 
 def publish_drain_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +92,13 @@ def stream_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_by_day(read_table(spark, data_dir, GREEN_TOPIC))
 
 
+def watermark_patience_losses(
+    spark: SparkSession, data_dir: str, seconds: Sequence[int] = (0, 5, 60, 300, 3600, 86_400)
+) -> DataFrame:
+    """How many green messages the five-minute job would lose at each of several watermark delays."""
+    return losses_by_patience(read_table(spark, data_dir, GREEN_TOPIC), seconds)
+
+
 def peak_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green rides by hour of the day, busiest first."""
     return reports.hours_by_demand(_zone_counts(spark, data_dir))
@@ -134,9 +152,8 @@ def _run(job: WindowJob, spark: SparkSession, data_dir: str, topic: str) -> Data
 
 def _drained(spark: SparkSession, topic: FolderTopic) -> tuple[DataFrame, DataFrame]:
     database = new_database(spark, "stream")
-    rejects = database.table("ride_rejects")
-    rides = copy_jobs.drain_green_rides(_consumer(spark, topic), database.table("rides"), rejects)
-    return rides, rejects.read()
+    rides = copy_jobs.drain_green_rides(_consumer(spark, topic), database)
+    return rides, copy_jobs.rejects_table(database).read()
 
 
 def _zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:

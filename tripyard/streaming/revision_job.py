@@ -38,7 +38,7 @@ def add_delivery(messages: DataFrame, batch_id: int, table: Table) -> None:
     """Add a batch to the totals. Each row notes its last batch, so a repeat adds nothing."""
     measures = [F.count("*").alias("num_trips"), exact_sum("total_amount").alias("revenue")]
     delivered = (
-        windowed(yellow_events(messages), HOUR, [ZONE], measures)
+        windowed(yellow_events(messages, ZONE, "total_amount"), HOUR, [ZONE], measures)
         .drop("window_end")
         .withColumns({"deliveries": F.lit(1), "last_batch": F.lit(batch_id)})
     )

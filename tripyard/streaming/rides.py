@@ -3,21 +3,21 @@
 Field names are case-sensitive, and a field that is missing or of the wrong type reads as null.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructField, StructType, VariantType
 
-from tripyard.functions import json_values
-from tripyard.functions.json_values import as_any_time, as_epoch_time, as_text_time
-from tripyard.functions.times import time_text
+from tripyard.functions.json_values import as_any_time, parse_record
+from tripyard.functions.times import from_epoch_millis, parse_time, time_text
 from tripyard.operators.reshape import computed_once
-from tripyard.schemas import GREEN, INTEGER, NUMBER, TIME, YELLOW, record
+from tripyard.schemas import GREEN, INTEGER, NUMBER, TEXT, YELLOW, record
 
+# Green rides send their times as `yyyy-MM-dd HH:mm:ss`, yellow ones as epoch milliseconds.
 GREEN_RIDE = record(
-    lpep_pickup_datetime=TIME,
-    lpep_dropoff_datetime=TIME,
+    lpep_pickup_datetime=TEXT,
+    lpep_dropoff_datetime=TEXT,
     PULocationID=INTEGER,
     DOLocationID=INTEGER,
     passenger_count=INTEGER,
@@ -25,85 +25,92 @@ GREEN_RIDE = record(
     tip_amount=NUMBER,
     total_amount=NUMBER,
 )
-
 YELLOW_RIDE = record(
     PULocationID=INTEGER,
     DOLocationID=INTEGER,
     trip_distance=NUMBER,
     total_amount=NUMBER,
-    tpep_pickup_datetime=TIME,
+    tpep_pickup_datetime=INTEGER,
 )
 
 MISSING_TIME = "NaT"
 
-type Reader = Callable[[Column], Column]
+_GREEN_TIMES = (GREEN.pickup, GREEN.dropoff)
+
+
+def ride_fields(trips: DataFrame) -> DataFrame:
+    """What is sent of each green trip. Nothing is null: numbers default to 0, times to NaT."""
+
+    def sent(field: StructField) -> Column:
+        value = F.col(field.name)
+        if field.name in _GREEN_TIMES:
+            return F.coalesce(time_text(value), F.lit(MISSING_TIME))
+        return F.zeroifnull(F.when(~F.isnan(value), value)).cast(field.dataType)
+
+    return trips.select(*(sent(field).alias(field.name) for field in GREEN_RIDE))
 
 
 def encode_rides(trips: DataFrame) -> DataFrame:
-    """One JSON `payload` per green trip. No field is null: numbers default to 0, times to NaT."""
+    """One JSON `payload` per green trip."""
+    return ride_fields(trips).select(F.to_json(F.struct("*")).alias("payload"))
+
 
-    def sent(name: str, kind: DataType) -> Column:
-        if kind == TIME:
-            return F.coalesce(time_text(F.col(name)), F.lit(MISSING_TIME))
-        number = F.nanvl(name, F.lit(0.0)) if kind == NUMBER else F.col(name).try_cast(kind)
-        return F.coalesce(number, F.lit(0).cast(kind))
+def with_fields(messages: DataFrame, ride: StructType) -> DataFrame:
+    """Add the payload's declared fields under lower-case names, and whether it `is_object`."""
+    parsed = messages.withColumn("_ride", parse_record(F.col("payload"), ride))
+    fields = (f"_ride.{name} AS {name.lower()}" for name in ride.names)
+    return parsed.selectExpr(*messages.columns, *fields, "_ride IS NOT NULL AS is_object")
 
-    ride = F.struct(*(sent(field.name, field.dataType).alias(field.name) for field in GREEN_RIDE))
-    return trips.select(F.to_json(ride).alias("payload"))
 
+def decode_green(messages: DataFrame) -> DataFrame:
+    """Add a green ride's columns, and a `reason` if the message has not exactly its fields.
 
-def decode_green(messages: DataFrame, read_time: Reader = as_any_time) -> DataFrame:
-    """Add a green ride's columns, and the `reason` if a message has not exactly its fields."""
-    names = F.map_keys(json_values.fields(F.col("_document")))
-    found = F.col("_names")
+    Times are accepted as text and as epoch milliseconds.
+    """
+    either_form = dict.fromkeys(_GREEN_TIMES, VariantType())
+    ride = record(**{field.name: field.dataType for field in GREEN_RIDE} | either_form)
+    names = F.col("_names")
     reason = (
-        F.when(found.isNull(), "not_an_object")
-        .when(F.size(F.array_except(F.lit(GREEN_RIDE.names), found)) > 0, "missing_field")
-        .when(F.size(found) > len(GREEN_RIDE), "extra_field")
+        F.when(~F.col("is_object"), "not_an_object")
+        .when(F.size(F.array_except(F.lit(ride.names), names)) > 0, "missing_field")
+        .when(F.size(names) > len(ride), "extra_field")
     )
     return (
-        _parsed(messages)
-        .withColumn("_names", computed_once(names))
-        .withColumns({**_columns(GREEN_RIDE, read_time), "reason": reason})
-        .drop("_document", "_names")
+        with_fields(messages, ride)
+        .withColumn("_names", computed_once(F.json_object_keys("payload")))
+        .withColumns({name: as_any_time(F.col(name)) for name in _GREEN_TIMES} | {"reason": reason})
+        .drop("is_object", "_names")
     )
 
 
 def decode_yellow(messages: DataFrame) -> DataFrame:
     """The messages that are JSON objects, with a yellow ride's columns."""
-    objects = _parsed(messages).where(json_values.fields(F.col("_document")).isNotNull())
-    rides = objects.withColumns(_columns(YELLOW_RIDE, as_epoch_time)).drop("_document")
-    return rides.withColumnRenamed(YELLOW.pickup, "pickup_datetime")
-
-
-def green_events(messages: DataFrame) -> DataFrame:
-    """The green messages that give their `pickup_datetime` as text, with their other fields."""
-    return _events(messages, _columns(GREEN_RIDE, as_text_time), GREEN.pickup)
-
-
-def yellow_events(messages: DataFrame) -> DataFrame:
-    """The yellow messages that give their `pickup_datetime` in epoch milliseconds."""
-    return _events(messages, _columns(YELLOW_RIDE, as_epoch_time), YELLOW.pickup)
-
+    rides = with_fields(messages, YELLOW_RIDE).where("is_object")
+    pickup = from_epoch_millis(F.col(YELLOW.pickup))
+    return rides.withColumn("pickup_datetime", pickup).drop("is_object", YELLOW.pickup)
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_document", json_values.parse(F.col("payload")))
 
+def green_events(messages: DataFrame, *columns: str) -> DataFrame:
+    """The green messages that have a `pickup_datetime`, with the named ride columns."""
+    return _events(messages, GREEN_RIDE, GREEN.pickup, parse_time, columns)
 
-def _columns(ride: StructType, read_time: Reader) -> dict[str, Column]:
-    def read(name: str, kind: DataType) -> Column:
-        value = json_values.field(F.col("_document"), name)
-        return read_time(value) if kind == TIME else json_values.as_type(value, kind)
 
-    return {field.name.lower(): read(field.name, field.dataType) for field in ride}
+def yellow_events(messages: DataFrame, *columns: str) -> DataFrame:
+    """The yellow messages that have a `pickup_datetime`, with the named ride columns."""
+    return _events(messages, YELLOW_RIDE, YELLOW.pickup, from_epoch_millis, columns)
 
 
-def _events(messages: DataFrame, columns: Mapping[str, Column], pickup: str) -> DataFrame:
-    others = {name: column for name, column in columns.items() if name != pickup}
+def _events(
+    messages: DataFrame,
+    ride: StructType,
+    pickup: str,
+    read_time: Callable[[Column], Column],
+    columns: tuple[str, ...],
+) -> DataFrame:
+    wanted = StructType([field for field in ride if field.name.lower() in (pickup, *columns)])
     return (
-        _parsed(messages)
-        .withColumn("pickup_datetime", computed_once(columns[pickup]))
+        with_fields(messages, wanted)
+        .withColumn("pickup_datetime", computed_once(read_time(F.col(pickup))))
         .where(F.col("pickup_datetime").isNotNull())
-        .withColumns(others)
-        .drop("_document")
+        .drop("is_object", pickup)
     )

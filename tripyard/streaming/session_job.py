@@ -33,7 +33,7 @@ _MERGE_BEFORE_SHUFFLE = {
 
 def zone_sessions(messages: DataFrame) -> DataFrame:
     """Green rides per pickup zone in sessions that end after five minutes of silence."""
-    return sessions(green_events(messages), SILENCE, [ZONE])
+    return sessions(green_events(messages, ZONE), SILENCE, [ZONE])
 
 
 _CLOSED_SESSIONS = WindowJob(

@@ -50,12 +50,23 @@ REJECTED_MESSAGES = f"""
 SELECT msg_offset, payload, reason FROM ({_JUDGED_MESSAGES}) WHERE reason IS NOT NULL
 """
 
-DRAINED_RIDES = f"""
+DECODED_MESSAGES = f"""
 SELECT msg_offset, {_any_time("lpep_pickup_datetime")}, {_any_time("lpep_dropoff_datetime")},
        {_fields("BIGINT", "PULocationID", "DOLocationID", "passenger_count")},
-       {_fields("DOUBLE", "trip_distance", "tip_amount", "total_amount")}
+       {_fields("DOUBLE", "trip_distance", "tip_amount", "total_amount")}, reason
 FROM ({_JUDGED_MESSAGES})
-WHERE reason IS NULL
+"""
+
+DRAINED_RIDES = f"SELECT * EXCLUDE (reason) FROM ({DECODED_MESSAGES}) WHERE reason IS NULL"
+
+RIDES_TO_SEND = """
+SELECT coalesce(strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), 'NaT') AS lpep_pickup_datetime,
+       coalesce(strftime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), 'NaT')
+           AS lpep_dropoff_datetime,
+       coalesce(pulocationid, 0) AS PULocationID, coalesce(dolocationid, 0) AS DOLocationID,
+       coalesce(passenger_count, 0) AS passenger_count, coalesce(trip_distance, 0) AS trip_distance,
+       coalesce(tip_amount, 0) AS tip_amount, coalesce(total_amount, 0) AS total_amount
+FROM green_trips
 """
 
 ROUND_TRIP_FIGURES = """
@@ -114,17 +125,30 @@ FROM numbered
 GROUP BY pulocationid, session
 """
 
+_MARKED_EVENTS = f"""
+SELECT *, max(pickup) OVER (
+    ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+FROM ({GREEN_EVENTS})
+"""
+
+LOSSES_BY_PATIENCE = " UNION ALL ".join(
+    f"""
+SELECT {seconds} AS patience_seconds, count(*) AS messages,
+       count(*) FILTER (time_bucket(INTERVAL 5 MINUTE, pickup) + to_seconds({300 + seconds}) <= mark)
+           AS lost_messages,
+       lost_messages / nullif(messages, 0) AS lost_share
+FROM ({_MARKED_EVENTS})
+"""
+    for seconds in (0, 5, 60, 300, 3600, 86_400)
+)
+
 LATENESS_BY_DAY = f"""
 SELECT received_at::DATE AS received_day,
        CASE WHEN mark IS NULL OR pickup >= mark THEN 'in_order'
             WHEN time_bucket(INTERVAL 5 MINUTE, pickup) + INTERVAL 305 SECOND <= mark
             THEN 'window_closed' ELSE 'window_open' END AS lateness,
        count(*) AS messages, greatest(max(date_diff('second', pickup, mark)), 0) AS max_lag_seconds
-FROM (
-    SELECT *, max(pickup) OVER (
-        ORDER BY msg_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
-    FROM ({GREEN_EVENTS})
-)
+FROM ({_MARKED_EVENTS})
 GROUP BY ALL
 """
 

@@ -118,6 +118,13 @@ class KafkaTopic:
         return from_kafka_records(reader.options(subscribe=self.name, startingOffsets=start).load())
 
 
+def topic_at(address: str) -> Topic:
+    """The topic at `kafka://servers/name`, or else in the folder `address`."""
+    if address.startswith("kafka://"):
+        return KafkaTopic(*address.removeprefix("kafka://").split("/", 1))
+    return FolderTopic(address)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as messages."""
     return records.select(

@@ -37,30 +37,31 @@ STATE_ON_DISK = {
 
 def zone_counts(messages: DataFrame) -> DataFrame:
     """Green rides per pickup zone in five-minute windows."""
-    return windowed(green_events(messages), SLOT, [ZONE], [_trips()]).drop("window_end")
+    return windowed(green_events(messages, ZONE), SLOT, [ZONE], [_trips()]).drop("window_end")
 
 
 def distinct_zone_counts(messages: DataFrame) -> DataFrame:
     """`zone_counts`, with messages of identical text counted as one ride."""
     digest = F.unhex(F.sha2("payload", 256))
-    return windowed_distinct(green_events(messages), SLOT, [ZONE], digest).drop("window_end")
+    return windowed_distinct(green_events(messages, ZONE), SLOT, [ZONE], digest).drop("window_end")
 
 
 def hourly_tips(messages: DataFrame) -> DataFrame:
     """Tips on green rides per clock hour, over all zones."""
     tips = to_cents(exact_sum("tip_amount")).alias("total_tips")
-    return windowed(green_events(messages), HOUR, [], [tips])
+    return windowed(green_events(messages, "tip_amount"), HOUR, [], [tips])
 
 
 def hourly_zone_revenue(messages: DataFrame) -> DataFrame:
     """Yellow rides and their revenue per pickup zone and clock hour."""
     revenue = to_cents(exact_sum("total_amount")).alias("total_revenue")
-    return windowed(yellow_events(messages), HOUR, [ZONE], [_trips(), revenue]).drop("window_end")
+    events = yellow_events(messages, ZONE, "total_amount")
+    return windowed(events, HOUR, [ZONE], [_trips(), revenue]).drop("window_end")
 
 
 def sliding_zone_demand(messages: DataFrame) -> DataFrame:
     """Yellow rides per pickup zone in one-hour windows that start every quarter of an hour."""
-    return windowed(yellow_events(messages), HOUR, [ZONE], [_trips()], slide=QUARTER_HOUR)
+    return windowed(yellow_events(messages, ZONE), HOUR, [ZONE], [_trips()], slide=QUARTER_HOUR)
 
 
 def _trips() -> Column:

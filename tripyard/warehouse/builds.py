@@ -26,11 +26,8 @@ def copy_files(
     database: Database, service: Service, patterns: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Name the CSV or Parquet files as an external table; return it and a plain stored copy."""
-    is_parquet = all(pattern.endswith(".parquet") for pattern in patterns)
     name = f"{service.name}_tripdata"
-    external = external_table(
-        database, f"{name}_external", patterns, None if is_parquet else service.schema
-    )
+    external = external_table(database, f"{name}_external", patterns, service.schema)
     return external, database.table(name).replace(external)
 
 

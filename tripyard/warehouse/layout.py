@@ -28,12 +28,13 @@ _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def external_table(
-    database: Database, name: str, patterns: Sequence[str], csv_schema: StructType | None = None
+    database: Database, name: str, patterns: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Name the matching Parquet files, or CSV files of `csv_schema`, without copying them."""
+    """Name the matching files without copying them. Parquet has its own columns, CSV `schema`."""
     spark = database.spark
     paths = storage.matching_paths(spark, *patterns)
-    rows = spark.read.parquet(*paths) if csv_schema is None else read_csv(spark, paths, csv_schema)
+    is_parquet = paths and all(path.endswith(".parquet") for path in paths)
+    rows = spark.read.parquet(*paths) if is_parquet else read_csv(spark, paths, schema)
     return database.publish_view(name, rows)
 
 

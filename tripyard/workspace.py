@@ -4,16 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import storage
-from tripyard.sinks.tables import Database
+from tripyard.sinks.tables import Database, quoted
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_spaces: list[ExitStack] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may fall back to a temporary one."""
@@ -30,35 +32,60 @@ def shared_folder(spark: SparkSession) -> str:
     return store.makeQualified(location).toString()
 
 
-def _unique(label: str) -> str:
-    return f"{label}_{uuid.uuid4().hex[:12]}"
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """When the block ends, remove the folders and databases that it made through this module.
+
+    Outside such a block they stay, because a lazy result may still read them.
+    """
+    with ExitStack() as cleanups:
+        _open_spaces.append(cleanups)
+        try:
+            yield
+        finally:
+            _open_spaces.remove(cleanups)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Create an empty folder of this run's own inside the shared folder."""
-    folder = f"{shared_folder(spark)}/{_unique(label)}"
-    storage.make_folder(spark, folder)
+    folder, remove = _make_folder(spark, label)
+    _at_end_of_space(remove)
     return folder
 
 
+def new_database(spark: SparkSession, label: str) -> Database:
+    """Create an empty database of this run's own inside the shared folder."""
+    folder = new_folder(spark, label)
+    name = folder.rpartition("/")[2]
+    database = Database.create(spark, name, f"{folder}/tables")
+    _at_end_of_space(lambda: spark.sql(f"DROP DATABASE {quoted(name)} CASCADE"))
+    return database
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new folder that is removed when the block ends, whether or not it fails."""
-    folder = new_folder(spark, label)
+    folder, remove = _make_folder(spark, label)
     try:
         yield folder
     finally:
-        store, location = storage.locate(spark, folder)
-        store.delete(location, True)
-
-
-def new_database(spark: SparkSession, label: str) -> Database:
-    """Create an empty database of this run's own inside the shared folder."""
-    name = _unique(label)
-    return Database.create(spark, name, f"{shared_folder(spark)}/{name}")
+        remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, for a plan that reads them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _make_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], object]]:
+    """A new folder with a random name, and the function that removes exactly that folder."""
+    folder = f"{shared_folder(spark)}/{label}_{uuid.uuid4().hex[:16]}"
+    store, location = storage.locate(spark, folder)
+    store.mkdirs(location)
+    return folder, lambda: store.delete(location, True)
+
+
+def _at_end_of_space(cleanup: Callable[[], object]) -> None:
+    if _open_spaces:
+        _open_spaces[-1].callback(cleanup)
