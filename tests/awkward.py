@@ -82,6 +82,7 @@ WRONG_TIMES = [
     -1,
 ]
 GOOD_LINE = "1,2021-04-01 10:00:00,2021-03-14 02:30:00,1.0,.50,1,N,1,2,1,7.,-0.5,0,0,0,0.3,7.8,"
+ODD_LINES = ["", " ", "VendorID,x", "vendorid,x", "," * 17, GOOD_LINE + ",", GOOD_LINE + "\r"]
 ODD_FIELDS = ["", "1", "-1.0", "1.00", "+1", " 1", "1e3", ".", "-", "NaN", "１", "9" * 19, '"1"']
 
 
@@ -134,7 +135,7 @@ def _extracts(draw: random.Random, count: int) -> list[list]:
 
 
 def _csv_lines(draw: random.Random, count: int) -> list[tuple]:
-    lines = ["", " ", "VendorID,x", "vendorid,x", "," * 17, GOOD_LINE + ",", GOOD_LINE + "\r"][:count]
+    lines = ODD_LINES[:count]
     for _ in range(count):
         fields = GOOD_LINE.split(",")
         fields[draw.randrange(18)] = draw.choice([*ODD_FIELDS, *WRONG_TIMES[:6]])
@@ -202,9 +203,11 @@ def _pages(draw: random.Random) -> list[tuple]:
             "Trip_Dropoff_DateTime": "2009-06-01 10:00:00",
             "Passenger_Count": 2,
             "Payment_Type": draw.choice(["Credit", "CREDIT", "Credit "]),
-            **dict.fromkeys(["Trip_Distance", "Fare_Amt", "Tip_Amt", "Tolls_Amt", "Total_Amt"], 1.5),
+            **dict.fromkeys(["Trip_Distance", "Fare_Amt", "Tip_Amt", "Tolls_Amt"], 1.5),
+            "Total_Amt": 6,
         }
-        return json.dumps([draw.choice([None, 7, "{}", []]), *(_spoilt(draw, dict(ride)) for _ in range(6))])
+        rides = [_spoilt(draw, dict(ride)) for _ in range(6)]
+        return json.dumps([draw.choice([None, 7, "{}", []]), *rides])
 
     feeds = {
         1: {1: full(), 2: full(), 3: " [ ] ", 4: full()},

@@ -45,7 +45,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None
     with duck(data_dir) as connection:
         answer = connection.sql(sql)
         kinds = (str(kind).lower() for kind in answer.types)
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(answer.columns, kinds)]
+        columns = list(zip(answer.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
         expected = sorted(answer.fetchall(), key=_order)
     assert frame.dtypes == columns, f"{frame.dtypes} != {columns}"
     actual = rows_of(frame)

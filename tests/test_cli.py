@@ -17,7 +17,9 @@ def run(spark, database, awkward_dir, tmp_path):
     """Runs a command line in which `@name` is a dataset table and `~` a temporary folder."""
 
     def expand(word):
-        return table_path(awkward_dir, word[1:]) if word[0] == "@" else word.replace("~", str(tmp_path))
+        if word.startswith("@"):
+            return table_path(awkward_dir, word[1:])
+        return word.replace("~", str(tmp_path))
 
     def execute(line, *more):
         return main(["--database", database.name, *map(expand, line.split()), *more], spark)
@@ -55,7 +57,8 @@ def test_stale_sources_fail_the_command(run):
 
 def test_file_commands(spark, run, database, frame, tmp_path):
     trip = {YELLOW.pickup: "2021-01-05", YELLOW.dropoff: "2021-01-06", "fare_amount": 5.0}
-    trips = frame(YELLOW.schema, trip | dict.fromkeys(["vendorid", "pulocationid", "dolocationid"], 1))
+    ids = dict.fromkeys(["vendorid", "pulocationid", "dolocationid"], 1)
+    trips = frame(YELLOW.schema, trip | ids)
     writer = trips.withColumnRenamed("vendorid", "VendorID").write
     plain, packed, parquet = (
         MonthlyFiles(str(tmp_path), extension).path(YELLOW, date(2021, 1, 1))

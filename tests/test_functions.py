@@ -136,5 +136,5 @@ def test_field_names_can_ignore_ascii_case_only(check):
     def kind(text):
         return json_values.as_integer(json_values.field_in_any_case(F.parse_json(text), "Kind"))
 
-    kelvin_sign = '{"Kind": 3}'
+    kelvin_sign = '{"\N{KELVIN SIGN}ind": 3}'
     check("string", kind, {'{"Kind": 1}': 1, '{"kIND": 2}': 2, kelvin_sign: None, "[]": None})

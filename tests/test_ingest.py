@@ -88,7 +88,8 @@ def test_a_restarted_backfill_equals_loading_each_file_in_order(merge, stop_afte
 
 
 def test_conversion_skips_finished_months_and_redoes_half_written_ones(database, tmp_path):
-    files, converted = MonthlyFiles(str(tmp_path), "csv.gz"), conversion.converted_table(database, YELLOW)
+    files = MonthlyFiles(str(tmp_path), "csv.gz")
+    converted = conversion.converted_table(database, YELLOW)
 
     def run(years):
         report = conversion.convert_and_load(files, database, [YELLOW, GREEN], years)

@@ -73,7 +73,8 @@ def test_condensed_rows_give_any_model_the_same_squared_error(spark, any_dir):
     whole = HAND_MADE.predict(examples.withColumn(WEIGHT, F.lit(1))).agg(*measures).first()
     with condensed(examples.union(examples)) as rows:
         assert rows.count() < examples.count()
-        assert list(HAND_MADE.predict(rows).agg(*measures).first()) == pytest.approx(2 * np.array(whole))
+        reduced = HAND_MADE.predict(rows).agg(*measures).first()
+    assert list(reduced) == pytest.approx([2 * measure for measure in whole])
 
 
 def test_an_unpenalised_fit_reaches_the_least_squares_minimum(examples, problem, best_error):
@@ -81,7 +82,7 @@ def test_an_unpenalised_fit_reaches_the_least_squares_minimum(examples, problem,
     assert 2 * objective / len(problem[1]) == pytest.approx(best_error, rel=1e-6)
 
 
-def test_reported_weights_predict_almost_as_well_as_a_full_fit(spark, data_dir, problem, best_error):
+def test_reported_weights_come_close_to_a_full_fit(spark, data_dir, problem, best_error):
     design, tips = problem
     report = queries.tip_model_train(spark, data_dir).collect()
     assert np.mean((design @ weights_for(design, report) - tips) ** 2) < 1.015 * best_error
@@ -98,7 +99,8 @@ def test_evaluation_describes_the_predictions(spark, any_dir):
 
     tips, predictions = np.array(rows_of(predicted, LABEL, PREDICTION)).T
     squared = np.mean((predictions - tips) ** 2)
-    measures = [len(tips), tips.var(), abs(predictions - tips).mean(), squared, 1 - squared / tips.var()]
+    absolute = np.mean(abs(predictions - tips))
+    measures = [len(tips), tips.var(), absolute, squared, 1 - squared / tips.var()]
     assert list(queries.tip_model_evaluate(spark, any_dir).first()) == pytest.approx(measures)
 
 
@@ -174,7 +176,11 @@ def test_requests_are_scored_by_the_exported_model(spark, frame, database, tmp_p
         models.export(HAND_MADE, 3)
 
     # Made-up requests, two of them deliberately unreadable.
-    instances = [{"fare_amount": 4, "payment_type": "1"}, {"payment_type": 1}, {"payment_type": "7"}]
+    instances = [
+        {"fare_amount": 4, "payment_type": "1"},
+        {"payment_type": 1},
+        {"payment_type": "7"},
+    ]
     bodies = [json.dumps({"instances": instances}), '{"instances": []}', '{"instances": [', None]
     unreadable = database.table("unreadable")
     scores = serving.score_requests(frame(TIP_REQUESTS, *enumerate(bodies)), models, 3, unreadable)
@@ -184,9 +190,8 @@ def test_requests_are_scored_by_the_exported_model(spark, frame, database, tmp_p
 
 def test_every_recorded_instance_gets_a_finite_score(spark, any_dir):
     listed = """
-        SELECT request_id,
-               unnest(generate_series(1, json_array_length(TRY_CAST(body AS JSON), 'instances')::INT))
-        FROM tip_requests
+        SELECT request_id, unnest(generate_series(1, json_array_length(doc, 'instances')::INT))
+        FROM (SELECT request_id, TRY_CAST(body AS JSON) AS doc FROM tip_requests)
     """
     scores = rows_of(queries.tip_model_export_score(spark, any_dir))
     assert [score[:2] for score in scores] == sorted(duck(any_dir).sql(listed).fetchall())

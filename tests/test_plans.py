@@ -43,7 +43,8 @@ def sources(frame):
 def test_star_schema_from_hand_made_trips(sources, database, caplog):
     built = build.build_star_schema(sources, database)
 
-    revenue = rows_of(built["monthly_revenue"], "service_type", "revenue_month", "revenue_monthly_fare")
+    columns = ("service_type", "revenue_month", "revenue_monthly_fare")
+    revenue = rows_of(built["monthly_revenue"], *columns)
     assert revenue == [
         ("Green", date(2019, 1, 1), Decimal("10.55")),
         ("Yellow", date(2019, 1, 1), Decimal("21.10")),

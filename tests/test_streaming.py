@@ -72,7 +72,7 @@ def test_a_batch_repeated_after_a_crash_is_not_counted_twice(consumer, deliver,
     assert rows_of(window_jobs.ZONE_COUNTS.run(consumer, database)) == [(at("00:00"), 1, 2)]
 
 
-def test_append_mode_writes_a_window_when_the_watermark_reaches_its_end(consumer, deliver, database):
+def test_append_mode_writes_a_window_once_the_watermark_reaches_it(consumer, deliver, database):
     deliver(green("00:01"), green("00:05:04"))
     assert window_jobs.CLOSED_ZONE_COUNTS.run(consumer, database).isEmpty()
     deliver(green("00:02"), green("00:05:05"))
@@ -188,5 +188,7 @@ def test_later_publications_get_later_offsets(spark, consumer, frame):
 
 def test_kafka_records_become_messages(spark):
     assert topic_at("kafka://a:9092,b:9092/rides") == KafkaTopic("a:9092,b:9092", "rides")
-    records = spark.sql("SELECT 7L AS offset, timestamp_millis(0) AS timestamp, binary('é') AS value")
+    records = spark.range(1).selectExpr(
+        "7L AS offset", "timestamp_millis(0) AS timestamp", "binary('é') AS value"
+    )
     assert rows_of(from_kafka_records(records)) == [(7, datetime(1970, 1, 1), "é")]

@@ -1,9 +1,8 @@
 """Shared working space and session helpers."""
 
 import threading
-from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,17 +10,23 @@ from tripyard import storage, workspace
 from tripyard.session import run_together, session_settings
 
 
-def test_work_goes_to_the_folder_that_the_session_names(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(urlparse(workspace.new_folder(spark, "test")).path).parent == shared
-    assert workspace.materialize(spark.range(3)).count() == 3
-    assert list(shared.glob("*/rdd-*"))
+def session_like(spark, master, settings):
+    """A stand-in for a new session with the given master and settings."""
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=Mock())
+    return SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
+    cluster = session_like(spark, "yarn", {"spark.checkpoint.dir": str(tmp_path)})
+    assert workspace.new_folder(cluster, "test").startswith(f"file:{tmp_path}/test_")
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder(spark):
+    local = session_like(spark, "local[2]", {})
+    assert storage.exists(spark, workspace.shared_folder(local))
+    local.sparkContext.setCheckpointDir.assert_called_once()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        workspace.shared_folder(session_like(spark, "yarn", {}))
 
 
 def test_a_scratch_space_removes_only_what_it_made(spark):

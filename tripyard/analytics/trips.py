@@ -139,7 +139,9 @@ def estimate_bases(trips: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(base.isNotNull(), digest), SKETCH_BITS)
 
     monthly = trips.groupBy("file_month").agg(
-        F.count(base).alias("trips"), sketch(base).alias("bases"), sketch(base, *ends).alias("routes")
+        F.count(base).alias("trips"),
+        sketch(base).alias("bases"),
+        sketch(base, *ends).alias("routes"),
     )
     overall = monthly.agg(
         F.zeroifnull(F.sum("trips")).alias("trips"),

@@ -169,7 +169,8 @@ def land(
     database: Database, root: str, start: date, end: date, services: Sequence[Service] = (YELLOW,)
 ) -> DataFrame:
     """Append the monthly Parquet files of a date range to the landing table."""
-    return _sizes(landing.land_months(MonthlyFiles(root, "parquet"), database, start, end, services))
+    files = MonthlyFiles(root, "parquet")
+    return _sizes(landing.land_months(files, database, start, end, services))
 
 
 @command
@@ -274,9 +275,11 @@ def stream(
     checkpoint: str,
     start: StartMode = "earliest",
     every: str | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep a job's table from a topic: until the backlog is done, or --every "10 seconds"."""
-    return STREAM_JOBS[job](Consumer(database.spark, topic, checkpoint, start, every), database)
+    consumer = Consumer(database.spark, topic, checkpoint, start, every, state_partitions)
+    return STREAM_JOBS[job](consumer, database)
 
 
 @command

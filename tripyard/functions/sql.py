@@ -28,7 +28,8 @@ def json_text_time(document: str, name: str) -> str:
 def json_epoch_time(document: str, name: str) -> str:
     """A field that gives a time in the years 1 to 9999 as epoch milliseconds."""
     millis = json_field(document, name, "BIGINT")
-    return f"CASE WHEN {millis} BETWEEN -62135596800000 AND 253402300799999 THEN epoch_ms({millis}) END"
+    on_calendar = f"{millis} BETWEEN -62135596800000 AND 253402300799999"
+    return f"CASE WHEN {on_calendar} THEN epoch_ms({millis}) END"
 
 
 def cents(amount: str) -> str:

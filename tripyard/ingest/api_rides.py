@@ -57,7 +57,8 @@ def load_rides(endpoints: DataFrame, table: Table, paging: Paging = Paging()) ->
         fetched = pages.fetch_pages(endpoints, folder, paging)
         endings = Table(table.spark, f"{table.name}_feeds").replace(pages.feed_endings(fetched))
         table.replace(typed_rides(pages.page_records(fetched, endings)))
-    for ending, feeds in count_by(endings.where(F.col("ending") != pages.EMPTY), "ending").collect():
+    broken = endings.where(F.col("ending") != pages.EMPTY)
+    for ending, feeds in count_by(broken, "ending").collect():
         log.warning("%d feeds end on a page that is %s; see %s_feeds", feeds, ending, table.name)
     return endings
 

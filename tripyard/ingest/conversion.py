@@ -44,7 +44,8 @@ def convert_and_load(
         return {
             month: path
             for month, path in files.find(spark, service).items()
-            if (years is None or month.year in years) and (_raw_name(service), month) not in finished
+            if (years is None or month.year in years)
+            and (_raw_name(service), month) not in finished
         }
 
     work = {service: months for service in services if (months := pending(service))}

@@ -126,7 +126,8 @@ class MonthlyMerge:
         service, extension = self.service, self.files.extension
         trips = read_csv(self.database.spark, paths, service.schema)
         month = month_of(F.coalesce(service.pickup, service.dropoff))
-        return with_identity(trips, service, source_month(), extension).withColumn("trip_month", month)
+        identified = with_identity(trips, service, source_month(), extension)
+        return identified.withColumn("trip_month", month)
 
     def _report(self, file_rows: dict[str, int]) -> DataFrame:
         files = literal_rows(

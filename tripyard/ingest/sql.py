@@ -116,7 +116,8 @@ HAVING row_count > 1
 
 MONTH_VERDICTS = """
 WITH calendar AS (
-    SELECT unnest(generate_series(min(file_month), max(file_month), INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(generate_series(min(file_month), max(file_month), INTERVAL 1 MONTH))::DATE
+               AS month
     FROM yellow_trips
 ), figures AS (
     SELECT month AS file_month, count(trips.file_month) AS staged_rows,

@@ -69,8 +69,8 @@ def publish_months(
         sound = [month.file_month for month in verdicts if month.status == PUBLISHED]
         table.replace_partitions(staged.where(F.col("file_month").isin(sound)))
 
-    if len(sound) < len(verdicts):
-        log.warning("%s: refused %d of %d months", table.name, len(verdicts) - len(sound), len(verdicts))
+    if refused := len(verdicts) - len(sound):
+        log.warning("%s: refused %d of %d months", table.name, refused, len(verdicts))
     stored = table.read().groupBy("file_month").agg(F.count("*").alias("published_rows"))
     report = literal_rows(spark, verdicts, checked.schema.toDDL())
     return report.join(stored, "file_month", "left").fillna(0)

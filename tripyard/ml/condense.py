@@ -19,6 +19,9 @@ from tripyard.session import cached, literal_rows
 
 WEIGHT = "example_weight"
 
+# Each task of a fit returns a whole matrix, however few rows it had.
+_ROWS_PER_TASK = 8192
+
 _NUMBERS = (*NUMERIC, LABEL)
 _PAIRS = list(combinations_with_replacement(_NUMBERS, 2))
 _GROUP = (*CATEGORICAL, "_nulls")
@@ -34,15 +37,15 @@ def condensed(examples: DataFrame) -> Iterator[DataFrame]:
     with cached(_groups(examples)) as groups:
         largest = F.max(F.struct(WEIGHT, *_GROUP, *_NUMBERS))
         totals = (F.sum(F.col("_scatter")[pair]) for pair in range(len(_PAIRS)))
-        anchor, *scatter = groups.agg(largest, *totals).first()
+        count, anchor, *scatter = groups.agg(F.count("*"), largest, *totals).first()
         rows = groups.select(*_COLUMNS)
         if anchor is not None:
             is_anchor = F.lit(True)
             for name in _GROUP:
                 is_anchor &= F.col(name).eqNullSafe(anchor[name])
             pairs = literal_rows(rows.sparkSession, _split(anchor, scatter), rows.schema.toDDL())
-            rows = groups.where(~is_anchor).select(*_COLUMNS).union(pairs.coalesce(1))
-        yield rows
+            rows = groups.where(~is_anchor).select(*_COLUMNS).union(pairs)
+        yield rows.coalesce(1 + count // _ROWS_PER_TASK)
 
 
 def _groups(examples: DataFrame) -> DataFrame:

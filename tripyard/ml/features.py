@@ -52,17 +52,12 @@ def feature_quantiles(
 ) -> DataFrame:
     """Approximate percentiles of each numeric feature and of the label, from mergeable sketches."""
     fractions = [percent / 100 for percent in percents]
-    sketched = summary_rows(
-        examples,
-        (
-            {
-                "feature": name,
-                "value_count": F.count(name),
-                "values": F.percentile_approx(F.col(name).cast(NUMBER), fractions, QUANTILE_ACCURACY),
-            }
-            for name in (*NUMERIC, LABEL)
-        ),
-    )
+
+    def sketch(name: str) -> dict:
+        values = F.percentile_approx(F.col(name).cast(NUMBER), fractions, QUANTILE_ACCURACY)
+        return {"feature": name, "value_count": F.count(name), "values": values}
+
+    sketched = summary_rows(examples, map(sketch, (*NUMERIC, LABEL)))
     listed = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))
     value = F.get("values", F.col("index")).alias("approx_value")
     return listed.select("feature", "percent", "value_count", value)

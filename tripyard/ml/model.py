@@ -15,6 +15,7 @@ PREDICTION = "predicted_tip_amount"
 INTERCEPT = "intercept"
 
 _TERM_COLUMNS = "feature string, category string, weight double, mean double"
+_WEIGHT_COLUMNS = "category string, weight double"
 
 
 class Term(NamedTuple):
@@ -54,9 +55,11 @@ class TipModel:
         return sum(term.weight * term.mean for term in self._terms_of(feature))
 
     def centred(self) -> "TipModel":
-        """The same model with each category's weights averaging zero, so an unseen one is typical."""
+        """The same model with category weights that average zero, so an unseen one is typical."""
         shift = {feature: self.mean_effect(feature) for feature in CATEGORICAL}
-        terms = (one._replace(weight=one.weight - shift.get(one.feature, 0.0)) for one in self.terms)
+        terms = (
+            term._replace(weight=term.weight - shift.get(term.feature, 0.0)) for term in self.terms
+        )
         return TipModel(self.intercept + sum(shift.values()), tuple(terms))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ class TipModel:
         ranked = F.col("_ranked")
         others = (ranked[place]["value"] for place in range(top, len(FEATURES)))
         return (
-            scored.select(*rows.columns, self._prediction(effects), F.sort_array(ranking).alias("_ranked"))
+            scored.withColumn("_ranked", F.sort_array(ranking))
+            .select(*rows.columns, self._prediction(effects), "_ranked")
             .withColumns(
                 {
                     "baseline": F.lit(self.intercept + sum(map(self.mean_effect, FEATURES))),
@@ -96,7 +100,8 @@ class TipModel:
             F.avg(F.abs(error)).alias("mean_absolute_error"),
             F.avg(error * error).alias("mean_squared_error"),
         )
-        return measures.withColumn("r2_score", 1 - F.try_divide("mean_squared_error", "tip_variance"))
+        unexplained = F.try_divide("mean_squared_error", "tip_variance")
+        return measures.withColumn("r2_score", 1 - unexplained)
 
     def _terms_of(self, feature: str) -> list[Term]:
         return [term for term in self.terms if term.feature == feature]
@@ -113,7 +118,7 @@ class TipModel:
         for feature in CATEGORICAL:
             weights = {term.category: term.weight for term in self._terms_of(feature)}
             of_null, column = weights.pop(None, 0.0), f"_{feature}_weight"
-            lookup = literal_rows(rows.sparkSession, weights.items(), "category string, weight double")
+            lookup = literal_rows(rows.sparkSession, weights.items(), _WEIGHT_COLUMNS)
             rows = with_lookup(rows, feature, lookup, "category", **{column: "weight"})
-            effects[feature] = F.when(F.col(feature).isNull(), of_null).otherwise(F.zeroifnull(column))
+            effects[feature] = F.nvl2(feature, F.zeroifnull(column), F.lit(of_null))
         return rows, effects

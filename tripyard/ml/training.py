@@ -9,6 +9,7 @@ import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
@@ -145,10 +146,8 @@ def candidate_penalties(trials: int, seed: int = 0) -> list[Penalty]:
     draw = random.Random(seed)
     low, high = L1_RANGE
     l2_order = draw.sample(L2_CANDIDATES, len(L2_CANDIDATES))
-    return [
-        Penalty(low + (high - low) * (part + draw.random()) / trials, l2_order[part % len(l2_order)])
-        for part in range(trials)
-    ]
+    l1_values = (low + (high - low) * (part + draw.random()) / trials for part in range(trials))
+    return list(map(Penalty, l1_values, cycle(l2_order)))
 
 
 def tune(examples: DataFrame, trials: int = 5, at_a_time: int = 2) -> tuple[TipModel, DataFrame]:
@@ -183,7 +182,7 @@ def tune(examples: DataFrame, trials: int = 5, at_a_time: int = 2) -> tuple[TipM
 
 
 def weight_report(model: TipModel, examples: DataFrame) -> DataFrame:
-    """Every term found among the examples, with their number, its weight and its stand-in for null."""
+    """Each term found among the examples: their number, its weight and its stand-in for null."""
     counted = {INTERCEPT: F.count("*"), **{name: F.count(name) for name in NUMERIC}}
     numbers = summary_rows(
         examples, ({"feature": name, "category": "", "examples": n} for name, n in counted.items())

@@ -27,7 +27,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
 
 
 def first_rows(rows: DataFrame, order: Sequence[Column], count: int = 1) -> DataFrame:
-    """The first `count` rows in `order`. Each task keeps only that many; nothing is sorted whole."""
+    """The first `count` rows in `order`. Each task keeps only that many, without a full sort."""
     return rows.orderBy(*order).limit(count)
 
 

@@ -42,7 +42,7 @@ def extraction_runs(extracts: DataFrame) -> Iterator[DataFrame]:
 def merge_preferred(
     batch: DataFrame, table: Table, keys: Sequence[str], preference: Sequence[Column]
 ) -> None:
-    """Upsert the first row of each key by `preference`. Rows with a null in the key are left out."""
+    """Upsert each key's first row by `preference`. Rows with a null in the key are left out."""
     upsert(keep_first(batch.dropna(subset=list(keys)), keys, preference), table, keys)
 
 

@@ -1,4 +1,4 @@
-"""The extract loads' results in DuckDB SQL: an independent statement that the tests compare with."""
+"""The loads' results in DuckDB SQL: an independent statement that the tests compare with."""
 
 _TRIP = "pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id"
 _HAS_TRIP = " AND ".join(f"{column} IS NOT NULL" for column in _TRIP.split(", "))

@@ -171,5 +171,6 @@ def _revenue(
 ) -> DataFrame:
     """The monthly revenue model, computed for only one service and range of months."""
     staged = staging.as_service(_staged(spark, data_dir, service), service)
-    trips = models.deduplicate_trips(staged.where(in_interval(F.col("pickup_datetime"), start, end)))
+    in_range = in_interval(F.col("pickup_datetime"), start, end)
+    trips = models.deduplicate_trips(staged.where(in_range))
     return models.monthly_revenue(models.with_zone(trips, _zones(spark, data_dir), "pickup"))

@@ -30,7 +30,7 @@ def month_total(revenue: DataFrame, service_type: str, year: int, month: int) ->
 
 
 def skipped_by_increment(current: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per service and month, the trips that are neither stored nor after the latest stored pickup."""
+    """Per service and month, the trips that are neither stored nor later than all stored ones."""
     pickup = F.col("pickup_datetime")
     mark = stored.agg(F.max(pickup)).scalar()
     behind = current.where(mark.isNotNull() & (pickup.isNull() | (pickup <= mark)))

@@ -100,7 +100,8 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """The rows with a non-null value that `parent` lacks."""
     known = broadcast_if_small(parent).select(F.col(parent_column).alias(column))
-    return rows.where(F.col(column).isNotNull()).join(known, column, "left_anti").select(*rows.columns)
+    filled = rows.where(F.col(column).isNotNull())
+    return filled.join(known, column, "left_anti").select(*rows.columns)
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:

@@ -48,7 +48,9 @@ def orphan_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def trip_column_profile(spark: SparkSession, data_dir: str, service: Service = FOR_HIRE) -> DataFrame:
+def trip_column_profile(
+    spark: SparkSession, data_dir: str, service: Service = FOR_HIRE
+) -> DataFrame:
     """Each column of a service's raw trips: its type, and its non-null and distinct values."""
     return column_profile(read_trips(spark, data_dir, service))
 

@@ -3,7 +3,7 @@
 from tripyard.sources.dataset import TABLES
 
 SOURCE_FRESHNESS = """
-SELECT *, (epoch_us(TIMESTAMP '2025-12-02 12:00:00') - epoch_us(newest_pickup)) / 3.6e9 AS age_hours,
+SELECT *, epoch(TIMESTAMP '2025-12-02 12:00:00' - newest_pickup) / 3600 AS age_hours,
        CASE WHEN newest_pickup IS NULL OR age_hours > 48 THEN 'error'
             WHEN age_hours > 24 THEN 'warn' ELSE 'pass' END AS status
 FROM (

@@ -62,7 +62,7 @@ class DatabaseTable:
                 self._execute(rows.sparkSession, f"DROP TABLE {staging}")
 
     def _fill(self, staging: str, rows: DataFrame) -> None:
-        """Insert in batches. A task lost just after its commit inserts twice, so count afterwards."""
+        """Insert in batches, then count: a task lost just after its commit inserts twice."""
         times = (field.name for field in rows.schema if field.dataType == TIME)
         sent = rows.withColumns({name: F.col(name).cast(TEXT) for name in times})
         writer = sent.write.options(batchsize=self.batch_size, numPartitions=self.connections)
@@ -115,7 +115,8 @@ class DatabaseTable:
             catalog = session.getMetaData()
             folded = table.upper() if catalog.storesUpperCaseIdentifiers() else table.lower()
             schema, _, name = folded.rpartition(".")
-            with closing(catalog.getTables(None, schema or session.getSchema(), name, None)) as found:
+            listing = catalog.getTables(None, schema or session.getSchema(), name, None)
+            with closing(listing) as found:
                 return found.next()
 
     def _execute(self, spark: SparkSession, *statements: str) -> None:

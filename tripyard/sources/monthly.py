@@ -37,7 +37,8 @@ class MonthlyFiles:
         """The files present from the month of `first` through that of `last`, oldest first."""
         paths = storage.matching_paths(spark, self.pattern(service, _MONTH_GLOB))
         dated = {date.fromisoformat(path.rpartition(_INFIX)[2][:7] + "-01"): path for path in paths}
-        return {month: path for month, path in dated.items() if first.replace(day=1) <= month <= last}
+        first_month = first.replace(day=1)
+        return {month: path for month, path in dated.items() if first_month <= month <= last}
 
 
 def file_name(service: Service, month: Column, extension: str) -> Column:

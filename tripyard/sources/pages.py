@@ -1,4 +1,4 @@
-"""Endpoints that answer with numbered pages, each a JSON array, and do not say how many there are."""
+"""Endpoints that answer with an unknown number of pages, each a JSON array."""
 
 import time
 from collections.abc import Callable, Iterator
@@ -31,7 +31,7 @@ class Paging:
     backoff_seconds: float = 1.0
 
     def downloader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        """A self-contained task function, so that executors need not have this package installed."""
+        """A self-contained task function, so that executors need not have this package."""
         attempts, timeout, backoff = self.attempts, self.timeout_seconds, self.backoff_seconds
         pages_per_batch = 32
 

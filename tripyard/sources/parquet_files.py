@@ -53,7 +53,7 @@ def read_drifting(spark: SparkSession, patterns: Sequence[str], **added: Column)
 
 def _by_layout(spark: SparkSession, uris: Sequence[str]) -> list[list[str]]:
     def layout(footer: pq.FileMetaData) -> list[dict]:
-        columns = (f"{leaf.path} {leaf.physical_type} {leaf.logical_type}" for leaf in footer.schema)
+        columns = (f"{one.path} {one.physical_type} {one.logical_type}" for one in footer.schema)
         return [{"layout": ",".join(sorted(columns))}]
 
     files = literal_rows(spark, ([uri] for uri in uris), "path string")

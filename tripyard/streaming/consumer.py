@@ -10,6 +10,11 @@ from tripyard import storage
 from tripyard.session import session_settings
 from tripyard.streaming.topics import START_MODES, StartMode, Topic
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# A cluster that allocates executors on demand may have none yet when a job starts.
+_FEWEST_CORES = 8
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -17,6 +22,9 @@ class Consumer:
 
     With `every`, such as "10 seconds", a job runs until it is stopped. Without, it works off the
     backlog and ends. Either way, a consumer with the same checkpoint carries on from there.
+
+    Every batch commits files for each of the `state_partitions`, whose number is fixed at a job's
+    first start. The default is one per core, within the session's number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -24,6 +32,7 @@ class Consumer:
     checkpoint: str
     start: StartMode = "earliest"
     every: str | None = None
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.start not in START_MODES:
@@ -53,7 +62,9 @@ class Consumer:
         self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Start a query. It keeps `settings` for its lifetime, while the session does not."""
-        with session_settings(self.spark, settings or {}):
+        cores = max(self.spark.sparkContext.defaultParallelism, _FEWEST_CORES)
+        partitions = self.state_partitions or min(cores, int(self.spark.conf.get(_PARTITIONS)))
+        with session_settings(self.spark, {_PARTITIONS: str(partitions), **(settings or {})}):
             return self.configure(writer).start()
 
 

@@ -95,7 +95,7 @@ def stream_lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_patience_losses(
     spark: SparkSession, data_dir: str, seconds: Sequence[int] = (0, 5, 60, 300, 3600, 86_400)
 ) -> DataFrame:
-    """How many green messages the five-minute job would lose at each of several watermark delays."""
+    """How many green messages the five-minute job would lose at several watermark delays."""
     return losses_by_patience(read_table(spark, data_dir, GREEN_TOPIC), seconds)
 
 

@@ -134,7 +134,8 @@ FROM ({GREEN_EVENTS})
 LOSSES_BY_PATIENCE = " UNION ALL ".join(
     f"""
 SELECT {seconds} AS patience_seconds, count(*) AS messages,
-       count(*) FILTER (time_bucket(INTERVAL 5 MINUTE, pickup) + to_seconds({300 + seconds}) <= mark)
+       count(*) FILTER (time_bucket(INTERVAL 5 MINUTE, pickup)
+                        + to_seconds({300 + seconds}) <= mark)
            AS lost_messages,
        lost_messages / nullif(messages, 0) AS lost_share
 FROM ({_MARKED_EVENTS})

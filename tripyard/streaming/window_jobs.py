@@ -110,7 +110,9 @@ class WindowJob:
 
 ZONE_COUNTS = WindowJob("zone_counts", zone_counts)
 CLOSED_ZONE_COUNTS = replace(ZONE_COUNTS, name="closed_zone_counts", mode="append")
-DISTINCT_ZONE_COUNTS = WindowJob("distinct_zone_counts", distinct_zone_counts, settings=STATE_ON_DISK)
+DISTINCT_ZONE_COUNTS = WindowJob(
+    "distinct_zone_counts", distinct_zone_counts, settings=STATE_ON_DISK
+)
 HOURLY_TIPS = WindowJob("hourly_tips", hourly_tips, keys=("window_start", "window_end"))
 HOURLY_ZONE_REVENUE = WindowJob("hourly_zone_revenue", hourly_zone_revenue)
 SLIDING_ZONE_DEMAND = WindowJob("sliding_zone_demand", sliding_zone_demand)

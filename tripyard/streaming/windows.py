@@ -60,7 +60,8 @@ def windowed_distinct(
     # send all its copies to one task.
     narrow = events.select("pickup_datetime", *keys, identity.alias("identity"))
     thinned = with_event_time(narrow.mapInArrow(without_nearby_copies, narrow.schema))
-    seen = thinned.select(F.window("event_time", interval(size)), *keys, "identity").dropDuplicates()
+    window = F.window("event_time", interval(size))
+    seen = thinned.select(window, *keys, "identity").dropDuplicates()
     return with_bounds(seen.groupBy("window", *keys).agg(F.count("*").alias("num_trips")), "window")
 
 
@@ -73,7 +74,9 @@ def sessions(events: DataFrame, gap: timedelta, keys: Sequence[str]) -> DataFram
         # Events in one gap-long slot always share a session. Only slots reach a key's task, so its
         # load is bounded by the time span, however busy the key is.
         timed = timed.groupBy(F.window("event_time", interval(gap)), *keys).agg(
-            F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("n")
+            F.min("event_time").alias("first"),
+            F.max("event_time").alias("last"),
+            F.count("*").alias("n"),
         )
         reach = F.unix_micros("last") - F.unix_micros("first") + gap // timedelta(microseconds=1)
         seconds = reach.cast("decimal(18,0)") / 1_000_000

@@ -70,7 +70,8 @@ def _row_groups(spark: SparkSession, layouts: Mapping[str, Table]) -> DataFrame:
         return described
 
     files = ((name, uri) for name, table in layouts.items() for uri in table.scan().inputFiles())
-    return map_footers(literal_rows(spark, files, "layout string, path string"), describe, _ROW_GROUP)
+    listing = literal_rows(spark, files, "layout string, path string")
+    return map_footers(listing, describe, _ROW_GROUP)
 
 
 def _cost(question: Question, time: str) -> dict[str, Column | str]:

@@ -1,4 +1,4 @@
-"""The warehouse questions in DuckDB SQL over raw trips, which the tests compare each layout with."""
+"""The warehouse questions in DuckDB SQL over raw trips, which the tests compare with."""
 
 VENDOR_TRIPS_BY_PICKUP_DAY = """
 SELECT 'june_vendors' AS question, vendorid, count(*) AS trips

@@ -57,9 +57,13 @@ def new_database(spark: SparkSession, label: str) -> Database:
     """Create an empty database of this run's own inside the shared folder."""
     folder = new_folder(spark, label)
     name = folder.rpartition("/")[2]
-    database = Database.create(spark, name, f"{folder}/tables")
-    _at_end_of_space(lambda: spark.sql(f"DROP DATABASE {quoted(name)} CASCADE"))
-    return database
+
+    def drop_with_siblings() -> None:
+        for (made,) in spark.sql(f"SHOW DATABASES LIKE '{name}*'").collect():
+            spark.sql(f"DROP DATABASE {quoted(made)} CASCADE")
+
+    _at_end_of_space(drop_with_siblings)
+    return Database.create(spark, name, f"{folder}/tables")
 
 
 @contextmanager
