@@ -73,11 +73,11 @@ def test_file_commands(spark, run, database, frame, tmp_path):
         f"load-csv typed {plain}": "typed",
         "load-csv-month one_month ~ 2021 1": "one_month",
         f"load-file any_file {parquet}": "load_metrics",
-        "load-zones ~/zones.csv": "zone_lookup",
+        "load-zones ~/zones.csv": "taxi_zones",
         "load-drifting drifted ~/*.parquet": "drifted",
         "publish-months drifted published": "published",
-        "merge-month ~ yellow 2021 1": "yellow_tripdata",
-        "backfill ~ yellow 2020-01-01 2022-01-01 --extension csv.gz": "yellow_tripdata",
+        "merge-month ~ yellow 2021 1": "yellow_merged",
+        "backfill ~ yellow 2020-01-01 2022-01-01 --extension csv.gz": "yellow_merged",
         "convert ~ --services yellow --years 2021": "yellow_converted",
         "warehouse yellow ~/*.csv.gz --cluster-by vendorid": "yellow_tripdata_partitioned",
         "land ~ 2021-01-01 2021-01-31": "trip_extracts",
@@ -88,6 +88,7 @@ def test_file_commands(spark, run, database, frame, tmp_path):
     }
     for line, table in fills.items():
         assert (run(line), size(database, table)) == (0, 1), line
+    assert run("merge-month ~ yellow 2021 1") == 0, "another job took over this job's table"
 
 
 def test_report_commands(run, tmp_path, capsys):

@@ -140,7 +140,7 @@ def test_refreshing_again_changes_only_the_landing_table(files, database, frame)
 def test_a_lookup_with_a_repeated_key_stops_the_refresh(database, frame):
     with pytest.raises(ValueError, match="unique"):
         refresh.store_payment_lookup(frame(PAYMENT_TYPES, (1, "Card"), (1, "Cash")), database)
-    assert not database.table(landing.PAYMENT_LOOKUP).exists()
+    assert not database.table("payment_lookup").exists()
 
 
 def test_reloading_a_month_leaves_the_other_services_files(database, frame):

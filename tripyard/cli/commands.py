@@ -90,8 +90,8 @@ def load_file(database: Database, table: str, path: str) -> DataFrame:
 
 @command
 def load_zones(database: Database, path: str) -> DataFrame:
-    """Replace the raw zone lookup with its CSV file."""
-    return database.table("zone_lookup").replace(read_zone_file(database.spark, path))
+    """Replace the table taxi_zones with the zone lookup's CSV file."""
+    return database.table("taxi_zones").replace(read_zone_file(database.spark, path))
 
 
 @command

@@ -14,7 +14,7 @@ from tripyard.schemas import DATE, INTEGER, TEXT, TIME
 type Moment = date | datetime | str
 
 EPOCH = "1970-01-01"
-TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+TIME_SHAPE = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 # Epoch milliseconds of the first and last instant of the years 1 to 9999.
 CALENDAR_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
@@ -32,7 +32,7 @@ def time_literal(moment: Moment) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Read exactly `yyyy-MM-dd HH:mm:ss`. Other layouts and impossible times give null."""
-    return F.when(text.rlike(TIME_TEXT), text.try_cast(TIME))
+    return F.when(text.rlike(rf"\A{TIME_SHAPE}\z"), text.try_cast(TIME))
 
 
 def time_text(time: Column) -> Column:

@@ -69,7 +69,7 @@ def shared_ids(trips: DataFrame, service: Service) -> DataFrame:
 
 @dataclass(frozen=True)
 class MonthlyMerge:
-    """The load of one metered service's files into `<service>_tripdata`.
+    """The load of one metered service's files into `<service>_merged`.
 
     The target is partitioned by `trip_month`, the month of the first time in a row's id. Equal ids
     share it, so a load compares its ids with only a few partitions.
@@ -82,12 +82,12 @@ class MonthlyMerge:
     @property
     def target(self) -> Table:
         """The table of loaded rows."""
-        return self.database.table(f"{self.service.name}_tripdata", by_column("trip_month"))
+        return self.database.table(f"{self.service.name}_merged", by_column("trip_month"))
 
     @property
     def staging(self) -> Table:
         """Holds the files being loaded, parsed and hashed once. It is empty between loads."""
-        return self.database.table(f"{self.service.name}_tripdata_staging")
+        return self.database.table(f"{self.service.name}_merge_staging")
 
     def stored(self) -> DataFrame:
         """The loaded rows, each with its id and the name of its file."""

@@ -7,6 +7,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.functions.names import quoted
+from tripyard.session import literal_rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Absent columns are null and differing types are widened."""
@@ -29,6 +32,22 @@ def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Any]]) -> Dat
     return rows.agg(records(summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+def cells(rows: DataFrame) -> DataFrame:
+    """Every `value` as text, with the `position` of its column. Equal values have equal text."""
+    # Adding zero turns -0.0 into 0.0.
+    texts = (
+        f"string({quoted(name)}{' + 0' if kind == 'double' else ''})" for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(f"posexplode(array({', '.join(texts)})) AS (position, value)")
+
+
+def column_list(rows: DataFrame) -> DataFrame:
+    """One row per column, with its `position` from 0."""
+    columns = ((position, *column) for position, column in enumerate(rows.dtypes))
+    schema = "position int, column_name string, data_type string"
+    return literal_rows(rows.sparkSession, columns, schema)
+
+
 def count_by(rows: DataFrame, *keys: Column | str, name: str = "row_count") -> DataFrame:
     """Rows per key, null being a key. Without keys, exactly one row with the total."""
     return rows.groupBy(*keys).agg(F.count("*").alias(name))

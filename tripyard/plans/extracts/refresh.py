@@ -70,7 +70,7 @@ def store_payment_lookup(payment_types: DataFrame, database: Database) -> DataFr
     outcomes = run_checks({landing.PAYMENT_LOOKUP: payment_types}, landing.lookup_checks())
     if failures := report_failures(outcomes):
         raise ValueError(f"the payment lookup fails {[row.check_name for row in failures]}")
-    return database.table(landing.PAYMENT_LOOKUP).replace(payment_types)
+    return database.table("payment_lookup").replace(payment_types)
 
 
 def refresh_date_range(

@@ -97,7 +97,7 @@ def build_models(sources: Sources, database: Database, full_refresh: bool = Fals
         database.spark,
         [
             lambda: store("int_trips_unioned", staging.unite_services(green, yellow)),
-            lambda: store("payment_types", sources.payment_types),
+            lambda: store("seed_payment_types", sources.payment_types),
             lambda: store_zones(sources.zones, database),
         ],
     )
@@ -132,7 +132,7 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
 
 def store_zones(lookup: DataFrame, database: Database) -> DataFrame:
     """Replace the zone lookup table and the dimension made from it; return the dimension."""
-    stored = database.table("taxi_zones").replace(lookup)
+    stored = database.table("seed_zones").replace(lookup)
     return database.table("dim_zones").replace(models.zone_rows(stored))
 
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import Moment, hours_between, time_literal
-from tripyard.operators.reshape import count_by
+from tripyard.operators.reshape import cells, column_list, count_by
 from tripyard.quality.checks import accepted_values, failing_rows, orphans
 from tripyard.schemas import TEXT
-from tripyard.session import literal_rows
-from tripyard.sinks.tables import quoted
 
 
 def freshness(
@@ -42,14 +40,8 @@ def unknown_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """For each column: its type, the table's rows, and its non-null and exact distinct values."""
-    # Adding zero makes -0.0 and 0.0 the same text.
-    texts = (
-        (F.col(quoted(name)) + 0.0 if kind == "double" else F.col(quoted(name))).cast(TEXT)
-        for name, kind in rows.dtypes
-    )
-    cells = rows.select(F.posexplode(F.array(*texts)).alias("position", "value"))
     counts = (
-        count_by(cells, "position", "value", name="cells")
+        count_by(cells(rows), "position", "value", name="cells")
         .groupBy("position")
         .agg(
             F.sum("cells").alias("row_count"),
@@ -57,9 +49,4 @@ def column_profile(rows: DataFrame) -> DataFrame:
             F.count("value").alias("distinct_count"),
         )
     )
-    columns = literal_rows(
-        rows.sparkSession,
-        ((position, *column) for position, column in enumerate(rows.dtypes)),
-        "position int, column_name string, data_type string",
-    )
-    return columns.join(counts, "position", "left").fillna(0).drop("position")
+    return column_list(rows).join(counts, "position", "left").fillna(0).drop("position")

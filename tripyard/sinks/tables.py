@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tripyard.functions.names import quoted
 from tripyard.functions.times import Moment
 from tripyard.sinks.partitions import Partition
 
@@ -22,11 +23,6 @@ _OVERWRITE_ALL = "INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'sta
 _OVERWRITE_WRITTEN = "INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'dynamic')"
 
 
-def quoted(identifier: str) -> str:
-    """An identifier in a form that is safe inside SQL text and column references."""
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 def _literal(value: object) -> str:
     if value is None:
         return "NULL"

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.functions.names import quoted
 from tripyard.functions.times import parse_time
-from tripyard.operators.reshape import summary_rows
+from tripyard.operators.reshape import cells, column_list
 from tripyard.schemas import INTEGER, NUMBER, TEXT, TIME
-from tripyard.sinks.tables import quoted
 
 KINDS = {"integer": INTEGER, "float": NUMBER, "timestamp": TIME, "text": TEXT}
 
+_INTEGER_BIT, _FLOAT_BIT, _TIME_BIT, _TEXT_BIT = 1, 2, 4, 8
 _INTEGER_TEXT = r"\A[-+]?\d++\z"
 _FLOAT_TEXT = r"\A[-+]?(\d++\.?\d*+|\.\d++)([eE][-+]?\d++)?\z"
 
@@ -48,36 +49,31 @@ def infer_kinds(text_rows: DataFrame) -> DataFrame:
     Every value is examined, in one pass. Unlike Spark's inference, padded numbers and words such
     as `NaN` stay text, so that loading never alters what a file says.
     """
-    value_kinds = text_rows.select(
-        *(_kind_bit(F.col(quoted(name))).alias(name) for name in text_rows.columns)
+    by_column = cells(text_rows).groupBy("position")
+    found = by_column.agg(
+        F.bit_or(_kind_bit(F.col("value"))).alias("kinds"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
     )
-    return summary_rows(
-        value_kinds,
-        (
-            {
-                "column_position": position,
-                "column_name": name,
-                "kind": _common_kind(F.bit_or(quoted(name))),
-                "row_count": F.count("*"),
-                "null_count": F.count("*") - F.count(quoted(name)),
-            }
-            for position, name in enumerate(text_rows.columns, start=1)
-        ),
+    described = column_list(text_rows).join(found, "position", "left").fillna(0)
+    return described.select(
+        (F.col("position") + 1).alias("column_position"),
+        "column_name",
+        _common_kind(F.col("kinds")).alias("kind"),
+        "row_count",
+        "null_count",
     )
 
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan CSV files with names from their header and types from their values."""
     text_rows = read_csv(spark, paths)
-    columns = infer_kinds(text_rows).collect()
+    columns = sorted(infer_kinds(text_rows).collect())
     return text_rows.select(
         *(F.col(quoted(column.column_name)).cast(KINDS[column.kind]) for column in columns)
     )
 
 
-_INTEGER_BIT, _FLOAT_BIT, _TIME_BIT, _TEXT_BIT = 1, 2, 4, 8
-
-
 def _kind_bit(text: Column) -> Column:
     return (
         F.when(text.rlike(_INTEGER_TEXT) & text.try_cast(INTEGER).isNotNull(), _INTEGER_BIT)

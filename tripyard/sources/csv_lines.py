@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tripyard.functions.numbers import whole_number
-from tripyard.functions.times import parse_time
+from tripyard.functions.times import TIME_SHAPE
 from tripyard.operators.reshape import computed_once
-from tripyard.schemas import INTEGER, NUMBER, TIME
+from tripyard.schemas import INTEGER, NUMBER, TEXT, TIME
 from tripyard.sources.monthly import source_month
 
 HEADER_START = "VendorID,"
 WRONG_FIELD_COUNT = "field_count"
 
-_INTEGER_FIELD = r"\A-?\d{1,18}(\.0)?\z"
-_NUMBER_FIELD = r"\A-?(\d++\.?\d*+|\.\d++)\z"
+_FIELD_SHAPES = {
+    INTEGER: r"-?\d{1,18}(?:\.0)?",
+    NUMBER: r"-?(?:\d++\.?\d*+|\.\d++)",
+    TIME: TIME_SHAPE,
+    TEXT: "[^,]*+",
+}
 
 
 def read_lines(
@@ -34,20 +38,17 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of `schema` and a `reason`, which is null for a good line.
 
     Empty lines and headers are left out. The reason is `field_count`, or the name of the first
-    field that is neither empty nor a valid value of its type.
+    field that is neither empty nor a valid value of its type. A bad line's values mean nothing.
     """
     text = F.col("line_text")
     data = lines.where((text != "") & ~text.startswith(HEADER_START))
 
     fielded = data.withColumn("_fields", computed_once(F.split(text, ",", len(schema) + 1)))
-    raw = {name: F.get("_fields", position) for position, name in enumerate(schema.names)}
-    values = (_typed(raw[field.name], field.dataType).alias(field.name) for field in schema)
-    typed = fielded.withColumn("_row", computed_once(F.struct(*values))).select("*", "_row.*")
-
-    reason = F.when(F.size("_fields") != len(schema), WRONG_FIELD_COUNT)
-    for name in schema.names:
-        reason = reason.when(F.col(name).isNull() & (raw[name] != ""), name)
-    return typed.withColumn("reason", reason).drop("_fields", "_row")
+    reason = F.when(F.size("_fields") != len(schema), WRONG_FIELD_COUNT).otherwise(
+        F.get(F.lit(schema.names), _first_invalid_field(text, schema))
+    )
+    values = {field.name: _value(position, field.dataType) for position, field in enumerate(schema)}
+    return fielded.withColumn("reason", computed_once(reason)).withColumns(values).drop("_fields")
 
 
 def good_rows(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -60,11 +61,26 @@ def rejected_lines(parsed: DataFrame, schema: StructType) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop(*schema.names)
 
 
-def _typed(text: Column, kind: DataType) -> Column:
-    if kind == INTEGER:
-        return F.when(text.rlike(_INTEGER_FIELD), whole_number(text))
-    if kind == NUMBER:
-        return F.when(text.rlike(_NUMBER_FIELD), text.try_cast(NUMBER))
-    if kind == TIME:
-        return parse_time(text)
-    return F.when(text != "", text)
+def _first_invalid_field(text: Column, schema: StructType) -> Column:
+    """The position of the first invalid field, or the number of fields if all are valid."""
+    # One pattern matches as many leading fields as have the right shape, each with its comma.
+    leading = ""
+    for field in reversed(schema):
+        leading = f"(?:(?:{_FIELD_SHAPES[field.dataType]})?,{leading})?"
+    shaped = F.regexp_extract(F.concat(text, F.lit(",")), rf"\A{leading}", 0)
+    misshapen = F.octet_length(shaped) - F.octet_length(F.replace(shaped, F.lit(",")))
+    impossible_times = (
+        F.when(_text(position).isNotNull() & _value(position, TIME).isNull(), position)
+        for position, field in enumerate(schema)
+        if field.dataType == TIME
+    )
+    return F.least(F.lit(len(schema)), misshapen, *impossible_times)
+
+
+def _text(position: int) -> Column:
+    return F.nullif(F.get("_fields", position), F.lit(""))
+
+
+def _value(position: int, kind: DataType) -> Column:
+    text = _text(position)
+    return whole_number(text) if kind == INTEGER else text.try_cast(kind)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripyard.sinks.tables import Database, Table
 from tripyard.streaming.consumer import Consumer, await_all
-from tripyard.streaming.rides import decode_green, decode_yellow, encode_rides
+from tripyard.streaming.rides import decode_green, decode_yellow, encode_rides, is_usual_ride
 from tripyard.streaming.topics import Topic
 
 
@@ -47,7 +47,8 @@ def drain_green_rides(consumer: Consumer, database: Database) -> DataFrame:
     for_rides, for_rejects = consumer.branch("rides"), consumer.branch("rejects")
     is_ride = F.col("reason").isNull()
     rides = decode_green(for_rides.messages(in_batches=True)).where(is_ride)
-    refused = decode_green(for_rejects.messages(in_batches=True)).where(~is_ride)
+    doubtful = for_rejects.messages(in_batches=True).where(~is_usual_ride())
+    refused = decode_green(doubtful).where(~is_ride)
     await_all(
         _append(rides.drop("received_at", "payload", "reason"), for_rides, table),
         _append(refused.select("msg_offset", "payload", "reason"), for_rejects, rejects),

@@ -37,6 +37,10 @@ MISSING_TIME = "NaT"
 
 _GREEN_TIMES = (GREEN.pickup, GREEN.dropoff)
 
+# A ride as producers write it: the declared fields in order, with plain values.
+_PLAIN_VALUE = r'(?:"[\w :.-]{0,40}"|-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?|null)'
+_USUAL_FIELDS = ", ?".join(f'"{name}": ?{_PLAIN_VALUE}' for name in GREEN_RIDE.names)
+
 
 def ride_fields(trips: DataFrame) -> DataFrame:
     """What is sent of each green trip. Nothing is null: numbers default to 0, times to NaT."""
@@ -62,6 +66,11 @@ def with_fields(messages: DataFrame, ride: StructType) -> DataFrame:
     return parsed.selectExpr(*messages.columns, *fields, "_ride IS NOT NULL AS is_object")
 
 
+def is_usual_ride() -> Column:
+    """Whether a payload is evidently a green ride, which spares a closer look at its fields."""
+    return F.coalesce(F.col("payload").rlike(rf"\A\{{{_USUAL_FIELDS}\}}\z"), F.lit(False))
+
+
 def decode_green(messages: DataFrame) -> DataFrame:
     """Add a green ride's columns, and a `reason` if the message has not exactly its fields.
 
@@ -69,6 +78,7 @@ def decode_green(messages: DataFrame) -> DataFrame:
     """
     either_form = dict.fromkeys(_GREEN_TIMES, VariantType())
     ride = record(**{field.name: field.dataType for field in GREEN_RIDE} | either_form)
+    unusual_names = F.when(~is_usual_ride(), F.json_object_keys("payload"))
     names = F.col("_names")
     reason = (
         F.when(~F.col("is_object"), "not_an_object")
@@ -77,7 +87,7 @@ def decode_green(messages: DataFrame) -> DataFrame:
     )
     return (
         with_fields(messages, ride)
-        .withColumn("_names", computed_once(F.json_object_keys("payload")))
+        .withColumn("_names", computed_once(unusual_names))
         .withColumns({name: as_any_time(F.col(name)) for name in _GREEN_TIMES} | {"reason": reason})
         .drop("is_object", "_names")
     )

@@ -28,7 +28,7 @@ def copy_files(
     """Name the CSV or Parquet files as an external table; return it and a plain stored copy."""
     name = f"{service.name}_tripdata"
     external = external_table(database, f"{name}_external", patterns, service.schema)
-    return external, database.table(name).replace(external)
+    return external, database.table(f"{name}_plain").replace(external)
 
 
 def build_warehouse(

@@ -10,7 +10,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard import storage
-from tripyard.sinks.tables import Database, quoted
+from tripyard.functions.names import quoted
+from tripyard.sinks.tables import Database
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
