@@ -15,19 +15,22 @@ from tripyard.session import literal_rows, local_session
 from tripyard.sinks.tables import Database
 from tripyard.workspace import new_database, scratch_space
 
+# Tests run thousands of tiny jobs, for which the optimizing compiler never pays off.
+QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in a zone with daylight saving, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     session = local_session(
-        4,
+        8,
         {
             "spark.log.level": "OFF",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.shuffle.partitions": "2",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{QUICK_WARM_UP} -Dderby.system.home={folder}",
         },
     )
     yield session

@@ -48,6 +48,7 @@ def test_failed_data_tests_fail_the_command_but_keep_the_tables(run, database):
     assert run("star-schema @taxi_zones @payment_types @yellow_trips @green_trips @fhv_trips") == 1
     assert size(database, "data_tests") == 34
     assert size(database, "monthly_revenue") > 0
+    assert run("top-zones Green 2019 --count 2") == run("month-trips Yellow 2019 1") == 0
 
 
 def test_stale_sources_fail_the_command(run):
@@ -100,6 +101,7 @@ def test_report_commands(run, tmp_path, capsys):
 def test_stream_and_database_commands(spark, run, database, awkward_dir, capsys):
     assert run("publish @green_trips ~/topic") == run("stream green_rides ~/topic ~/first") == 0
     assert size(database, "green_rides") == read_trips(spark, awkward_dir, GREEN).count()
+    assert run("stream hourly_tips ~/topic ~/tips") == run("stream-report best_tip_hour") == 0
 
     with embedded_database(spark) as connection:
         assert run("stream-to-database zone_counts ~/topic ~/second", connection.url) == 0

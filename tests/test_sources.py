@@ -50,6 +50,11 @@ def test_inference_looks_at_every_value_of_every_file(spark, tmp_path):
     assert rows_of(read_csv_inferred(spark, str(tmp_path)))[0] == (-2, 1.0, None, "x", " 2", None)
 
 
+def test_inference_copes_with_line_breaks_inside_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n2,one\n')
+    assert rows_of(read_csv_inferred(spark, str(tmp_path))) == [(1, "two\nlines"), (2, "one")]
+
+
 def test_each_line_is_skipped_typed_or_given_its_first_fault(frame):
     reasons = {
         "1.0,.50,2021-01-01 00:00:00": None,

@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.compare import assert_matches_sql
@@ -19,6 +21,7 @@ from tripyard.streaming import queries as streaming
 from tripyard.streaming import sql as streaming_sql
 from tripyard.warehouse import queries as warehouse
 from tripyard.warehouse import sql as warehouse_sql
+from tripyard.workspace import scratch_space
 
 STATEMENTS = {
     star.star_schema_build: star_sql.MONTHLY_REVENUE,
@@ -93,6 +96,31 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", autouse=True)
+def own_scratch_space():
+    """One space for the whole module, because its queries outlast single tests."""
+    with scratch_space():
+        yield
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each mostly waits on tiny jobs."""
+
+    def compare(query, folder):
+        assert_matches_sql(query(spark.newSession(), folder), STATEMENTS[query], folder)
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["query"], test.callspec.params["dataset"]) for test in tests]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (query, dataset): pool.submit(compare, query, request.getfixturevalue(dataset))
+        for query, dataset in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_agrees_with_its_sql(spark, any_dir, query):
-    assert_matches_sql(query(spark, any_dir), STATEMENTS[query], any_dir)
+def test_query_agrees_with_its_sql(comparisons, query, dataset):
+    comparisons[query, dataset].result()

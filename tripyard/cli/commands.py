@@ -16,6 +16,7 @@ from tripyard.ml.model import TipModel
 from tripyard.operators.reshape import row_counts
 from tripyard.plans.extracts import landing, merges, refresh
 from tripyard.plans.star_schema.build import Sources, Target, build_star_schema, read_zone_file
+from tripyard.plans.star_schema.reports import best_zones, month_total
 from tripyard.quality import audits
 from tripyard.schemas import SERVICES, YELLOW, Service
 from tripyard.session import literal_rows
@@ -25,7 +26,7 @@ from tripyard.sinks.loads import refill_with_backup
 from tripyard.sinks.tables import Database, Table
 from tripyard.sources.jdbc import Connection, read_query
 from tripyard.sources.monthly import MonthlyFiles
-from tripyard.streaming import copy_jobs, revision_job, session_job
+from tripyard.streaming import copy_jobs, reports, revision_job, session_job
 from tripyard.streaming.consumer import Consumer, await_all
 from tripyard.streaming.topics import StartMode, Topic
 from tripyard.streaming.window_jobs import WINDOW_JOBS
@@ -42,6 +43,15 @@ STREAM_JOBS: dict[str, Callable[[Consumer, Database], DataFrame]] = {
     "message_archive": copy_jobs.archive_messages,
 }
 
+STREAM_REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "peak_hours": ("zone_counts", reports.hours_by_demand),
+    "busiest_slots": ("zone_counts", reports.busiest_slots),
+    "earliest_slots": ("zone_counts", reports.earliest_slots_of_day),
+    "longest_session": ("zone_sessions", reports.longest_session),
+    "best_tip_hour": ("hourly_tips", reports.most_tipped_hour),
+    "zone_peaks": ("sliding_zone_demand", reports.peak_window_per_zone),
+}
+
 
 class ChecksFailed(Exception):
     """A command ran to its end, but the data did not pass its checks."""
@@ -247,6 +257,22 @@ def star_schema(
     return _passing(outcomes.orderBy("passed", "table_name"), "passed")
 
 
+@command
+def top_zones(
+    database: Database, service_type: Literal["Green", "Yellow"], year: int, count: int = 3
+) -> DataFrame:
+    """Rank a year's pickup zones by revenue, from the stored star schema."""
+    return best_zones(database.table("monthly_revenue").read(), service_type, year, count)
+
+
+@command
+def month_trips(
+    database: Database, service_type: Literal["Green", "Yellow"], year: int, month: int
+) -> DataFrame:
+    """Total a month's trips, from the stored star schema."""
+    return month_total(database.table("monthly_revenue").read(), service_type, year, month)
+
+
 @command
 def freshness(
     database: Database, trips: DataFrame, service: Service, now: datetime | None = None
@@ -282,6 +308,13 @@ def stream(
     return STREAM_JOBS[job](consumer, database)
 
 
+@command
+def stream_report(database: Database, report: Literal[*STREAM_REPORTS]) -> DataFrame:
+    """Answer a question from the table that a stream job keeps."""
+    table, answer = STREAM_REPORTS[report]
+    return answer(database.table(table).read())
+
+
 @command
 def stream_to_database(
     database: Database,

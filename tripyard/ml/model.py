@@ -1,5 +1,6 @@
 """A fitted tip model: a short table of terms, applied with plain column expressions."""
 
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ PREDICTION = "predicted_tip_amount"
 INTERCEPT = "intercept"
 
 _TERM_COLUMNS = "feature string, category string, weight double, mean double"
-_WEIGHT_COLUMNS = "category string, weight double"
+_WEIGHT_COLUMNS = "category string, weights array<double>"
 
 
 class Term(NamedTuple):
@@ -115,10 +116,15 @@ class TipModel:
         for feature in NUMERIC:
             (term,) = self._terms_of(feature)
             effects[feature] = F.coalesce(feature, F.lit(term.mean)) * term.weight
-        for feature in CATEGORICAL:
-            weights = {term.category: term.weight for term in self._terms_of(feature)}
-            of_null, column = weights.pop(None, 0.0), f"_{feature}_weight"
-            lookup = literal_rows(rows.sparkSession, weights.items(), _WEIGHT_COLUMNS)
-            rows = with_lookup(rows, feature, lookup, "category", **{column: "weight"})
-            effects[feature] = F.nvl2(feature, F.zeroifnull(column), F.lit(of_null))
+
+        # All three joins use one table, with a weight per feature, so it is broadcast only once.
+        weights = defaultdict(lambda: [0.0] * len(CATEGORICAL))
+        for term in self.terms:
+            if term.feature in CATEGORICAL:
+                weights[term.category][CATEGORICAL.index(term.feature)] = term.weight
+        lookup = literal_rows(rows.sparkSession, weights.items(), _WEIGHT_COLUMNS)
+        for slot, feature in enumerate(CATEGORICAL):
+            rows = with_lookup(rows, feature, lookup, "category", **{f"_{feature}": "weights"})
+            known = F.zeroifnull(F.col(f"_{feature}")[slot])
+            effects[feature] = F.nvl2(feature, known, F.lit(weights[None][slot]))
         return rows, effects

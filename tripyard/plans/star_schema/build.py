@@ -126,8 +126,7 @@ def build_models(sources: Sources, database: Database, full_refresh: bool = Fals
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup from its CSV file, whatever its header calls the four columns."""
-    text_rows = read_csv(spark, path, line_breaks=True).toDF(*ZONES.names)
-    return text_rows.select(*(F.col(field.name).cast(field.dataType) for field in ZONES))
+    return read_csv(spark, path, ZONES, line_breaks=True, check_header=False)
 
 
 def store_zones(lookup: DataFrame, database: Database) -> DataFrame:

@@ -23,6 +23,7 @@ def read_csv(
     paths: str | Sequence[str],
     schema: StructType | None = None,
     line_breaks: bool | None = None,
+    check_header: bool = True,
 ) -> DataFrame:
     """Scan CSV files with declared types, or as text without a schema. Empty fields are null.
 
@@ -38,7 +39,7 @@ def read_csv(
         header=True,
         escape='"',
         multiLine=line_breaks,
-        enforceSchema=False,
+        enforceSchema=not check_header,
         mode="FAILFAST",
     )
 
@@ -67,13 +68,19 @@ def infer_kinds(text_rows: DataFrame) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan CSV files with names from their header and types from their values."""
-    text_rows = read_csv(spark, paths)
+    text_rows = read_csv(spark, paths, line_breaks=_has_quoted_line_breaks(spark, paths))
     columns = sorted(infer_kinds(text_rows).collect())
     return text_rows.select(
         *(F.col(quoted(column.column_name)).cast(KINDS[column.kind]) for column in columns)
     )
 
 
+def _has_quoted_line_breaks(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+    """Whether any line ends inside quotes."""
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    return not lines.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1).isEmpty()
+
+
 def _kind_bit(text: Column) -> Column:
     return (
         F.when(text.rlike(_INTEGER_TEXT) & text.try_cast(INTEGER).isNotNull(), _INTEGER_BIT)

@@ -68,7 +68,7 @@ def with_fields(messages: DataFrame, ride: StructType) -> DataFrame:
 
 def is_usual_ride() -> Column:
     """Whether a payload is evidently a green ride, which spares a closer look at its fields."""
-    return F.coalesce(F.col("payload").rlike(rf"\A\{{{_USUAL_FIELDS}\}}\z"), F.lit(False))
+    return F.coalesce(F.col("payload").rlike(rf"\A\{{{_USUAL_FIELDS}\}} *\z"), F.lit(False))
 
 
 def decode_green(messages: DataFrame) -> DataFrame:
