@@ -83,6 +83,6 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
                 for column, value in zip(columns, values, strict=True)
             ]
 
-        return literal_rows(spark, map(typed, rows), columns.toDDL())
+        return literal_rows(spark, map(typed, rows), columns)
 
     return build

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tripyard.functions import json_values, keys, numbers, times
 from tripyard.schemas import INTEGER, NUMBER, record
 
-BROKEN_JSON = [None, "", "{", '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}]', "{'a': 1}"]
+TRAILED_JSON = ['{"a": 1}' + trail for trail in (" x", "}", "]", ",{}", ",11", ',"b": 2')]
+BROKEN_JSON = [None, "", "{", '{"a": 1', '{"a": "1', "{'a': 1}", '{"c": "\\q"}', *TRAILED_JSON]
 
 
 @pytest.fixture

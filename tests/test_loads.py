@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import files_of, rows_of, scan_metric
 from tripyard.sinks import loads
-from tripyard.sinks.partitions import by_month, by_text
+from tripyard.sinks.partitions import by_column, by_month, by_text
 from tripyard.sinks.tables import Table
 
 SCHEMA = "id int, at timestamp_ntz, note string"
@@ -47,9 +47,12 @@ def test_text_partitions_tell_empty_text_from_null(database, frame):
     assert rows_of(table.read()) == [("", 2), ("a/b=c", 1), (None, 1)]
 
 
-def test_an_unpartitioned_table_is_not_rewritten_in_part(database, frame):
+@pytest.mark.parametrize("declared", [(), (by_column("id"),)])
+def test_an_unpartitioned_table_is_not_rewritten_in_part(database, frame, declared):
+    database.table("plain").replace(frame(SCHEMA, (1, JANUARY, "old")))
     with pytest.raises(ValueError, match="partitioned"):
-        database.table("plain").replace_partitions(frame(SCHEMA))
+        database.table("plain", *declared).replace_partitions(frame(SCHEMA, (2, MARCH, "new")))
+    assert notes(database.table("plain")) == [(1, "old")]
 
 
 def test_insert_new_keeps_repeats_inside_a_load_and_never_updates(table, frame):
@@ -124,13 +127,14 @@ def test_merge_newer_rebuilds_a_table_without_times(table, frame):
 def test_merge_newer_recovers_when_only_later_rows_were_stored(table, frame, monkeypatch):
     rows = frame(SCHEMA, (1, JANUARY, "a"), (2, FEBRUARY, "b"), (3, MARCH, "c"))
     loads.merge_newer(rows.where("id = 1"), table, ["id", "at"], "at")
+    append = Table.append
 
     def stop_midway(self, batch):
-        self.append(batch.where("id = 3"))
+        append(self, batch.where("id = 3"))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", stop_midway)
+        patch.setattr(Table, "append", stop_midway)
         loads.merge_newer(rows, table, ["id", "at"], "at")
     loads.merge_newer(rows, table, ["id", "at"], "at")
     assert notes(table) == [(1, "a"), (2, "b"), (3, "c")]

@@ -15,7 +15,7 @@ from tripyard.sources.dataset import read_table
 from tripyard.sources.jdbc import embedded_database, read_query
 from tripyard.streaming import copy_jobs, queries, revision_job, session_job, sql, window_jobs
 from tripyard.streaming.consumer import Consumer, await_all
-from tripyard.streaming.rides import GREEN_RIDE
+from tripyard.streaming.rides import GREEN_RIDE, decode_green
 from tripyard.streaming.topics import FolderTopic, KafkaTopic, from_kafka_records, topic_at
 
 
@@ -161,6 +161,20 @@ def test_a_drain_commits_every_batch_and_a_fresh_one_starts_empty(consumer, deli
     assert Path(consumer.checkpoint, "rides/commits/1").exists()
 
 
+def test_only_objects_with_exactly_the_ride_fields_are_rides(frame):
+    ride = json.loads(green("00:01"))
+    reasons = {
+        json.dumps(ride): None,
+        json.dumps(ride, sort_keys=True, indent=1): None,
+        json.dumps(ride | {"note": 1}): "extra_field",
+        json.dumps(ride).lower(): "missing_field",
+        json.dumps(ride).replace("null", "{,}", 1): "not_an_object",
+        json.dumps([ride]): "not_an_object",
+    }
+    decoded = decode_green(frame("payload string", *((payload,) for payload in reasons)))
+    assert dict(rows_of(decoded, "payload", "reason")) == reasons
+
+
 def test_a_saved_position_overrides_the_start_mode(consumer, deliver, database):
     deliver("before")
     assert copy_jobs.archive_messages(replace(consumer, start="latest"), database).isEmpty()

@@ -15,7 +15,7 @@ import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tripyard.functions.times import from_epoch_millis, parse_time
 from tripyard.schemas import INTEGER, NUMBER, TEXT, record
@@ -26,9 +26,14 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def parse_record(text: Column, schema: StructType) -> Column:
     """The declared fields as a struct, or null unless the whole text is one JSON object."""
     size = F.octet_length(text)
-    enclosed = F.concat(F.lit('{"record":'), text, F.lit(',"size":'), size.cast(TEXT), F.lit("}"))
-    parsed = F.from_json(enclosed, record(record=schema, size=INTEGER), _STANDARD_JSON)
-    return F.explode(F.transform(F.array(parsed), lambda one: F.when(one.size == size, one.record)))
+    enclosed = F.concat(F.lit('{"found":['), text, F.lit('],"size":'), size.cast(TEXT), F.lit("}"))
+    parsed = F.from_json(enclosed, record(found=ArrayType(schema), size=INTEGER), _STANDARD_JSON)
+
+    def unwrap(document: Column) -> Column:
+        whole = (document["size"] == size) & (F.size(document["found"]) == 1)
+        return F.when(whole, document["found"][0])
+
+    return F.explode(F.transform(F.array(parsed), unwrap))
 
 
 def parse(text: Column) -> Column:
@@ -37,8 +42,8 @@ def parse(text: Column) -> Column:
     enclosed = F.concat(F.lit("["), text, F.lit(","), size.cast(TEXT), F.lit("]"))
 
     def unwrap(pair: Column) -> Column:
-        whole = F.try_variant_get(pair, "$[1]", "int") == size
-        return F.when(whole, F.variant_get(pair, "$[0]", "variant"))
+        value, stated, surplus = (F.variant_get(pair, f"$[{n}]", "variant") for n in range(3))
+        return F.when((stated.try_cast(INTEGER) == size) & surplus.isNull(), value)
 
     return F.explode(F.transform(F.array(F.try_parse_json(enclosed)), unwrap))
 

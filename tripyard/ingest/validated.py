@@ -72,5 +72,5 @@ def publish_months(
     if refused := len(verdicts) - len(sound):
         log.warning("%s: refused %d of %d months", table.name, refused, len(verdicts))
     stored = table.read().groupBy("file_month").agg(F.count("*").alias("published_rows"))
-    report = literal_rows(spark, verdicts, checked.schema.toDDL())
+    report = literal_rows(spark, verdicts, checked.schema)
     return report.join(stored, "file_month", "left").fillna(0)

@@ -43,7 +43,7 @@ def condensed(examples: DataFrame) -> Iterator[DataFrame]:
             is_anchor = F.lit(True)
             for name in _GROUP:
                 is_anchor &= F.col(name).eqNullSafe(anchor[name])
-            pairs = literal_rows(rows.sparkSession, _split(anchor, scatter), rows.schema.toDDL())
+            pairs = literal_rows(rows.sparkSession, _split(anchor, scatter), rows.schema)
             rows = groups.where(~is_anchor).select(*_COLUMNS).union(pairs)
         yield rows.coalesce(1 + count // _ROWS_PER_TASK)
 

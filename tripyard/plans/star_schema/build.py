@@ -147,6 +147,5 @@ def store_fact(fact: DataFrame, database: Database, full_refresh: bool = False)
     """
     require_schema(fact, models.FACT_SCHEMA)
     table = fact_table(database)
-    # `trip_id` implies the pickup time. Naming both confines the merge to the new trips' months.
-    merge_newer(fact, table, ["trip_id", "pickup_datetime"], "pickup_datetime", full_refresh)
+    merge_newer(fact, table, ["trip_id"], "pickup_datetime", full_refresh)
     return table.read()

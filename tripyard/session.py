@@ -81,8 +81,10 @@ def run_together[Result](
         return [step.result() for step in running]
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Turn a few Python rows, such as a job's report, into a DataFrame of known size."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)

@@ -1,10 +1,11 @@
 """Incremental load strategies.
 
-Parquet tables have no MERGE or DELETE, so a load reads the partitions that its batch touches and
-overwrites those. Its cost follows the size of the batch, not that of the table.
+Parquet tables have no MERGE or DELETE, so a load reads the partitions that its batch touches, and
+overwrites or extends those. Its cost follows the size of the batch, not that of the table.
 """
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def upsert(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
 def merge_newer(
     rows: DataFrame, table: Table, keys: Sequence[str], column: str, full_refresh: bool = False
 ) -> None:
-    """Upsert the rows that are strictly later in `column` than any stored row.
+    """Merge in, by key, the rows that are later in `column` than any stored one. None is rewritten.
 
     A table without a stored time is rebuilt from all rows. The mark is noted on the table before
     the merge, because a merge that stops midway may store late rows ahead of earlier ones; the
@@ -76,7 +77,9 @@ def merge_newer(
         table.replace(rows)
     else:
         table.set_property(_PROGRESS, str(mark))
-        upsert(rows.where(F.col(column) > time_literal(mark)), table, keys)
+        is_newer = F.col(column) > time_literal(mark)
+        already_merged = table.read_around(column, mark, datetime.max).where(is_newer)
+        table.append(missing_from(rows.where(is_newer), already_merged, keys))
     table.set_property(_PROGRESS, _FINISHED)
 
 

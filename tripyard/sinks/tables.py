@@ -4,6 +4,7 @@ A `Table` pairs a name with its partitioning, so that jobs neither compute parti
 they write nor see them when they read. A table is assumed to have one writer at a time.
 """
 
+import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tripyard.functions.names import quoted
 from tripyard.functions.times import Moment
+from tripyard.session import literal_rows
 from tripyard.sinks.partitions import Partition
 
 type PartitionKey = tuple
@@ -127,18 +129,15 @@ class Table:
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
-        blank = self.spark.range(0).select(
-            *(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-        )
-        self._create_for(blank)
+        if not self.exists():
+            self._create_for(literal_rows(self.spark, [], schema))
 
-    def add_columns(self, schema: StructType) -> list[str]:
+    def add_columns(self, schema: StructType) -> None:
         """Add the columns of `schema` that the table lacks. No file is rewritten."""
         stored = {name.lower() for name in self.scan().columns}
         added = [column for column in schema if column.name.lower() not in stored]
         if added:
             self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({_column_list(added)})")
-        return [column.name for column in added]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
@@ -165,8 +164,9 @@ class Table:
         Spark writes the new files aside and swaps them in once every task has succeeded, so a
         write that fails leaves the table as it was.
         """
-        if not self.partitions:
-            raise ValueError(f"{self.name} must be partitioned to be rewritten in part")
+        stored = self._stored_partition_names() if self.exists() else self.partition_names
+        if not stored or stored != self.partition_names:
+            raise ValueError(f"{self.name} must be partitioned as declared to be rewritten in part")
         self._insert(_OVERWRITE_WRITTEN, rows)
 
     def clear(self, partition: PartitionKey = ()) -> None:
@@ -179,6 +179,10 @@ class Table:
         nulls = ", ".join(["NULL"] * (len(self.scan().columns) - len(partition)))
         self.spark.sql(f"{statement} SELECT {nulls} WHERE false")
 
+    def _stored_partition_names(self) -> list[str]:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} AS JSON").collect()
+        return json.loads(description[0]).get("partition_columns", [])
+
     def _without_derived(self, rows: DataFrame) -> DataFrame:
         return rows.drop(*(part.name for part in self.partitions if part.name != part.source))
 
@@ -193,7 +197,8 @@ class Table:
 
     def _insert(self, command: str, rows: DataFrame) -> None:
         rows = self.with_partition_columns(rows)
-        self._create_for(rows)
+        if not self.exists():
+            self._create_for(rows)
         if self.partitions and not self.arranged:
             rows = rows.hint("rebalance", *self.partition_names)
         # Only SQL takes the overwrite mode per statement; `insertInto` would use the session's.

@@ -78,18 +78,19 @@ def decode_green(messages: DataFrame) -> DataFrame:
     """
     either_form = dict.fromkeys(_GREEN_TIMES, VariantType())
     ride = record(**{field.name: field.dataType for field in GREEN_RIDE} | either_form)
-    unusual_names = F.when(~is_usual_ride(), F.json_object_keys("payload"))
-    names = F.col("_names")
+    # The second reading of a doubtful message also catches broken JSON nested inside a time field.
+    listing = F.when(~is_usual_ride(), F.struct(F.json_object_keys("payload").alias("names")))
+    doubtful, names = F.col("_listing").isNotNull(), F.col("_listing.names")
     reason = (
-        F.when(~F.col("is_object"), "not_an_object")
+        F.when(~F.col("is_object") | (doubtful & names.isNull()), "not_an_object")
         .when(F.size(F.array_except(F.lit(ride.names), names)) > 0, "missing_field")
         .when(F.size(names) > len(ride), "extra_field")
     )
     return (
         with_fields(messages, ride)
-        .withColumn("_names", computed_once(unusual_names))
+        .withColumn("_listing", computed_once(listing))
         .withColumns({name: as_any_time(F.col(name)) for name in _GREEN_TIMES} | {"reason": reason})
-        .drop("is_object", "_names")
+        .drop("is_object", "_listing")
     )
 
 
