@@ -11,17 +11,8 @@ CODE_TEXT = r"\A *\d{1,9}(\.0)? *\z"
 
 
 def exact_amount(name: str) -> Column:
-    """A double column as `AMOUNT`, rounded half away from zero.
-
-    Spark's cast prints each double as text first. Nearly all amounts are a whole number of
-    thousandths, and those are converted by arithmetic instead.
-    """
-    thousandths, amount = f"rint({name} * 1000)", AMOUNT.simpleString()
-    return F.expr(
-        f"CASE WHEN abs({name}) < 1e10 AND {thousandths} / 1000 = {name} "
-        f"THEN CAST(CAST(bigint({thousandths}) AS decimal(14, 0)) * 0.001BD AS {amount}) "
-        f"ELSE CAST({name} AS {amount}) END AS {name}"
-    )
+    """A double column as a decimal with three places, rounded half away from zero."""
+    return F.col(name).cast(AMOUNT)
 
 
 def exact_sum(name: str) -> Column:

@@ -1 +1 @@
-"""Data quality: declared checks, schema contracts, freshness and audits of the raw trips."""
+"""Data quality: declared checks, schema enforcement, freshness and audits of the raw trips."""

@@ -22,7 +22,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-
 # On one machine, files are cheap to open, and quickest to list and rename directly.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",

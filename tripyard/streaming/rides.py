@@ -67,7 +67,7 @@ def with_fields(messages: DataFrame, ride: StructType) -> DataFrame:
 
 
 def is_usual_ride() -> Column:
-    """Whether a payload is evidently a green ride, which spares a closer look at its fields."""
+    """Whether a payload is evidently a green ride, which can be seen without decoding it."""
     return F.coalesce(F.col("payload").rlike(rf"\A\{{{_USUAL_FIELDS}\}} *\z"), F.lit(False))
 
 
@@ -78,19 +78,17 @@ def decode_green(messages: DataFrame) -> DataFrame:
     """
     either_form = dict.fromkeys(_GREEN_TIMES, VariantType())
     ride = record(**{field.name: field.dataType for field in GREEN_RIDE} | either_form)
-    # The second reading of a doubtful message also catches broken JSON nested inside a time field.
-    listing = F.when(~is_usual_ride(), F.struct(F.json_object_keys("payload").alias("names")))
-    doubtful, names = F.col("_listing").isNotNull(), F.col("_listing.names")
+    names = F.col("_names")
     reason = (
-        F.when(~F.col("is_object") | (doubtful & names.isNull()), "not_an_object")
+        F.when(~F.col("is_object") | names.isNull(), "not_an_object")
         .when(F.size(F.array_except(F.lit(ride.names), names)) > 0, "missing_field")
         .when(F.size(names) > len(ride), "extra_field")
     )
     return (
         with_fields(messages, ride)
-        .withColumn("_listing", computed_once(listing))
+        .withColumn("_names", computed_once(F.json_object_keys("payload")))
         .withColumns({name: as_any_time(F.col(name)) for name in _GREEN_TIMES} | {"reason": reason})
-        .drop("is_object", "_listing")
+        .drop("is_object", "_names")
     )
 
 
