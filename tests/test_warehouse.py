@@ -42,6 +42,16 @@ def test_a_busy_day_is_written_by_several_tasks(spark, database, trips):
     assert len(files_of(daily.table)) > 1
 
 
+def test_a_flood_of_copies_from_one_task_is_spread_and_stays_sorted(spark, database, trips):
+    copies = spark.range(0, 60_000, 1, 1).selectExpr("NULL AS at", "id % 2 AS vendor", "0 AS noise")
+    daily = DailyTable(database, "daily", "at", ("vendor",)).store(trips.union(copies))
+    undated = (path for path in files_of(daily.table) if "day=2024" not in path)
+    files = [pq.read_table(path, partitioning=None)["vendor"].to_pylist() for path in undated]
+    assert [len(vendors) for vendors in files] == [30_000, 30_000]
+    assert all(vendors == sorted(vendors) for vendors in files)
+    assert daily.table.read().count() == 90_000
+
+
 def test_scan_sizes_agree_with_what_spark_reads(database, trips, monkeypatch):
     monkeypatch.setattr(layout, "CLUSTERED_ROW_GROUP_BYTES", 16_384)
     plain = database.table("plain")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripyard.operators.reshape import count_by, union_all
 from tripyard.schemas import DATE, INTEGER, TEXT, Service, record
 from tripyard.session import literal_rows, run_together
+from tripyard.sinks.arrangement import as_given
 from tripyard.sinks.partitions import by_column
 from tripyard.sinks.tables import Database, Table
 from tripyard.sources.csv_files import read_csv
@@ -61,7 +62,7 @@ def convert_and_load(
 
 def converted_table(database: Database, service: Service) -> Table:
     """A service's Parquet files, one folder per month. A file holds one month, so none shuffles."""
-    return database.table(f"{service.name}_converted", by_column("file_month"), arranged=True)
+    return database.table(f"{service.name}_converted", by_column("file_month"), arrange=as_given)
 
 
 def _raw_name(service: Service) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripyard.functions.times import month_of
 from tripyard.schemas import DATE, Service
 from tripyard.session import literal_rows
+from tripyard.sinks.arrangement import as_given
 from tripyard.sinks.partitions import by_column
 from tripyard.sinks.tables import Database, Table
 from tripyard.workspace import temporary_folder
@@ -20,7 +21,7 @@ PUBLISHED = "published"
 
 def published_table(database: Database, name: str) -> Table:
     """A target for `publish_months`, which stages rows by month and so needs no shuffle."""
-    return database.table(name, by_column("file_month"), arranged=True)
+    return database.table(name, by_column("file_month"), arrange=as_given)
 
 
 def month_verdicts(

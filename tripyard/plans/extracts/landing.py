@@ -12,6 +12,7 @@ from tripyard.operators.reshape import count_by, union_all
 from tripyard.quality import checks
 from tripyard.quality.checks import Check, QueryCheck, RowCheck, Tables
 from tripyard.schemas import LANDED_TRIPS, YELLOW, Service
+from tripyard.sinks.arrangement import gathered_or_spread
 from tripyard.sinks.partitions import by_month
 from tripyard.sinks.tables import Database, Table
 from tripyard.sources.monthly import MonthlyFiles
@@ -34,7 +35,8 @@ TRIP_KEY = (
 
 def landing_table(database: Database) -> Table:
     """The append-only landing table. Partitions let a refresh read only its own months."""
-    return database.table(LANDING, by_month("pickup_datetime", "pickup_month"))
+    months = by_month("pickup_datetime", "pickup_month")
+    return database.table(LANDING, months, arrange=gathered_or_spread)
 
 
 def harmonize(raw: DataFrame, service: Service) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.times import day_of, on_days
 from tripyard.operators.ranking import keep_first, largest, smallest
+from tripyard.sinks.arrangement import gathered_or_spread
 from tripyard.sinks.loads import upsert
 from tripyard.sinks.partitions import by_month, by_text
 from tripyard.sinks.tables import Database, Table
@@ -29,7 +30,7 @@ def keyed_trips_table(database: Database, name: str = "trips") -> Table:
 def monthly_trips_table(database: Database, name: str = "trips_by_month") -> Table:
     """A table for `reload_months`, with one partition per service and pickup month."""
     slices = by_text("taxi_type", "service"), by_month("pickup_datetime", "pickup_month")
-    return database.table(name, *slices)
+    return database.table(name, *slices, arrange=gathered_or_spread)
 
 
 def extraction_runs(extracts: DataFrame) -> Iterator[DataFrame]:

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from tripyard.functions.names import quoted
 from tripyard.functions.times import Moment
 from tripyard.session import literal_rows
+from tripyard.sinks.arrangement import Arrangement, gathered
 from tripyard.sinks.partitions import Partition
 
 type PartitionKey = tuple
@@ -41,17 +42,12 @@ def _column_list(columns: Iterable[StructField]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Writes match columns by name.
-
-    Rows bound for a partitioned table are first rebalanced, which gathers each partition into
-    well-sized files and splits a large one over many tasks. With `arranged`, the writer promises
-    rows that are already grouped by partition, and that shuffle is skipped.
-    """
+    """A stored table. Writes match columns by name, and `arrange` rows if it is partitioned."""
 
     spark: SparkSession
     name: str
     partitions: tuple[Partition, ...] = ()
-    arranged: bool = False
+    arrange: Arrangement = gathered
     parquet_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -122,11 +118,6 @@ class Table:
         assignment = _assignments({key: value})
         self.spark.sql(f"ALTER TABLE {self._identifier} SET TBLPROPERTIES ({assignment})")
 
-    def with_partition_columns(self, rows: DataFrame) -> DataFrame:
-        """Add those of the table's partition columns that `rows` lack."""
-        absent = (partition for partition in self.partitions if partition.name not in rows.columns)
-        return rows.withColumns({partition.name: partition.value() for partition in absent})
-
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -146,7 +137,7 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Give the table the columns and rows of `rows`, and return what is then stored."""
         if self.exists():
-            definition = self.with_partition_columns(rows).limit(0)
+            definition = self._with_partition_columns(rows).limit(0)
             definition.write.options(**self.parquet_options).saveAsTable(
                 self._identifier, "parquet", "overwrite", self.partition_names or None
             )
@@ -183,11 +174,16 @@ class Table:
         (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} AS JSON").collect()
         return json.loads(description[0]).get("partition_columns", [])
 
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        """Add those of the table's partition columns that `rows` lack."""
+        absent = (partition for partition in self.partitions if partition.name not in rows.columns)
+        return rows.withColumns({partition.name: partition.value() for partition in absent})
+
     def _without_derived(self, rows: DataFrame) -> DataFrame:
         return rows.drop(*(part.name for part in self.partitions if part.name != part.source))
 
     def _create_for(self, rows: DataFrame) -> None:
-        columns = _column_list(self.with_partition_columns(rows).schema)
+        columns = _column_list(self._with_partition_columns(rows).schema)
         statement = f"CREATE TABLE IF NOT EXISTS {self._identifier} ({columns}) USING parquet"
         if self.parquet_options:
             statement += f" OPTIONS ({_assignments(self.parquet_options)})"
@@ -196,11 +192,11 @@ class Table:
         self.spark.sql(statement)
 
     def _insert(self, command: str, rows: DataFrame) -> None:
-        rows = self.with_partition_columns(rows)
+        rows = self._with_partition_columns(rows)
         if not self.exists():
             self._create_for(rows)
-        if self.partitions and not self.arranged:
-            rows = rows.hint("rebalance", *self.partition_names)
+        if self.partitions:
+            rows = self.arrange(rows, self.partition_names)
         # Only SQL takes the overwrite mode per statement; `insertInto` would use the session's.
         statement = command.format(table=self._identifier) + " BY NAME SELECT * FROM {rows}"
         rows.sparkSession.sql(statement, rows=rows)
@@ -226,9 +222,9 @@ class Database:
         location = self.spark.catalog.getDatabase(self.name).locationUri.rstrip("/")
         return Database.create(self.spark, f"{self.name}_{suffix}", f"{location}_{suffix}")
 
-    def table(self, name: str, *partitions: Partition, arranged: bool = False) -> Table:
+    def table(self, name: str, *partitions: Partition, arrange: Arrangement = gathered) -> Table:
         """A table of this database, which need not exist yet."""
-        return Table(self.spark, f"{self.name}.{name}", partitions, arranged)
+        return Table(self.spark, f"{self.name}.{name}", partitions, arrange)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
         """Name a query `<database>_<name>` for this session's SQL. No rows are stored."""

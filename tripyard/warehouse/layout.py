@@ -13,6 +13,7 @@ from tripyard.functions.times import Moment, between_instants, on_days
 from tripyard.operators.reshape import count_by
 from tripyard.schemas import TEXT
 from tripyard.session import session_settings
+from tripyard.sinks.arrangement import gathered_or_spread
 from tripyard.sinks.partitions import by_day
 from tripyard.sinks.tables import Database, Table
 from tripyard.sources.csv_files import read_csv
@@ -50,15 +51,14 @@ class DailyTable:
     @property
     def table(self) -> Table:
         """The stored table."""
-        table = self.database.table(self.name, by_day(self.time, DAY), arranged=True)
+        table = self.database.table(self.name, by_day(self.time, DAY), arrange=self._arrange)
         options = {"parquet.block.size": str(CLUSTERED_ROW_GROUP_BYTES)} if self.cluster_by else {}
         return replace(table, parquet_options=options)
 
     def store(self, rows: DataFrame) -> "DailyTable":
         """Create or replace the table. A very busy day is split over several tasks and files."""
-        days = self.table.with_partition_columns(rows).hint("rebalance", DAY)
         with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            self.table.replace(days.sortWithinPartitions(DAY, *self.cluster_by))
+            self.table.replace(rows)
         return self
 
     def on_days(self, first: date, last: date) -> DataFrame:
@@ -80,3 +80,6 @@ class DailyTable:
             "total_rows",
         )
         return listing.orderBy(F.desc("total_rows"), "partition_id")
+
+    def _arrange(self, rows: DataFrame, day: Sequence[str]) -> DataFrame:
+        return gathered_or_spread(rows, day).sortWithinPartitions(*day, *self.cluster_by)
