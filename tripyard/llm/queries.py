@@ -2,7 +2,7 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm.cross_entropy import cross_entropy_difference
@@ -16,6 +16,7 @@ from tripyard.llm.nearest import PostingIndex
 from tripyard.llm.shingles import Similarity
 from tripyard.llm.token_counts import with_token_counts
 from tripyard.llm.token_files import read_token_documents, write_token_files
+from tripyard.llm.toxicity import ToxicityModel
 from tripyard.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
 from tripyard.operators.joins import broadcast_if_small
 from tripyard.sources.dataset import table_path
@@ -23,6 +24,7 @@ from tripyard.workspace import new_folder
 
 CONTEXT_TOKENS = 4096
 QUERY_EVERY = 100
+TOXIC_FROM = 0.3
 
 URL_RULES = (
     Rule(ALLOW, "org", "/"),
@@ -49,6 +51,17 @@ def training_encoding(tokenizer_dir: str | None = None) -> Encoding:
     return Encoding.from_file(path, end_id=1, by_word=True)
 
 
+def is_held_out() -> Column:
+    """Marks the quarter of the documents whose labels are kept for measuring the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier, trained on the dataset's labels that are not held out."""
+    labels = corpus_table(documents.sparkSession, data_dir, "labels")
+    return ToxicityModel.train(documents, labels.where(~is_held_out()))
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Place, length and checksum of each document, as read from a token folder."""
     documents = read_token_documents(spark, folder)
@@ -99,6 +112,14 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the toxicity classifier and score every document."""
+    documents = corpus_table(spark, data_dir, "documents")
+    scored = toxicity_model(documents, data_dir).score(documents)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     documents, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
