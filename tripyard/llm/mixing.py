@@ -51,37 +51,36 @@ def repetition_rates(
     return weighed.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(
+    documents: DataFrame, rates: DataFrame, seed: int = 0, copy_column: str | None = "copy"
+) -> DataFrame:
     """Repeat each row a Poisson number of times, and put all copies in one random order.
 
     `rates` has one `rate` per `source`, as from `repetition_rates`; other sources are left out.
-    The result has the added columns `copy` (from 1) and `shuffle_key`, by which it is sorted; they
-    replace columns of those names. Texts are never changed, whether null, empty or long. Repeated
-    rows draw the same number, and a null id is hashed like any other. An empty table stays empty.
+    `copy_column` numbers a row's copies from 1, and replaces a column of that name. Nothing else
+    changes, whether a text is null, empty or long. Repeated rows draw the same number, and a null
+    id is hashed like any other. An empty table stays empty.
     """
     ship_code(documents.sparkSession)
-    found, count, run = (spare_name(documents, name) for name in ("_rate", "_count", "_run"))
+    found, count, run, copy = (spare_name(documents, f"_{name}") for name in ("rate", "n", "run", "copy"))
     lookup = broadcast_if_small(rates).select(F.struct("source", "rate").alias(found))
-    same_source = F.col("source").cast("string").eqNullSafe(F.col(found)["source"])
+    rated = documents.join(lookup, F.col("source").cast("string").eqNullSafe(F.col(found)["source"]))
     rate = F.col(found)["rate"].cast("double")
     chance = (F.shiftrightunsigned(_hash(seed, F.lit(0)), 12) + 0.5) / 2.0**52
     draw = F.arrow_udf(poisson_quantiles, "long").asNondeterministic()
 
     def runs(wanted: Column) -> DataFrame:
-        drawn = documents.join(lookup, same_source).where(wanted).withColumn(count, draw(rate, chance))
+        drawn = rated.where(wanted).withColumn(count, draw(rate, chance))
         firsts = F.sequence(F.lit(1), F.col(count), F.lit(COPIES_PER_RUN))
         return drawn.where(F.col(count) > 0).withColumn(run, F.explode(firsts))
 
     planned = runs(rate <= COPIES_PER_RUN)
     if not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty():
         planned = planned.union(runs(rate > COPIES_PER_RUN).repartition(_hash(seed, F.col(run))))
-    copies = F.sequence(run, F.least(F.col(run) + (COPIES_PER_RUN - 1), count))
-    return (
-        planned.withColumn("copy", F.explode(copies))
-        .withColumn("shuffle_key", _hash(seed, F.col("copy")))
-        .drop(found, count, run)
-        .orderBy("shuffle_key")
-    )
+    numbers = F.sequence(run, F.least(F.col(run) + (COPIES_PER_RUN - 1), count))
+    mixed = planned.withColumn(copy, F.explode(numbers)).orderBy(_hash(seed, F.col(copy)))
+    numbered = mixed.withColumn(copy_column, F.col(copy)) if copy_column else mixed
+    return numbered.drop(found, count, run, copy)
 
 
 def poisson_quantiles(means: pa.Array, chances: pa.Array) -> pa.Array:
