@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tests.compare import duck, rows_of
 from tripyard.ml import features, queries, serving, sql, training
-from tripyard.ml.condense import WEIGHT, condensed
 from tripyard.ml.features import CATEGORICAL, FEATURES, LABEL, NUMERIC
 from tripyard.ml.model import PREDICTION, Term, TipModel
 from tripyard.schemas import TIP_REQUESTS, YELLOW
@@ -43,7 +42,20 @@ def dense(examples: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 
 
 def least_squares_error(design: pd.DataFrame, tips: np.ndarray) -> float:
-    return np.mean((design @ np.linalg.lstsq(design, tips)[0] - tips) ** 2)
+    scaled = design / np.linalg.norm(design, axis=0)
+    return np.mean((scaled @ np.linalg.lstsq(scaled, tips)[0] - tips) ** 2)
+
+
+def penalized_objective(design: pd.DataFrame, tips: np.ndarray, weights=None) -> float:
+    """The objective under l1 = 20 and l2 = 10, by default at the end of a coordinate descent."""
+    l1, l2 = (np.r_[0, np.full(design.shape[1] - 1, strength)] for strength in (20, 10))
+    if weights is None:
+        gram, pull = (design.T @ design).to_numpy(), (design.T @ tips).to_numpy()
+        weights = np.zeros(len(pull))
+        for j in list(range(len(weights))) * 300:
+            free = pull[j] - gram[j] @ weights + gram[j, j] * weights[j]
+            weights[j] = np.sign(free) * max(abs(free) - l1[j], 0) / (gram[j, j] + l2[j])
+    return np.sum((design @ weights - tips) ** 2) / 2 + l1 @ abs(weights) + l2 @ weights**2 / 2
 
 
 def weights_for(design: pd.DataFrame, report: list) -> np.ndarray:
@@ -67,14 +79,32 @@ def examples(spark, data_dir):
     return features.labelled(features.feature_rows(read_trips(spark, data_dir, YELLOW)))
 
 
-def test_condensed_rows_give_any_model_the_same_squared_error(spark, any_dir):
-    examples = features.labelled(features.feature_rows(read_trips(spark, any_dir, YELLOW)))
-    measures = F.sum(WEIGHT), F.sum(F.col(WEIGHT) * (F.col(PREDICTION) - F.col(LABEL)) ** 2)
-    whole = HAND_MADE.predict(examples.withColumn(WEIGHT, F.lit(1))).agg(*measures).first()
-    with condensed(examples.union(examples)) as rows:
-        assert rows.count() < examples.count()
-        reduced = HAND_MADE.predict(rows).agg(*measures).first()
-    assert list(reduced) == pytest.approx([2 * measure for measure in whole])
+@pytest.mark.parametrize(
+    ("column", "amount", "in_holdout_fold"),
+    [("fare_amount", 1e11, False), ("tolls_amount", 1e12, False), ("fare_amount", 1e14, True)],
+)
+def test_one_huge_amount_does_not_spoil_the_fit(examples, column, amount, in_holdout_fold):
+    fold = F.pmod(F.xxhash64(*FEATURES, LABEL), training.HOLDOUT_FOLDS)
+    smallest = examples.groupBy(fold).count().orderBy("count").first()[0]
+    usual = examples.where("pulocationid = 147 AND payment_type = 1").orderBy(examples.columns)
+    huge = usual.limit(1).withColumn(column, F.explode(F.lit([amount + n for n in range(99)])))
+    chosen = huge.where((fold == smallest) == in_holdout_fold).limit(1).toArrow()
+    spoilt = examples.union(examples.sparkSession.createDataFrame(chosen))
+    design, tips = dense(spoilt.toPandas())
+    best = least_squares_error(design, tips)
+
+    model, _ = training.train(spoilt)
+    assert model.evaluate(spoilt).first().mean_squared_error < 1.015 * best
+
+    model, objective = training.fit_penalized(spoilt, training.Penalty(20.0, 10.0))
+    report = model.to_rows(spoilt.sparkSession).fillna({"category": "null"}).collect()
+    assert objective == pytest.approx(penalized_objective(design, tips, weights_for(design, report)))
+    assert objective <= 1.002 * penalized_objective(design, tips)
+
+    model, trials = training.tune(spoilt, trials=2)
+    overall = trials.where("is_best").first().overall_mse
+    assert overall == pytest.approx(model.evaluate(spoilt).first().mean_squared_error)
+    assert overall < 1.04 * best
 
 
 def test_an_unpenalised_fit_reaches_the_least_squares_minimum(examples, problem, best_error):
@@ -106,21 +136,10 @@ def test_evaluation_describes_the_predictions(spark, any_dir):
 
 def test_the_penalised_fit_reaches_the_minimum_of_coordinate_descent(spark, any_dir):
     design, tips = dense(duck(any_dir).sql(sql.TIP_EXAMPLES).df())
-    l1, l2 = (np.r_[0, np.full(design.shape[1] - 1, strength)] for strength in (20, 10))
-
-    def objective(w):
-        return np.sum((design @ w - tips) ** 2) / 2 + l1 @ abs(w) + l2 @ w**2 / 2
-
-    gram, pull = (design.T @ design).to_numpy(), (design.T @ tips).to_numpy()
-    best = np.zeros(len(pull))
-    for j in list(range(len(best))) * 300:
-        free = pull[j] - gram[j] @ best + gram[j, j] * best[j]
-        best[j] = np.sign(free) * max(abs(free) - l1[j], 0) / (gram[j, j] + l2[j])
-
     report = queries.tip_model_penalized_fit(spark, any_dir).collect()
-    reached = objective(weights_for(design, report))
+    reached = penalized_objective(design, tips, weights_for(design, report))
     assert report[0].objective == pytest.approx(reached, rel=1e-9)
-    assert reached <= 1.0002 * objective(best)
+    assert reached <= 1.0002 * penalized_objective(design, tips)
 
 
 def test_tuning_picks_the_lowest_holdout_error(spark, data_dir, problem, best_error):
@@ -145,11 +164,14 @@ def test_the_holdout_ignores_storage_and_much_repeated_rows(spark, examples):
 
 
 @pytest.mark.parametrize(("copies", "tip"), [(0, 0.0), (1, 2.0), (5, 2.0)])
-def test_training_copes_with_degenerate_examples(frame, copies, tip):
+def test_training_copes_with_degenerate_examples(frame, copies, tip, caplog):
     trips = frame(YELLOW.schema, *[{"fare_amount": 9.0, "tip_amount": 2.0}] * copies)
     model, _ = training.train(features.feature_rows(trips))
     unseen = features.feature_rows(frame(YELLOW.schema, {"fare_amount": 1.0, "pulocationid": 5}))
     assert model.predict(unseen).first()[PREDICTION] == pytest.approx(tip)
+    assert "not validated" in caplog.text
+    with pytest.raises(ValueError, match="holdout"):
+        training.tune(features.feature_rows(trips))
 
 
 def test_explanations_rank_by_size_and_then_by_name(frame):
@@ -198,6 +220,23 @@ def test_every_recorded_instance_gets_a_finite_score(spark, any_dir):
     assert np.isfinite([score[-1] for score in scores]).all()
 
 
+def test_exported_predictions_lie_close_to_those_of_a_full_fit(spark, data_dir, problem):
+    design, tips = problem
+    weights = dict(zip(design.columns, np.linalg.lstsq(design, tips)[0]))
+    bodies, means = dict(duck(data_dir).sql("FROM tip_requests").fetchall()), design.mean().to_dict()
+    fields = dict(zip(CATEGORICAL, ("PULocationID", "DOLocationID", "payment_type")))
+
+    def full_fit(request_id: int, number: int) -> float:
+        trip = json.loads(bodies[request_id])["instances"][number - 1] or {}
+        given = {name: value for name, value in trip.items() if type(value) in (int, float)}
+        effects = [weights[name, ""] * given.get(name, means[name, ""]) for name in NUMERIC]
+        effects += [weights.get((name, str(trip.get(one))), 0) for name, one in fields.items()]
+        return weights["intercept", ""] + sum(effects)
+
+    scores = queries.tip_model_export_score(spark, data_dir).collect()
+    assert np.mean([abs(score[-1] - full_fit(*score[:2])) <= 0.25 for score in scores]) > 0.8
+
+
 def test_quantiles_are_values_of_about_the_right_rank(spark, any_dir):
     table = duck(any_dir).sql(sql.TIP_EXAMPLES).df()
     report = queries.tip_feature_quantiles(spark, any_dir).collect()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripyard.ml import features, serving, training
 from tripyard.ml.training import Penalty
 from tripyard.schemas import YELLOW
+from tripyard.session import cached
 from tripyard.sources.dataset import read_table, read_trips
 from tripyard.workspace import new_database, new_folder
 
@@ -28,11 +29,11 @@ def tip_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tip_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the model, store it with its error on the holdout, and return its weights."""
-    examples = _examples(spark, data_dir)
-    model, holdout = training.train(examples)
     database = new_database(spark, "tips")
-    stored = serving.store_model(model, model.evaluate(holdout), database, "tip_model")
-    return training.weight_report(stored, examples)
+    with cached(_examples(spark, data_dir)) as examples:
+        model, holdout = training.train(examples)
+        stored = serving.store_model(model, model.evaluate(holdout), database, "tip_model")
+        return database.table("tip_model_report").replace(training.weight_report(stored, examples))
 
 
 def tip_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Fitting, validating and tuning the tip model with MLlib's linear regression.
 
-The examples are scanned once to condense them. Every fit and every trial then works on the
-condensed rows, whose number depends on the categories and not on the trips.
+The examples are cached for as long as a fit or a search takes, so their source is scanned once.
 """
 
-import math
+import logging
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -17,13 +16,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.ml.condense import WEIGHT, condensed
 from tripyard.ml.features import CATEGORICAL, FEATURES, LABEL, NUMERIC
 from tripyard.ml.model import INTERCEPT, PREDICTION, Term, TipModel
 from tripyard.operators.joins import join_summary
-from tripyard.operators.reshape import count_by, summary_rows
+from tripyard.operators.reshape import records
+from tripyard.schemas import NUMBER
 from tripyard.session import cached, literal_rows, run_together
 
+log = logging.getLogger(__name__)
+
 NULL_CATEGORY = "null"
 
 HOLDOUT_FOLDS = 10
@@ -56,32 +57,24 @@ class Penalty(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Condensed examples as vectors with one position per term, ready for any number of fits."""
+    """Examples as vectors with one position per term, ready for any number of fits."""
 
     vectors: DataFrame
     terms: tuple[Term, ...]
-    size: float
+    size: int
     label_spread: float
 
     @classmethod
     def encode(cls, rows: DataFrame) -> "TrainingSet":
-        """Learn the means and categories of condensed examples, and encode them by those."""
-        size, label_mean, label_square, *means = rows.agg(
-            F.sum(WEIGHT),
-            _weighted_mean(F.col(LABEL)),
-            _weighted_mean(F.col(LABEL) * F.col(LABEL)),
-            *(F.zeroifnull(_weighted_mean(F.col(name))) for name in NUMERIC),
-        ).first()
-        terms = [Term(name, "", 0.0, mean) for name, mean in zip(NUMERIC, means)]
-        if not size:
-            return cls(rows, tuple(terms), 0.0, 0.0)
-
-        values = rows.unpivot(WEIGHT, list(CATEGORICAL), "feature", "category")
-        found = values.groupBy("feature", "category").sum(WEIGHT).collect()
-        found.sort(key=lambda row: (CATEGORICAL.index(row.feature), _label(row.category)))
-        terms += (Term(feature, category, 0.0, count / size) for feature, category, count in found)
-        spread = math.sqrt(max(label_square - label_mean**2, 0.0))
-        return cls(_vectors(rows, terms), tuple(terms), size, spread)
+        """Learn the means and categories of the examples, and encode them by those."""
+        found = {(row.feature, row.category): row for row in _term_figures(rows).collect()}
+        if not found:
+            return cls(rows, tuple(Term(name, "", 0.0, 0.0) for name in NUMERIC), 0, 0.0)
+        labels = found.pop((INTERCEPT, ""))
+        terms = [Term(name, "", 0.0, found.pop((name, "")).average or 0.0) for name in NUMERIC]
+        for key in sorted(found, key=lambda key: (CATEGORICAL.index(key[0]), _label(key[1]))):
+            terms.append(Term(*key, 0.0, found[key].examples / labels.examples))
+        return cls(_vectors(rows, terms), tuple(terms), labels.examples, labels.spread)
 
     def fit(self, penalty: Penalty = Penalty()) -> TipModel:
         """The model that minimises half the summed squared error plus the penalty."""
@@ -92,7 +85,6 @@ class TrainingSet:
         l2 = max(penalty.l2, _SMALLEST_L2) * (self.label_spread or 1.0) / self.size
         fitted = LinearRegression(
             labelCol=LABEL,
-            weightCol=WEIGHT,
             regParam=l1 + l2,
             elasticNetParam=l1 / (l1 + l2),
             standardization=False,
@@ -105,40 +97,52 @@ class TrainingSet:
 
 
 class Trial(NamedTuple):
-    """One penalty's model and its summed squared errors."""
+    """One penalty's model and its mean squared errors."""
 
     penalty: Penalty
     model: TipModel
-    training_error: float
+    examples: int
     holdout_error: float
+    overall_error: float
 
 
-def holdout_condition(examples: DataFrame) -> Column:
+def holdout_condition(examples: DataFrame) -> Column | None:
     """Marks about a tenth of the examples, the same ones however the rows are stored.
 
     Examples are hashed into folds, which keeps copies together. The smallest fold is held out, so
-    a much-repeated row cannot inflate the holdout.
+    a much-repeated row cannot inflate the holdout. Its rows with a number beyond all those of the
+    other folds are not: a line fitted without a huge amount misses it by as much. The result is
+    None if there are too few different examples to spare any.
     """
     fold = F.pmod(F.xxhash64(*FEATURES, LABEL), HOLDOUT_FOLDS)
-    sizes = dict(count_by(examples, fold).collect())
-    chosen = min(sorted(sizes), key=sizes.get, default=None)
-    if chosen is None or sizes[chosen] > MAX_HOLDOUT_SHARE * sum(sizes.values()):
-        return F.lit(False)
-    return fold == chosen
+    sizes = {name: F.zeroifnull(F.abs(F.col(name).cast(NUMBER))) for name in NUMERIC}
+    largest = (F.max(size).alias(name) for name, size in sizes.items())
+    folds = examples.groupBy(fold.alias("fold")).agg(F.count("*").alias("rows"), *largest).collect()
+    folds.sort(key=lambda row: (row.rows, row.fold))
+    if not folds or folds[0].rows > MAX_HOLDOUT_SHARE * sum(row.rows for row in folds):
+        return None
+    held_out = fold == folds[0].fold
+    for name, size in sizes.items():
+        held_out &= size <= max(row[name] for row in folds[1:])
+    return held_out
 
 
 def train(examples: DataFrame) -> tuple[TipModel, DataFrame]:
     """Fit by least squares on all but the holdout. Returns the model and the held-out examples."""
-    held_out = holdout_condition(examples)
-    with condensed(examples.where(~held_out)) as rows:
-        return TrainingSet.encode(rows).fit().centred(), examples.where(held_out)
+    with cached(examples):
+        if (held_out := holdout_condition(examples)) is None:
+            log.warning("too few different examples for a holdout; the model is not validated")
+            held_out = F.lit(False)
+        model = TrainingSet.encode(examples.where(~held_out)).fit()
+    return model.centred(), examples.where(held_out)
 
 
 def fit_penalized(examples: DataFrame, penalty: Penalty) -> tuple[TipModel, float]:
     """Fit all examples. Returns the model and half its summed squared error plus the penalty."""
-    with condensed(examples) as rows:
-        model = TrainingSet.encode(rows).fit(penalty)
-        return model, _squared_error(model, rows) / 2 + penalty.cost(model)
+    with cached(examples):
+        model = TrainingSet.encode(examples).fit(penalty)
+        error = model.predict(examples).agg(F.sum(_squared_error())).first()[0] or 0.0
+    return model, error / 2 + penalty.cost(model)
 
 
 def candidate_penalties(trials: int, seed: int = 0) -> list[Penalty]:
@@ -152,43 +156,35 @@ def candidate_penalties(trials: int, seed: int = 0) -> list[Penalty]:
 
 def tune(examples: DataFrame, trials: int = 5, at_a_time: int = 2) -> tuple[TipModel, DataFrame]:
     """Try several penalties against one holdout. Returns the best model and a row per trial."""
-    spark, held_out = examples.sparkSession, holdout_condition(examples)
-    with (
-        condensed(examples.where(~held_out)) as kept,
-        condensed(examples.where(held_out)) as holdout,
-    ):
-        training = TrainingSet.encode(kept)
-        holdout_size = round(holdout.agg(F.sum(WEIGHT)).first()[0] or 0)
+    spark = examples.sparkSession
+    with cached(examples):
+        held_out = holdout_condition(examples)
+        if held_out is None or examples.where(held_out).isEmpty():
+            raise ValueError("too few different examples for a holdout, so no trial can be best")
+        training = TrainingSet.encode(examples.where(~held_out))
 
         def attempt(penalty: Penalty) -> Trial:
-            model = training.fit(penalty)
-            errors = (_squared_error(model, rows) for rows in (kept, holdout))
-            return Trial(penalty, model, *errors)
+            model, error = training.fit(penalty), _squared_error()
+            measures = F.count("*"), F.avg(F.when(held_out, error)), F.avg(error)
+            return Trial(penalty, model, *model.predict(examples).agg(*measures).first())
 
-        with cached(training.vectors):
-            attempts = (partial(attempt, penalty) for penalty in candidate_penalties(trials))
-            results = run_together(spark, attempts, at_most=at_a_time)
+        attempts = (partial(attempt, penalty) for penalty in candidate_penalties(trials))
+        results = run_together(spark, attempts, at_most=at_a_time)
 
     best = min(results, key=lambda trial: trial.holdout_error)
-    size = round(training.size) + holdout_size
-
-    def describe(number: int, trial: Trial) -> tuple:
-        holdout_mse = trial.holdout_error / holdout_size if holdout_size else None
-        overall_mse = (trial.training_error + trial.holdout_error) / size if size else None
-        return (number, *trial.penalty, size, holdout_mse, overall_mse, trial is best)
-
-    report = (describe(*numbered) for numbered in enumerate(results, start=1))
+    report = (
+        (number, *one.penalty, one.examples, one.holdout_error, one.overall_error, one is best)
+        for number, one in enumerate(results, start=1)
+    )
     return best.model, literal_rows(spark, report, _TRIAL_COLUMNS)
 
 
 def weight_report(model: TipModel, examples: DataFrame) -> DataFrame:
     """Each term found among the examples: their number, its weight and its stand-in for null."""
-    counted = {INTERCEPT: F.count("*"), **{name: F.count(name) for name in NUMERIC}}
-    numbers = summary_rows(
-        examples, ({"feature": name, "category": "", "examples": n} for name, n in counted.items())
-    )
-    values = examples.unpivot([], list(CATEGORICAL), "feature", "category")
-    found = numbers.unionByName(count_by(values, "feature", "category", name="examples"))
+    numbers = ((name, "", 0) for name in (INTERCEPT, *NUMERIC))
+    counted = _term_figures(examples).select("feature", "category", "examples")
+    listed = counted.union(literal_rows(examples.sparkSession, numbers, counted.schema))
+    found = listed.groupBy("feature", "category").agg(F.sum("examples").alias("examples"))
     terms = model.to_rows(examples.sparkSession)
     return join_summary(found, terms, ["feature", "category"], "left").select(
         "feature",
@@ -203,14 +199,30 @@ def _label(category: str | None) -> str:
     return NULL_CATEGORY if category is None else category
 
 
-def _weighted_mean(value: Column) -> Column:
-    weight = F.col(WEIGHT)
-    return F.sum(value * weight) / F.sum(F.when(value.isNotNull(), weight))
+def _term_figures(examples: DataFrame) -> DataFrame:
+    """Per term the `examples` that have it, with its `average` and `spread`, in one aggregation.
+
+    The intercept stands for the label.
+    """
+    numbers = {INTERCEPT: F.col(LABEL)} | {name: F.col(name).cast(NUMBER) for name in NUMERIC}
+    terms = [
+        *({"feature": name, "category": "", "value": value} for name, value in numbers.items()),
+        *({"feature": name, "category": F.col(name), "value": 1.0} for name in CATEGORICAL),
+    ]
+    return (
+        examples.select(F.inline(records(terms)))
+        .groupBy("feature", "category")
+        .agg(
+            F.count("value").alias("examples"),
+            F.avg("value").alias("average"),
+            F.stddev_pop("value").alias("spread"),
+        )
+    )
 
 
-def _squared_error(model: TipModel, rows: DataFrame) -> float:
+def _squared_error() -> Column:
     error = F.col(PREDICTION) - F.col(LABEL)
-    return model.predict(rows).agg(F.sum(error * error * F.col(WEIGHT))).first()[0] or 0.0
+    return error * error
 
 
 def _vectors(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
@@ -225,4 +237,4 @@ def _vectors(rows: DataFrame, terms: Sequence[Term]) -> DataFrame:
     flags = [f"{name}_flags" for name in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False).fit(rows)
     assembler = VectorAssembler(inputCols=[*NUMERIC, *flags], outputCol="features")
-    return assembler.transform(encoder.transform(rows)).select("features", LABEL, WEIGHT)
+    return assembler.transform(encoder.transform(rows)).select("features", LABEL)
