@@ -51,7 +51,7 @@ CODES = [None, "", "1", "1.0", " 2 ", "1.5", "x", "1234567890", "１", "3\t"]
 BY_NAME = {
     "pulocationid": LOCATIONS,
     "dolocationid": LOCATIONS,
-    "store_and_fwd_flag": [None, "", "N", "Y", "n", "N ", 'a,"b"', "Ñ", "\\"],
+    "store_and_fwd_flag": [None, "", "N", "Y", "n", "N ", "N\n", 'a,"b"', "Ñ", "\\"],
     "sr_flag": CODES,
     "dispatching_base_num": [None, "", "X00987", "x00987", " X00987", "X02279", "#1", '"'],
     "affiliated_base_number": [None, "", "X00987", 'lent, "see note"\nsecond line'],

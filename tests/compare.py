@@ -1,13 +1,14 @@
 """Looking at results: as rows, as plans, and beside DuckDB's answer to the same question."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tripyard.sinks.tables import Table
-from tripyard.sources.dataset import TABLES, table_path
+from tripyard.warehouse.scans import scan_metrics
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -15,10 +16,9 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """A DuckDB session with a view for each table of a dataset."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
@@ -61,10 +61,16 @@ def final_plan(frame: DataFrame) -> str:
 
 
 def scan_metric(frame: DataFrame, name: str) -> int:
-    """What Spark measures, such as `numFiles`, while it runs a plain filtered scan."""
+    """What Spark measures, such as `numFiles`, in all scans while it runs a query."""
     frame.collect()
-    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply(name).value()
+    return scan_metrics(frame)[name]
+
+
+def shuffled_rows(frame: DataFrame) -> list[int]:
+    """The rows that each shuffle of a collected query carried."""
+    execution = frame._jdf.queryExecution()
+    plan = frame.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    return [round(float(rows)) for rows in re.findall(r"ShuffleQueryStage.*rowCount=(.*)\)", plan)]
 
 
 def files_of(table: Table) -> set[str]:

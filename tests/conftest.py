@@ -51,6 +51,8 @@ def database(spark: SparkSession) -> Database:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """A realistic dataset of about 20,000 yellow trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the dataset sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 
 from tests.compare import duck, final_plan, rows_of
+from tests.settings import session_settings
 from tripyard.analytics import queries, sql, trips
 from tripyard.schemas import YELLOW, ZONES
-from tripyard.session import session_settings
 from tripyard.sources.dataset import read_trips
 
 

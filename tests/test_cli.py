@@ -5,11 +5,13 @@ from datetime import date
 
 import pytest
 
+from tests.compare import assert_matches_sql
 from tripyard.cli.main import main
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sources.dataset import read_trips, table_path
 from tripyard.sources.jdbc import embedded_database
 from tripyard.sources.monthly import MonthlyFiles
+from tripyard.streaming import sql
 
 
 @pytest.fixture
@@ -48,6 +50,7 @@ def test_failed_data_tests_fail_the_command_but_keep_the_tables(run, database):
     assert run("star-schema @taxi_zones @payment_types @yellow_trips @green_trips @fhv_trips") == 1
     assert size(database, "data_tests") == 34
     assert size(database, "monthly_revenue") > 0
+    assert database.spark.newSession().table(f"{database.name}.stg_green").count() > 0
     assert run("top-zones Green 2019 --count 2") == run("month-trips Yellow 2019 1") == 0
 
 
@@ -81,6 +84,8 @@ def test_file_commands(spark, run, database, frame, tmp_path):
         "backfill ~ yellow 2020-01-01 2022-01-01 --extension csv.gz": "yellow_merged",
         "convert ~ --services yellow --years 2021": "yellow_converted",
         "warehouse yellow ~/*.csv.gz --cluster-by vendorid": "yellow_tripdata_partitioned",
+        "define yellow ~/*.parquet": "stg_yellow",
+        "reconcile drifted published file_month": "published",
         "land ~ 2021-01-01 2021-01-31": "trip_extracts",
         "merge-extracts trip_extracts by_trip": "by_trip",
         "merge-extracts trip_extracts by_month --by month": "by_month",
@@ -101,7 +106,6 @@ def test_report_commands(run, tmp_path, capsys):
 def test_stream_and_database_commands(spark, run, database, awkward_dir, capsys):
     assert run("publish @green_trips ~/topic") == run("stream green_rides ~/topic ~/first") == 0
     assert size(database, "green_rides") == read_trips(spark, awkward_dir, GREEN).count()
-    assert run("stream hourly_tips ~/topic ~/tips") == run("stream-report best_tip_hour") == 0
 
     with embedded_database(spark) as connection:
         assert run("stream-to-database zone_counts ~/topic ~/second", connection.url) == 0
@@ -111,6 +115,23 @@ def test_stream_and_database_commands(spark, run, database, awkward_dir, capsys)
     assert "Not stated" in capsys.readouterr().out
 
 
+def test_every_stream_report_is_answered_from_a_stored_table(spark, run, awkward_dir, tmp_path):
+    for job in ("zone_counts", "zone_sessions", "hourly_tips"):
+        assert run(f"stream {job} @green_ride_messages ~/{job}") == 0
+    assert run("stream sliding_zone_demand @yellow_ride_messages ~/sliding") == 0
+    answers = {
+        "peak_hours": sql.HOURS_BY_DEMAND,
+        "busiest_slots": sql.BUSIEST_SLOTS,
+        "earliest_slots": sql.EARLIEST_SLOTS_OF_DAY,
+        "longest_session": sql.LONGEST_SESSION,
+        "best_tip_hour": sql.MOST_TIPPED_HOUR,
+        "zone_peaks": sql.PEAK_WINDOW_PER_ZONE,
+    }
+    for report, statement in answers.items():
+        assert run(f"--output ~/{report} stream-report {report}") == 0
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{report}"), statement, awkward_dir)
+
+
 def test_api_command(run, database, tmp_path):
     (tmp_path / "1").write_text(json.dumps([{"Tip_Amt": 1}] * 3))
     assert run("load-api rides file://~/{page}") == 0

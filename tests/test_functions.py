@@ -7,9 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
-from tripyard.functions import json_values, keys, numbers, times
-from tripyard.schemas import INTEGER, NUMBER, record
+from tripyard.functions import casts, json_values, keys, numbers, times
+from tripyard.schemas import AMOUNT, INTEGER, NUMBER, TEXT, TIME, record
 
 TRAILED_JSON = ['{"a": 1}' + trail for trail in (" x", "}", "]", ",{}", ",11", ',"b": 2')]
 BROKEN_JSON = [None, "", "{", '{"a": 1', '{"a": "1', "{'a': 1}", '{"c": "\\q"}', *TRAILED_JSON]
@@ -27,6 +28,10 @@ def check(frame):
     return run
 
 
+def cast_by(cast, source, target):
+    return lambda _: F.expr(cast(StructField("value", source), target))
+
+
 def test_only_exact_existing_times_are_parsed(check):
     refused = ["2021-02-29 00:00:00", "2021-03-01T00:00:00", "2021-03-01 00:00:60", "2021-03-01"]
     accepted = {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30)}
@@ -68,7 +73,27 @@ def test_whole_days_and_instants_end_differently(check):
 
 def test_codes_are_read_leniently(check):
     refused = dict.fromkeys(["1.5", "x", "", "-1", "1234567890", "1\n", None])
-    check("string", numbers.lenient_code, {"1": 1, "1.0": 1, " 07 ": 7} | refused)
+    cases = {"1": 1, "1.0": 1, " 07 ": 7} | refused
+    check("string", cast_by(casts.lenient_code, TEXT, INTEGER), cases)
+
+
+def test_casts_take_whole_numbers_in_any_form_and_never_round(check, spark):
+    texts = {"-3": -3, "3.0": 3, "3.000": 3, "1.0E12": 10**12, f"{2**63 - 1}.0": 2**63 - 1}
+    check("string", cast_by(casts.strict_cast, TEXT, INTEGER), texts | {None: None})
+    junk = dict.fromkeys(["3.5", "n/a", "", "9" * 20])
+    check("string", cast_by(casts.lenient_cast, TEXT, INTEGER), texts | junk)
+    check("double", cast_by(casts.lenient_cast, NUMBER, INTEGER), {3.0: 3, 3.5: None, 1e30: None})
+    with pytest.raises(Exception, match="value is no bigint: 3.5"):
+        check("double", cast_by(casts.strict_cast, NUMBER, INTEGER), {3.5: None})
+
+    instant = spark.range(1).selectExpr("timestamp_micros(1) AS value")
+    in_utc = instant.selectExpr(casts.strict_cast(instant.schema["value"], TIME))
+    assert in_utc.first()[0] == datetime(1970, 1, 1, microsecond=1)
+
+
+def test_an_amount_too_large_to_sum_exactly_is_not_left_out(frame):
+    with pytest.raises(Exception, match="amount is no decimal"):
+        frame("amount double", (1.0,), (1e18,)).agg(numbers.exact_sum("amount")).collect()
 
 
 def test_plain_text_has_no_exponent_and_no_trailing_zeros(check):
@@ -83,7 +108,7 @@ def test_exact_amounts_equal_decimal_rounding(check):
         value: Decimal(repr(value)).quantize(Decimal("0.001"), ROUND_HALF_UP)
         for value in [*values, 10.55, 0.0005, -0.0005, 1.0005]
     }
-    check("double", lambda _: numbers.exact_amount("value"), cases | {None: None})
+    check("double", cast_by(casts.strict_cast, NUMBER, AMOUNT), cases | {None: None})
 
 
 def test_totals_and_percentages_round_half_up(frame):

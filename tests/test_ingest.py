@@ -5,16 +5,19 @@ import hashlib
 import json
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import duck, files_of, rows_of
+from tests.compare import duck, files_of, final_plan, rows_of, scan_metric
+from tests.settings import NO_AUTOMATIC_BROADCAST, session_settings
 from tripyard import storage
 from tripyard.ingest import api_rides, conversion, csv_load, file_load, metrics, queries, validated
 from tripyard.ingest.monthly_merge import MonthlyMerge
 from tripyard.schemas import GREEN, YELLOW
 from tripyard.sources.dataset import TABLES
 from tripyard.sources.monthly import MonthlyFiles
+from tripyard.sources.pages import Paging
 from tripyard.workspace import shared_folder
 
 HEADER = ",".join(["VendorID", *YELLOW.schema.names[1:]])
@@ -87,6 +90,20 @@ def test_a_restarted_backfill_equals_loading_each_file_in_order(merge, stop_afte
     assert figures == [(2, 2, 1), (3, 1, 1), (0, 0, 0)]
 
 
+def test_a_flood_of_copies_goes_in_whole_and_is_written_by_many_tasks(spark, merge, tmp_path):
+    others = (line(origin=number) for number in range(100, 6100))
+    write_month(tmp_path, "2021-05.csv", *[line()] * 3000, *others)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        assert rows_of(merge.load_month(2021, 5))[0][2:] == (9000, 9000, 6001)
+    assert max(pq.read_metadata(path).num_rows for path in files_of(merge.target)) < 2000
+
+
+def test_reporting_on_a_file_opens_only_its_own_months(merge, tmp_path):
+    merge.load_month(2021, 1)
+    write_month(tmp_path, "2021-07.csv", line(vendor="1.0").replace("2021-01", "2021-07"))
+    assert scan_metric(merge.load_month(2021, 7), "numPartitions") == 1
+
+
 def test_conversion_skips_finished_months_and_redoes_half_written_ones(database, tmp_path):
     files = MonthlyFiles(str(tmp_path), "csv.gz")
     converted = conversion.converted_table(database, YELLOW)
@@ -104,6 +121,8 @@ def test_conversion_skips_finished_months_and_redoes_half_written_ones(database,
     assert run(None) == run(None) == [(date(2020, 12, 1), 1, 2), (date(2021, 1, 1), 2, 3)]
     assert finished < files_of(converted)
     assert not database.table("green_tripdata").exists()
+    december = database.table("yellow_tripdata").read().where("file_month = '2020-12-01'")
+    assert scan_metric(december, "numFiles") == 1
 
 
 def test_api_rides_replace_the_table_and_report_broken_feeds(database, frame, tmp_path, caplog):
@@ -120,6 +139,17 @@ def test_api_rides_replace_the_table_and_report_broken_feeds(database, frame, tm
     assert rows_of(endings) == [(5, 2, "missing")]
     assert "missing" in caplog.text
 
+    # Made-up addresses: one without any page, and one that cannot be asked at all.
+    for url in (f"{tmp_path.as_uri()}/mistyped/{{page}}", "nowhere://{page}"):
+        with pytest.raises(Exception, match="no endpoint has a first page|failed 1 times"):
+            api_rides.load_rides(frame(endpoints.schema, (5, url)), table, Paging(attempts=1))
+        assert rows_of(table.read(), *columns) == expected
+
+
+def test_page_bodies_are_not_shuffled(spark, awkward_dir):
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        assert "hashpartitioning" not in final_plan(queries.recorded_api_rides(spark, awkward_dir))
+
 
 def test_only_sound_months_replace_what_is_published(spark, database, frame):
     def trips(*rows):
@@ -142,6 +172,10 @@ def test_only_sound_months_replace_what_is_published(spark, database, frame):
     assert rows_of(table.read(), "vendorid") == [(1,), (2,), (2,)]
     assert not storage.matching_paths(spark, f"{shared_folder(spark)}/staged_*")
 
+    february = validated.publish_months(first, YELLOW, table, date(2021, 2, 9), date(2021, 2, 9))
+    assert rows_of(february, "status", "published_rows") == [("published", 1)]
+    assert scan_metric(february, "numPartitions") == 1
+
 
 def test_each_load_is_logged_with_its_rows_and_duration(spark, awkward_dir):
     log = sorted(queries.load_metrics_log(spark, awkward_dir).collect())

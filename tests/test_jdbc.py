@@ -39,6 +39,9 @@ def test_upsert_matches_null_keys(spark, table, frame):
     table.upsert(frame(SCHEMA, ("2025-10-01", None, 5)), ["at", "zone"])
     midnight = datetime(2025, 10, 1)
     assert rows_of(stored(spark, table)) == [(midnight, 7, 1), (midnight, None, 5)]
+    listing = "SELECT conglomeratename FROM sys.sysconglomerates"
+    indexes = read_query(spark, table.connection, listing)
+    assert ("TRIPS_KEY",) in rows_of(indexes)
 
 
 def test_a_failed_load_leaves_the_table_and_no_staging(spark, table):

@@ -110,8 +110,29 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, frame, load):
     assert notes(table) == [(1, "old"), (2, "old"), (3, "old")]
 
 
+def test_a_failed_replacement_keeps_the_old_rows_and_leaves_no_draft(database, table, frame):
+    failing = frame(SCHEMA, (0, MARCH, "new")).withColumn("id", F.expr("1 div id"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(failing)
+    assert notes(table) == [(1, "old"), (2, "old"), (3, "old")]
+    listed = database.spark.sql(f"SHOW TABLES IN {database.name}").where("NOT isTemporary")
+    assert rows_of(listed, "tableName") == [("notes",)]
+
+
+def test_a_replacement_may_read_the_table_that_it_replaces(table):
+    table.replace(table.read().where("id > 1"))
+    assert notes(table) == [(2, "old"), (3, "old")]
+
+
+def test_merge_newer_keeps_the_rows_of_a_table_that_it_did_not_write(table, frame):
+    restored = loads.back_up(table, "restored")
+    loads.merge_newer(frame(SCHEMA, (5, MARCH, "new")), restored, ["id", "at"], "at")
+    assert notes(restored) == [(1, "old"), (2, "old"), (3, "old"), (5, "new")]
+
+
 def test_merge_newer_takes_only_strictly_later_rows(table, frame):
-    loads.merge_newer(frame(SCHEMA, (1, FEBRUARY, "first")), table, ["id", "at"], "at")
+    first = frame(SCHEMA, (1, FEBRUARY, "first"))
+    loads.merge_newer(first, table, ["id", "at"], "at", full_refresh=True)
     later = frame(SCHEMA, (2, JANUARY, "-"), (3, FEBRUARY, "-"), (4, None, "-"), (5, MARCH, "new"))
     for _ in range(2):
         loads.merge_newer(later, table, ["id", "at"], "at")
@@ -119,14 +140,14 @@ def test_merge_newer_takes_only_strictly_later_rows(table, frame):
 
 
 def test_merge_newer_rebuilds_a_table_without_times(table, frame):
-    loads.merge_newer(frame(SCHEMA, (1, None, "first")), table, ["id", "at"], "at")
+    table.replace(frame(SCHEMA, (1, None, "first")))
     loads.merge_newer(frame(SCHEMA, (2, None, "second")), table, ["id", "at"], "at")
     assert notes(table) == [(2, "second")]
 
 
 def test_merge_newer_recovers_when_only_later_rows_were_stored(table, frame, monkeypatch):
     rows = frame(SCHEMA, (1, JANUARY, "a"), (2, FEBRUARY, "b"), (3, MARCH, "c"))
-    loads.merge_newer(rows.where("id = 1"), table, ["id", "at"], "at")
+    loads.merge_newer(rows.where("id = 1"), table, ["id", "at"], "at", full_refresh=True)
     append = Table.append
 
     def stop_midway(self, batch):

@@ -98,7 +98,8 @@ def test_one_huge_amount_does_not_spoil_the_fit(examples, column, amount, in_hol
 
     model, objective = training.fit_penalized(spoilt, training.Penalty(20.0, 10.0))
     report = model.to_rows(spoilt.sparkSession).fillna({"category": "null"}).collect()
-    assert objective == pytest.approx(penalized_objective(design, tips, weights_for(design, report)))
+    reached = penalized_objective(design, tips, weights_for(design, report))
+    assert objective == pytest.approx(reached)
     assert objective <= 1.002 * penalized_objective(design, tips)
 
     model, trials = training.tune(spoilt, trials=2)
@@ -223,7 +224,7 @@ def test_every_recorded_instance_gets_a_finite_score(spark, any_dir):
 def test_exported_predictions_lie_close_to_those_of_a_full_fit(spark, data_dir, problem):
     design, tips = problem
     weights = dict(zip(design.columns, np.linalg.lstsq(design, tips)[0]))
-    bodies, means = dict(duck(data_dir).sql("FROM tip_requests").fetchall()), design.mean().to_dict()
+    bodies, means = dict(duck(data_dir).sql("FROM tip_requests").fetchall()), dict(design.mean())
     fields = dict(zip(CATEGORICAL, ("PULocationID", "DOLocationID", "payment_type")))
 
     def full_fit(request_id: int, number: int) -> float:

@@ -6,14 +6,12 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import final_plan, rows_of
+from tests.compare import final_plan, rows_of, shuffled_rows
+from tests.settings import NO_AUTOMATIC_BROADCAST, session_settings
 from tripyard.operators.joins import broadcast_if_small, missing_from, with_lookup
 from tripyard.operators.ranking import keep_first, largest, leaderboard, smallest
 from tripyard.operators.reshape import summary_rows, union_all
 from tripyard.operators.running import range_bounds, with_earlier_maximum
-from tripyard.session import session_settings
-
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 # Scales adaptive execution's sizes down to those of a test.
 SMALL_SKEW = NO_AUTOMATIC_BROADCAST | {
@@ -59,6 +57,16 @@ def test_missing_from_splits_a_hot_key(spark, skewed):
         assert "skew=true" in final_plan(missing_from(skewed, other, ["key"]))
 
 
+@pytest.mark.parametrize(("hot", "kept"), [("1", 20_000), ("2", 0), ("NULL", 20_000)])
+def test_a_flood_in_one_input_task_is_never_shuffled(spark, hot, kept):
+    rows = spark.range(0, 60_000, 1, 1).selectExpr(f"int(IF(id < 20000, {hot}, id)) AS key")
+    other = spark.range(0, 60_000, 2).toDF("key")
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        unseen = missing_from(rows, other, ["key"], nulls_match=False, skewed=True)
+        assert len(unseen.collect()) == 20_000 + kept
+    assert shuffled_rows(unseen) and max(shuffled_rows(unseen)) == 40_000
+
+
 def test_lookups_keep_unmatched_rows(frame):
     rows, lookup = frame("id int", (1,), (9,), (None,)), frame("id int, name string", (1, "one"))
     labelled = with_lookup(rows, "id", lookup, "id", label="name")

@@ -7,9 +7,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import files_of, final_plan, rows_of
+from tests.compare import assert_matches_sql, files_of, final_plan, rows_of, scan_metric
+from tripyard.ingest.file_load import load_drifting_files
 from tripyard.plans.extracts import landing, merges, refresh
-from tripyard.plans.star_schema import build, queries
+from tripyard.plans.extracts.queries import load_content_reconciliation
+from tripyard.plans.extracts.sql import FIRST_AND_LAST_EXTRACT_DIFFERENCES
+from tripyard.plans.star_schema import build, models, queries, staging
 from tripyard.plans.star_schema.build import Sources
 from tripyard.quality.schema_guard import SchemaMismatch
 from tripyard.schemas import FOR_HIRE, GREEN, LANDED_TRIPS, PAYMENT_TYPES, YELLOW, ZONES
@@ -77,6 +80,40 @@ def test_a_second_build_merges_and_a_dev_build_stays_apart(sources, database, fr
     assert build.build_models(sources, database, full_refresh=True)["fct_trips"].count() == 6
 
 
+def test_summaries_read_only_recent_months_even_after_a_missed_run(sources, database, monkeypatch):
+    first = build.build_models(sources, database)["fct_trips"].limit(1)
+    for pickup in ("2019-02-20", "2019-04-01"):
+        changes = {"pickup_datetime": F.expr(f"timestamp_ntz'{pickup}'"), "vendor_id": F.expr("4L")}
+        fact = build.store_fact(first.withColumns(changes), database)
+
+    summarize, read = models.monthly_revenue, []
+    monkeypatch.setattr(models, "monthly_revenue", lambda new: read.append(new) or summarize(new))
+    revenue, vendors = build.store_summaries(database)
+    assert rows_of(revenue) == rows_of(summarize(fact))
+    assert rows_of(vendors, "vendor_id") == [(1,), (4,)]
+    assert [scan_metric(rows, "numPartitions") for rows in read] == [2]
+
+
+def test_files_with_drifting_types_become_a_sound_fact(sources, database, tmp_path):
+    drift = {
+        "vendorid": F.col("vendorid").cast("int"),
+        "passenger_count": F.lit(3.0),
+        "trip_type": F.lit("junk"),
+        "payment_type": F.lit("2.0"),
+        GREEN.pickup: F.lit("2019-02-05 10:00:00.75"),
+    }
+    sources.green.write.parquet(f"{tmp_path}/green_tripdata_2019-01.parquet")
+    sources.green.withColumns(drift).write.parquet(f"{tmp_path}/green_tripdata_2019-02.parquet")
+    green = load_drifting_files([f"{tmp_path}/*.parquet"], database.table("green"))
+
+    fact = build.build_models(replace(sources, green=green), database)["fct_trips"]
+    columns = ("passenger_count", "trip_type", "payment_type")
+    staged = rows_of(fact.where("service_type = 'Green'"), *columns)
+    assert staged == [(3, None, 2), (None, None, 9)]
+    with pytest.raises(Exception, match="payment_type is no bigint: junk"):
+        staging.stage_yellow(sources.yellow.withColumn("payment_type", F.lit("junk"))).collect()
+
+
 def test_a_drifted_fact_is_refused_before_any_write(spark, database, awkward_dir):
     sound = queries.fact_rows(spark, awkward_dir)
     build.store_fact(sound.select(*reversed(sound.columns)), database)
@@ -137,6 +174,31 @@ def test_refreshing_again_changes_only_the_landing_table(files, database, frame)
     assert run(date(2019, 2, 1), full_refresh=True) == (1, [february])
 
 
+def test_landing_checks_look_at_new_rows_and_keep_totals(files, database, frame):
+    refund = frame(YELLOW.schema, trip(YELLOW, "2019-05-10", fare_amount=-1.0))
+    refund.write.parquet(files.path(YELLOW, date(2019, 5, 1)))
+    for month in (5, 1):
+        start, end = date(2019, month, 1), date(2019, month, 20)
+        refresh.refresh_date_range(files, frame(PAYMENT_TYPES, (1, "Card")), database, start, end)
+    negative = "check_name = 'non_negative'"
+    assert rows_of(refresh.check_log(database).read().where(negative), "observed") == [(0,), (1,)]
+    assert rows_of(refresh.check_totals(database).where(negative), "observed") == [(1,)]
+
+
+def test_each_extraction_run_reads_only_its_own_rows(frame):
+    days = ("2022-03-04 23:59", "2022-02-04", "2022-03-04")
+    extracts = frame(LANDED_TRIPS, *({"extracted_at": day} for day in days))
+    assert [scan_metric(run, "numOutputRows") for run in merges.extraction_runs(extracts)] == [1, 2]
+
+
+def test_checksums_differ_exactly_where_the_content_does(spark, any_dir):
+    report = load_content_reconciliation(spark, any_dir)
+    checksums = ["stored_checksum", "source_checksum"]
+    assert_matches_sql(report.drop(*checksums), FIRST_AND_LAST_EXTRACT_DIFFERENCES, any_dir)
+    for stored, source, matches in rows_of(report, *checksums, "content_matches"):
+        assert stored and source and (stored == source) == matches
+
+
 def test_a_lookup_with_a_repeated_key_stops_the_refresh(database, frame):
     with pytest.raises(ValueError, match="unique"):
         refresh.store_payment_lookup(frame(PAYMENT_TYPES, (1, "Card"), (1, "Cash")), database)

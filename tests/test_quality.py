@@ -5,6 +5,7 @@ import pytest
 from tests.compare import final_plan, rows_of
 from tripyard.quality import audits, checks
 from tripyard.quality.checks import QueryCheck
+from tripyard.quality.reconciliation import reconcile
 
 
 def test_each_kind_of_check_finds_its_fault_and_ignores_nulls(frame):
@@ -67,3 +68,18 @@ def test_column_profile_compares_values_exactly(frame):
     rows = frame("fare double, flag string", (0.0, "N"), (-0.0, "N "), (None, ""))
     expected = [("fare", "double", 3, 2, 1), ("flag", "string", 3, 3, 3)]
     assert rows_of(audits.column_profile(rows)) == expected
+
+
+def test_reconciliation_counts_copies_and_tells_columns_apart(frame):
+    schema = "part string, a double, b double"
+    same = [("same", 1.0, None), ("same", 0.0, 2.0)]
+    copies = [(None, 1.0, 1.0)] * 3
+    stored = frame(schema, *same, ("moved", 1.0, None), *copies, ("gone", None, None))
+    source = frame(schema, ("same", -0.0, 2.0), same[0], ("moved", None, 1.0), (None, 1.0, 1.0))
+    report = rows_of(reconcile(stored, source, ["part"], ["a", "b"]))
+    assert [(*row[:6], row[6] == row[7]) for row in report] == [
+        ("gone", 1, 0, 0, 1, False, False),
+        ("moved", 1, 1, 1, 1, False, False),
+        ("same", 2, 2, 0, 0, True, True),
+        (None, 3, 1, 0, 2, False, False),
+    ]

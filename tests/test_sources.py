@@ -34,10 +34,27 @@ def test_typed_csv_keeps_text_and_integer_columns_with_gaps(spark, tmp_path, nam
     assert rows_of(rows) == [(1, "NA"), (3, None), (None, ' É, "x" ')]
 
 
-@pytest.mark.parametrize("text", ["name,id\n1,2\n", "id,name\nx,y\n"])
-def test_typed_csv_refuses_a_file_that_contradicts_the_schema(spark, tmp_path, text):
+def test_the_same_bytes_load_alike_as_plain_and_as_gzip(spark, tmp_path):
+    content = b'id,name\n1.0,"N\n"\n9007199254740993.0,"a\r\nb"\n'
+    (tmp_path / "a.csv").write_bytes(content)
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
+    for names in (["a.csv"], ["a.csv.gz"], ["a.csv", "a.csv.gz"]):
+        paths = [f"{tmp_path}/{name}" for name in names]
+        rows = read_csv(spark, paths, record(id=INTEGER, name=TEXT))
+        assert rows_of(rows) == sorted([(1, "N\n"), (2**53 + 1, "a\r\nb")] * len(names))
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("name,id\n1,2\n", "FAILED_READ_FILE"),
+        ("id,name\nx,y\n", "id is no bigint: x"),
+        ("id,name\n1.5,y\n", "id is no bigint: 1.5"),
+    ],
+)
+def test_typed_csv_refuses_a_file_that_contradicts_the_schema(spark, tmp_path, text, error):
     (tmp_path / "a.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         read_csv(spark, str(tmp_path / "a.csv"), record(id=INTEGER, name=TEXT)).collect()
 
 
@@ -106,16 +123,31 @@ def test_feeds_are_fetched_in_waves_up_to_their_first_gap(frame, tmp_path):
     assert rows_of(records) == [(1, 14), (2, 1), (3, 2)]
 
 
-@pytest.mark.parametrize(("codes", "body"), [([503], "[1]"), ([404], None), ([503] * 3, "")])
-def test_server_errors_are_retried_but_absent_pages_are_not(monkeypatch, codes, body):
-    pending, real_open = list(codes), pages.urlopen
+@pytest.fixture
+def download_after(monkeypatch):
+    """Downloads one page from an endpoint that first answers with the given error codes."""
 
-    def flaky_open(url, timeout):
-        if pending:
-            raise HTTPError(url, pending.pop(), "failed", None, None)
-        return real_open(url, timeout=timeout)
+    def download(*codes):
+        pending, real_open = list(codes), pages.urlopen
 
-    monkeypatch.setattr(pages, "urlopen", flaky_open)
-    requests = pa.record_batch({"page_number": [1], "url": ["data:,[1]"]})
-    (answers,) = Paging(backoff_seconds=0).downloader()(iter([requests]))
-    assert answers["body"].to_pylist() == [body]
+        def flaky_open(url, timeout):
+            if pending:
+                raise HTTPError(url, pending.pop(), "failed", None, None)
+            return real_open(url, timeout=timeout)
+
+        monkeypatch.setattr(pages, "urlopen", flaky_open)
+        requests = pa.record_batch({"page_number": [1], "url": ["data:,[1]"]})
+        (answers,) = Paging(backoff_seconds=0).downloader()(iter([requests]))
+        return answers["body"].to_pylist()
+
+    return download
+
+
+def test_server_errors_are_retried_but_absent_pages_are_not(download_after):
+    assert download_after(503, 429) == ["[1]"]
+    assert download_after(404) == [None]
+
+
+def test_an_error_that_outlasts_the_retries_does_not_pass_for_the_end(download_after):
+    with pytest.raises(ConnectionError, match="503"):
+        download_after(503, 503, 503)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import assert_matches_sql, rows_of
+from tests.settings import session_settings
 from tripyard.schemas import GREEN, MESSAGES
 from tripyard.sinks.jdbc import DatabaseTable
 from tripyard.sources.dataset import read_table
@@ -100,6 +101,51 @@ def test_a_job_can_keep_its_results_in_a_relational_database(spark, consumer, de
         assert rows_of(stored, "pulocationid", "num_trips") == [(None, 2)]
 
 
+def test_rides_and_sessions_survive_a_repeated_batch_in_a_database(spark, consumer, deliver):
+    deliver(green("00:00"), green("00:00"), "{}", green("00:09"))
+    drain, sessions = consumer.branch("drain"), consumer.branch("sessions")
+    with embedded_database(spark) as connection:
+
+        def run():
+            copy_jobs.drain(drain, DatabaseTable(connection, "rides"))
+            session_job.keep_sessions(sessions, DatabaseTable(connection, "sessions"))
+
+        def stored(table, *columns):
+            return rows_of(read_query(spark, connection, f"SELECT * FROM {table}"), *columns)
+
+        run()
+        forget_commits(drain.branch("rides"), since=0)
+        forget_commits(sessions, since=1)
+        deliver(green("00:10"))
+        run()
+        assert stored("rides", "msg_offset") == [(0,), (1,), (3,), (4,)]
+        assert stored("rides_rejects", "reason") == [("missing_field",)]
+        assert stored("sessions", "closed", "num_trips") == [(False, 2), (True, 2)]
+
+
+@pytest.mark.parametrize(
+    ("run", "table"),
+    [
+        (window_jobs.HOURLY_ZONE_REVENUE.run, "hourly_zone_revenue_rejects"),
+        (revision_job.run_revisions, "revised_zone_revenue_rejects"),
+    ],
+)
+def test_a_time_sent_in_microseconds_is_set_aside(consumer, deliver, database, run, table):
+    mistimed = json.dumps({"tpep_pickup_datetime": 1_759_276_800_000_000})
+    deliver(yellow("00:10", 10**14), mistimed)
+    assert rows_of(run(consumer, database), "num_trips") == [(1,)]
+    assert rows_of(database.table(table).refresh().read(), "payload") == [(mistimed,)]
+
+
+def test_state_partitions_follow_the_shuffle_setting(spark, consumer, deliver, database):
+    deliver(green("00:01"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        before = spark.conf.getAll
+        window_jobs.ZONE_COUNTS.run(consumer, database)
+        assert spark.conf.getAll == before
+    assert len(list(Path(consumer.checkpoint).glob("state/0/[0-9]*"))) == 11
+
+
 def test_repeats_are_recognised_after_a_restart(consumer, deliver, database):
     deliver(green("00:01"), green("00:01"), green("00:06"), green("00:09"))
     window_jobs.DISTINCT_ZONE_COUNTS.run(consumer, database)

@@ -1,20 +1,23 @@
 """Table layouts, and how much they let a scan skip."""
 
 from datetime import date
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import files_of, rows_of, scan_metric
+from tests.settings import session_settings
 from tripyard.schemas import FOR_HIRE, YELLOW
-from tripyard.session import session_settings
+from tripyard.sinks.definitions import Definitions, attach
 from tripyard.sinks.files import BYTES_PER_MIB, file_sizes, write_even_files
 from tripyard.sources.dataset import read_trips
 from tripyard.warehouse import builds, layout, queries
 from tripyard.warehouse.layout import DailyTable
-from tripyard.warehouse.scan_sizes import Question, compare_scans
+from tripyard.warehouse.scans import Question, compare_scans
 
 SECOND_DAY = date(2024, 3, 2)
+EIGHT_TASKS = {"spark.sql.shuffle.partitions": "8"}
 
 
 @pytest.fixture
@@ -36,46 +39,49 @@ def test_clustered_files_are_sorted_and_other_days_are_not_read(database, trips)
     assert scan_metric(daily.between("2024-03-02 12:00", "2024-03-03"), "numPartitions") == 2
 
 
-def test_a_busy_day_is_written_by_several_tasks(spark, database, trips):
-    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        daily = DailyTable(database, "daily", "at").store(trips.where("day(at) = 2"))
-    assert len(files_of(daily.table)) > 1
+def test_the_key_ranges_of_a_days_files_meet_only_at_their_ends(spark, database, trips):
+    with session_settings(spark, EIGHT_TASKS):
+        daily = DailyTable(database, "daily", "at", ("vendor",)).store(trips.where("day(at) = 2"))
+    files = [pq.read_table(path)["vendor"].to_pylist() for path in files_of(daily.table)]
+    ranges = sorted((min(vendors), max(vendors)) for vendors in files)
+    assert len(files) == 8
+    assert all(before[1] <= after[0] for before, after in pairwise(ranges))
 
 
 def test_a_flood_of_copies_from_one_task_is_spread_and_stays_sorted(spark, database, trips):
     copies = spark.range(0, 60_000, 1, 1).selectExpr("NULL AS at", "id % 2 AS vendor", "0 AS noise")
-    daily = DailyTable(database, "daily", "at", ("vendor",)).store(trips.union(copies))
-    undated = (path for path in files_of(daily.table) if "day=2024" not in path)
+    with session_settings(spark, EIGHT_TASKS):
+        daily = DailyTable(database, "daily", "at", ("vendor",)).store(trips.union(copies))
+    undated = sorted(path for path in files_of(daily.table) if "day=2024" not in path)
     files = [pq.read_table(path, partitioning=None)["vendor"].to_pylist() for path in undated]
-    assert [len(vendors) for vendors in files] == [30_000, 30_000]
-    assert all(vendors == sorted(vendors) for vendors in files)
+    assert max(map(len, files)) < 18_000
+    assert [vendor for vendors in files for vendor in vendors] == [0] * 30_000 + [1] * 30_000
     assert daily.table.read().count() == 90_000
 
 
-def test_scan_sizes_agree_with_what_spark_reads(database, trips, monkeypatch):
+def test_clustering_gives_the_same_answer_from_fewer_rows(database, trips, monkeypatch):
     monkeypatch.setattr(layout, "CLUSTERED_ROW_GROUP_BYTES", 16_384)
     plain = database.table("plain")
-    clustered = DailyTable(database, "clustered", "at", ("vendor",)).store(plain.replace(trips))
+    daily = DailyTable(database, "daily", "at").store(plain.replace(trips))
+    clustered = DailyTable(database, "clustered", "at", ("vendor",)).store(trips)
     question = Question("one_vendor", ("noise",), (SECOND_DAY, SECOND_DAY), {"vendor": 2})
 
-    layouts = {"plain": plain, "clustered": clustered.table}
-    best, worst = sorted(compare_scans(database.spark, layouts, "at", [question]).collect())
-    assert (worst.rows_read, worst.relative_bytes) == (30_000, 1.0)
-    assert best.relative_bytes < 0.15
-
-    scan = clustered.on_days(SECOND_DAY, SECOND_DAY).where("vendor = 2")
-    assert best.files_opened == scan_metric(scan, "numFiles")
-    assert 2000 <= scan_metric(scan.select("noise"), "numOutputRows") <= best.rows_read < 4000
+    layouts = {"plain": plain, "daily": daily.table, "clustered": clustered.table}
+    report = compare_scans(database.spark, layouts, "at", [question]).collect()
+    assert {(row.matching_rows, row.answer_checksum) for row in report} == {(2000, report[0][3])}
+    assert [row.rows_read for row in report[:2]] == [30_000, 10_000]
+    assert 2000 <= report[2].rows_read < 4000 and report[2].partitions_opened == 1
 
 
 def test_layout_comparison_shows_column_and_partition_pruning(spark, awkward_dir):
     report = queries.layout_scan_comparison(spark, awkward_dir)
+    assert len(set(rows_of(report, "question", "matching_rows", "answer_checksum"))) == 4
     read = {(row.question, row.layout): row for row in report.collect()}
     trips = read_trips(spark, awkward_dir, YELLOW)
     june = trips.where(f"trunc({YELLOW.pickup}, 'month') = '2019-06-01'")
     for name in ("plain", "partitioned", "clustered"):
         assert read["one_column", name].rows_read == trips.count()
-        assert read["one_column", name].bytes_read < read["two_columns", name].bytes_read
+        assert 2 * read["one_column", name].values_read == read["two_columns", name].values_read > 0
     assert read["vendors_in_one_month", "partitioned"].rows_read == june.count()
     assert read["vendors_in_one_month", "plain"].rows_read == trips.count()
 
@@ -96,6 +102,46 @@ def test_files_become_an_external_a_plain_and_a_daily_table(database, tmp_path):
     locations = builds.compare_locations(built.external, built.plain)
     assert rows_of(locations) == [(7, 2, 2), (None, 1, 1)]
 
+    with pytest.raises(FileNotFoundError):
+        builds.build_warehouse(database, FOR_HIRE, [f"{tmp_path}/fvh_*.csv"], FOR_HIRE.dropoff)
+    for table in (built.daily.table, database.table("fhv_tripdata_plain")):
+        assert table.read().count() == 3
+
+
+def test_a_new_session_finds_external_tables_and_views_by_name(spark, database, tmp_path):
+    header = ",".join(FOR_HIRE.schema.names)
+    (tmp_path / "fhv_a.csv").write_text(f"{header}\nB1,,,7,,,\n,,,,,,\n")
+    for _ in range(2):
+        builds.define_service(database, FOR_HIRE, [f"{tmp_path}/fhv_?.csv"])
+    (tmp_path / "fhv_b.csv").write_text(f'{header}\nB2,,,8.0,,,"two\nlines"\n')
+    sizes = {"fhv_tripdata_external": 3, "stg_fhv": 2, "fhv_tripdata_plain": 2}
+
+    later = spark.newSession()
+    assert {name: later.table(f"{database.name}.{name}").count() for name in sizes} == sizes
+
+    # What is left of them when the catalog is gone with its process.
+    spark.sql(f"DROP VIEW {database.name}.stg_fhv")
+    spark.sql(f"DROP VIEW {database.name}.fhv_tripdata_external")
+    spark.sql(f"DROP TABLE {database.name}.fhv_tripdata_external_text")
+    assert set(attach(later, Definitions(database).folder)) >= set(sizes)
+    assert {name: later.table(name).count() for name in sizes} == sizes
+    assert rows_of(later.table("stg_fhv"), "pickup_location_id") == [(7,), (8,)]
+
+
+def test_a_definition_never_takes_the_place_of_a_stored_table(spark, database):
+    database.table("numbers").replace(spark.range(3))
+    with pytest.raises(ValueError, match="stored table"):
+        Definitions(database).view("numbers", "SELECT 1 AS id")
+
+
+@pytest.mark.parametrize("count_type", ["bigint", "double"])
+def test_a_column_that_only_later_files_have_is_kept(frame, database, tmp_path, count_type):
+    frame("passenger_count bigint", (1,)).write.parquet(f"{tmp_path}/a.parquet")
+    later = frame(f"Passenger_Count {count_type}, airport_fee double", (2, 1.25))
+    later.write.parquet(f"{tmp_path}/b.parquet")
+    _, stored = builds.copy_files(database, YELLOW, [f"{tmp_path}/*.parquet"])
+    assert rows_of(stored, "passenger_count", "airport_fee") == [(1, None), (2, 1.25)]
+
 
 def test_even_files_overwrite_and_ignore_skew(spark, tmp_path):
     copies, folder = spark.range(0, 3000, 1, 2).selectExpr("7 AS same"), tmp_path / "even"

@@ -6,8 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from tests.settings import session_settings
 from tripyard import storage, workspace
-from tripyard.session import run_together, session_settings
+from tripyard.session import run_together, separate_session
 
 
 def session_like(spark, master, settings):
@@ -52,10 +53,11 @@ def test_a_note_is_written_once(spark, tmp_path):
     assert storage.read_note(spark, f"{tmp_path}/note") == "first"
 
 
-def test_settings_are_restored(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "9"}):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "9"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+def test_a_separate_session_inherits_settings_and_keeps_its_own(spark):
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        own = separate_session(spark, {"spark.sql.shuffle.partitions": "9"})
+    assert own.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert [one.conf.get("spark.sql.shuffle.partitions") for one in (own, spark)] == ["9", "2"]
 
 
 def test_steps_run_side_by_side_up_to_a_limit(spark):

@@ -7,7 +7,9 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+from tripyard import storage
 from tripyard.catalog import QUERIES
+from tripyard.functions.names import quoted
 from tripyard.functions.times import utc_now
 from tripyard.ingest import api_rides, conversion, csv_load, file_load, metrics, validated
 from tripyard.ingest.monthly_merge import MonthlyMerge
@@ -17,9 +19,10 @@ from tripyard.operators.reshape import row_counts
 from tripyard.plans.extracts import landing, merges, refresh
 from tripyard.plans.star_schema.build import Sources, Target, build_star_schema, read_zone_file
 from tripyard.plans.star_schema.reports import best_zones, month_total
-from tripyard.quality import audits
-from tripyard.schemas import SERVICES, YELLOW, Service
-from tripyard.session import literal_rows
+from tripyard.quality import audits, reconciliation
+from tripyard.schemas import FOR_HIRE, GREEN, SERVICES, YELLOW, Service
+from tripyard.session import literal_rows, separate_session
+from tripyard.sinks.definitions import Definitions
 from tripyard.sinks.files import file_sizes, write_even_files
 from tripyard.sinks.jdbc import DatabaseTable
 from tripyard.sinks.loads import refill_with_backup
@@ -27,10 +30,10 @@ from tripyard.sinks.tables import Database, Table
 from tripyard.sources.jdbc import Connection, read_query
 from tripyard.sources.monthly import MonthlyFiles
 from tripyard.streaming import copy_jobs, reports, revision_job, session_job
-from tripyard.streaming.consumer import Consumer, await_all
+from tripyard.streaming.consumer import Consumer
 from tripyard.streaming.topics import StartMode, Topic
 from tripyard.streaming.window_jobs import WINDOW_JOBS
-from tripyard.warehouse.builds import build_warehouse
+from tripyard.warehouse.builds import build_warehouse, define_service, describe_definitions
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
@@ -43,6 +46,13 @@ STREAM_JOBS: dict[str, Callable[[Consumer, Database], DataFrame]] = {
     "message_archive": copy_jobs.archive_messages,
 }
 
+DATABASE_JOBS: dict[str, Callable[[Consumer, DatabaseTable], None]] = {
+    **{name: job.run_into for name, job in WINDOW_JOBS.items()},
+    "zone_sessions": session_job.keep_sessions,
+    "green_rides": copy_jobs.drain,
+    "yellow_rides": copy_jobs.pass_through,
+}
+
 STREAM_REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "peak_hours": ("zone_counts", reports.hours_by_demand),
     "busiest_slots": ("zone_counts", reports.busiest_slots),
@@ -141,8 +151,9 @@ def convert(
     services: Sequence[Service] = tuple(SERVICES.values()),
     years: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Convert new gzip CSV months to Parquet and rebuild each service's raw table."""
-    return conversion.convert_and_load(MonthlyFiles(root, "csv.gz"), database, services, years)
+    """Convert new CSV months, plain or gzip, to Parquet and rebuild each service's raw table."""
+    files = MonthlyFiles(root, conversion.PLAIN_OR_GZIP)
+    return conversion.convert_and_load(files, database, services, years)
 
 
 @command
@@ -233,6 +244,14 @@ def warehouse(
     return built.daily.partition_listing()
 
 
+@command
+def define(database: Database, service: Service, patterns: Sequence[str]) -> DataFrame:
+    """Define a lasting external table, staging view and stored copy of a service's files."""
+    define_service(database, service, patterns)
+    own = separate_session(database.spark, {})
+    return describe_definitions(own, Definitions(database).folder, [service])
+
+
 @command
 def even_files(database: Database, rows: DataFrame, path: str, files: int = 4) -> DataFrame:
     """Overwrite a folder with a given number of even Parquet files."""
@@ -245,14 +264,17 @@ def star_schema(
     database: Database,
     zones: DataFrame,
     payment_types: DataFrame,
-    yellow: DataFrame,
-    green: DataFrame,
-    for_hire: DataFrame,
+    yellow: str,
+    green: str,
+    for_hire: str,
     target: Target = "prod",
     full_refresh: bool = False,
 ) -> DataFrame:
     """Build the star schema and run its data tests. Fails if any test does."""
-    sources = Sources(yellow, green, for_hire, zones, payment_types)
+    given = {YELLOW: yellow, GREEN: green, FOR_HIRE: for_hire}
+    names = {one: name for one, value in given.items() if (name := _sql_name(value, database))}
+    trips = (rows_named(value, database) for value in given.values())
+    sources = Sources(*trips, zones, payment_types, names)
     outcomes = build_star_schema(sources, database, target, full_refresh)["data_tests"]
     return _passing(outcomes.orderBy("passed", "table_name"), "passed")
 
@@ -281,6 +303,15 @@ def freshness(
     return _passing(audits.freshness(trips, service.pickup, now or utc_now()), "status != 'error'")
 
 
+@command
+def reconcile(
+    database: Database, stored: DataFrame, source: DataFrame, slices: Sequence[str]
+) -> DataFrame:
+    """Compare a table with its source on their common columns. Fails if any slice differs."""
+    compared = [name for name in stored.columns if name in source.columns and name not in slices]
+    return _passing(reconciliation.reconcile(stored, source, slices, compared), "content_matches")
+
+
 @command
 def describe(database: Database, rows: DataFrame) -> DataFrame:
     """Count the rows, and each column's values and distinct values."""
@@ -318,7 +349,7 @@ def stream_report(database: Database, report: Literal[*STREAM_REPORTS]) -> DataF
 @command
 def stream_to_database(
     database: Database,
-    job: Literal[*WINDOW_JOBS],
+    job: Literal[*DATABASE_JOBS],
     topic: Topic,
     checkpoint: str,
     url: str,
@@ -327,8 +358,7 @@ def stream_to_database(
 ) -> None:
     """Like stream, with the result table in a relational database."""
     consumer = Consumer(database.spark, topic, checkpoint, every=every)
-    target = DatabaseTable(_connection(url, properties_file), job)
-    await_all(WINDOW_JOBS[job].start(consumer, target))
+    DATABASE_JOBS[job](consumer, DatabaseTable(_connection(url, properties_file), job))
 
 
 @command
@@ -368,6 +398,24 @@ def score(database: Database, requests: DataFrame, root: str, version: int) -> D
     return serving.score_requests(requests, models, version, database.table("unreadable_requests"))
 
 
+def table_named(name: str, database: Database) -> Table:
+    """A table of the command's database, unless the name says another."""
+    return Table(database.spark, name) if "." in name else database.table(name)
+
+
+def rows_named(name: str, database: Database) -> DataFrame:
+    """The rows of a table, or of a file if the name has a slash."""
+    return read_file(database.spark, name) if "/" in name else table_named(name, database).read()
+
+
+def _sql_name(name: str, database: Database) -> str | None:
+    """How a view can refer to those rows. It cannot to a CSV file, whose types are inferred."""
+    if "/" not in name:
+        return table_named(name, database).identifier
+    path = storage.qualified(database.spark, name)
+    return f"parquet.{quoted(path)}" if path.endswith(".parquet") else None
+
+
 def _sizes(*tables: Table) -> DataFrame:
     return row_counts({table.name: table.read() for table in tables})
 

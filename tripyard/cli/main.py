@@ -11,8 +11,7 @@ from typing import Any, Literal, TypeAliasType, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.catalog import QUERIES
-from tripyard.cli.commands import COMMANDS, ChecksFailed
-from tripyard.ingest.file_load import read_file
+from tripyard.cli.commands import COMMANDS, ChecksFailed, rows_named, table_named
 from tripyard.schemas import SERVICES, Service
 from tripyard.session import build_session, local_session
 from tripyard.sinks.tables import Database, Table
@@ -115,12 +114,9 @@ def _argument(kind: Any) -> dict[str, Any]:
 
 def _resolve(value: Any, kind: Any, database: Database) -> Any:
     """Complete the arguments that need a session."""
-    if kind is DataFrame and "/" in value:
-        return read_file(database.spark, value)
-    if kind in (Table, DataFrame):
-        table = Table(database.spark, value) if "." in value else database.table(value)
-        return table if kind is Table else table.read()
-    return value
+    if kind is DataFrame:
+        return rows_named(value, database)
+    return table_named(value, database) if kind is Table else value
 
 
 def _session(local_cores: int | None) -> SparkSession:

@@ -1,6 +1,27 @@
-"""Names of columns, tables and databases."""
+"""Writing names and values into SQL."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql.types import StructField
 
 
 def quoted(identifier: str) -> str:
     """An identifier in a form that is safe inside SQL text and column references."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def text_literal(value: object) -> str:
+    """Any value as a string constant, and None as NULL."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def assignments(values: Mapping[str, str]) -> str:
+    """The body of an OPTIONS or TBLPROPERTIES clause."""
+    return ", ".join(" = ".join(map(text_literal, pair)) for pair in values.items())
+
+
+def column_definitions(columns: Iterable[StructField]) -> str:
+    """Names and types, as a CREATE statement lists them."""
+    return ", ".join(f"{quoted(one.name)} {one.dataType.simpleString()}" for one in columns)

@@ -4,20 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
-from tripyard.schemas import AMOUNT, INTEGER, NUMBER, TEXT
-
-CODE_TEXT = r"\A *\d{1,9}(\.0)? *\z"
-
-
-def exact_amount(name: str) -> Column:
-    """A double column as a decimal with three places, rounded half away from zero."""
-    return F.col(name).cast(AMOUNT)
+from tripyard.functions.casts import strict_cast
+from tripyard.schemas import INTEGER, NUMBER, TEXT
 
 
 def exact_sum(name: str) -> Column:
-    """Sum doubles as decimals, so that the total does not depend on the order of the rows."""
-    return F.sum(F.col(name).try_cast("decimal(28,10)"))
+    """Sum doubles as decimals, so that the total does not depend on the order of the rows.
+
+    An amount of 1e18 or more fails the job.
+    """
+    return F.sum(F.expr(strict_cast(StructField(name, NUMBER), DecimalType(28, 10))))
 
 
 def to_cents(total: Column) -> Column:
@@ -30,11 +28,6 @@ def whole_number(text: Column) -> Column:
     return F.substring_index(text, ".", 1).try_cast(INTEGER)
 
 
-def lenient_code(text: Column) -> Column:
-    """Read a code written as `1`, `1.0` or padded with spaces. Other text gives null."""
-    return F.when(text.rlike(CODE_TEXT), whole_number(text))
-
-
 def plain_text(number: Column) -> Column:
     """A double in its shortest form without an exponent: `0`, `7`, `0.5`, `-12.25`."""
     # Adding zero turns -0.0 into 0.0.

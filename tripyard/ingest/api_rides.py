@@ -51,11 +51,15 @@ def load_rides(endpoints: DataFrame, table: Table, paging: Paging = Paging()) ->
     """Replace a table with the rides of every endpoint, each read up to its first empty page.
 
     Returns how each feed ended, which is also stored as `<table>_feeds`. A feed that ends on a
-    missing or unreadable page may be incomplete, and is warned about.
+    missing or unreadable page may be incomplete, and is warned about. If a request keeps failing,
+    or no endpoint has a first page at all, the load fails and an existing table stays as it is.
     """
     with temporary_folder(table.spark, "pages") as folder:
         fetched = pages.fetch_pages(endpoints, folder, paging)
         endings = Table(table.spark, f"{table.name}_feeds").replace(pages.feed_endings(fetched))
+        answered = endings.where((F.col("end_page") > 1) | (F.col("ending") == pages.EMPTY))
+        if table.exists() and answered.isEmpty():
+            raise ConnectionError(f"no endpoint has a first page; see {table.name}_feeds")
         table.replace(typed_rides(pages.page_records(fetched, endings)))
     broken = endings.where(F.col("ending") != pages.EMPTY)
     for ending, feeds in count_by(broken, "ending").collect():

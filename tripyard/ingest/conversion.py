@@ -1,4 +1,4 @@
-"""Converting monthly gzip CSV files to Parquet once, and loading them as raw tables."""
+"""Converting monthly CSV files to Parquet once, and loading them as raw tables."""
 
 from collections.abc import Collection, Sequence
 from datetime import date
@@ -16,6 +16,8 @@ from tripyard.sinks.tables import Database, Table
 from tripyard.sources.csv_files import read_csv
 from tripyard.sources.monthly import MonthlyFiles, source_month
 
+PLAIN_OR_GZIP = "{csv,csv.gz}"
+
 _LEDGER = record(table_name=TEXT, file_month=DATE, run=INTEGER, converted_rows=INTEGER)
 _REPORT = (
     "table_name string, file_month date, converted_in_run int, row_count bigint, "
@@ -65,6 +67,11 @@ def converted_table(database: Database, service: Service) -> Table:
     return database.table(f"{service.name}_converted", by_column("file_month"), arrange=as_given)
 
 
+def raw_table(database: Database, service: Service) -> Table:
+    """All of a service's finished months. A reader of some months opens only those."""
+    return database.table(_raw_name(service), by_column("file_month"), arrange=as_given)
+
+
 def _raw_name(service: Service) -> str:
     return f"{service.name}_tripdata"
 
@@ -87,7 +94,7 @@ def _load(database: Database, service: Service, ledger: Table) -> list[tuple]:
     entries = ledger.read().where(F.col("table_name") == name).collect()
     months = converted_table(database, service).read_partitions([(e.file_month,) for e in entries])
     figures = (
-        database.table(name)
+        raw_table(database, service)
         .replace(months)
         .groupBy("file_month")
         .agg(F.count("*"), F.count("pulocationid"), F.min(service.pickup), F.max(service.pickup))

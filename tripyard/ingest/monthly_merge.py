@@ -12,9 +12,10 @@ from tripyard.functions.times import month_of, time_text
 from tripyard.operators.reshape import count_by
 from tripyard.schemas import DATE, TEXT, Service, record
 from tripyard.session import literal_rows
+from tripyard.sinks.arrangement import in_ranges
 from tripyard.sinks.loads import insert_new
 from tripyard.sinks.partitions import by_column
-from tripyard.sinks.tables import Database, Table
+from tripyard.sinks.tables import Database, PartitionKey, Table
 from tripyard.sources.csv_files import read_csv
 from tripyard.sources.monthly import MonthlyFiles, file_name, source_month
 
@@ -82,7 +83,8 @@ class MonthlyMerge:
     @property
     def target(self) -> Table:
         """The table of loaded rows."""
-        return self.database.table(f"{self.service.name}_merged", by_column("trip_month"))
+        name = f"{self.service.name}_merged"
+        return self.database.table(name, by_column("trip_month"), arrange=in_ranges)
 
     @property
     def staging(self) -> Table:
@@ -103,7 +105,8 @@ class MonthlyMerge:
     def backfill(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """Load a range of months in one pass, as if one after the other, skipping absent files.
 
-        Returns, per file, its rows and how many rows and ids the target holds from it.
+        Returns, per file, its rows and how many rows and ids the target holds from it. Only the
+        months of the files' own trips are read, to load and to report.
         """
         spark = self.database.spark
         layout = record(unique_row_id=TEXT, filename=TEXT).fields + self.service.schema.fields
@@ -112,15 +115,18 @@ class MonthlyMerge:
 
         paths = list(self.files.find(spark, self.service, first, last).values())
         file_rows = {path.rpartition("/")[2]: 0 for path in paths}
+        months = set()
         if paths:
             try:
                 staged = self.staging.refill(self._identified(paths))
-                file_rows.update(count_by(staged, "filename").collect())
+                for name, month, rows in count_by(staged, "filename", "trip_month").collect():
+                    file_rows[name] = file_rows.get(name, 0) + rows
+                    months.add((month,))
                 order = "filename" if len(paths) > 1 else None
                 insert_new(staged, self.target, ["unique_row_id", "trip_month"], load_order=order)
             finally:
                 self.staging.clear()
-        return self._report(file_rows)
+        return self._report(file_rows, months)
 
     def _identified(self, paths: list[str]) -> DataFrame:
         service, extension = self.service, self.files.extension
@@ -129,13 +135,14 @@ class MonthlyMerge:
         identified = with_identity(trips, service, source_month(), extension)
         return identified.withColumn("trip_month", month)
 
-    def _report(self, file_rows: dict[str, int]) -> DataFrame:
+    def _report(self, file_rows: dict[str, int], months: set[PartitionKey]) -> DataFrame:
         files = literal_rows(
             self.database.spark,
             ((self.service.name, name, count) for name, count in file_rows.items()),
             "service string, filename string, file_rows bigint",
         )
-        from_files = self.stored().where(F.col("filename").isin(list(file_rows)))
+        touched = self.target.read_partitions(months)
+        from_files = touched.where(F.col("filename").isin(list(file_rows)))
         stored = from_files.groupBy("filename").agg(
             F.count("*").alias("stored_rows"), F.count_distinct("unique_row_id").alias("stored_ids")
         )

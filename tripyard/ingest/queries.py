@@ -41,7 +41,8 @@ def csv_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def recorded_api_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rides in recorded endpoint pages, each feed up to its first empty page."""
     recorded = read_table(spark, data_dir, "api_pages")
-    endings = pages.feed_endings(pages.with_status(recorded))
+    feeds = new_database(spark, "ingest").table("feeds")
+    endings = feeds.replace(pages.feed_endings(pages.with_status(recorded)))
     return api_rides.typed_rides(pages.page_records(recorded, endings))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import month_of
+from tripyard.operators.reshape import count_by
 from tripyard.schemas import DATE, Service
 from tripyard.session import literal_rows
-from tripyard.sinks.arrangement import as_given
+from tripyard.sinks.arrangement import as_given, gathered
 from tripyard.sinks.partitions import by_column
 from tripyard.sinks.tables import Database, Table
 from tripyard.workspace import temporary_folder
@@ -61,8 +62,11 @@ def publish_months(
     """
     spark = table.spark
     table.create(trips.schema)
+    bounds = (first or date.min).replace(day=1), last or date.max
+    in_range = F.col("file_month").between(*(F.lit(str(day)).cast(DATE) for day in bounds))
     with temporary_folder(spark, "staged") as folder:
-        trips.write.partitionBy("file_month").parquet(f"{folder}/months")
+        months = gathered(trips.where(in_range), ["file_month"])
+        months.write.partitionBy("file_month").parquet(f"{folder}/months")
         staged = spark.read.schema(trips.schema).parquet(f"{folder}/months")
 
         checked = month_verdicts(staged, service, first, last)
@@ -72,6 +76,6 @@ def publish_months(
 
     if refused := len(verdicts) - len(sound):
         log.warning("%s: refused %d of %d months", table.name, refused, len(verdicts))
-    stored = table.read().groupBy("file_month").agg(F.count("*").alias("published_rows"))
+    stored = count_by(table.read().where(in_range), "file_month", name="published_rows")
     report = literal_rows(spark, verdicts, checked.schema)
     return report.join(stored, "file_month", "left").fillna(0)

@@ -1,5 +1,6 @@
 """Joins against lookups and against other large tables."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,21 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 
+# A key is hot if it has about two of this many parts of all rows, and at least this many rows.
+HOT_KEY_PARTS = 1000
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a plan's size, which is huge where it knows nothing."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Ask for a broadcast only if the optimizer's size estimate is within the limit.
 
     A larger or unmeasured side is left to a shuffle join, which adaptive execution balances.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= limit_bytes else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= limit_bytes else rows
 
 
 def with_lookup(
@@ -39,15 +47,44 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def filter_by_keys(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to distinct keys, in which the rows of hot keys are never shuffled.
+
+    One pass over `rows` finds the hot keys as repeated quantiles of their hashes. There are at most
+    `HOT_KEY_PARTS / 2`, so their entries in `listed` can be broadcast.
+    """
+    keys = listed.columns
+    typed = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    # The sketch works on doubles, which hold this many bits exactly.
+    digest = F.shiftright(F.xxhash64(*typed), 11)
+    cuts = F.expr(f"array({', '.join(f'{n / HOT_KEY_PARTS}D' for n in range(HOT_KEY_PARTS))})")
+    total, quantiles = rows.agg(F.count("*"), F.percentile_approx(digest, cuts)).first()
+    fewest_parts = max(2, HOT_KEY_PARTS**2 / max(total, 1))
+    hot = [one for one, parts in Counter(quantiles or ()).items() if parts >= fewest_parts]
+    if not hot:
+        return join_summary(rows, listed, keys, how)
+    is_hot = digest.isin(hot)
+    in_place = join_summary(rows.where(is_hot), F.broadcast(listed.where(is_hot)), keys, how)
+    return join_summary(rows.where(~is_hot), listed, keys, how).union(in_place)
+
+
 def missing_from(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], nulls_match: bool = True
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    nulls_match: bool = True,
+    skewed: bool = False,
 ) -> DataFrame:
     """The rows whose key does not occur in `other`, repeats included.
 
-    Without `nulls_match`, a key that holds a null matches nothing, as in SQL.
+    Without `nulls_match`, a key that holds a null matches nothing, as in SQL, and bypasses the
+    join. `skewed` is for `rows` that may hold masses of copies; see `filter_by_keys`.
     """
-    known = other.select(*keys)
     if not nulls_match:
-        for key in keys:
-            known = known.where(F.col(key).isNotNull())
-    return join_summary(rows, known.distinct(), keys, "left_anti")
+        has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
+        whole = missing_from(rows.where(~has_null), other.where(~has_null), keys, skewed=skewed)
+        return whole.union(rows.where(has_null))
+    known = other.select(*keys).distinct()
+    if skewed:
+        return filter_by_keys(rows, known, "left_anti")
+    return join_summary(rows, known, keys, "left_anti")

@@ -12,7 +12,8 @@ from tripyard.operators.reshape import count_by, union_all
 from tripyard.quality import checks
 from tripyard.quality.checks import Check, QueryCheck, RowCheck, Tables
 from tripyard.schemas import LANDED_TRIPS, YELLOW, Service
-from tripyard.sinks.arrangement import gathered_or_spread
+from tripyard.session import literal_rows
+from tripyard.sinks.arrangement import in_ranges
 from tripyard.sinks.partitions import by_month
 from tripyard.sinks.tables import Database, Table
 from tripyard.sources.monthly import MonthlyFiles
@@ -36,7 +37,7 @@ TRIP_KEY = (
 def landing_table(database: Database) -> Table:
     """The append-only landing table. Partitions let a refresh read only its own months."""
     months = by_month("pickup_datetime", "pickup_month")
-    return database.table(LANDING, months, arrange=gathered_or_spread)
+    return database.table(LANDING, months, arrange=in_ranges)
 
 
 def harmonize(raw: DataFrame, service: Service) -> DataFrame:
@@ -63,15 +64,27 @@ def land_months(
     services: Sequence[Service] = (YELLOW,),
 ) -> Table:
     """Append the Parquet files from the month of `start` through that of `end`, in one write."""
-    table = landing_table(database)
-    table.create(LANDED_TRIPS)
+    return land(read_extracts(database.spark, files, start, end, services), database)
+
+
+def read_extracts(
+    spark: SparkSession, files: MonthlyFiles, start: date, end: date, services: Sequence[Service]
+) -> DataFrame:
+    """The rows that `land_months` appends, stamped with the present time."""
     extracts = [
         harmonize(raw, service)
         for service in services
-        if (raw := _read_months(database.spark, files, service, start, end)) is not None
+        if (raw := _read_months(spark, files, service, start, end)) is not None
     ]
-    if extracts:
-        table.append(union_all(extracts).withColumn("extracted_at", time_literal(utc_now())))
+    if not extracts:
+        return literal_rows(spark, [], LANDED_TRIPS)
+    return union_all(extracts).withColumn("extracted_at", time_literal(utc_now()))
+
+
+def land(extracts: DataFrame, database: Database) -> Table:
+    """Append rows to the landing table, and return it."""
+    table = landing_table(database)
+    table.append(extracts)
     return table
 
 

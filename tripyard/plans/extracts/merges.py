@@ -5,12 +5,15 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.times import day_of, on_days
+from tripyard.functions.times import day_of, month_of
+from tripyard.operators.joins import broadcast_if_small, join_summary
 from tripyard.operators.ranking import keep_first, largest, smallest
-from tripyard.sinks.arrangement import gathered_or_spread
+from tripyard.quality.reconciliation import reconcile
+from tripyard.sinks.arrangement import gathered, in_ranges
 from tripyard.sinks.loads import upsert
 from tripyard.sinks.partitions import by_month, by_text
 from tripyard.sinks.tables import Database, Table
+from tripyard.workspace import temporary_folder
 
 # The fare is no part of this key, so that a later extract can correct it.
 MERGE_KEY = (
@@ -30,14 +33,22 @@ def keyed_trips_table(database: Database, name: str = "trips") -> Table:
 def monthly_trips_table(database: Database, name: str = "trips_by_month") -> Table:
     """A table for `reload_months`, with one partition per service and pickup month."""
     slices = by_text("taxi_type", "service"), by_month("pickup_datetime", "pickup_month")
-    return database.table(name, *slices, arrange=gathered_or_spread)
+    return database.table(name, *slices, arrange=in_ranges)
 
 
 def extraction_runs(extracts: DataFrame) -> Iterator[DataFrame]:
-    """The rows of each calendar day of `extracted_at`, oldest day first."""
-    fetched = F.col("extracted_at")
-    for (day,) in sorted(extracts.select(day_of(fetched)).distinct().collect()):
-        yield extracts.where(on_days(fetched, day, day))
+    """The rows of each calendar day of `extracted_at`, oldest day first.
+
+    The source is scanned once and staged by day, so a run reads only its own rows. They are there
+    until the iteration ends.
+    """
+    spark, day = extracts.sparkSession, "extraction_day"
+    dated = extracts.withColumn(day, day_of(F.col("extracted_at")))
+    with temporary_folder(spark, "runs") as folder:
+        gathered(dated, [day]).write.partitionBy(day).parquet(f"{folder}/days")
+        staged = spark.read.schema(dated.schema).parquet(f"{folder}/days")
+        for (one,) in staged.select(day).distinct().orderBy(day).collect():
+            yield staged.where(F.col(day).eqNullSafe(one)).drop(day)
 
 
 def merge_preferred(
@@ -56,3 +67,14 @@ def merge_extract(batch: DataFrame, table: Table) -> None:
 def reload_months(batch: DataFrame, table: Table) -> None:
     """Replace all stored rows of each service and month in the batch. No stored row is read."""
     table.replace_partitions(batch)
+
+
+def reconcile_first_loads(extracts: DataFrame, database: Database) -> DataFrame:
+    """For each service and pickup month, compare its first extraction with its latest one."""
+    slices, day = ["taxi_type", "pickup_month"], day_of(F.col("extracted_at"))
+    rows = extracts.withColumn("pickup_month", month_of(F.col("pickup_datetime")))
+    spans = rows.groupBy(*slices).agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    spans = broadcast_if_small(database.table("extraction_spans").replace(spans))
+    dated = join_summary(rows, spans, slices)
+    stored, source = (dated.where(day == F.col(end)) for end in ("first_day", "last_day"))
+    return reconcile(stored, source, slices, extracts.drop("taxi_type", "extracted_at").columns)

@@ -54,7 +54,7 @@ def ingest_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_trips(spark: SparkSession, data_dir: str, new_since: date = NEW_SINCE) -> DataFrame:
     """The rows extracted since a day whose trip no earlier extract has."""
     earlier, new = _split(read_table(spark, data_dir, landing.LANDING), new_since)
-    return missing_from(new, earlier, landing.TRIP_KEY, nulls_match=False)
+    return missing_from(new, earlier, landing.TRIP_KEY, nulls_match=False, skewed=True)
 
 
 def interval_staging_reload(
@@ -110,6 +110,12 @@ def month_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.scan().select("pickup_month", *LANDED_TRIPS.names)
 
 
+def load_content_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services and months have changed at the source since they were first extracted."""
+    extracts = read_table(spark, data_dir, landing.LANDING)
+    return merges.reconcile_first_loads(extracts, new_database(spark, "extracts"))
+
+
 def backup_then_refill(
     spark: SparkSession, data_dir: str, new_since: date = NEW_SINCE
 ) -> DataFrame:

@@ -29,6 +29,17 @@ def report_table(database: Database) -> Table:
     return database.table("daily_report", by_year("pickup_date", "pickup_year"))
 
 
+def check_log(database: Database) -> Table:
+    """The outcome of the landing checks on the rows that each refresh added."""
+    return database.table("landing_check_log")
+
+
+def check_totals(database: Database) -> DataFrame:
+    """Those outcomes added up over all refreshes, without reading a landed row."""
+    logged = check_log(database).read().groupBy("table_name", "column_name", "check_name")
+    return logged.agg(F.sum("observed").alias("observed"), F.every("passed").alias("passed"))
+
+
 def clean_extracts(extracts: DataFrame) -> DataFrame:
     """The latest version of each trip that has a whole key and a fare of at least zero."""
     usable = extracts.dropna(subset=landing.TRIP_KEY).where(F.col("fare_amount") >= 0)
@@ -85,17 +96,19 @@ def refresh_date_range(
     """Bring landing, staging and report up to date for one interval, and return the report.
 
     A rerun lands the files again but changes neither staging nor report. With `full_refresh`, all
-    three tables start empty.
+    three tables and the log of checks start empty.
     """
     lookup = store_payment_lookup(payment_types, database)
     staged, report = staging_table(database), report_table(database)
     if full_refresh:
-        for table in (landing.landing_table(database), staged, report):
+        for table in (landing.landing_table(database), check_log(database), staged, report):
             if table.exists():
                 table.clear()
 
-    landed = landing.land_months(files, database, start, end, services)
-    report_failures(run_checks({landing.LANDING: landed.read()}, landing.landing_checks()))
+    new = landing.read_extracts(database.spark, files, start, end, services)
+    landed = landing.land(new, database)
+    check_log(database).append(run_checks({landing.LANDING: new}, landing.landing_checks()))
+    report_failures(check_totals(database))
 
     reload_staging(landed.read_around("pickup_datetime", start, end), lookup, staged, start, end)
     reload_report(staged.read_around("pickup_datetime", start, end), report, start, end)

@@ -114,3 +114,23 @@ _OBSERVATIONS = " UNION ALL ".join(
 )
 
 CHECK_OUTCOMES = f"SELECT *, observed = 0 AS passed FROM ({_OBSERVATIONS})"
+
+FIRST_AND_LAST_EXTRACT_DIFFERENCES = """
+WITH sides AS (
+    SELECT * EXCLUDE (extracted_at), date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+           extracted_at::DATE = min(extracted_at::DATE) OVER slice AS is_stored,
+           extracted_at::DATE = max(extracted_at::DATE) OVER slice AS is_source
+    FROM trip_extracts
+    WINDOW slice AS (PARTITION BY taxi_type, date_trunc('month', pickup_datetime))
+), copies AS (
+    SELECT * EXCLUDE (is_stored, is_source),
+           count(*) FILTER (is_stored) AS in_stored, count(*) FILTER (is_source) AS in_source
+    FROM sides GROUP BY ALL
+)
+SELECT taxi_type, pickup_month,
+       sum(in_stored)::BIGINT AS stored_rows, sum(in_source)::BIGINT AS source_rows,
+       sum(greatest(in_source - in_stored, 0))::BIGINT AS missing_rows,
+       sum(greatest(in_stored - in_source, 0))::BIGINT AS surplus_rows,
+       missing_rows + surplus_rows = 0 AS content_matches
+FROM copies GROUP BY taxi_type, pickup_month
+"""

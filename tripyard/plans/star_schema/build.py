@@ -1,19 +1,21 @@
 """Building and storing the star schema."""
 
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.functions.times import Moment, in_interval
+from tripyard.functions.times import Moment
 from tripyard.plans.star_schema import models, staging
 from tripyard.plans.star_schema.data_tests import declared_tests
 from tripyard.quality.checks import report_failures, run_checks
 from tripyard.quality.schema_guard import require_schema
 from tripyard.schemas import FOR_HIRE, GREEN, YELLOW, ZONES, Service
 from tripyard.session import run_together
+from tripyard.sinks.definitions import Definitions, Selection
 from tripyard.sinks.loads import merge_newer
 from tripyard.sinks.partitions import by_month
 from tripyard.sinks.tables import Database, Table
@@ -25,16 +27,24 @@ type Models = dict[str, DataFrame]
 
 DEV_SAMPLE = (date(2019, 1, 1), date(2019, 2, 1))
 
+# Kept on the fact: the month from which its summaries may be out of date. A rebuilt fact has none.
+_SUMMARIZED_BEFORE = "tripyard.summarized_before"
+
 
 @dataclass(frozen=True)
 class Sources:
-    """The raw trips of the three services and the two lookups."""
+    """The raw trips of the three services and the two lookups.
+
+    `names` tells how SQL refers to a service's trips. Those get staging views that outlast the
+    session; the views of mere DataFrames cannot.
+    """
 
     yellow: DataFrame
     green: DataFrame
     for_hire: DataFrame
     zones: DataFrame
     payment_types: DataFrame
+    names: Mapping[Service, str] = field(default_factory=dict)
 
     @classmethod
     def from_dataset(cls, spark: SparkSession, data_dir: str) -> "Sources":
@@ -50,14 +60,16 @@ class Sources:
     def picked_up_in(self, start: Moment, end: Moment) -> "Sources":
         """The same sources with only the trips that have `start <= pickup < end`."""
 
-        def within(trips: DataFrame, service: Service) -> DataFrame:
-            return trips.where(in_interval(F.col(service.pickup), start, end))
+        def sample(service: Service) -> Selection:
+            first, limit = (f"TIMESTAMP_NTZ '{moment}'" for moment in (start, end))
+            return Selection(["*"], f"{service.pickup} >= {first} AND {service.pickup} < {limit}")
 
         return replace(
             self,
-            yellow=within(self.yellow, YELLOW),
-            green=within(self.green, GREEN),
-            for_hire=within(self.for_hire, FOR_HIRE),
+            yellow=sample(YELLOW).of(self.yellow),
+            green=sample(GREEN).of(self.green),
+            for_hire=sample(FOR_HIRE).of(self.for_hire),
+            names={one: f"({sample(one).sql(name)})" for one, name in self.names.items()},
         )
 
 
@@ -86,13 +98,18 @@ def select_target(sources: Sources, database: Database, target: Target) -> tuple
 
 def build_models(sources: Sources, database: Database, full_refresh: bool = False) -> Models:
     """Publish the staging views, write every table, and return them all by name."""
-    green = database.publish_view("stg_green", staging.stage_green(sources.green))
-    yellow = database.publish_view("stg_yellow", staging.stage_yellow(sources.yellow))
-    for_hire = database.publish_view("stg_fhv", staging.stage_for_hire(sources.for_hire))
+
+    def stage(service: Service, raw: DataFrame) -> DataFrame:
+        name, query = f"stg_{service.name}", staging.staging_query(service, raw.schema)
+        if service in sources.names:
+            return Definitions(database).view(name, query.sql(sources.names[service]))
+        return database.publish_view(name, query.of(raw))
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return database.table(name).replace(rows)
 
+    green, yellow = stage(GREEN, sources.green), stage(YELLOW, sources.yellow)
+    for_hire = stage(FOR_HIRE, sources.for_hire)
     unioned, payment_types, zones = run_together(
         database.spark,
         [
@@ -103,13 +120,7 @@ def build_models(sources: Sources, database: Database, full_refresh: bool = Fals
     )
     trips = store("int_trips", models.identify_trips(unioned, payment_types))
     fact = store_fact(models.trip_fact(trips, zones), database, full_refresh)
-    revenue, vendors = run_together(
-        database.spark,
-        [
-            lambda: store("monthly_revenue", models.monthly_revenue(fact)),
-            lambda: store("dim_vendors", models.vendor_rows(fact)),
-        ],
-    )
+    revenue, vendors = store_summaries(database)
     return {
         "payment_types": payment_types,
         "stg_green": green,
@@ -149,3 +160,26 @@ def store_fact(fact: DataFrame, database: Database, full_refresh: bool = False)
     table = fact_table(database)
     merge_newer(fact, table, ["trip_id"], "pickup_datetime", full_refresh)
     return table.read()
+
+
+def store_summaries(database: Database) -> list[DataFrame]:
+    """Bring monthly revenue and the vendors up to date with the fact, and return them.
+
+    A merge adds trips only from the newest stored month on, so older months are not read again.
+    """
+    fact = fact_table(database)
+    revenue, vendors = database.table("monthly_revenue"), database.table("dim_vendors")
+    since = revenue.exists() and vendors.exists() and fact.get_property(_SUMMARIZED_BEFORE)
+    if since:
+        trips = fact.read_around("pickup_datetime", since, datetime.max)
+        is_settled = F.coalesce(F.col("revenue_month") < F.lit(since).cast("date"), F.lit(True))
+        months = revenue.read().where(is_settled).unionByName(models.monthly_revenue(trips))
+        vendor_ids = vendors.read().select("vendor_id").union(trips.select("vendor_id"))
+    else:
+        months, vendor_ids = models.monthly_revenue(fact.read()), fact.read()
+    named = models.vendor_rows(vendor_ids)
+    steps = [lambda: revenue.replace(months), lambda: vendors.replace(named)]
+    stored = run_together(database.spark, steps)
+    if newest := revenue.latest("revenue_month"):
+        fact.set_property(_SUMMARIZED_BEFORE, str(newest))
+    return stored

@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
-from tripyard.functions.numbers import exact_amount, lenient_code
-from tripyard.schemas import AMOUNT, GREEN, INTEGER, YELLOW, Service
+from tripyard.functions.casts import lenient_cast, lenient_code, strict_cast
+from tripyard.schemas import AMOUNT, FOR_HIRE, GREEN, INTEGER, TEXT, TIME, YELLOW, Service, record
+from tripyard.sinks.definitions import Selection
 
 SERVICE_TYPES = {GREEN: "Green", YELLOW: "Yellow"}
 
@@ -19,46 +21,76 @@ CHARGES = (
     "total_amount",
 )
 
-UNIONED_COLUMNS = (
-    "vendor_id",
-    "rate_code_id",
-    "pickup_location_id",
-    "dropoff_location_id",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "store_and_fwd_flag",
-    "passenger_count",
-    "trip_distance",
-    "trip_type",
-    *CHARGES,
-    "payment_type",
-    "service_type",
+_METERED = record(
+    vendor_id=INTEGER,
+    rate_code_id=INTEGER,
+    pickup_location_id=INTEGER,
+    dropoff_location_id=INTEGER,
+    pickup_datetime=TIME,
+    dropoff_datetime=TIME,
+    store_and_fwd_flag=TEXT,
+    passenger_count=INTEGER,
+    trip_distance=AMOUNT,
+    trip_type=INTEGER,
+    **dict.fromkeys(CHARGES, AMOUNT),
+    payment_type=INTEGER,
 )
+_FOR_HIRE = record(
+    dispatching_base_num=TEXT,
+    affiliated_base_number=TEXT,
+    pickup_location_id=INTEGER,
+    dropoff_location_id=INTEGER,
+    pickup_datetime=TIME,
+    dropoff_datetime=TIME,
+    sr_flag=IntegerType(),
+)
+
+# Only these codes are known to arrive as junk, which becomes null. Elsewhere junk fails the job.
+_LENIENT = {
+    GREEN: {"rate_code_id": lenient_code, "trip_type": lenient_cast, "payment_type": lenient_cast},
+    YELLOW: {},
+    FOR_HIRE: {"sr_flag": lenient_code},
+}
+
+UNIONED_COLUMNS = (*_METERED.names, "service_type")
 
 STREET_HAIL = 1
 
 
+def staging_query(service: Service, raw: StructType) -> Selection:
+    """Gives each column its declared name and type, whatever type it has in `raw`."""
+    raw_names = {
+        "vendor_id": "vendorid",
+        "rate_code_id": "ratecodeid",
+        "pickup_location_id": "pulocationid",
+        "dropoff_location_id": "dolocationid",
+        "pickup_datetime": service.pickup,
+        "dropoff_datetime": service.dropoff,
+    }
+    found, columns = {column.name.lower(): column for column in raw}, []
+    for staged in _FOR_HIRE if service == FOR_HIRE else _METERED:
+        if (name := raw_names.get(staged.name, staged.name)) in service.schema.names:
+            if name not in found:
+                raise ValueError(f"the raw {service.name} trips lack the column {name}")
+            cast = _LENIENT[service].get(staged.name, strict_cast)
+            columns.append(f"{cast(found[name], staged.dataType)} AS {staged.name}")
+    required = "dispatching_base_num" if service == FOR_HIRE else "vendorid"
+    return Selection(columns, f"{required} IS NOT NULL")
+
+
 def stage_green(raw: DataFrame) -> DataFrame:
-    """Green trips that have a vendor. Rate codes arrive as text; unreadable ones become null."""
-    return _stage_metered(raw.withColumn("ratecodeid", lenient_code(F.col("ratecodeid"))), GREEN)
+    """Green trips that have a vendor. Unreadable rate, trip and payment codes become null."""
+    return staging_query(GREEN, raw.schema).of(raw)
 
 
 def stage_yellow(raw: DataFrame) -> DataFrame:
     """Yellow trips that have a vendor."""
-    return _stage_metered(raw, YELLOW)
+    return staging_query(YELLOW, raw.schema).of(raw)
 
 
 def stage_for_hire(raw: DataFrame) -> DataFrame:
     """For-hire trips that have a dispatching base. Unreadable shared-ride flags become null."""
-    return raw.where(F.col("dispatching_base_num").isNotNull()).select(
-        "dispatching_base_num",
-        "affiliated_base_number",
-        F.col("pulocationid").alias("pickup_location_id"),
-        F.col("dolocationid").alias("dropoff_location_id"),
-        "pickup_datetime",
-        "dropoff_datetime",
-        lenient_code(F.col("sr_flag")).cast("int").alias("sr_flag"),
-    )
+    return staging_query(FOR_HIRE, raw.schema).of(raw)
 
 
 def as_service(staged: DataFrame, service: Service) -> DataFrame:
@@ -73,19 +105,3 @@ def as_service(staged: DataFrame, service: Service) -> DataFrame:
 def unite_services(green: DataFrame, yellow: DataFrame) -> DataFrame:
     """All staged green and yellow trips, repeats included."""
     return as_service(green, GREEN).unionByName(as_service(yellow, YELLOW))
-
-
-def _stage_metered(raw: DataFrame, service: Service) -> DataFrame:
-    renamed = raw.where(F.col("vendorid").isNotNull()).withColumnsRenamed(
-        {
-            "vendorid": "vendor_id",
-            "ratecodeid": "rate_code_id",
-            "pulocationid": "pickup_location_id",
-            "dolocationid": "dropoff_location_id",
-            service.pickup: "pickup_datetime",
-            service.dropoff: "dropoff_datetime",
-        }
-    )
-    exact = (*CHARGES, "trip_distance")
-    present = (name for name in UNIONED_COLUMNS if name in renamed.columns)
-    return renamed.select(*(exact_amount(name) if name in exact else name for name in present))

@@ -47,17 +47,12 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    previous = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.set(key, value)
+def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the same catalog and settings but for `settings`, which only it sees."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
 
 
 @contextmanager

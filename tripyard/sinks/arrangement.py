@@ -1,17 +1,16 @@
 """Ways to deal rows out to the tasks that write a partitioned table."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.reshape import count_by
+from tripyard.functions.names import quoted
+from tripyard.operators.joins import estimated_bytes
 
 type Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
-DOMINANT_SHARE = 0.2
-FEWEST_ROWS_PER_TASK = 25_000
+BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 def as_given(rows: DataFrame, _partition_columns: Sequence[str]) -> DataFrame:
@@ -24,21 +23,17 @@ def gathered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_columns)
 
 
-def gathered_or_spread(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
-    """Like `gathered`, but the few partitions that dominate are dealt out row by row.
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort all rows, and give each task a range with about as many rows as any other.
 
-    Adaptive execution goes by bytes and by input task, so it misses masses of copies, which
-    compress to almost nothing. Finding them takes a count, so `rows` should be cheap to scan.
+    The ranges of two tasks meet only at their ends, and may cut through a flood of identical rows.
+    Finding the bounds takes a sampling pass, so `rows` should be cheap to scan.
     """
-    partition = F.xxhash64(*partition_columns)
-    sizes = dict(count_by(rows, partition).collect())
-    limit = max(DOMINANT_SHARE * sum(sizes.values()), 2 * FEWEST_ROWS_PER_TASK)
-    dominant = {key: size for key, size in sizes.items() if size > limit}
-    if not dominant:
-        return gathered(rows, partition_columns)
-
-    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_tasks, math.ceil(sum(dominant.values()) / FEWEST_ROWS_PER_TASK))
-    dominates = partition.isin(list(dominant))
-    others = gathered(rows.where(~dominates), partition_columns)
-    return others.union(rows.where(dominates).repartition(tasks))
+    spark = rows.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // BYTES_PER_TASK)
+    tasks = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Numbered in an order of their own, rows get the same numbers when a task is repeated.
+    ordered = rows.sortWithinPartitions(F.xxhash64(*map(quoted, rows.columns)))
+    numbered = ordered.withColumn("_number", F.monotonically_increasing_id())
+    dealt = numbered.repartitionByRange(tasks, *order, "_number")
+    return dealt.drop("_number").sortWithinPartitions(*order)

@@ -37,19 +37,33 @@ class DatabaseTable:
             self._execute(spark, *drop, self._definition(rows), self._copy(rows, staging))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows whose key occurs in `rows` and insert the rest. Null keys are equal."""
+        """Replace the rows whose key occurs in `rows` and insert the rest. Null keys are equal.
+
+        A new table gets an index on the key. Each pattern of nulls is deleted by a statement of its
+        own, because a comparison that also matches nulls could not use that index.
+        """
         spark = rows.sparkSession
         if not self._exists(spark, self.name):
-            self._execute(spark, self._definition(rows))
+            index = f"{self.name.rpartition('.')[2]}_key ON {self.name}"
+            indexing = f"CREATE INDEX {index} ({', '.join(map(sql_name, keys))})"
+            self._execute(spark, self._definition(rows), indexing)
 
-        def same(key: str) -> str:
+        def same(key: str, is_null: bool) -> str:
             stored, staged = f"{self.name}.{sql_name(key)}", self._staged_value(rows.schema[key])
-            return f"({stored} = {staged} OR {stored} IS NULL AND {staged} IS NULL)"
+            return f"{stored} IS NULL AND {staged} IS NULL" if is_null else f"{stored} = {staged}"
 
         with cached(rows), self._staged(rows) as staging:
-            match = f"SELECT 1 FROM {staging} staged WHERE {' AND '.join(map(same, keys))}"
-            delete = f"DELETE FROM {self.name} WHERE EXISTS ({match})"
-            self._execute(spark, delete, self._copy(rows, staging))
+            deletions = (
+                f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {staging} staged "
+                f"WHERE {' AND '.join(map(same, keys, nulls))})"
+                for nulls in rows.select(*map(F.isnull, keys)).distinct().collect()
+            )
+            self._execute(spark, *deletions, self._copy(rows, staging))
+
+    def clear(self, spark: SparkSession, condition: str = "1 = 1") -> None:
+        """Delete all rows, or those that meet a condition in the database's SQL."""
+        if self._exists(spark, self.name):
+            self._execute(spark, f"DELETE FROM {self.name} WHERE {condition}")
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import Moment, in_interval, time_literal
-from tripyard.operators.joins import join_summary, missing_from
+from tripyard.operators.joins import filter_by_keys, join_summary, missing_from
 from tripyard.operators.reshape import union_all
 from tripyard.session import cached
 from tripyard.sinks.tables import PartitionKey, Table
@@ -33,11 +33,11 @@ def insert_new(
     else:
         stored = table.read()
     if load_order is None:
-        table.append(missing_from(batch, stored, keys))
+        table.append(missing_from(batch, stored, keys, skewed=True))
     else:
         first_loads = batch.groupBy(*keys).agg(F.min(load_order).alias(load_order))
         admitted = missing_from(first_loads, stored, keys)
-        table.append(join_summary(batch, admitted, [*keys, load_order], "left_semi"))
+        table.append(filter_by_keys(batch, admitted, "left_semi"))
 
 
 def upsert(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
@@ -67,19 +67,21 @@ def merge_newer(
 ) -> None:
     """Merge in, by key, the rows that are later in `column` than any stored one. None is rewritten.
 
-    A table without a stored time is rebuilt from all rows. The mark is noted on the table before
-    the merge, because a merge that stops midway may store late rows ahead of earlier ones; the
-    next run then starts from the noted mark again.
+    A table without a stored time is rebuilt from all rows. The mark is noted on the table for as
+    long as the merge takes, because one that stops midway may store late rows ahead of earlier
+    ones; the next run then starts from the noted mark again.
     """
-    progress = table.get_property(_PROGRESS) if table.exists() and not full_refresh else None
-    mark = table.latest(column) if progress == _FINISHED else progress
+    mark = None
+    if table.exists() and not full_refresh:
+        noted = table.get_property(_PROGRESS)
+        mark = table.latest(column) if noted in (None, _FINISHED) else noted
     if mark is None:
         table.replace(rows)
-    else:
-        table.set_property(_PROGRESS, str(mark))
-        is_newer = F.col(column) > time_literal(mark)
-        already_merged = table.read_around(column, mark, datetime.max).where(is_newer)
-        table.append(missing_from(rows.where(is_newer), already_merged, keys))
+        return
+    table.set_property(_PROGRESS, str(mark))
+    is_newer = F.col(column) > time_literal(mark)
+    already_merged = table.read_around(column, mark, datetime.max).where(is_newer)
+    table.append(missing_from(rows.where(is_newer), already_merged, keys))
     table.set_property(_PROGRESS, _FINISHED)
 
 

@@ -5,15 +5,16 @@ they write nor see them when they read. A table is assumed to have one writer at
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from tripyard.functions.names import quoted
+from tripyard.functions.names import assignments, column_definitions, quoted, text_literal
 from tripyard.functions.times import Moment
 from tripyard.session import literal_rows
 from tripyard.sinks.arrangement import Arrangement, gathered
@@ -26,20 +27,6 @@ _OVERWRITE_ALL = "INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'sta
 _OVERWRITE_WRITTEN = "INSERT OVERWRITE {table} WITH ('partitionOverwriteMode' = 'dynamic')"
 
 
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _assignments(values: Mapping[str, str]) -> str:
-    return ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in values.items())
-
-
-def _column_list(columns: Iterable[StructField]) -> str:
-    return ", ".join(f"{quoted(one.name)} {one.dataType.simpleString()}" for one in columns)
-
-
 @dataclass(frozen=True)
 class Table:
     """A stored table. Writes match columns by name, and `arrange` rows if it is partitioned."""
@@ -56,21 +43,22 @@ class Table:
         return [partition.name for partition in self.partitions]
 
     @property
-    def _identifier(self) -> str:
+    def identifier(self) -> str:
+        """The name as SQL writes it."""
         return ".".join(map(quoted, self.name.split(".")))
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self._identifier)
+        return self.spark.catalog.tableExists(self.identifier)
 
     def refresh(self) -> "Table":
         """Forget what the session has cached about the table, after something else wrote to it."""
-        self.spark.catalog.refreshTable(self._identifier)
+        self.spark.catalog.refreshTable(self.identifier)
         return self
 
     def scan(self) -> DataFrame:
         """The current rows with their partition columns."""
-        return self.spark.table(self._identifier)
+        return self.spark.table(self.identifier)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -102,7 +90,7 @@ class Table:
         """The largest stored time in `column`, read from the newest partition where possible."""
         candidates = [self.read()]
         if [partition.source for partition in self.partitions] == [column]:
-            listing = self.spark.sql(f"SHOW PARTITIONS {self._identifier}")
+            listing = self.spark.sql(f"SHOW PARTITIONS {self.identifier}")
             newest = listing.agg(F.max(F.substring_index("partition", "=", -1).try_cast("date")))
             candidates.insert(0, self.read_partitions([tuple(newest.first())]))
         found = (rows.agg(F.max(column)).first()[0] for rows in candidates)
@@ -110,13 +98,13 @@ class Table:
 
     def get_property(self, key: str) -> str | None:
         """A table property from the catalog."""
-        listing = self.spark.sql(f"SHOW TBLPROPERTIES {self._identifier}")
+        listing = self.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}")
         return dict(listing.collect()).get(key)
 
     def set_property(self, key: str, value: str) -> None:
         """Record a table property in the catalog."""
-        assignment = _assignments({key: value})
-        self.spark.sql(f"ALTER TABLE {self._identifier} SET TBLPROPERTIES ({assignment})")
+        assignment = assignments({key: value})
+        self.spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES ({assignment})")
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -128,21 +116,37 @@ class Table:
         stored = {name.lower() for name in self.scan().columns}
         added = [column for column in schema if column.name.lower() not in stored]
         if added:
-            self.spark.sql(f"ALTER TABLE {self._identifier} ADD COLUMNS ({_column_list(added)})")
+            columns = column_definitions(added)
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({columns})")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is absent."""
         self._insert(_APPEND, rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Give the table the columns and rows of `rows`, and return what is then stored."""
-        if self.exists():
-            definition = self._with_partition_columns(rows).limit(0)
-            definition.write.options(**self.parquet_options).saveAsTable(
-                self._identifier, "parquet", "overwrite", self.partition_names or None
-            )
-        self._insert(_OVERWRITE_ALL, rows)
-        return self.read()
+        """Give the table the columns and rows of `rows`, and return what is then stored.
+
+        The rows go to a new table, which takes the name once it is complete. So they may read the
+        old table, and a write that fails leaves it as it was.
+        """
+        tag = uuid.uuid4().hex[:12]
+        new, old = (replace(self, name=f"{self.name}_{role}_{tag}") for role in ("new", "old"))
+        try:
+            new.append(rows)
+            if had_table := self.exists():
+                self._rename(old)
+            try:
+                new._rename(self)
+            except Exception:
+                if had_table:
+                    old._rename(self)
+                raise
+        except Exception:
+            new._drop()
+            raise
+        if had_table:
+            old._drop()
+        return self.refresh().read()
 
     def refill(self, rows: DataFrame) -> DataFrame:
         """Exchange all rows but keep the table's definition, and return what is then stored."""
@@ -162,17 +166,37 @@ class Table:
 
     def clear(self, partition: PartitionKey = ()) -> None:
         """Delete all rows, or those whose leading partition columns have the given values."""
-        statement = _OVERWRITE_ALL.format(table=self._identifier)
+        statement = _OVERWRITE_ALL.format(table=self.identifier)
         if partition:
             names = list(map(quoted, self.partition_names))
-            fixed = [f"{name} = {_literal(value)}" for name, value in zip(names, partition)]
+            fixed = [f"{name} = {text_literal(value)}" for name, value in zip(names, partition)]
             statement += f" PARTITION ({', '.join(fixed + names[len(fixed) :])})"
         nulls = ", ".join(["NULL"] * (len(self.scan().columns) - len(partition)))
         self.spark.sql(f"{statement} SELECT {nulls} WHERE false")
 
+    def location(self) -> str:
+        """The folder that holds the table's files."""
+        return self._description()["location"]
+
     def _stored_partition_names(self) -> list[str]:
-        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self._identifier} AS JSON").collect()
-        return json.loads(description[0]).get("partition_columns", [])
+        return self._description().get("partition_columns", [])
+
+    def _description(self) -> dict:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()
+        return json.loads(description[0])
+
+    def _rename(self, target: "Table") -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {target.identifier}")
+        if self.partitions and target._stored_partition_names():
+            # The in-memory catalog loses track of moved folders whose paths need escaping.
+            listing = f"SHOW PARTITIONS {target.identifier}"
+            before = len(self.spark.sql(listing).collect())
+            self.spark.sql(f"REPAIR TABLE {target.identifier} DROP PARTITIONS")
+            if len(self.spark.sql(listing).collect()) < before:
+                self.spark.sql(f"REPAIR TABLE {target.identifier} ADD PARTITIONS")
+
+    def _drop(self) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
 
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         """Add those of the table's partition columns that `rows` lack."""
@@ -183,10 +207,10 @@ class Table:
         return rows.drop(*(part.name for part in self.partitions if part.name != part.source))
 
     def _create_for(self, rows: DataFrame) -> None:
-        columns = _column_list(self._with_partition_columns(rows).schema)
-        statement = f"CREATE TABLE IF NOT EXISTS {self._identifier} ({columns}) USING parquet"
+        columns = column_definitions(self._with_partition_columns(rows).schema)
+        statement = f"CREATE TABLE IF NOT EXISTS {self.identifier} ({columns}) USING parquet"
         if self.parquet_options:
-            statement += f" OPTIONS ({_assignments(self.parquet_options)})"
+            statement += f" OPTIONS ({assignments(self.parquet_options)})"
         if self.partitions:
             statement += f" PARTITIONED BY ({', '.join(map(quoted, self.partition_names))})"
         self.spark.sql(statement)
@@ -198,7 +222,7 @@ class Table:
         if self.partitions:
             rows = self.arrange(rows, self.partition_names)
         # Only SQL takes the overwrite mode per statement; `insertInto` would use the session's.
-        statement = command.format(table=self._identifier) + " BY NAME SELECT * FROM {rows}"
+        statement = command.format(table=self.identifier) + " BY NAME SELECT * FROM {rows}"
         rows.sparkSession.sql(statement, rows=rows)
         self.refresh()
 
@@ -213,21 +237,25 @@ class Database:
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str | None = None) -> "Database":
         """Create the database unless it exists."""
-        place = f" LOCATION {_literal(location)}" if location else ""
+        place = f" LOCATION {text_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{place}")
         return cls(spark, name)
 
+    @property
+    def location(self) -> str:
+        """The folder that holds the database's tables."""
+        return self.spark.catalog.getDatabase(self.name).locationUri.rstrip("/")
+
     def sibling(self, suffix: str) -> "Database":
         """A second database, named and stored beside this one, such as `trips_dev`."""
-        location = self.spark.catalog.getDatabase(self.name).locationUri.rstrip("/")
-        return Database.create(self.spark, f"{self.name}_{suffix}", f"{location}_{suffix}")
+        return Database.create(self.spark, f"{self.name}_{suffix}", f"{self.location}_{suffix}")
 
     def table(self, name: str, *partitions: Partition, arrange: Arrangement = gathered) -> Table:
         """A table of this database, which need not exist yet."""
         return Table(self.spark, f"{self.name}.{name}", partitions, arrange)
 
     def publish_view(self, name: str, rows: DataFrame) -> DataFrame:
-        """Name a query `<database>_<name>` for this session's SQL. No rows are stored."""
+        """Name a query `<database>_<name>` for this session. `Definitions` makes lasting views."""
         view = quoted(f"{self.name}_{name}")
         rows.createOrReplaceTempView(view)
         return self.spark.table(view)

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripyard.functions.casts import strict_cast
 from tripyard.functions.names import quoted
 from tripyard.functions.times import parse_time
 from tripyard.operators.reshape import cells, column_list
-from tripyard.schemas import INTEGER, NUMBER, TEXT, TIME
+from tripyard.schemas import INTEGER, NUMBER, TEXT, TIME, record
 
 KINDS = {"integer": INTEGER, "float": NUMBER, "timestamp": TIME, "text": TEXT}
 
@@ -27,21 +28,36 @@ def read_csv(
 ) -> DataFrame:
     """Scan CSV files with declared types, or as text without a schema. Empty fields are null.
 
-    A header or a value that contradicts the schema fails the job. Allowing `line_breaks` inside
-    quotes makes each file one task, so by default only gzip files, which are one anyway, allow it.
+    A header or a value that contradicts the schema fails the job; `1.0` passes as an integer.
+    Allowing `line_breaks` inside quotes makes each file one task, so by default a first pass over
+    the raw lines finds out whether there are any.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if line_breaks is None:
-        line_breaks = all(path.endswith(".gz") for path in paths)
-    return spark.read.csv(
-        paths,
-        schema,
-        header=True,
-        escape='"',
-        multiLine=line_breaks,
-        enforceSchema=not check_header,
-        mode="FAILFAST",
-    )
+        line_breaks = _has_quoted_line_breaks(spark, paths)
+    reader = spark.read.options(**csv_options(line_breaks, check_header))
+    if schema is None:
+        return reader.csv(paths)
+    return reader.csv(paths, scanned_schema(schema)).selectExpr(*declared_columns(schema))
+
+
+def csv_options(line_breaks: bool, check_header: bool = True) -> dict[str, str]:
+    """The options of Spark's CSV source for such files."""
+    switches = {"header": True, "multiLine": line_breaks, "enforceSchema": not check_header}
+    return {"escape": '"', "mode": "FAILFAST"} | {k: str(v).lower() for k, v in switches.items()}
+
+
+def scanned_schema(schema: StructType) -> StructType:
+    """The types that the CSV source is asked for. Its integers would refuse `1.0`."""
+    return record(**{one.name: TEXT if one.dataType == INTEGER else one.dataType for one in schema})
+
+
+def declared_columns(schema: StructType) -> list[str]:
+    """SQL expressions that turn the columns of `scanned_schema` into those of `schema`."""
+    return [
+        f"{strict_cast(scanned, declared.dataType)} AS {quoted(declared.name)}"
+        for scanned, declared in zip(scanned_schema(schema), schema)
+    ]
 
 
 def infer_kinds(text_rows: DataFrame) -> DataFrame:
@@ -68,16 +84,16 @@ def infer_kinds(text_rows: DataFrame) -> DataFrame:
 
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Scan CSV files with names from their header and types from their values."""
-    text_rows = read_csv(spark, paths, line_breaks=_has_quoted_line_breaks(spark, paths))
+    text_rows = read_csv(spark, paths)
     columns = sorted(infer_kinds(text_rows).collect())
     return text_rows.select(
         *(F.col(quoted(column.column_name)).cast(KINDS[column.kind]) for column in columns)
     )
 
 
-def _has_quoted_line_breaks(spark: SparkSession, paths: str | Sequence[str]) -> bool:
+def _has_quoted_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
     """Whether any line ends inside quotes."""
-    lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
+    lines = spark.read.text(paths).where(F.col("value").contains('"'))
     return not lines.where(F.regexp_count("value", F.lit('"')).bitwiseAND(1) == 1).isEmpty()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions import json_values
-from tripyard.operators.joins import join_summary
+from tripyard.operators.joins import broadcast_if_small, join_summary
 from tripyard.operators.reshape import records
 from tripyard.schemas import API_PAGES, INTEGER, TEXT, record
 
@@ -36,7 +36,7 @@ class Paging:
         pages_per_batch = 32
 
         def download(url: str) -> str | None:
-            """The body; None if there is no such page; empty text if it keeps failing."""
+            """The body, or None if there is no such page. Any lasting failure fails the job."""
             for attempt in range(attempts):
                 time.sleep(backoff * attempt)
                 try:
@@ -46,7 +46,8 @@ class Paging:
                     no_file = isinstance(getattr(error, "reason", None), FileNotFoundError)
                     if no_file or getattr(error, "code", None) == 404:
                         return None
-            return ""
+                    failure = error
+            raise ConnectionError(f"a page failed {attempts} times: {failure}")
 
         def download_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -94,8 +95,12 @@ def feed_endings(pages: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame, endings: DataFrame) -> DataFrame:
-    """Each array element before its feed's end, as the variant `record` with its position."""
-    read = join_summary(pages, endings.select("feed_id", "end_page"), ["feed_id"]).where(
+    """Each array element before its feed's end, as the variant `record` with its position.
+
+    `endings` should be stored, so that their size is known and the bodies need not be shuffled.
+    """
+    ends = broadcast_if_small(endings).select("feed_id", "end_page")
+    read = join_summary(pages, ends, ["feed_id"]).where(
         (F.col("page_number") >= 1) & (F.col("page_number") < F.col("end_page"))
     )
     place = ("feed_id", "page_number")

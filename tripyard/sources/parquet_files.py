@@ -14,7 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripyard import storage
+from tripyard.functions.names import quoted
 from tripyard.operators.reshape import union_all
+from tripyard.schemas import TEXT
 from tripyard.session import literal_rows
 
 
@@ -40,15 +42,29 @@ def read_drifting(spark: SparkSession, patterns: Sequence[str], **added: Column)
     """Scan all files that match any pattern as one table, one scan per distinct layout.
 
     Columns match by name, ignoring case, and get lower-case names. A column that a file lacks is
-    null, and differing types are widened. Patterns without a match are skipped. `added` columns
-    may refer to `_metadata`.
+    null. Differing types are widened, to text if any file has text, so that no value is lost.
+    Patterns without a match are skipped. `added` columns may refer to `_metadata`.
     """
+    return unite_layouts(scan_layouts(spark, patterns, **added))
+
+
+def scan_layouts(spark: SparkSession, patterns: Sequence[str], **added: Column) -> list[DataFrame]:
+    """One scan, with lower-case names, for each distinct layout among the matching files."""
     paths = storage.matching_paths(spark, *patterns)
     files = spark.read.format("binaryFile").load(paths).inputFiles() if paths else []
     if not files:
         raise FileNotFoundError(f"no Parquet file matches {list(patterns)}")
     scans = (spark.read.parquet(*group).withColumns(added) for group in _by_layout(spark, files))
-    return union_all(scan.toDF(*(name.lower() for name in scan.columns)) for scan in scans)
+    return [scan.toDF(*(name.lower() for name in scan.columns)) for scan in scans]
+
+
+def unite_layouts(scans: Sequence[DataFrame]) -> DataFrame:
+    """Stack the scans of `scan_layouts`."""
+    textual = {column.name for scan in scans for column in scan.schema if column.dataType == TEXT}
+    return union_all(
+        scan.withColumns({one: F.col(quoted(one)).cast(TEXT) for one in textual & {*scan.columns}})
+        for scan in scans
+    )
 
 
 def _by_layout(spark: SparkSession, uris: Sequence[str]) -> list[list[str]]:

@@ -1,20 +1,15 @@
 """One job's subscription to a topic: where it starts, what it remembers and how long it runs."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripyard import storage
-from tripyard.session import session_settings
+from tripyard.session import separate_session
 from tripyard.streaming.topics import START_MODES, StartMode, Topic
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-# A cluster that allocates executors on demand may have none yet when a job starts.
-_FEWEST_CORES = 8
-
 
 @dataclass(frozen=True)
 class Consumer:
@@ -24,7 +19,7 @@ class Consumer:
     backlog and ends. Either way, a consumer with the same checkpoint carries on from there.
 
     Every batch commits files for each of the `state_partitions`, whose number is fixed at a job's
-    first start. The default is one per core, within the session's number of shuffle partitions.
+    first start. The default is the session's number of shuffle partitions.
     """
 
     spark: SparkSession
@@ -59,13 +54,16 @@ class Consumer:
         return writer.trigger(availableNow=True)
 
     def launch(
-        self, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+        self,
+        plan: Callable[[DataFrame], DataStreamWriter],
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start a query. It keeps `settings` for its lifetime, while the session does not."""
-        cores = max(self.spark.sparkContext.defaultParallelism, _FEWEST_CORES)
-        partitions = self.state_partitions or min(cores, int(self.spark.conf.get(_PARTITIONS)))
-        with session_settings(self.spark, {_PARTITIONS: str(partitions), **(settings or {})}):
-            return self.configure(writer).start()
+        """Start the query that `plan` makes of the messages, in a session with its own settings."""
+        settings = dict(settings or {})
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        own = replace(self, spark=separate_session(self.spark, settings))
+        return self.configure(plan(own.messages())).start()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -1,13 +1,18 @@
 """Jobs that move rows between tables and topics, one message per row.
 
 Tables are written through Spark's file sink, whose commit log ignores a batch that is repeated
-after a crash. Every message therefore arrives exactly once. Each job returns its table.
+after a crash. In a relational database rows carry their `batch_id`, and a repeated batch replaces
+its own. Every message therefore arrives exactly once.
 """
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.sinks.jdbc import DatabaseTable
 from tripyard.sinks.tables import Database, Table
 from tripyard.streaming.consumer import Consumer, await_all
 from tripyard.streaming.rides import decode_green, decode_yellow, encode_rides, is_usual_ride
@@ -22,44 +27,78 @@ def publish_trips(trips: DataFrame, topic: Topic) -> None:
 def archive_messages(
     consumer: Consumer, database: Database, name: str = "message_archive"
 ) -> DataFrame:
-    """Copy messages to a table as they are."""
+    """Copy messages to a table as they are, and return it."""
     table = database.table(name)
-    await_all(_append(consumer.messages(in_batches=True), consumer, table))
+    await_all(start_copy(lambda messages: messages, consumer, table))
     return table.refresh().read()
 
 
 def copy_yellow_rides(consumer: Consumer, database: Database) -> DataFrame:
-    """Copy every yellow message that is a JSON object to the typed table `yellow_rides`."""
+    """Copy every yellow message that is a JSON object to `yellow_rides`, and return that."""
     table = database.table("yellow_rides")
-    rides = decode_yellow(consumer.messages(in_batches=True)).drop("received_at", "payload")
-    await_all(_append(rides, consumer, table))
+    pass_through(consumer, table)
     return table.refresh().read()
 
 
+def pass_through(consumer: Consumer, target: Table | DatabaseTable) -> None:
+    """`copy_yellow_rides` into any table."""
+
+    def rides(messages: DataFrame) -> DataFrame:
+        return decode_yellow(messages).drop("received_at", "payload")
+
+    await_all(start_copy(rides, consumer, target))
+
+
 def rejects_table(database: Database) -> Table:
     """The messages that `drain_green_rides` refused, each with its reason."""
-    return database.table("green_ride_rejects")
+    return rejects_beside(database.table("green_rides"))
+
+
+def rejects_beside[Target: (Table, DatabaseTable)](target: Target) -> Target:
+    """Where the messages go that a job cannot put into `target`."""
+    name = f"{target.name}_rejects"
+    return Table(target.spark, name) if isinstance(target, Table) else replace(target, name=name)
 
 
 def drain_green_rides(consumer: Consumer, database: Database) -> DataFrame:
-    """Copy the green rides to the typed table `green_rides`, and set every other message aside."""
-    table, rejects = database.table("green_rides"), rejects_table(database)
-    for_rides, for_rejects = consumer.branch("rides"), consumer.branch("rejects")
-    is_ride = F.col("reason").isNull()
-    rides = decode_green(for_rides.messages(in_batches=True)).where(is_ride)
-    doubtful = for_rejects.messages(in_batches=True).where(~is_usual_ride())
-    refused = decode_green(doubtful).where(~is_ride)
+    """Copy the green rides to `green_rides`, and return that. Other messages are set aside."""
+    table = database.table("green_rides")
+    drain(consumer, table)
+    rejects_beside(table).refresh()
+    return table.refresh().read()
+
+
+def drain(consumer: Consumer, target: Table | DatabaseTable) -> None:
+    """`drain_green_rides` into any table."""
+
+    def rides(messages: DataFrame) -> DataFrame:
+        decoded = decode_green(messages).where(F.col("reason").isNull())
+        return decoded.drop("received_at", "payload", "reason")
+
+    def refused(messages: DataFrame) -> DataFrame:
+        decoded = decode_green(messages.where(~is_usual_ride()))
+        return decoded.where(F.col("reason").isNotNull()).select("msg_offset", "payload", "reason")
+
     await_all(
-        _append(rides.drop("received_at", "payload", "reason"), for_rides, table),
-        _append(refused.select("msg_offset", "payload", "reason"), for_rejects, rejects),
+        start_copy(rides, consumer.branch("rides"), target),
+        start_copy(refused, consumer.branch("rejects"), rejects_beside(target)),
     )
-    rejects.refresh()
-    return table.refresh().read()
 
 
-def _append(rows: DataFrame, consumer: Consumer, table: Table) -> StreamingQuery:
+def start_copy(
+    rows_of: Callable[[DataFrame], DataFrame], consumer: Consumer, target: Table | DatabaseTable
+) -> StreamingQuery:
     """Start appending. A consumer without a position starts from an emptied table."""
-    if table.exists() and not consumer.has_position:
-        table.clear()
-    table.create(rows.schema)
-    return consumer.configure(rows.writeStream.format("parquet")).toTable(table.name)
+    rows = rows_of(consumer.messages(in_batches=True))
+    if isinstance(target, Table):
+        if target.exists() and not consumer.has_position:
+            target.clear()
+        target.create(rows.schema)
+        return consumer.configure(rows.writeStream.format("parquet")).toTable(target.name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), ["batch_id"])
+
+    if not consumer.has_position:
+        target.clear(consumer.spark)
+    return consumer.configure(rows.writeStream.foreachBatch(write)).start()

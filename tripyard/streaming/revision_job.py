@@ -4,6 +4,8 @@ A watermark would drop such rides, and state without one would grow for ever. So
 holds the running totals, and each batch is added to the days that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -14,7 +16,8 @@ from tripyard.schemas import INTEGER, TIME, record
 from tripyard.session import cached
 from tripyard.sinks.tables import Database, Table
 from tripyard.streaming.consumer import Consumer, await_all
-from tripyard.streaming.rides import yellow_events
+from tripyard.streaming.copy_jobs import rejects_beside, start_copy
+from tripyard.streaming.rides import off_calendar, yellow_events
 from tripyard.streaming.window_jobs import HOUR, WINDOW_DAY, ZONE
 from tripyard.streaming.windows import windowed
 
@@ -53,15 +56,19 @@ def add_delivery(messages: DataFrame, batch_id: int, table: Table) -> None:
 def run_revisions(consumer: Consumer, database: Database) -> DataFrame:
     """Run for as long as the consumer does, and return the current totals.
 
-    A consumer without a position starts the totals afresh.
+    A consumer without a position starts the totals afresh. Messages with an impossible time are
+    kept in `revised_zone_revenue_rejects`.
     """
     table = revised_totals_table(database)
     if table.exists() and not consumer.has_position:
         table.clear()
     table.create(_TOTALS)
 
-    writer = consumer.messages().writeStream
-    await_all(consumer.launch(writer.foreachBatch(lambda *batch: add_delivery(*batch, table))))
+    add = partial(add_delivery, table=table)
+    await_all(
+        consumer.launch(lambda messages: messages.writeStream.foreachBatch(add)),
+        start_copy(off_calendar, consumer.branch("rejects"), rejects_beside(table)),
+    )
     return table.read().select(
         *_KEY,
         "num_trips",

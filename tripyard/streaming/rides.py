@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from tripyard.functions.json_values import as_any_time, parse_record
-from tripyard.functions.times import from_epoch_millis, parse_time, time_text
+from tripyard.functions.times import CALENDAR_MILLIS, from_epoch_millis, parse_time, time_text
 from tripyard.operators.reshape import computed_once
 from tripyard.schemas import GREEN, INTEGER, NUMBER, TEXT, YELLOW, record
 
@@ -109,6 +109,16 @@ def yellow_events(messages: DataFrame, *columns: str) -> DataFrame:
     return _events(messages, YELLOW_RIDE, YELLOW.pickup, from_epoch_millis, columns)
 
 
+def off_calendar(messages: DataFrame) -> DataFrame:
+    """The yellow messages whose time is an integer but no time of the years 1 to 9999.
+
+    A producer that sends microseconds causes these. No window can take them.
+    """
+    suspects = messages.where(F.col("payload").rlike(r"\d{14}"))
+    timed = with_fields(suspects, StructType([YELLOW_RIDE[YELLOW.pickup]]))
+    return timed.where(~F.col(YELLOW.pickup).between(*CALENDAR_MILLIS)).select(*messages.columns)
+
+
 def _events(
     messages: DataFrame,
     ride: StructType,

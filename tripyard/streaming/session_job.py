@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripyard.sinks.jdbc import DatabaseTable
 from tripyard.sinks.partitions import by_column
 from tripyard.sinks.tables import Database, Table
+from tripyard.sources.jdbc import sql_name
 from tripyard.streaming.consumer import Consumer
 from tripyard.streaming.rides import green_events
 from tripyard.streaming.window_jobs import WINDOW_DAY, ZONE, WindowJob
@@ -51,27 +53,36 @@ def sessions_table(database: Database) -> Table:
 
 
 @contextmanager
-def running_sessions(consumer: Consumer, table: Table) -> Iterator[StreamingQuery]:
+def running_sessions(consumer: Consumer, table: Table | DatabaseTable) -> Iterator[StreamingQuery]:
     """Run the job for the length of a block, then add the sessions that are still open."""
-    if table.exists():
+    if isinstance(table, DatabaseTable):
+        table.clear(consumer.spark, f"NOT {sql_name('closed')}")
+    elif table.exists():
         table.clear(partition=(False,))
     query = _CLOSED_SESSIONS.start(consumer, table)
     try:
         yield query
     finally:
         query.stop()
-    if consumer.has_position:
+    if consumer.has_position and isinstance(table, DatabaseTable):
+        table.upsert(_open_sessions(consumer), _CLOSED_SESSIONS.keys)
+    elif consumer.has_position:
         table.replace_partitions(_open_sessions(consumer))
     operators = (state for batch in query.recentProgress for state in batch.stateOperators)
     if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
         log.warning("%s: %d bursts of rides came too late in recent batches", table.name, dropped)
 
 
+def keep_sessions(consumer: Consumer, table: Table | DatabaseTable) -> None:
+    """Keep any table for as long as the consumer runs."""
+    with running_sessions(consumer, table) as query:
+        query.awaitTermination()
+
+
 def run_sessions(consumer: Consumer, database: Database) -> DataFrame:
     """Run for as long as the consumer does, and return the result table."""
     table = sessions_table(database)
-    with running_sessions(consumer, table) as query:
-        query.awaitTermination()
+    keep_sessions(consumer, table)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripyard.functions.numbers import exact_sum, to_cents
 from tripyard.sinks.jdbc import DatabaseTable
@@ -14,7 +14,8 @@ from tripyard.sinks.loads import upsert
 from tripyard.sinks.partitions import by_day
 from tripyard.sinks.tables import Database, Table
 from tripyard.streaming.consumer import Consumer, await_all
-from tripyard.streaming.rides import green_events, yellow_events
+from tripyard.streaming.copy_jobs import rejects_beside, start_copy
+from tripyard.streaming.rides import green_events, off_calendar, yellow_events
 from tripyard.streaming.windows import windowed, windowed_distinct
 
 SLOT = timedelta(minutes=5)
@@ -73,7 +74,8 @@ class WindowJob:
     """Upserts the `rows` of a message stream by `keys`, so a repeated batch changes nothing.
 
     In `update` mode a window's row appears with its first ride and is revised until the watermark
-    closes it. In `append` mode it is written once, on closing.
+    closes it. In `append` mode it is written once, on closing. What `rejects` picks from the
+    messages is kept in `<table>_rejects`.
     """
 
     name: str
@@ -81,6 +83,7 @@ class WindowJob:
     keys: tuple[str, ...] = ("window_start", ZONE)
     mode: str = "update"
     settings: Mapping[str, str] = field(default_factory=dict)
+    rejects: Callable[[DataFrame], DataFrame] | None = None
 
     def table(self, database: Database) -> Table:
         """The job's result table. A live batch rewrites only the current day of it."""
@@ -88,7 +91,6 @@ class WindowJob:
 
     def start(self, consumer: Consumer, target: Table | DatabaseTable) -> StreamingQuery:
         """Start writing to a catalog table or to a table in a relational database."""
-        results = self.rows(consumer.messages())
 
         def write(batch: DataFrame, _batch_id: int) -> None:
             if isinstance(target, Table):
@@ -96,15 +98,26 @@ class WindowJob:
             else:
                 target.upsert(batch, self.keys)
 
-        if isinstance(target, Table):
-            target.create(results.schema)
-        writer = results.writeStream.outputMode(self.mode).foreachBatch(write)
-        return consumer.launch(writer, {**CLOSE_PROMPTLY, **self.settings})
+        def plan(messages: DataFrame) -> DataStreamWriter:
+            results = self.rows(messages)
+            if isinstance(target, Table):
+                target.create(results.schema)
+            return results.writeStream.outputMode(self.mode).foreachBatch(write)
+
+        return consumer.launch(plan, {**CLOSE_PROMPTLY, **self.settings})
+
+    def run_into(self, consumer: Consumer, target: Table | DatabaseTable) -> None:
+        """Keep the target and the rejects for as long as the consumer runs."""
+        queries = [self.start(consumer, target)]
+        if self.rejects:
+            own, rejects = consumer.branch("rejects"), rejects_beside(target)
+            queries.append(start_copy(self.rejects, own, rejects))
+        await_all(*queries)
 
     def run(self, consumer: Consumer, database: Database) -> DataFrame:
         """Run for as long as the consumer does, and return the result table."""
         table = self.table(database)
-        await_all(self.start(consumer, table))
+        self.run_into(consumer, table)
         return table.read()
 
 
@@ -114,8 +127,8 @@ DISTINCT_ZONE_COUNTS = WindowJob(
     "distinct_zone_counts", distinct_zone_counts, settings=STATE_ON_DISK
 )
 HOURLY_TIPS = WindowJob("hourly_tips", hourly_tips, keys=("window_start", "window_end"))
-HOURLY_ZONE_REVENUE = WindowJob("hourly_zone_revenue", hourly_zone_revenue)
-SLIDING_ZONE_DEMAND = WindowJob("sliding_zone_demand", sliding_zone_demand)
+HOURLY_ZONE_REVENUE = WindowJob("hourly_zone_revenue", hourly_zone_revenue, rejects=off_calendar)
+SLIDING_ZONE_DEMAND = WindowJob("sliding_zone_demand", sliding_zone_demand, rejects=off_calendar)
 
 WINDOW_JOBS = {
     job.name: job

@@ -4,11 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.operators.reshape import count_by
+from tripyard.operators.reshape import count_by, union_all
+from tripyard.plans.star_schema.staging import staging_query
 from tripyard.schemas import Service
+from tripyard.sinks.definitions import Definitions, attach, defined
 from tripyard.sinks.tables import Database
 from tripyard.warehouse.layout import DailyTable, external_table
 
@@ -28,7 +30,7 @@ def copy_files(
     """Name the CSV or Parquet files as an external table; return it and a plain stored copy."""
     name = f"{service.name}_tripdata"
     external = external_table(database, f"{name}_external", patterns, service.schema)
-    return external, database.table(f"{name}_plain").replace(external)
+    return external, Definitions(database).copy(f"{name}_plain", external)
 
 
 def build_warehouse(
@@ -44,6 +46,43 @@ def build_warehouse(
     return Warehouse(external, plain, daily.store(plain))
 
 
+def define_service(database: Database, service: Service, patterns: Sequence[str]) -> None:
+    """Define a service's external table, the staging view over it, and a stored copy of it."""
+    external, _ = copy_files(database, service, patterns)
+    query = staging_query(service, external.schema)
+    source = defined(f"{service.name}_tripdata_external")
+    Definitions(database).view(f"stg_{service.name}", query.sql(source))
+
+
+def describe_definitions(
+    spark: SparkSession, folder: str, services: Sequence[Service]
+) -> DataFrame:
+    """Attach what `define_service` left in `folder`, and report what each object holds by now.
+
+    A copy that lags behind its external table is due to be made again.
+    """
+
+    def figures(service: Service, kind: str, name: str, location: str, pickup: str) -> DataFrame:
+        return spark.table(name).agg(
+            F.lit(service.name).alias("service"),
+            F.lit(kind).alias("object_kind"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(location).alias("pickup_locations"),
+            F.max(pickup).alias("last_pickup"),
+        )
+
+    attach(spark, folder)
+    return union_all(
+        figures(one, *described)
+        for one in services
+        for described in (
+            ("external", f"{one.name}_tripdata_external", "pulocationid", one.pickup),
+            ("view", f"stg_{one.name}", "pickup_location_id", "pickup_datetime"),
+            ("copy", f"{one.name}_tripdata_plain", "pulocationid", one.pickup),
+        )
+    )
+
+
 def compare_locations(external: DataFrame, stored: DataFrame) -> DataFrame:
     """Trips per pickup location in the files and in their stored copy, side by side."""
     both = external.select("pulocationid", F.lit(True).alias("is_external")).unionByName(

@@ -1,5 +1,6 @@
 """External, day-partitioned and clustered tables."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
@@ -12,11 +13,14 @@ from tripyard import storage
 from tripyard.functions.times import Moment, between_instants, on_days
 from tripyard.operators.reshape import count_by
 from tripyard.schemas import TEXT
-from tripyard.session import session_settings
-from tripyard.sinks.arrangement import gathered_or_spread
+from tripyard.sinks.arrangement import in_ranges
+from tripyard.sinks.definitions import Definitions, Selection, defined
 from tripyard.sinks.partitions import by_day
 from tripyard.sinks.tables import Database, Table
-from tripyard.sources.csv_files import read_csv
+from tripyard.sources.csv_files import csv_options, declared_columns, read_csv, scanned_schema
+from tripyard.sources.parquet_files import scan_layouts, unite_layouts
+
+log = logging.getLogger(__name__)
 
 DAY = "day"
 NULL_PARTITION_ID = "__NULL__"
@@ -24,24 +28,46 @@ NULL_PARTITION_ID = "__NULL__"
 # A scan skips whole row groups, so clustering pays only if a file has several.
 CLUSTERED_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
-# A daily layout writes many files, so even a small one is worth spreading over all cores.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-
 
 def external_table(
     database: Database, name: str, patterns: Sequence[str], schema: StructType
 ) -> DataFrame:
-    """Name the matching files without copying them. Parquet has its own columns, CSV `schema`."""
-    spark = database.spark
+    """Name the matching files, and those that will match later, without copying them.
+
+    CSV files have the columns of `schema`, and Parquet files all that any of them has now. One
+    table cannot span several folders or read a column in several types; such files get a view
+    that lasts only for the session.
+    """
+    spark, definitions = database.spark, Definitions(database)
     paths = storage.matching_paths(spark, *patterns)
-    is_parquet = paths and all(path.endswith(".parquet") for path in paths)
-    rows = spark.read.parquet(*paths) if is_parquet else read_csv(spark, paths, schema)
+    if not paths:
+        raise FileNotFoundError(f"no file matches {list(patterns)}")
+
+    pattern = _as_one([storage.qualified(spark, pattern) for pattern in patterns])
+    if all(path.endswith(".parquet") for path in paths):
+        layouts = scan_layouts(spark, patterns)
+        rows = unite_layouts(layouts)
+        if pattern and all({*layout.dtypes} <= {*rows.dtypes} for layout in layouts):
+            return definitions.files(name, pattern, rows.schema, "parquet", {})
+    elif pattern:
+        text, options = f"{name}_text", csv_options(line_breaks=True)
+        definitions.files(text, pattern, scanned_schema(schema), "csv", options)
+        return definitions.view(name, Selection(declared_columns(schema)).sql(defined(text)))
+    else:
+        rows = read_csv(spark, paths, schema)
+    log.warning("%s_%s will last only for this session", database.name, name)
     return database.publish_view(name, rows)
 
 
+def _as_one(patterns: Sequence[str]) -> str | None:
+    """One pattern for the files of all, if they are in the same folder."""
+    folders, _, names = zip(*(pattern.rpartition("/") for pattern in patterns))
+    return f"{folders[0]}/{{{','.join(names)}}}" if len(set(folders)) == 1 else None
+
+
 @dataclass(frozen=True)
 class DailyTable:
-    """A table partitioned by the day of `time`, each file sorted by `cluster_by`."""
+    """A table partitioned by the day of `time`, and ordered by `cluster_by` across files."""
 
     database: Database
     name: str
@@ -57,8 +83,7 @@ class DailyTable:
 
     def store(self, rows: DataFrame) -> "DailyTable":
         """Create or replace the table. A very busy day is split over several tasks and files."""
-        with session_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            self.table.replace(rows)
+        self.table.replace(rows)
         return self
 
     def on_days(self, first: date, last: date) -> DataFrame:
@@ -82,4 +107,4 @@ class DailyTable:
         return listing.orderBy(F.desc("total_rows"), "partition_id")
 
     def _arrange(self, rows: DataFrame, day: Sequence[str]) -> DataFrame:
-        return gathered_or_spread(rows, day).sortWithinPartitions(*day, *self.cluster_by)
+        return in_ranges(rows, [*day, *self.cluster_by])

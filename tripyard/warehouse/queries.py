@@ -11,7 +11,7 @@ from tripyard.schemas import INTEGER, YELLOW
 from tripyard.sinks.files import file_sizes, write_even_files
 from tripyard.sources.dataset import read_trips
 from tripyard.warehouse.layout import DailyTable
-from tripyard.warehouse.scan_sizes import Question, compare_scans
+from tripyard.warehouse.scans import Question, compare_scans
 from tripyard.workspace import new_database, new_folder
 
 JUNE_2019 = (date(2019, 6, 1), date(2019, 6, 30))
@@ -49,7 +49,7 @@ def dropoff_clustered_vendors(
 
 
 def layout_scan_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the same questions read from a plain, a partitioned and a clustered table."""
+    """Run the same questions on a plain, a partitioned and a clustered table, and measure them."""
     database = new_database(spark, "warehouse")
     plain = database.table("plain")
     trips = plain.replace(read_trips(spark, data_dir, YELLOW))

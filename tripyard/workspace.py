@@ -29,8 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    store, location = storage.locate(spark, folder)
-    return store.makeQualified(location).toString()
+    return storage.qualified(spark, folder)
 
 
 @contextmanager
