@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-GRAPH_DEGREE = 16
+GRAPH_DEGREE = 32
 BEAM = 8
 
 _SPLIT_PASSES = 8
