@@ -19,11 +19,16 @@ from pyspark.sql import functions as F
 from tripyard.llm.documents import IDENTITY, identity, precedence, whole_text, with_results, with_texts
 from tripyard.llm.runtime import stored
 from tripyard.operators.joins import join_summary
+from tripyard.operators.reshape import records
 
 # No line contains it, so it can also mark gaps.
 _BREAK = "\n"
 _LINE_KEY = ["line_hash", "line_check"]
 
+# Spark's edit distance takes quadratic time. Longer lines are verified by comparing their variants
+# character by character, which proves the same bound.
+_LONGEST_MEASURED = 2000
+
 
 def remove_repeated_lines(
     documents: DataFrame, max_edits: int = 1, min_chars: int = 20
@@ -98,13 +103,23 @@ def _near_copies(suspects: DataFrame, edits: int) -> DataFrame:
     """The places of the distinct lines that are within `edits` of an earlier one."""
     blocks = _blanked(suspects, edits, F.sqrt).drop("line", "place")
     plans = _shared(stored(blocks, "line_blocks")).join(suspects, _LINE_KEY)
-    variants = stored(_variants(plans, edits).select("key", "place"), "line_variants")
-
-    earliest = variants.groupBy("key").agg(F.min("place").alias("first"))
-    matches = join_summary(variants, earliest, ["key"]).where(F.col("place") > F.col("first"))
-    originals = suspects.select(F.col("place").alias("first"), F.col("line").alias("original"))
-    pairs = matches.select("place", "first").distinct().join(suspects, "place").join(originals, "first")
-    return pairs.where(_within(F.col("line"), F.col("original"), edits)).select("place")
+    key = F.xxhash64(_variant(F.col("line"), F.col("gaps"), edits)).alias("key")
+    variants = stored(_with_gaps(plans, edits).select(key, "place", "gaps"), "line_variants")
+
+    earliest = variants.groupBy("key").agg(F.min(F.struct("place", "gaps")).alias("first"))
+    matches = join_summary(variants, earliest, ["key"]).where(F.col("place") > F.col("first.place"))
+    originals = suspects.select(F.col("place").alias("earlier"), F.col("line").alias("original"))
+    pairs = (
+        matches.groupBy("place", F.col("first.place").alias("earlier"))
+        .agg(F.min(F.array("gaps", "first.gaps")).alias("gaps"))
+        .join(suspects, "place")
+        .join(originals, "earlier")
+    )
+    line, original, gaps = F.col("line"), F.col("original"), F.col("gaps")
+    is_close = F.when(
+        F.length(line) <= _LONGEST_MEASURED, F.levenshtein(line, original, edits) >= 0
+    ).otherwise(_variant(line, gaps[0], edits) == _variant(original, gaps[1], edits))
+    return pairs.where(is_close).select("place")
 
 
 def _blanked(lines: DataFrame, edits: int, block_width: Callable[[Column], Column]) -> DataFrame:
@@ -135,16 +150,22 @@ def _blanked(lines: DataFrame, edits: int, block_width: Callable[[Column], Colum
     return rows.withColumn("key", F.xxhash64(length, text))
 
 
-def _variants(plans: DataFrame, edits: int) -> DataFrame:
-    """A row with a `key` for each variant whose gaps lie in the blocks that a plan names."""
-    text, previous, width = F.col("line"), F.lit(-1), F.col("width")
+def _with_gaps(plans: DataFrame, edits: int) -> DataFrame:
+    """A row for each choice of `gaps` inside the blocks that a plan names."""
+    gaps, previous, width = [], F.lit(-1), F.col("width")
     for gap in range(edits):
         first, position = F.col(f"block_{gap}") * width, F.col(f"position_{gap}")
         positions = F.sequence(first, F.least(first + width, "length") - 1)
         plans = plans.withColumn(f"position_{gap}", F.explode(positions)).where(position > previous)
-        text = F.overlay(text, F.lit(_BREAK), position + 1, 1 - F.col(f"added_{gap}"))
+        gaps.append({"position": position, "deleted": 1 - F.col(f"added_{gap}")})
         previous = position
-    return plans.withColumn("key", F.xxhash64(text))
+    return plans.withColumn("gaps", records(gaps))
+
+
+def _variant(line: Column, gaps: Column, edits: int) -> Column:
+    for gap in range(edits):
+        line = F.overlay(line, F.lit(_BREAK), gaps[gap]["position"] + 1, gaps[gap]["deleted"])
+    return line
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -153,10 +174,6 @@ def _shared(rows: DataFrame) -> DataFrame:
     return join_summary(rows, spread.where("is_shared").select("key"), ["key"], "left_semi")
 
 
-def _within(line: Column, other: Column, edits: int) -> Column:
-    return F.levenshtein(line, other, edits) >= 0
-
-
 def _from_lines(derive: Callable[[Column], Column]) -> Column:
     """Apply `derive` to the lines of `text`, which are split once however often it uses them."""
     return F.transform(F.array(F.split(whole_text(), _BREAK)), lambda lines: derive(lines))[0]
