@@ -56,10 +56,10 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
-    """The classifier, trained on the dataset's labels that are not held out."""
-    labels = corpus_table(documents.sparkSession, data_dir, "labels")
-    return ToxicityModel.train(documents, labels.where(~is_held_out()))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier, trained on the dataset's labelled documents that are not held out."""
+    labels = corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return ToxicityModel.train(corpus_table(spark, data_dir, "documents"), labels)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +114,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the toxicity classifier and score every document."""
-    documents = corpus_table(spark, data_dir, "documents")
-    scored = toxicity_model(documents, data_dir).score(documents)
+    scored = toxicity_model(spark, data_dir).score(corpus_table(spark, data_dir, "documents"))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
