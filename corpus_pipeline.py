@@ -20,7 +20,7 @@ from tripyard.workspace import new_folder
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the classifier on the dataset's labels, and drop what it rejects."""
-    return queries.toxicity_model(docs, sf_dir).remove_toxic(docs, queries.TOXIC_FROM)
+    return queries.toxicity_model(spark, sf_dir).remove_toxic(docs, queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
