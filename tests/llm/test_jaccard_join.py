@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -10,20 +11,31 @@ from tests.compare import assert_matches_sql
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, prose, with_clashes, words
 from tripyard.llm import queries, sql
 from tripyard.llm.components import connected_components
-from tripyard.llm.jaccard_join import remove_near_duplicates, similarity_groups
+from tripyard.llm.jaccard_join import link_counts, remove_near_duplicates, similarity_groups
 from tripyard.llm.shingles import Similarity
 
 RESULT = ("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def all_links(rows, width, threshold):
+    """Each row's shingles, and the pairs of rows that link."""
+    sets = [
+        {tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))}
+        for text in ((text or "").encode().lower().split() for _, text in rows)
+    ]
+    shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(range(len(rows)), 2)}
+    return sets, [
+        (a, b)
+        for (a, b), n in shared.items()
+        if n and Fraction(n, len(sets[a]) + len(sets[b]) - n) >= Fraction(threshold)
+    ]
+
+
 def brute_force(rows, width, threshold):
-    texts = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(t[at : at + width]) for at in range(max(len(t) - width + 1, bool(t)))} for t in texts]
+    sets, links = all_links(rows, width, threshold)
     labels = list(range(len(rows)))
-    for a, b in combinations(range(len(rows)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and Fraction(shared, len(sets[a]) + len(sets[b]) - shared) >= Fraction(threshold):
-            labels = [labels[a] if label == labels[b] else label for label in labels]
+    for a, b in links:
+        labels = [labels[a] if label == labels[b] else label for label in labels]
     for (doc_id, _), own, label in zip(rows, sets, labels):
         ids = [row[0] for row, other in zip(rows, labels) if other == label]
         yield doc_id, len(own), min(set(ids) - {None}, default=None), len(ids)
@@ -53,6 +65,13 @@ def test_components_are_exact_whatever_the_size_of_the_cells(frame, width, thres
     assert bag(found) == bag(brute_force(rows, width, threshold))
 
 
+def test_every_link_is_counted_once(frame):
+    rows = [*families(0, 200), *ODD_ROWS]
+    ends = Counter(end for link in all_links(rows, 3, "0.8")[1] for end in link)
+    found = link_counts(frame(DOCUMENTS, *rows), Similarity(3, 0.8, counter_bits=14), cell_sets=16)
+    assert bag(found.drop("text_key")) == bag((row[0], ends[at]) for at, row in enumerate(rows))
+
+
 def test_a_pair_right_on_the_threshold_links(frame):
     def text(letter: str, count: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(count + 2))
@@ -64,7 +83,7 @@ def test_a_pair_right_on_the_threshold_links(frame):
 
 def test_one_row_of_each_group_stays_even_of_a_flood(frame):
     flood = [(10_000 + number, f"{prose(1, 100)} copy{number // 2}") for number in range(3000)]
-    twins = [(7, prose(2)), (7, prose(2)), (None, prose(2).upper().replace("SS", "ß").replace("É", "é"))]
+    twins = [(7, prose(2)), (7, prose(2)), (None, prose(2).encode().upper().decode())]
     documents = with_clashes(frame(DOCUMENTS, *ODD_ROWS, *flood, *twins), "_is_first")
     kept = remove_near_duplicates(documents)
     assert kept.columns == documents.columns

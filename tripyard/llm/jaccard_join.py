@@ -11,7 +11,7 @@
    of near copies costs in proportion to its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from tripyard.operators.joins import broadcast_if_small, join_summary
 CELL_SETS = 256
 SHINGLES_PER_SET = 4096
 
+_POINT = ("set_id", *IDENTITY, "size", "counts")
+
 
 def similarity_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS
@@ -42,23 +44,11 @@ def similarity_groups(
     Repeated rows are all returned and counted. Other columns are ignored. An empty table gives no
     rows. `cell_sets` bounds a task's memory and does not change the result.
     """
-    ship_code(documents.sparkSession)
-    profiles = set_profiles(documents, similarity)
-    filled = profiles.where(F.col("size") > 0)
-    originals = filled.groupBy("digest").agg(F.min("set_id").alias("original"))
-    copies = join_summary(filled.select("digest", "set_id"), originals, ["digest"]).drop("digest")
-    copies = broadcast_if_small(stored(copies.where("set_id != original"), "equal_sets"))
-
-    points = _neighbourhoods(filled.join(copies, "set_id", "left_anti"), similarity)
+    members, points = _prepared(documents, similarity)
     roots = _components(points, documents, similarity, cell_sets)
-
-    members = (
-        profiles.join(copies, "set_id", "left")
-        .withColumn("node", F.coalesce("original", "set_id"))
-        .join(roots, "node", "left")
-        .select(*IDENTITY, "size", F.coalesce("root", "node").alias("root"))
-    )
-    groups = members.groupBy("root").agg(F.min(precedence()).alias("first"), F.count("*").alias("n"))
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    figures = F.min(precedence()).alias("first"), F.count("*").alias("n")
+    groups = members.groupBy("root").agg(*figures)
     return join_summary(members, groups, ["root"]).select(
         *IDENTITY,
         F.col("size").alias("n_shingles"),
@@ -68,7 +58,35 @@ def similarity_groups(
     )
 
 
-def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def link_counts(
+    documents: DataFrame, similarity: Similarity = Similarity(), cell_sets: int = CELL_SETS
+) -> DataFrame:
+    """Per row: identity and `n_links`, the number of other rows that it links with directly.
+
+    Odd rows are treated as in `similarity_groups`. Unlike there, every pair of different sets has
+    to be verified. That is spread over cells of bounded size, and no pair leaves its cell, but
+    the work does grow with the square of a group of near copies.
+    """
+    members, points = _prepared(documents, similarity)
+    copies = members.groupBy(F.col("node").alias("set_id")).agg(F.count("*").alias("copies"))
+    hubs = points.groupBy("set_id").agg(F.collect_list("hub").alias("hubs")).join(copies, "set_id")
+    own, partner = F.pmod(F.xxhash64("set_id"), "chunks"), F.col("partner")
+    # Sets of one chunk are compared in the cell that pairs it with itself, and only there.
+    label = F.when(own == partner, F.col("set_id")).otherwise(own)
+    dealt = (
+        join_summary(points.join(hubs, "set_id"), _hub_chunks(points, cell_sets), ["hub"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        .select(*_POINT, _cell_of(own), label.alias("label"), "hub", "hubs", "copies")
+    )
+    tallies = _verified(dealt, documents, similarity, _tally, "set_id long, n long")
+    equals = copies.select("set_id", F.col("copies") - 1)
+    totals = tallies.union(equals).groupBy("set_id").sum("n").toDF("node", "n_links")
+    return join_summary(members, totals, ["node"]).select(*IDENTITY, "n_links")
+
+
+def remove_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """One row of each of the `similarity_groups`, with its columns unchanged.
 
     It is a row of the group's first document; of several, the one that sorts first as JSON. Rows
@@ -88,13 +106,27 @@ def remove_near_duplicates(documents: DataFrame, similarity: Similarity = Simila
     return kept.union(chosen.select("row.*"))
 
 
+def _prepared(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every row with the `node` that represents its set, and those sets in their neighbourhoods."""
+    ship_code(documents.sparkSession)
+    profiles = set_profiles(documents, similarity)
+    filled = profiles.where(F.col("size") > 0)
+    originals = filled.groupBy("digest").agg(F.min("set_id").alias("original"))
+    copies = join_summary(filled.select("digest", "set_id"), originals, ["digest"]).drop("digest")
+    copies = broadcast_if_small(stored(copies.where("set_id != original"), "equal_sets"))
+
+    node = F.coalesce("original", "set_id").alias("node")
+    members = profiles.join(copies, "set_id", "left").select(*IDENTITY, "size", node)
+    return members, _neighbourhoods(filled.join(copies, "set_id", "left_anti"), similarity)
+
+
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per set and `hub`, with the set's count vector. Lone sets have none.
 
     A shingle's hub is the first set with that shingle in its short prefix. Near copies share many
     shingles but few hubs, so they meet in few neighbourhoods.
     """
-    short = sets.select("set_id", "size", F.explode(F.slice("prefix", 1, "short_prefix")).alias("token"))
+    short = sets.withColumn("token", F.explode(F.slice("prefix", 1, "short_prefix")))
     hubs = short.groupBy("token").agg(
         F.min("set_id").alias("hub"), F.min("size").alias("least"), F.max("size").alias("most")
     )
@@ -103,28 +135,32 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     fits = (size >= F.col("least")) & (size * ratio.numerator <= F.col("most") * ratio.denominator)
     met = join_summary(postings, hubs, ["token"]).where(fits & (F.col("set_id") != F.col("hub")))
     members = met.select("hub", F.explode(F.array("hub", "set_id")).alias("set_id")).distinct()
-    points = members.join(sets.select("set_id", *IDENTITY, "size", "counts"), "set_id")
-    return stored(points, "neighbourhoods")
+    return stored(members.join(sets.select(*_POINT), "set_id"), "neighbourhoods")
 
 
 def _components(
     points: DataFrame, documents: DataFrame, similarity: Similarity, cell_sets: int
 ) -> DataFrame:
     """The `root` of every `node` (a set) that is linked to a set with a smaller id."""
-    chunks = points.groupBy("hub").agg(_chunks(F.sum(_weight()), cell_sets).alias("chunks"))
+
+    def links(dealt: DataFrame) -> DataFrame:
+        cells = dealt.select(*_POINT, "cell", "label")
+        return _verified(cells, documents, similarity, _spanning_forest, "node long, root long")
+
+    chunks = _hub_chunks(points, cell_sets)
     points = join_summary(points, chunks, ["hub"])
 
     # Two independent deals make the cells overlap, which ties a large group of copies together.
     deal = F.explode(F.sequence(F.lit(1), F.least("chunks", F.lit(2))))
     cell = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("set_id", "hub", "deal"), "chunks"))
     dealt = points.withColumn("deal", deal).withColumns({"cell": cell, "label": F.col("set_id")})
-    roots = connected_components(_links(dealt, documents, similarity))
+    roots = connected_components(links(dealt))
 
     if (chunks.agg(F.max("chunks")).first()[0] or 0) <= 1:
         return roots
     labelled = points.where("chunks > 1").join(roots.toDF("set_id", "root"), "set_id", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("root", "set_id")), "large_hubs")
-    further = _links(_exhaustive_cells(labelled, cell_sets), documents, similarity)
+    further = links(_exhaustive_cells(labelled, cell_sets))
     return roots if further.count() == 0 else connected_components(roots.union(further))
 
 
@@ -143,7 +179,7 @@ def _exhaustive_cells(points: DataFrame, cell_sets: int) -> DataFrame:
     return (
         join_summary(points, plans.where(outer > 0), ["hub"])
         .withColumn("partner", F.explode(partners))
-        .withColumn("cell", F.xxhash64("hub", F.least(own, "partner"), F.greatest(own, "partner")))
+        .withColumn("cell", _cell_of(own))
     )
 
 
@@ -155,8 +191,23 @@ def _chunks(weight: Column, cell_sets: int) -> Column:
     return F.ceil(weight / cell_sets)
 
 
-def _links(dealt: DataFrame, documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links between the labels of similar sets that share a `cell`."""
+def _hub_chunks(points: DataFrame, cell_sets: int) -> DataFrame:
+    return points.groupBy("hub").agg(_chunks(F.sum(_weight()), cell_sets).alias("chunks"))
+
+
+def _cell_of(chunk: Column) -> Column:
+    """The cell in which a chunk of a neighbourhood meets the chunk `partner`."""
+    return F.xxhash64("hub", F.least(chunk, "partner"), F.greatest(chunk, "partner")).alias("cell")
+
+
+def _verified(
+    points: DataFrame,
+    documents: DataFrame,
+    similarity: Similarity,
+    verify: Callable[[pa.RecordBatch, Similarity], pa.RecordBatch],
+    returns: str,
+) -> DataFrame:
+    """Screen each `cell` by its count vectors, fetch the texts still needed, and `verify` them."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "cell"):
@@ -165,18 +216,17 @@ def _links(dealt: DataFrame, documents: DataFrame, similarity: Similarity) -> Da
                 survives[left] = survives[right] = True
             yield batch.filter(survives)
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_spanning_forest(batch, similarity) for batch in whole_groups(batches, "cell"))
+    def verify_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (verify(batch, similarity) for batch in whole_groups(batches, "cell"))
 
     def by_cell(rows: DataFrame) -> DataFrame:
         return rows.repartition("cell").sortWithinPartitions("cell", "size")
 
-    points = dealt.select("cell", "label", "set_id", *IDENTITY, "size", "counts")
     survivors = stored(by_cell(points).mapInArrow(screen, points.schema), "close_sets")
     wanted = stored(survivors.select("set_id", *IDENTITY).distinct(), "wanted_texts")
     texts = with_texts(wanted, documents).select("set_id", "text")
     cells = by_cell(survivors.drop(*IDENTITY).join(texts, "set_id"))
-    return stored(cells.mapInArrow(verify, "node long, root long"), "verified_links")
+    return stored(cells.mapInArrow(verify_all, returns), "verified_links")
 
 
 def _candidates(
@@ -184,30 +234,45 @@ def _candidates(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows with different labels that the R-tree cannot rule out."""
     counts = np.array([unpack(packed, similarity.groups) for packed in batch["counts"].to_pylist()])
-    labels = batch["label"].to_numpy()
-    for left, right in CountTree(batch["cell"].to_numpy(), counts).candidate_pairs(similarity.fraction):
+    tree, labels = CountTree(batch["cell"].to_numpy(), counts), batch["label"].to_numpy()
+    for left, right in tree.candidate_pairs(similarity.fraction):
         apart = labels[left] != labels[right]
         yield left[apart], right[apart]
 
 
+def _candidate_pairs(batch: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[int, int]]:
+    for left, right in _candidates(batch, similarity):
+        yield from zip(left.tolist(), right.tolist())
+
+
 def _spanning_forest(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Verify candidates on their shingles, and link each label to the smallest that it reaches."""
-    sets, threshold = list(similarity.shingles(batch["text"])), similarity.fraction
+    sets = list(similarity.shingles(batch["text"]))
     labels, nodes = np.unique(batch["label"].to_numpy(), return_inverse=True)
     parents, nodes = list(range(len(labels))), nodes.tolist()
 
     def root_of(node: int) -> int:
         while parents[node] != node:
-            parents[node] = node = parents[parents[node]]
+            parents[node] = parents[parents[node]]
+            node = parents[node]
         return node
 
-    for left, right in _candidates(batch, similarity):
-        for one, other in zip(left.tolist(), right.tolist()):
-            first, second = root_of(nodes[one]), root_of(nodes[other])
-            if first != second:
-                both = np.concatenate([sets[one], sets[other]])
-                if is_similar(len(both) - len(distinct(both)), len(both), threshold):
-                    parents[max(first, second)] = min(first, second)
+    for one, other in _candidate_pairs(batch, similarity):
+        first, second = root_of(nodes[one]), root_of(nodes[other])
+        if first != second and similarity.links(sets[one], sets[other]):
+            parents[max(first, second)] = min(first, second)
 
     roots = labels[[root_of(node) for node in range(len(labels))]]
     return pa.record_batch({"node": labels, "root": roots}).filter(labels != roots)
+
+
+def _tally(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """The rows that each set links with. A pair counts in the first neighbourhood it shares."""
+    sets, hubs = list(similarity.shingles(batch["text"])), list(map(set, batch["hubs"].to_pylist()))
+    here, copies = batch["hub"].to_pylist(), batch["copies"].to_pylist()
+    found = np.zeros(len(batch), np.int64)
+    for one, other in _candidate_pairs(batch, similarity):
+        if min(hubs[one] & hubs[other]) == here[one] and similarity.links(sets[one], sets[other]):
+            found[one] += copies[other]
+            found[other] += copies[one]
+    return pa.record_batch({"set_id": batch["set_id"], "n": found})

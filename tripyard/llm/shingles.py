@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripyard.llm.count_tree import is_similar
 from tripyard.llm.documents import identity, whole_text
 from tripyard.llm.ragged import Ragged, distinct, pack, unpack
 from tripyard.llm.runtime import stored
@@ -43,7 +45,7 @@ class Similarity:
         if min(self.shingle_words, self.groups) < 1 or 1 << self.counter_bits < _SLICES:
             raise ValueError("shingle_words and groups must be positive, counter_bits at least 8")
 
-    @property
+    @cached_property
     def fraction(self) -> Fraction:
         """The threshold as an exact ratio, so that a pair right on it links."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
@@ -55,6 +57,11 @@ class Similarity:
                 shape = tuple(range(min(self.shingle_words, len(words)) or 1))
                 yield distinct(scramble(hash_grams(words, shape)))
 
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two results of `shingles` reach the threshold."""
+        both = np.concatenate([one, other])
+        return is_similar(len(both) - len(distinct(both)), len(both), self.fraction)
+
 
 def set_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """A stored table with a unique `set_id` and a profile for each row.
@@ -70,7 +77,8 @@ def set_profiles(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     def profile(shingles: np.ndarray) -> tuple:
         size, levels = len(shingles), shared.value
-        counts = np.bincount((shingles >> 32).view(np.int64) % similarity.groups, None, similarity.groups)
+        groups = (shingles >> 32).view(np.int64) % similarity.groups
+        counts = np.bincount(groups, minlength=similarity.groups)
         tokens = levels[shingles & (len(levels) - 1)].astype(np.uint64) << 48 | shingles >> 16
         prefix = np.sort(tokens)[: size - math.ceil(threshold * size) + 1].astype(np.int64)
         short = size - math.ceil(shared_with_larger * size) + 1
@@ -120,7 +128,8 @@ def _frequency_levels(rows: DataFrame, similarity: Similarity) -> np.ndarray:
             for number, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
                 totals[number] = totals.get(number, 0) + unpack(counts.as_py(), width)
         if totals:
-            yield pa.record_batch({"slice": list(totals), "counts": list(map(pack, totals.values()))})
+            packed = list(map(pack, totals.values()))
+            yield pa.record_batch({"slice": list(totals), "counts": packed})
 
     columns = "slice long, counts binary"
     partial = rows.select("text").mapInArrow(count, columns)
