@@ -68,7 +68,8 @@ def test_suffix_array_is_sorted_and_finds_every_occurrence(sequences, pattern):
 
 def test_count_tree_returns_exactly_the_pairs_within_the_bound():
     draw, threshold = np.random.default_rng(1), Fraction(3, 5)
-    counts, cells = draw.poisson(draw.integers(2, 400, (300, 1)) * draw.random((300, 6))), draw.integers(0, 3, 300)
+    counts = draw.poisson(draw.integers(2, 400, (300, 1)) * draw.random((300, 6)))
+    cells = draw.integers(0, 3, 300)
     order = np.lexsort((counts.sum(axis=1), cells))
     counts, cells = counts[order], cells[order]
     found = [

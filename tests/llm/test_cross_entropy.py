@@ -87,7 +87,8 @@ def test_word_order_alone_tells_unmarked_documents_apart(frame):
 
 def test_no_targets_and_no_rows(frame):
     unmarked = frame(MARKED, (1, "some words", None), (2, None, False))
-    assert [row.score for row in cross_entropy_difference(unmarked, F.col("good")).collect()] == [0, 0]
+    scored = cross_entropy_difference(unmarked, F.col("good"))
+    assert [row.score for row in scored.collect()] == [0, 0]
     assert cross_entropy_difference(frame(MARKED), F.col("good")).collect() == []
 
 

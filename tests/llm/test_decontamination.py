@@ -54,8 +54,9 @@ def test_hits_are_exact_however_the_benchmark_is_divided(frame, block_bytes):
 def test_matches_are_located_and_as_long_as_they_can_be(frame):
     item = [f"w{number}" for number in range(100_000)]
     text = " ".join(["x", "y", *item[5:90_000], "z", *item[20:31], "z", *item[:9]])
-    searched = with_benchmark_matches(frame(DOCUMENTS, (1, text)), frame(ITEMS, (4, " ".join(item))))
-    assert list(map(tuple, searched.first().matches)) == [(2, 89_995, "4", 5), (89_998, 11, "4", 20)]
+    benchmark = frame(ITEMS, (4, " ".join(item)))
+    searched = with_benchmark_matches(frame(DOCUMENTS, (1, text)), benchmark)
+    assert searched.first().matches == [(2, 89_995, "4", 5), (89_998, 11, "4", 20)]
     assert "Exchange" not in plan_of(searched)
 
 

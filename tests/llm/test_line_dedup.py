@@ -57,7 +57,8 @@ def test_odd_rows_long_lines_and_a_flood(frame):
     assert cleaned.columns == documents.columns
     found = cleaned.select("doc_id", "text", "line", "removed_lines").collect()
     assert bag(row[:3] for row in found) == bag((r[0], changed.get(r, r[1]), "mine") for r in rows)
-    assert [row.removed_lines for row in found if row.doc_id in (9300, -5)] in ([[], [0]], [[0], []])
+    removed = {row.doc_id: row.removed_lines for row in found}
+    assert (removed[-5], removed[9300], removed[9400]) == ([], [0], list(range(1, 20_000)))
 
 
 def test_an_empty_table_stays_empty(frame):

@@ -21,7 +21,7 @@ def recall_of(found, vectors, query_ids):
         distances[query] = np.inf
         own = sorted((row for row in found if row.query_id == query), key=lambda row: row.rank)
         assert [row.rank for row in own] == list(range(1, 11))
-        assert [row.score for row in own] == pytest.approx(distances[[r.vec_id for r in own]], 1e-12)
+        assert all(row.score == pytest.approx(distances[row.vec_id], 1e-12) for row in own)
         assert own == sorted(own, key=lambda row: (row.score, row.vec_id))
         hits += len({row.vec_id for row in own} & set(np.argsort(distances, kind="stable")[:10]))
     assert len(found) == 10 * len(query_ids)
@@ -30,7 +30,8 @@ def recall_of(found, vectors, query_ids):
 
 def test_clustered_vectors_need_few_lists_even_with_a_flood_of_one_vector(frame):
     draw = np.random.default_rng(0)
-    vectors = 5 * draw.normal(size=(40, 12))[draw.integers(0, 40, 6000)] + draw.normal(size=(6000, 12))
+    centres = 5 * draw.normal(size=(40, 12))
+    vectors = centres[draw.integers(0, 40, 6000)] + draw.normal(size=(6000, 12))
     vectors[::3] = vectors[0]
     rows = frame(EMBEDDINGS, *enumerate(vectors.tolist()))
     index = PostingIndex.build(rows, IndexSettings(cell_rows=32, sample_values=12 * 2000))
@@ -60,7 +61,8 @@ def test_odd_vectors_take_no_part_and_small_tables_return_all_candidates(frame):
     rows = frame(EMBEDDINGS, *usable, (None, [1.0, 0.0]), *enumerate(unusable, start=10))
     rows = with_clashes(rows, "vector", "score", "rank", "lists")
     found = PostingIndex.build(rows).search(rows.where("vec_id = 0 OR vec_id >= 10"))
-    assert sorted(found.collect()) == [(0, 1, 4, 0.0), (0, 2, 1, 2.0), (0, 3, 2, 2.0), (0, 4, 3, 1e30)]
+    expected = [(0, 1, 4, 0.0), (0, 2, 1, 2.0), (0, 3, 2, 2.0), (0, 4, 3, 1e30)]
+    assert sorted(found.collect()) == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
@@ -72,6 +74,7 @@ def test_nothing_to_find(frame, rows):
 def test_recall_on_a_dataset(spark, data_dir):
     rows = queries.corpus_table(spark, data_dir, "embeddings").orderBy("vec_id").collect()
     found = queries.nearest_neighbours(spark, data_dir)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
+    columns = "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert found.schema.simpleString() == columns
     vectors = np.array([row.embedding for row in rows])
     assert recall_of(found.collect(), vectors, range(0, len(rows), 100)) >= 0.9

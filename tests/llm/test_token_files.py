@@ -29,7 +29,8 @@ def test_word_by_word_gives_the_library_ids_even_when_memory_is_full(monkeypatch
     encoder = Encoder(queries.training_encoding())
     for seed in range(4):
         texts = [prose(seed), *(text or "" for text in ODD_TEXTS)]
-        assert [ids.tolist() for ids in encoder.encode(pa.array(texts)).each()] == library_ids(texts)
+        found = encoder.encode(pa.array(texts))
+        assert [ids.tolist() for ids in found.each()] == library_ids(texts)
 
 
 def test_a_tokenizer_that_encodes_white_space_is_applied_to_whole_texts():
@@ -60,7 +61,7 @@ def test_odd_rows_survive_many_files_and_batches(spark, frame, tmp_path):
         zip(ids, map(as_bytes, library_ids(texts)))
     )
     assert [row.doc_id for row in found] == sorted(ids, key=lambda one: (one is None, one or 0))
-    assert [row.start for row in found] == np.cumsum([0] + [r.n_tokens for r in found[:-1]]).tolist()
+    assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found[:-1]])]
 
     files = [TokenFile(str(folder / entry.file)) for entry in manifest.orderBy("part").collect()]
     sequences = [sequence for file in files for sequence in file]

@@ -56,7 +56,8 @@ def test_held_out_documents_are_told_apart_by_few_weights(frame):
     rows, labels = zip(*labelled_corpus(1500))
     odd_labels = [(None, 1), (1, None), (2, 7), (5, 0), (5, 1), (9000, 0), (9100, 0), (77_777, 1)]
     documents = with_clashes(frame(DOCUMENTS, *rows, *ODD_ROWS), "score", "toxic", "draw")
-    known, settings = frame(LABELS, *labels[:1000], *odd_labels), TrainingSettings(shard_bytes=80_000)
+    known = frame(LABELS, *labels[:1000], *odd_labels)
+    settings = TrainingSettings(shard_bytes=80_000)
     model = ToxicityModel.train(documents, known, settings)
     assert 3 <= len(model.weights) < 300
 

@@ -27,7 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce(F.when(is_lowest, F.col("beyond")), "lowest").alias("root"),
             (~is_lowest | F.col("beyond").isNotNull()).alias("has_moved"),
         )
-        step = stored(moved.groupBy("node", "root").agg(F.max("has_moved").alias("is_new")), "links")
+        different = moved.groupBy("node", "root").agg(F.max("has_moved").alias("is_new"))
+        step = stored(different, "links")
         edges = step.drop("is_new")
         if not step.agg(F.max("is_new")).first()[0]:
             return edges

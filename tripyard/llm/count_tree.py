@@ -17,7 +17,7 @@ FANOUT = 8
 _PAIRS_AT_A_TIME = 256
 
 
-def is_similar[Count: (int, np.ndarray)](overlap: Count, sizes: Count, threshold: Fraction) -> Count:
+def is_similar[Size: (int, np.ndarray)](overlap: Size, sizes: Size, threshold: Fraction) -> Size:
     """Whether two sets whose sizes add up to `sizes` reach the Jaccard threshold, exactly."""
     return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
 

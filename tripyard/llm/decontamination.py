@@ -26,7 +26,9 @@ BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 
 _MATCH_FIELDS = ("start", "length", "item_id", "item_start")
-_FINDINGS = "n_words long, matches array<struct<start:long,length:long,item_id:string,item_start:long>>"
+_FINDINGS = (
+    "n_words long, matches array<struct<start long, length long, item_id string, item_start long>>"
+)
 
 
 def with_benchmark_matches(
@@ -75,7 +77,7 @@ def _with_findings(
     def findings(number: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
         shared = documents.sparkSession.sparkContext.broadcast(_Block.of(rows.toArrow(), window))
-        return map_texts(whole_text(), lambda texts: shared.value.find(texts), _FINDINGS, SHARD_BYTES)
+        return map_texts(whole_text(), lambda some: shared.value.find(some), _FINDINGS, SHARD_BYTES)
 
     def add_matches(other: Column) -> dict[str, Column]:
         own = F.col(name)["matches"]

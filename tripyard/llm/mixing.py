@@ -62,9 +62,11 @@ def mix_sources(
     id is hashed like any other. An empty table stays empty.
     """
     ship_code(documents.sparkSession)
-    found, count, run, copy = (spare_name(documents, f"_{name}") for name in ("rate", "n", "run", "copy"))
+    working = ("_rate", "_n", "_run", "_copy")
+    found, count, run, copy = (spare_name(documents, name) for name in working)
     lookup = broadcast_if_small(rates).select(F.struct("source", "rate").alias(found))
-    rated = documents.join(lookup, F.col("source").cast("string").eqNullSafe(F.col(found)["source"]))
+    same_source = F.col("source").cast("string").eqNullSafe(F.col(found)["source"])
+    rated = documents.join(lookup, same_source)
     rate = F.col(found)["rate"].cast("double")
     chance = (F.shiftrightunsigned(_hash(seed, F.lit(0)), 12) + 0.5) / 2.0**52
     draw = F.arrow_udf(poisson_quantiles, "long").asNondeterministic()

@@ -11,10 +11,11 @@ Only centroids, list sizes and the few measuring probes are ever gathered or bro
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.centroids import CentroidGraph, balanced_centroids, row_slices, squared_distances
@@ -65,7 +66,7 @@ class PostingIndex:
     settings: IndexSettings
 
     @classmethod
-    def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> "PostingIndex":
+    def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
         """Index every usable row."""
         ship_code(embeddings.sparkSession)
         rows = _usable(embeddings)
@@ -79,14 +80,16 @@ class PostingIndex:
         ids, sample = _sample(rows, count, max(settings.sample_values // length, 1))
         different = np.unique(sample, axis=0)
         lists = settings.lists or min(math.ceil(math.sqrt(count) / 2), MAX_LISTS)
-        graph = CentroidGraph.over(balanced_centroids(different, max(min(lists, len(different) // 2), 1)))
+        lists = max(min(lists, len(different) // 2), 1)
+        graph = CentroidGraph.over(balanced_centroids(different, lists))
 
         def assign(head: CentroidGraph, vectors: np.ndarray) -> np.ndarray:
             return head.assign(vectors, settings.replicas, settings.boundary_ratio)
 
         postings = stored(_with_lists(rows, graph, assign), "postings")
         probes = slice(settings.probes)
-        return cls(postings, graph, _ratio(postings, graph, ids[probes], sample[probes], settings), settings)
+        ratio = _ratio(postings, graph, ids[probes], sample[probes], settings)
+        return cls(postings, graph, ratio, settings)
 
     def search(self, queries: DataFrame) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of each query's `k` nearest rows found.
@@ -117,7 +120,8 @@ class PostingIndex:
         members, visitors = self.postings.select(*columns), routed.select(*columns)
 
         def parts(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("list").agg(F.ceil(F.count("*") / self.settings.cell_rows).alias(name))
+            needed = F.ceil(F.count("*") / self.settings.cell_rows)
+            return rows.groupBy("list").agg(needed.alias(name))
 
         layout = parts(members, "shards").join(parts(visitors, "blocks"), "list")
         layout = literal_rows(routed.sparkSession, layout.collect(), layout.schema)
@@ -153,7 +157,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 def _sample(rows: DataFrame, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """At most `size` rows in an order that looks random but is the same in every run."""
     drawn = rows.withColumn("draw", F.xxhash64("vec_id", "vector") / 2.0**64 + 0.5)
-    return _matrix(drawn.where(F.col("draw") <= 2 * size / count).orderBy("draw").limit(size).toArrow())
+    likely = drawn.where(F.col("draw") <= 2 * size / count)
+    return _matrix(likely.orderBy("draw").limit(size).toArrow())
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -196,7 +201,7 @@ def _ratio(
             yield pa.record_batch(_nearest(ids, probes, *_matrix(pa.table(batch)), settings.k))
 
     exact = _ranked(postings.select("vec_id", "vector").mapInArrow(compare, _PAIRS), settings.k)
-    homes = postings.select("vec_id", F.explode("lists").alias("list")).join(F.broadcast(exact), "vec_id")
+    homes = postings.join(F.broadcast(exact), "vec_id").withColumn("list", F.explode("lists"))
     neighbours = homes.groupBy("query_id", "vec_id").agg(F.collect_set("list")).collect()
 
     distances = np.sqrt(squared_distances(probes, graph.centroids)).clip(min=1e-150)
@@ -239,5 +244,5 @@ def _shortlist(
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     once = pairs.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    rank: Column = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return once.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -76,13 +76,15 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL by the rules, or else by the templates that the rules' verdicts teach."""
-    return judge_urls(corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """Judge every page's URL by the rules, or else by templates learnt from their verdicts."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).drop("url")
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines that an earlier line equals up to one edit."""
-    return remove_repeated_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    documents = corpus_table(spark, data_dir, "documents")
+    return remove_repeated_lines(documents.select("doc_id", "text"))
 
 
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +123,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
-    documents, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents = corpus_table(spark, data_dir, "documents")
+    benchmark = corpus_table(spark, data_dir, "benchmark")
     items = F.sort_array(F.array_distinct(F.array_compact("matches.item_id")))
     return with_benchmark_matches(documents, benchmark, window=10).select(
         "doc_id",

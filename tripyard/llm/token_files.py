@@ -54,7 +54,7 @@ def write_token_files(
     spark = documents.sparkSession
     ship_code(spark)
     storage.make_folder(spark, folder)
-    folder, shared = _qualified(spark, folder), spark.sparkContext.broadcast(encoding)
+    folder, shared = storage.qualified(spark, folder), spark.sparkContext.broadcast(encoding)
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = _sequences(batches, worker_encoder(shared.value), sequence_length)
@@ -95,7 +95,7 @@ def read_token_documents(spark: SparkSession, folder: str) -> DataFrame:
     unsigned 32-bit integers.
     """
     ship_code(spark)
-    folder = _qualified(spark, folder)
+    folder = storage.qualified(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -127,11 +127,6 @@ class TokenFile:
         return batch["input_ids"][row].values.to_numpy(), batch["attention_mask"][row].values
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    store, location = storage.locate(spark, folder)
-    return store.makeQualified(location).toString()
-
-
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system for a path in Hadoop's form."""
     if path.startswith("file:"):

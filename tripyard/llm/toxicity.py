@@ -89,17 +89,21 @@ class ToxicityModel:
         ship_code(documents.sparkSession)
         examples = _sample(documents, labels, settings.max_examples)
         chosen = FeatureSet(settings.shapes, _surviving_features(examples, settings))
-        present = map_texts(F.col("text"), lambda texts: chosen.found_in(texts).to_lists(), "array<long>")
+        present = map_texts(
+            F.col("text"), lambda texts: chosen.found_in(texts).to_lists(), "array<long>"
+        )
         reduced = examples.select("draw", "toxic", present.alias("present"))
 
         def refit(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("draw")
             lists = rows["present"].combine_chunks()
-            numbers = Ragged.from_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
-            weights, bias = settings.learner.fit(numbers, rows["toxic"].to_numpy(), len(chosen.hashes))
+            numbers = Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())
+            toxic, features = rows["toxic"].to_numpy(), len(chosen.hashes)
+            weights, bias = settings.learner.fit(numbers, toxic, features)
             return pa.table({"weights": [weights], "bias": [bias]})
 
-        fitted = reduced.groupBy(F.lit("sample")).applyInArrow(refit, "weights array<double>, bias double")
+        whole_sample = reduced.groupBy(F.lit("sample"))
+        fitted = whole_sample.applyInArrow(refit, "weights array<double>, bias double")
         nothing = Ragged.from_lengths(np.empty(0, np.int64), [])
         ((weights, bias),) = fitted.collect() or [settings.learner.fit(nothing, np.empty(0), 0)]
         kept = np.flatnonzero(weights)
@@ -140,7 +144,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """A stored table of `draw`, `toxic` and `text`. `draw` is the order of training."""
     texts = documents.select(identity()[0], whole_text().alias("text"))
     marks = labels.select(identity()[0], F.col("toxic").cast("int").alias("toxic"))
-    known = marks.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = marks.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     usable = known.join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     drawn = usable.withColumn("draw", F.xxhash64("doc_id"))
     likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= 2 * size / max(usable.count(), 1))
@@ -150,7 +154,7 @@ def _sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
 
 
 def _surviving_features(examples: DataFrame, settings: TrainingSettings) -> np.ndarray:
-    """The sorted hashes of the features that keep a weight in any shard, heaviest first if too many."""
+    """The sorted hashes of the features that keep a weight in any shard, or of the heaviest."""
 
     def fit_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("draw")
@@ -159,7 +163,8 @@ def _surviving_features(examples: DataFrame, settings: TrainingSettings) -> np.n
         repeated = FeatureSet(settings.shapes, distinct(seen[~run_starts(seen)]))
         toxic, count = rows["toxic"].to_numpy(), len(repeated.hashes)
         weights, _ = settings.learner.fit(repeated.found_in(texts), toxic, count)
-        return pa.table({"feature": repeated.hashes, "weight": np.abs(weights)}).filter(weights != 0)
+        fitted = pa.table({"feature": repeated.hashes, "weight": np.abs(weights)})
+        return fitted.filter(weights != 0)
 
     size = examples.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     shard = F.pmod("draw", F.lit(math.ceil(size / settings.shard_bytes)))

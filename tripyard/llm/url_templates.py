@@ -66,7 +66,9 @@ def fitting_rule(host: Column, path: Column, rules: Iterable[Rule]) -> Column:
     fits = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
     ]
