@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
-from tripyard.llm.count_tree import CountTree, is_similar
+from tripyard.llm.count_tree import CountTree
 from tripyard.llm.documents import IDENTITY, precedence, spare_name, with_results, with_texts
-from tripyard.llm.ragged import distinct, unpack
+from tripyard.llm.ragged import unpack
 from tripyard.llm.runtime import ship_code, stored, whole_groups
 from tripyard.llm.shingles import Similarity, set_profiles
 from tripyard.operators.joins import broadcast_if_small, join_summary
