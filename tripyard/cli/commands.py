@@ -53,13 +53,13 @@ DATABASE_JOBS: dict[str, Callable[[Consumer, DatabaseTable], None]] = {
     "yellow_rides": copy_jobs.pass_through,
 }
 
-STREAM_REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "peak_hours": ("zone_counts", reports.hours_by_demand),
-    "busiest_slots": ("zone_counts", reports.busiest_slots),
-    "earliest_slots": ("zone_counts", reports.earliest_slots_of_day),
-    "longest_session": ("zone_sessions", reports.longest_session),
-    "best_tip_hour": ("hourly_tips", reports.most_tipped_hour),
-    "zone_peaks": ("sliding_zone_demand", reports.peak_window_per_zone),
+STREAM_REPORTS: dict[str, tuple[Callable[[Database], Table], Callable[[DataFrame], DataFrame]]] = {
+    "peak_hours": (WINDOW_JOBS["zone_counts"].table, reports.hours_by_demand),
+    "busiest_slots": (WINDOW_JOBS["zone_counts"].table, reports.busiest_slots),
+    "earliest_slots": (WINDOW_JOBS["zone_counts"].table, reports.earliest_slots_of_day),
+    "longest_session": (session_job.sessions_table, reports.longest_session),
+    "best_tip_hour": (WINDOW_JOBS["hourly_tips"].table, reports.most_tipped_hour),
+    "zone_peaks": (WINDOW_JOBS["sliding_zone_demand"].table, reports.peak_window_per_zone),
 }
 
 
@@ -343,7 +343,7 @@ def stream(
 def stream_report(database: Database, report: Literal[*STREAM_REPORTS]) -> DataFrame:
     """Answer a question from the table that a stream job keeps."""
     table, answer = STREAM_REPORTS[report]
-    return answer(database.table(table).read())
+    return answer(table(database).read())
 
 
 @command
@@ -405,7 +405,9 @@ def table_named(name: str, database: Database) -> Table:
 
 def rows_named(name: str, database: Database) -> DataFrame:
     """The rows of a table, or of a file if the name has a slash."""
-    return read_file(database.spark, name) if "/" in name else table_named(name, database).read()
+    if "/" in name:
+        return file_load.read_file(database.spark, name)
+    return table_named(name, database).read()
 
 
 def _sql_name(name: str, database: Database) -> str | None:
