@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext, suppress
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +52,9 @@ def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkS
     """A session with the same catalog and settings but for `settings`, which only it sees."""
     own = spark.newSession()
     for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        # What cannot be set belongs to the application, which both sessions share anyway.
+        with nullcontext() if key in settings else suppress(AnalysisException):
+            own.conf.set(key, value)
     return own
 
 
