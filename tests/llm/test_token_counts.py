@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, bag, plan_of, with_clashes
 from tripyard.llm import queries
+from tripyard.llm.__main__ import main
 from tripyard.llm.token_counts import LONGEST_IN_STEP, PieceCounter, with_token_counts
 
 
@@ -49,9 +50,10 @@ def test_odd_rows_are_counted_one_by_one_without_a_shuffle(frame, model_file, li
     assert with_token_counts(frame(DOCUMENTS), model_file).collect() == []
 
 
-def test_counts_of_a_dataset(spark, data_dir, library_count):
+def test_counts_of_a_dataset_from_the_command_line(spark, data_dir, library_count, tmp_path):
+    main(["token_counts", data_dir, f"{tmp_path}/counts"], spark)
     documents = queries.corpus_table(spark, data_dir, "documents").collect()
-    assert bag(queries.token_counts(spark, data_dir)) == bag(
+    assert bag(spark.read.parquet(f"{tmp_path}/counts")) == bag(
         (row.doc_id, len(row.text.encode()), count := library_count(row.text), count > 4096)
         for row in documents
     )

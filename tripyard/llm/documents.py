@@ -39,14 +39,6 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def with_derived(
-    rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Compute a costly value once, and add the columns that `derive` makes of it."""
-    name = spare_name(rows, "_value")
-    return rows.withColumn(name, value).withColumns(dict(derive(F.col(name)))).drop(name)
-
-
 def with_results(
     documents: DataFrame, results: DataFrame, derive: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
