@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import queries
+from tripyard.llm.__main__ import main
 from tripyard.llm.decontamination import remove_contaminated
 from tripyard.llm.jaccard_join import remove_near_duplicates
 from tripyard.llm.mixing import mix_sources, repetition_rates
@@ -64,3 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})
