@@ -10,6 +10,8 @@ from tripyard import storage
 from tripyard.session import separate_session
 from tripyard.streaming.topics import START_MODES, StartMode, Topic
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -19,7 +21,8 @@ class Consumer:
     backlog and ends. Either way, a consumer with the same checkpoint carries on from there.
 
     Every batch commits files for each of the `state_partitions`, whose number is fixed at a job's
-    first start. The default is the session's number of shuffle partitions.
+    first start. The default is the session's number of shuffle partitions, or the cores of a local
+    session that sets none.
     """
 
     spark: SparkSession
@@ -60,8 +63,11 @@ class Consumer:
     ) -> StreamingQuery:
         """Start the query that `plan` makes of the messages, in a session with its own settings."""
         settings = dict(settings or {})
+        context = self.spark.sparkContext
         if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            settings[_PARTITIONS] = str(self.state_partitions)
+        elif context.master.startswith("local") and not self.spark.conf.get(_PARTITIONS, None):
+            settings[_PARTITIONS] = str(context.defaultParallelism)
         own = replace(self, spark=separate_session(self.spark, settings))
         return self.configure(plan(own.messages())).start()
 
