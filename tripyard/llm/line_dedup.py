@@ -1,14 +1,14 @@
 """Removing lines that repeat an earlier one up to a few edits, by a deletion-neighbourhood join.
 
 A variant of a line has `max_edits` gaps, each left by deleting one character or by deleting none.
-Two lines are within `max_edits` edits exactly if they have a variant in common. Since the gaps stay
-visible, all lines with one variant are that close to each other, and each is compared only with the
-earliest of them. No group is ever expanded into its pairs.
+Two lines are within `max_edits` edits exactly if they have a variant in common. A variant's key
+includes where its gaps are, so all lines with one key are that close to each other, and each is
+compared only with the earliest of them. No group is ever expanded into its pairs.
 
 A line has two variants per character, far too many to shuffle for a whole corpus. The same join
-therefore first runs twice with whole blocks in place of characters: on halves, then on blocks of
-about the square root of the length. Equal variants stay equal when the blocks around their gaps are
-blanked, so these passes lose no match. They only tell where deleting characters can find one.
+therefore first deletes whole blocks in place of characters: halves, and then ever smaller ones.
+Equal variants stay equal when the blocks around their gaps go too, so these passes lose no match.
+They only tell where deleting characters can find one.
 """
 
 from collections.abc import Callable
@@ -16,19 +16,26 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.documents import IDENTITY, identity, precedence, whole_text, with_results, with_texts
+from tripyard.llm.documents import (
+    IDENTITY,
+    identity,
+    precedence,
+    whole_text,
+    with_results,
+    with_texts,
+)
 from tripyard.llm.runtime import stored
 from tripyard.operators.joins import join_summary
-from tripyard.operators.reshape import records
 
-# No line contains it, so it can also mark gaps.
-_BREAK = "\n"
-_LINE_KEY = ["line_hash", "line_check"]
+# Each pass divides the blocks that are still in question into this many.
+FANOUT = 32
 
 # Spark's edit distance takes quadratic time. Longer lines are verified by comparing their variants
 # character by character, which proves the same bound.
 _LONGEST_MEASURED = 2000
 
+_LINE_KEY = ["line_hash", "line_check"]
+
 
 def remove_repeated_lines(
     documents: DataFrame, max_edits: int = 1, min_chars: int = 20
@@ -39,13 +46,13 @@ def remove_repeated_lines(
     Repeated rows are one document, so they keep the same lines. An empty table stays empty. A
     column named `removed_lines` is replaced, and all others pass through.
     """
-    numbers = F.sort_array(F.collect_set("line_number")).alias("numbers")
+    numbers = F.sort_array(F.collect_list("line_number")).alias("numbers")
     losses = repeated_lines(documents, max_edits, min_chars).groupBy(*IDENTITY).agg(numbers)
 
     def without(loss: Column) -> dict[str, Column]:
         def kept(lines: Column) -> Column:
             others = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), loss["numbers"])
-            return F.array_join(F.transform(others, lambda number: lines[number]), _BREAK)
+            return F.array_join(F.transform(others, lambda number: lines[number]), "\n")
 
         return {
             "text": F.when(loss.isNull(), F.col("text")).otherwise(_from_lines(kept)),
@@ -60,20 +67,23 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 20
 
     Edits insert, delete or replace a character. Earlier means a smaller `doc_id`, nulls last and
     ties settled by the text's hash, or a smaller number in the same document. Lines of fewer than
-    `min_chars` characters, such as blank ones and headings, take no part; long ones are compared
-    whole.
+    `min_chars` characters, such as blank ones and headings, repeat by nature and take no part.
+    Long ones are compared whole.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
-    texts = documents.select(*identity(), F.split(whole_text(), _BREAK).alias("lines"))
+    texts = documents.select(*identity(), F.split(whole_text(), "\n").alias("lines"))
     numbered = texts.select(*IDENTITY, F.posexplode("lines").alias("line_number", "line"))
-    lines = _keyed(numbered.where(F.length("line") >= min_chars))
+    plans = _plans(_keyed(numbered.where(F.length("line") >= min_chars)), max_edits)
 
-    firsts = lines.groupBy(*_LINE_KEY).agg(F.min("place").alias("first"), F.count("*").alias("n"))
-    copies = join_summary(lines.drop("line"), firsts.where("n > 1"), _LINE_KEY)
-    places = copies.where(F.col("place") > F.col("first")).select("place")
+    # With one block more than there are gaps, some block is always left.
+    plans = _narrowed(plans, F.ceil(F.col("length") / (max_edits + 1)), max_edits)
+    once = (sum(map(F.col, _plan_columns(max_edits)), F.lit(0)) == 0).alias("once")
+    parts = stored(plans.select("key", "place", *_LINE_KEY, once), "line_parts")
+
+    places = _exact_copies(parts.where("once").select("place", *_LINE_KEY))
     if max_edits:
-        places = places.union(_near_copies(_suspects(lines, documents, max_edits), max_edits))
+        places = places.union(_near_copies(_suspects(parts, documents), max_edits))
     return places.select("place.*").drop("lacks_id").distinct()
 
 
@@ -83,11 +93,15 @@ def _keyed(lines: DataFrame) -> DataFrame:
     return lines.select(precedence("line_number").alias("place"), "line", *hashes)
 
 
-def _suspects(lines: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
-    """The first occurrence of each line that shares an untouched part with a different line."""
-    parts = _blanked(lines, edits, lambda length: length / (edits + 1))
-    shared = _shared(stored(parts.select("key", "place", *_LINE_KEY), "line_parts"))
-    firsts = shared.groupBy(*_LINE_KEY).agg(F.min("place").alias("place")).select("place.*")
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    firsts = lines.groupBy(*_LINE_KEY).agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    copies = join_summary(lines, firsts.where("n > 1"), _LINE_KEY)
+    return copies.where(F.col("place") > F.col("first")).select("place")
+
+
+def _suspects(parts: DataFrame, documents: DataFrame) -> DataFrame:
+    """The first occurrence of each line that shares a part with a different line."""
+    firsts = _shared(parts).groupBy(*_LINE_KEY).agg(F.min("place").alias("place")).select("place.*")
     wanted = firsts.groupBy(*IDENTITY).agg(F.collect_list("line_number").alias("numbers"))
 
     def pick(lines: Column) -> Column:
@@ -101,71 +115,80 @@ def _suspects(lines: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
 
 def _near_copies(suspects: DataFrame, edits: int) -> DataFrame:
     """The places of the distinct lines that are within `edits` of an earlier one."""
-    blocks = _blanked(suspects, edits, F.sqrt).drop("line", "place")
-    plans = _shared(stored(blocks, "line_blocks")).join(suspects, _LINE_KEY)
-    key = F.xxhash64(_variant(F.col("line"), F.col("gaps"), edits)).alias("key")
-    variants = stored(_with_gaps(plans, edits).select(key, "place", "gaps"), "line_variants")
-
-    earliest = variants.groupBy("key").agg(F.min(F.struct("place", "gaps")).alias("first"))
-    matches = join_summary(variants, earliest, ["key"]).where(F.col("place") > F.col("first.place"))
+    variants = _variants(suspects, edits)
+    own = F.struct("place", "width", *_plan_columns(edits))
+    earliest = variants.groupBy("key").agg(F.min(own).alias("first"))
     originals = suspects.select(F.col("place").alias("earlier"), F.col("line").alias("original"))
     pairs = (
-        matches.groupBy("place", F.col("first.place").alias("earlier"))
-        .agg(F.min(F.array("gaps", "first.gaps")).alias("gaps"))
+        join_summary(variants, earliest, ["key"])
+        .select("place", F.col("first.place").alias("earlier"), own.alias("own"), "first")
+        .where(F.col("place") > F.col("earlier"))
+        .dropDuplicates(["place", "earlier"])
         .join(suspects, "place")
         .join(originals, "earlier")
     )
-    line, original, gaps = F.col("line"), F.col("original"), F.col("gaps")
     is_close = F.when(
-        F.length(line) <= _LONGEST_MEASURED, F.levenshtein(line, original, edits) >= 0
-    ).otherwise(_variant(line, gaps[0], edits) == _variant(original, gaps[1], edits))
+        F.length("line") <= _LONGEST_MEASURED, F.levenshtein("line", "original", edits) >= 0
+    ).otherwise(_remains("line", edits, "own.") == _remains("original", edits, "first."))
     return pairs.where(is_close).select("place")
 
 
-def _blanked(lines: DataFrame, edits: int, block_width: Callable[[Column], Column]) -> DataFrame:
-    """A row per way of putting the gaps into blocks, with the `key` of what lies outside those.
+def _variants(suspects: DataFrame, edits: int) -> DataFrame:
+    """All variants that a line may share: its plans, narrowed down to single characters."""
+    longest = (suspects.agg(F.max(F.length("line"))).first()[0] or 0) + edits
+    width = 1
+    while width * FANOUT < longest:
+        width *= FANOUT
+
+    plans = _plans(suspects, edits)
+    while True:
+        keyed = stored(_narrowed(plans, F.lit(width), edits).drop("line"), "line_variants")
+        if width == 1:
+            return keyed
+        plans, width = _shared(keyed).drop("place").join(suspects, _LINE_KEY), width // FANOUT
+
+
+def _plans(lines: DataFrame, edits: int) -> DataFrame:
+    """The ways of leaving gaps in each line, which for now is a single block.
 
-    Gap `g` lies in block `block_g`, and `added_g` is 1 if it deletes no character. Blocks divide
-    the variant rather than the line, so that lines of different lengths agree on them.
+    Gap `g` lies in the block of `width` characters from `start_g`, and `added_g` is 1 if it deletes
+    no character. Positions count every gap as a character, up to the variant's `length`, so that
+    lines of different lengths agree on them.
     """
-    added = [F.col(f"added_{gap}") for gap in range(edits)]
-    rows = lines.withColumn("length", F.length("line"))
+    plans = lines.withColumn("length", F.length("line"))
     for gap in range(edits):
-        rows = rows.withColumn(f"added_{gap}", F.explode(F.lit([0, 1])))
-    length, width = F.col("length"), F.col("width")
-    rows = rows.withColumn("length", sum(added, length))
-    rows = rows.withColumn("width", F.ceil(block_width(length)).cast("int"))
+        plans = plans.withColumn(f"added_{gap}", F.explode(F.lit([0, 1]))).withColumns(
+            {f"start_{gap}": F.lit(0), "length": F.col("length") + F.col(f"added_{gap}")}
+        )
+    return plans.withColumn("width", F.col("length"))
 
-    starts, lowest, last = [], F.lit(0), ((length - 1) / width).cast("int")
-    for gap in range(edits):
-        rows = rows.withColumn(f"block_{gap}", F.explode(F.sequence(lowest, last)))
-        lowest = F.col(f"block_{gap}")
-        starts.append(lowest * width + 1)
 
-    text = F.col("line")
-    for start, count in zip(starts, added):
-        text = F.when(count == 1, F.overlay(text, F.lit(_BREAK), start, 0)).otherwise(text)
-    for start in starts:
-        text = F.overlay(text, F.repeat(F.lit(_BREAK), width), start, width)
-    return rows.withColumn("key", F.xxhash64(length, text))
+def _plan_columns(edits: int) -> list[str]:
+    return [f"{name}_{gap}" for gap in range(edits) for name in ("start", "added")]
 
 
-def _with_gaps(plans: DataFrame, edits: int) -> DataFrame:
-    """A row for each choice of `gaps` inside the blocks that a plan names."""
-    gaps, previous, width = [], F.lit(-1), F.col("width")
+def _narrowed(plans: DataFrame, width: Column, edits: int) -> DataFrame:
+    """Each plan's refinements into blocks of `width`, with the `key` of what remains outside."""
+    width, lowest = width.cast("int"), F.lit(0)
     for gap in range(edits):
-        first, position = F.col(f"block_{gap}") * width, F.col(f"position_{gap}")
-        positions = F.sequence(first, F.least(first + width, "length") - 1)
-        plans = plans.withColumn(f"position_{gap}", F.explode(positions)).where(position > previous)
-        gaps.append({"position": position, "deleted": 1 - F.col(f"added_{gap}")})
-        previous = position
-    return plans.withColumn("gaps", records(gaps))
-
-
-def _variant(line: Column, gaps: Column, edits: int) -> Column:
+        start = F.col(name := f"start_{gap}")
+        choices = F.sequence(start, F.least(start + F.col("width"), "length") - 1, width)
+        plans = plans.withColumn(name, F.explode(choices)).where(start >= lowest)
+        # Gaps come in order, and two cannot share a single character.
+        lowest = start + (width == 1).cast("int")
+    starts = (f"start_{gap}" for gap in range(edits))
+    key = F.xxhash64("length", *starts, _remains("line", edits))
+    return plans.withColumn("width", width).withColumn("key", key)
+
+
+def _remains(line: str, edits: int, plan: str = "") -> Column:
+    """The pieces of a line around a plan's blocks. `plan` is the prefix of that plan's columns."""
+    pieces, after, shift = [], F.lit(0), F.lit(0)
     for gap in range(edits):
-        line = F.overlay(line, F.lit(_BREAK), gaps[gap]["position"] + 1, gaps[gap]["deleted"])
-    return line
+        start = F.col(f"{plan}start_{gap}")
+        pieces.append(F.substr(line, after - shift + 1, start - after))
+        after, shift = start + F.col(f"{plan}width"), shift + F.col(f"{plan}added_{gap}")
+    return F.array(*pieces, F.substr(line, after - shift + 1))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -176,4 +199,4 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 def _from_lines(derive: Callable[[Column], Column]) -> Column:
     """Apply `derive` to the lines of `text`, which are split once however often it uses them."""
-    return F.transform(F.array(F.split(whole_text(), _BREAK)), lambda lines: derive(lines))[0]
+    return F.transform(F.array(F.split(whole_text(), "\n")), derive)[0]
