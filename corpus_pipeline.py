@@ -2,7 +2,9 @@
 
 Every stage takes a session, the documents that the previous one kept, and the dataset folder. Its
 result is written as Parquet to the shared folder and read again, so a lost executor costs at most
-a part of one stage. All stages but the last return the columns that they were given.
+a part of one stage. All stages but the last return the columns that they were given, whatever
+their names, with unchanged values. Texts of any length are processed whole, and an empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,29 +22,42 @@ from tripyard.workspace import new_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on the dataset's labels, and drop what it rejects."""
+    """Train the classifier on the dataset's labels, and drop what it rejects.
+
+    Only the text counts, so repeated rows fare alike. Null and empty texts get the base score.
+    """
     return queries.toxicity_model(spark, sf_dir).remove_toxic(docs, queries.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    That is the smallest `doc_id`, nulls last, and of repeated rows one. Rows without words stay.
+    """
     return remove_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten words in a row with the dataset's benchmark."""
+    """Drop the documents that share ten words in a row with the dataset's benchmark.
+
+    A shorter item counts as a whole. Repeated rows fare alike, and rows without words stay.
+    """
     return remove_contaminated(docs, queries.corpus_table(spark, sf_dir, "benchmark"), window=10)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh each source by the square root of its size, and shuffle. The size stays the same."""
+    """Weigh each source by the square root of its size, and shuffle. The size stays the same.
+
+    Null is a source of its own. Repeated rows draw the same number of copies, which may be none.
+    """
     return mix_sources(docs, repetition_rates(docs), copy_column=None)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files, and return each document's place in them and the `folder` that has them.
 
-    The files follow the stored order of the rows, so that the shuffle reaches the trainer.
+    The files follow the stored order of the rows, so that the shuffle reaches the trainer. Every
+    row is written, a null or empty text as the end id alone.
     """
     folder = new_folder(spark, "training_tokens")
     as_stored = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
