@@ -56,9 +56,8 @@ def with_results(
 
 
 def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
-    """Add `text` to a stored table with one row per identity. Repeated rows do not multiply it."""
+    """Add `text` to the rows of a stored table of identities, once per row that holds the text."""
     doc_id, text_key = identity()
     texts = documents.select(doc_id, text_key, whole_text()).toDF("_id", "_key", "text")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    found = broadcast_if_small(wanted).join(texts, same).drop("_id", "_key")
-    return found.dropDuplicates(IDENTITY)
+    return broadcast_if_small(wanted).join(texts, same).drop("_id", "_key")

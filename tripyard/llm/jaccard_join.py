@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.llm.components import connected_components
@@ -23,7 +23,7 @@ from tripyard.llm.count_tree import CountTree
 from tripyard.llm.documents import IDENTITY, precedence, spare_name, with_results, with_texts
 from tripyard.llm.ragged import unpack
 from tripyard.llm.runtime import ship_code, stored, whole_groups
-from tripyard.llm.shingles import Similarity, set_profiles
+from tripyard.llm.shingles import FIRST_CROWDED_TOKEN, Similarity, set_profiles
 from tripyard.operators.joins import broadcast_if_small, join_summary
 
 # Sets that a cell should hold. A large set counts once for every so many shingles.
@@ -126,14 +126,24 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     A shingle's hub is the first set with that shingle in its short prefix. Near copies share many
     shingles but few hubs, so they meet in few neighbourhoods.
     """
-    short = sets.withColumn("token", F.explode(F.slice("prefix", 1, "short_prefix")))
-    hubs = short.groupBy("token").agg(
-        F.min("set_id").alias("hub"), F.min("size").alias("least"), F.max("size").alias("most")
+    size, ratio, is_short = F.col("size"), similarity.fraction, F.col("is_short")
+    postings = sets.select("*", F.posexplode("prefix").alias("at", "token")).select(
+        "token", "set_id", size, (F.col("at") < F.col("short_prefix")).alias("is_short")
     )
-    postings = sets.select("set_id", "size", F.explode("prefix").alias("token"))
-    size, ratio = F.col("size"), similarity.fraction
+    figures = {
+        "hub": F.min(F.when(is_short, F.col("set_id"))),
+        "least": F.min(F.when(is_short, size)),
+        "most": F.max(F.when(is_short, size)),
+    }
+    # A rare token's postings can meet in one task. Crowded ones are reduced first and joined back.
+    is_rare, by_token = F.col("token") < FIRST_CROWDED_TOKEN, Window.partitionBy("token")
+    rare, crowded = postings.where(is_rare), postings.where(~is_rare)
+    rare = rare.withColumns({name: figure.over(by_token) for name, figure in figures.items()})
+    hubs = crowded.groupBy("token").agg(*(figure.alias(name) for name, figure in figures.items()))
+    described = rare.unionByName(join_summary(crowded, hubs, ["token"]))
+
     fits = (size >= F.col("least")) & (size * ratio.numerator <= F.col("most") * ratio.denominator)
-    met = join_summary(postings, hubs, ["token"]).where(fits & (F.col("set_id") != F.col("hub")))
+    met = described.where(fits & (F.col("set_id") != F.col("hub")))
     members = met.select("hub", F.explode(F.array("hub", "set_id")).alias("set_id")).distinct()
     return stored(members.join(sets.select(*_POINT), "set_id"), "neighbourhoods")
 
@@ -224,7 +234,7 @@ def _verified(
 
     survivors = stored(by_cell(points).mapInArrow(screen, points.schema), "close_sets")
     wanted = stored(survivors.select("set_id", *IDENTITY).distinct(), "wanted_texts")
-    texts = with_texts(wanted, documents).select("set_id", "text")
+    texts = with_texts(wanted, documents).select("set_id", "text").dropDuplicates(["set_id"])
     cells = by_cell(survivors.drop(*IDENTITY).join(texts, "set_id"))
     return stored(cells.mapInArrow(verify_all, returns), "verified_links")
 

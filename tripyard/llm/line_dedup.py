@@ -109,7 +109,7 @@ def _suspects(parts: DataFrame, documents: DataFrame) -> DataFrame:
             "numbers", lambda at: F.struct(at.alias("line_number"), lines[at].alias("line"))
         )
 
-    texts = with_texts(stored(wanted, "suspect_places"), documents)
+    texts = with_texts(stored(wanted, "suspect_places"), documents).dropDuplicates(IDENTITY)
     return stored(_keyed(texts.select(*IDENTITY, F.inline(_from_lines(pick)))), "suspect_lines")
 
 

@@ -18,6 +18,11 @@ from tripyard.llm.ragged import Ragged, distinct, pack, unpack
 from tripyard.llm.runtime import stored
 from tripyard.llm.words import NON_SPACE, hash_grams, hash_words, scramble, text_portions
 
+# A prefix token is a shingle's frequency level above 48 bits of its hash. Tokens from this one up
+# may belong to masses of sets. Every other is known to have at most a small share of them.
+FIRST_CROWDED_TOKEN = 1 << 62
+
+_LEVELS = FIRST_CROWDED_TOKEN >> 48
 _SLICES = 256
 _PROFILES = (
     "doc_id long, text_key long, digest binary, size long, counts binary, "
@@ -136,6 +141,7 @@ def _frequency_levels(rows: DataFrame, similarity: Similarity) -> np.ndarray:
     totals = np.zeros((_SLICES, width), np.int64)
     for number, counts in partial.repartition("slice").mapInArrow(add_up, columns).collect():
         totals[number] = unpack(counts, width)
-    values = distinct(totals.ravel())
-    steps = values[:: math.ceil(len(values) / (1 << 15))]
-    return np.concatenate([np.searchsorted(steps, some).astype(np.uint16) for some in totals])
+    values, crowd = distinct(totals.ravel()), 2 * totals.mean() + 256
+    steps = values[:: math.ceil(len(values) / (_LEVELS - 1))]
+    levels = (np.searchsorted(steps, some) + _LEVELS * (some > crowd) for some in totals)
+    return np.concatenate([some.astype(np.uint16) for some in levels])
