@@ -160,15 +160,18 @@ def _components(
     chunks = _hub_chunks(points, cell_sets)
     points = join_summary(points, chunks, ["hub"])
 
-    # Two independent deals make the cells overlap, which ties a large group of copies together.
-    deal = F.explode(F.sequence(F.lit(1), F.least("chunks", F.lit(2))))
-    cell = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("set_id", "hub", "deal"), "chunks"))
+    # A neighbourhood that must be split is dealt twice, into small cells. Since they overlap, they
+    # tie a large group of copies together after few comparisons per set.
+    is_split = F.col("chunks") > 1
+    deal = F.explode(F.when(is_split, F.lit([1, 2])).otherwise(F.lit([1])))
+    hands = F.when(is_split, 4 * F.col("chunks")).otherwise(1)
+    cell = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("set_id", "hub", "deal"), hands))
     dealt = points.withColumn("deal", deal).withColumns({"cell": cell, "label": F.col("set_id")})
     roots = connected_components(links(dealt))
 
     if (chunks.agg(F.max("chunks")).first()[0] or 0) <= 1:
         return roots
-    labelled = points.where("chunks > 1").join(roots.toDF("set_id", "root"), "set_id", "left")
+    labelled = points.where(is_split).join(roots.toDF("set_id", "root"), "set_id", "left")
     labelled = stored(labelled.withColumn("label", F.coalesce("root", "set_id")), "large_hubs")
     further = links(_exhaustive_cells(labelled, cell_sets))
     return roots if further.count() == 0 else connected_components(roots.union(further))
