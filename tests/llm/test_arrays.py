@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tripyard.llm.count_tree import CountTree, is_similar
-from tripyard.llm.ragged import Ragged, pack, portions, unpack
+from tripyard.llm.ragged import Ragged, pack, pack_each, portions, unpack, unpack_each
 from tripyard.llm.runtime import whole_groups
 from tripyard.llm.suffix_array import SuffixArray
 from tripyard.llm.words import ALPHANUMERIC, NON_SPACE, hash_words
@@ -36,6 +36,14 @@ def test_packing_round_trips(values):
     assert unpack(pack(np.array(values, np.int64)), len(values)).tolist() == values
 
 
+@repeatable
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1), min_size=1), min_size=1))
+def test_packing_many_sequences_equals_packing_each(sequences):
+    ragged = Ragged.from_lengths(np.concatenate(sequences), list(map(len, sequences)))
+    assert pack_each(ragged).to_pylist() == list(map(pack, ragged.each()))
+    assert np.array_equal(unpack_each(pack_each(ragged), ragged.lengths), ragged.values)
+
+
 def test_portions_keep_to_the_budget_and_never_cut_an_item():
     sizes = np.array([3, 3, 50, 0, 4, 4, 4])
     assert [sizes[part].tolist() for part in portions(sizes, 8)] == [[3, 3], [50], [0, 4, 4], [4]]

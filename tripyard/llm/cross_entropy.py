@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.documents import identity, whole_text
-from tripyard.llm.ragged import Ragged, pack, positions_in, run_bounds, unpack
+from tripyard.llm.ragged import (
+    Ragged,
+    pack,
+    pack_each,
+    positions_in,
+    run_bounds,
+    unpack,
+    unpack_each,
+)
 from tripyard.llm.runtime import ship_code, shuffle_partitions, stored
 from tripyard.llm.words import ALPHANUMERIC, hash_words, scramble, text_portions
 
@@ -147,11 +155,11 @@ def _encoded(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
 
 
 def _unpacked(cells: pa.Table, column: str) -> np.ndarray:
-    return np.concatenate(list(map(unpack, cells[column].to_pylist(), cells["size"].to_pylist())))
+    return unpack_each(cells[column].combine_chunks(), cells["size"].to_numpy())
 
 
 def _packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.array(map(pack, Ragged.from_lengths(values, sizes).each()), pa.binary())
+    return pack_each(Ragged.from_lengths(values, sizes))
 
 
 def _add_up(cells: pa.Table) -> pa.Table:

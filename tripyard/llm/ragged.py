@@ -46,6 +46,11 @@ class Ragged(NamedTuple):
         lengths = self.offsets[1:][chosen] - starts
         return Ragged.from_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        """These sequences, and then those of `other`."""
+        offsets = np.concatenate([self.offsets, other.offsets[1:] + self.offsets[-1]])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def sums(self) -> np.ndarray:
         """The sum of each sequence, 0 for an empty one."""
         totals = np.zeros(len(self.offsets) - 1, self.values[:0].sum().dtype)
@@ -124,3 +129,32 @@ def unpack(packed: bytes, count: int) -> np.ndarray:
     cells = np.zeros((count, 8), np.uint8)
     cells[:, :used] = np.frombuffer(packed, np.uint8).reshape(used, count).T
     return cells.view("<i8").ravel()
+
+
+def pack_each(sequences: Ragged) -> pa.BinaryArray:
+    """`pack` for many non-empty sequences at once, however short they are."""
+    values, lengths = sequences.values.astype("<u8"), sequences.lengths
+    largest = np.maximum.reduceat(values, sequences.offsets[:-1])
+    widths = np.searchsorted(1 << np.arange(0, 64, 8, np.uint64), largest, "right")
+    packed = Ragged.from_lengths(np.empty(widths @ lengths, np.uint8), widths * lengths)
+    for byte, in_values, in_packed in _planes(packed.offsets, lengths):
+        packed.values[in_packed] = values.view(np.uint8)[byte::8][in_values]
+    return packed.to_strings().cast(pa.binary())
+
+
+def unpack_each(cells: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """All the integers that `pack_each` was given, in one array."""
+    packed, values = Ragged.from_strings(cells), np.zeros(lengths.sum(), "<i8")
+    for byte, in_values, in_packed in _planes(packed.offsets, lengths):
+        values.view(np.uint8)[byte::8][in_values] = packed.values[in_packed]
+    return values
+
+
+def _planes(
+    bounds: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each byte of an integer: the values that store it, and where in the packed bytes."""
+    widths, starts = np.diff(bounds) // lengths, np.cumsum(lengths) - lengths
+    for byte in range(widths.max(initial=0)):
+        sizes = np.where(widths > byte, lengths, 0)
+        yield byte, ranges(starts, sizes), ranges(bounds[:-1] + byte * lengths, sizes)
