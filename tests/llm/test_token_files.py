@@ -25,10 +25,10 @@ def as_bytes(ids):
 
 
 def test_word_by_word_gives_the_library_ids_even_when_memory_is_full(monkeypatch):
-    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 120)
+    monkeypatch.setattr(encoding, "REMEMBERED_IDS", 500)
     encoder = Encoder(queries.training_encoding())
     for seed in range(4):
-        texts = [prose(seed), *(text or "" for text in ODD_TEXTS)]
+        texts = [prose(seed), prose(0), *(text or "" for text in ODD_TEXTS[: 4 * seed])]
         found = encoder.encode(pa.array(texts))
         assert [ids.tolist() for ids in found.each()] == library_ids(texts)
 

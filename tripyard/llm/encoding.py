@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tripyard.llm.ragged import Ragged
+from tripyard.llm.ragged import Ragged, positions_in
+from tripyard.llm.words import hash_spans
 
-REMEMBERED_WORDS = 1 << 20
+# A worker remembers the first words that it meets, by their hashes, up to this many of their ids.
+REMEMBERED_IDS = 1 << 23
 
 # The library keeps about a kilobyte per result, so it gets few strings at a time.
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,8 @@ class Encoder:
         self._tokenizer.no_padding()
         largest_id = max(encoding.end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.dtype(np.uint16 if largest_id < 1 << 16 else np.uint32)
-        self._words = pa.array([], pa.string())
-        self._word_ids = self._by_library(self._words)
+        self._hashes, self._numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._word_ids = self._by_library(pa.array([], pa.string()))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end id."""
@@ -67,8 +69,9 @@ class Encoder:
 
     def _by_library(self, strings: pa.Array) -> Ragged:
         values, lengths = [np.empty(0, self.id_type)], []
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL].to_pylist()
+        listed = strings.to_numpy(zero_copy_only=False).tolist()
+        for start in range(0, len(listed), _STRINGS_PER_CALL):
+            some = listed[start : start + _STRINGS_PER_CALL]
             results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             ids = [result.ids for result in results]
             values.append(np.fromiter(chain.from_iterable(ids), self.id_type))
@@ -76,19 +79,28 @@ class Encoder:
         return Ragged.from_lengths(np.concatenate(values), np.array(lengths, np.int64))
 
     def _by_word(self, texts: pa.Array) -> Ragged:
-        words, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self._words)
-        # Words are numbered in order of appearance, so the remembered ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        new = self._by_library(numbered.dictionary[known:])
-        word_ids = Ragged.from_lengths(
-            np.concatenate([self._word_ids.values, new.values]),
-            np.concatenate([self._word_ids.lengths, new.lengths]),
-        )
-        if len(numbered.dictionary) <= REMEMBERED_WORDS and numbered.dictionary.nbytes < 32 << 20:
-            self._words, self._word_ids = numbered.dictionary, word_ids
-        ids = word_ids.take(numbered.indices[known:].to_numpy())
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.flatten().dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
 
+    def _look_up(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words, from memory or else from the library."""
+        spelled = Ragged.from_strings(words)
+        hashes = hash_spans(spelled.values.tobytes(), spelled.offsets[:-1], spelled.offsets[1:])
+        order = np.argsort(hashes)
+        places = positions_in(self._hashes, hashes[order])
+        old, new = order[places >= 0], order[places < 0]
+        old_ids = self._word_ids.take(self._numbers[places[places >= 0]])
+        new_ids = self._by_library(words.take(new))
+
+        if len(self._word_ids.values) + len(new_ids.values) <= REMEMBERED_IDS:
+            at = np.searchsorted(self._hashes, hashes[new])
+            self._numbers = np.insert(self._numbers, at, len(self._hashes) + np.arange(len(new)))
+            self._hashes = np.insert(self._hashes, at, hashes[new])
+            self._word_ids = self._word_ids.followed_by(new_ids)
+        return old_ids.followed_by(new_ids).take(np.argsort(np.concatenate([old, new])))
+
 
 @lru_cache(maxsize=1)
 def worker_encoder(encoding: Encoding) -> Encoder:

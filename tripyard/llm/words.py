@@ -42,10 +42,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def hash_words(texts: pa.Array, word_bytes: bytes) -> Ragged:
     """The hash of every word of each text, with A-Z lower-cased. A null has no words."""
     spaced = Ragged.from_strings(texts).ended_with(ord(" "))
-    data = spaced.values.tobytes().lower() + b" " * 8
+    data = spaced.values.tobytes().lower()
     inside = np.frombuffer(data.translate(word_bytes), bool)
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
-    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return Ragged(hash_spans(data, starts, ends), np.searchsorted(starts, spaced.offsets))
+
+
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each `data[start:end]`, read eight bytes at a time."""
+    eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
 
     def hash_eight(at: np.ndarray, end: np.ndarray) -> np.ndarray:
         left = end - at
@@ -57,7 +62,7 @@ def hash_words(texts: pa.Array, word_bytes: bytes) -> Ragged:
     word = np.repeat(longer, further)
     rest = hash_eight(starts[word] + 8 * ranges(1, further), ends[word])
     hashes[longer] += Ragged.from_lengths(rest, further).sums()
-    return Ragged(hashes, np.searchsorted(starts, spaced.offsets))
+    return hashes
 
 
 def hash_grams(words: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
