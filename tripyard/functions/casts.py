@@ -24,9 +24,8 @@ def lenient_cast(column: StructField, kind: DataType) -> str:
     if isinstance(kind, IntegralType) and isinstance(source, FractionalType):
         return _whole(value, target)
     if isinstance(kind, IntegralType) and source == TEXT:
-        usual = f"IF(endswith({value}, '.0'), left({value}, length({value}) - 2), {value})"
-        any_form = _whole(f"try_cast({value} AS decimal(38, 19))", target)
-        return f"coalesce(try_cast({usual} AS {target}), {any_form})"
+        with_point = _whole(f"try_cast({value} AS decimal(38, 19))", target)
+        return f"IF(contains({value}, '.'), {with_point}, try_cast({value} AS {target}))"
     return f"try_cast({value} AS {target})"
 
 
