@@ -30,7 +30,7 @@ from tripyard.operators.joins import broadcast_if_small, join_summary
 CELL_SETS = 256
 SHINGLES_PER_SET = 4096
 
-_POINT = ("set_id", *IDENTITY, "size", "counts")
+_POINT = ("set_id", *IDENTITY, "size", "counts", "earlier_hub")
 
 
 def similarity_groups(
@@ -124,7 +124,8 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per set and `hub`, with the set's count vector. Lone sets have none.
 
     A shingle's hub is the first set with that shingle in its short prefix. Near copies share many
-    shingles but few hubs, so they meet in few neighbourhoods.
+    shingles but few hubs, so they meet in few neighbourhoods. Two sets with the same `earlier_hub`
+    meet there as well, and are not compared again.
     """
     size, ratio, is_short = F.col("size"), similarity.fraction, F.col("is_short")
     postings = sets.select("*", F.posexplode("prefix").alias("at", "token")).select(
@@ -145,7 +146,9 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     fits = (size >= F.col("least")) & (size * ratio.numerator <= F.col("most") * ratio.denominator)
     met = described.where(fits & (F.col("set_id") != F.col("hub")))
     members = met.select("hub", F.explode(F.array("hub", "set_id")).alias("set_id")).distinct()
-    return stored(members.join(sets.select(*_POINT), "set_id"), "neighbourhoods")
+    previous = F.lag("hub").over(Window.partitionBy("set_id").orderBy("hub"))
+    members = members.withColumn("earlier_hub", F.coalesce(previous, -1 - F.col("set_id")))
+    return stored(members.join(sets, "set_id").select("hub", *_POINT), "neighbourhoods")
 
 
 def _components(
@@ -245,11 +248,11 @@ def _verified(
 def _candidates(
     batch: pa.RecordBatch, similarity: Similarity
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of rows with different labels that the R-tree cannot rule out."""
+    """The pairs that the R-tree cannot rule out, unless they share a label or an earlier hub."""
     counts = np.array([unpack(packed, similarity.groups) for packed in batch["counts"].to_pylist()])
-    tree, labels = CountTree(batch["cell"].to_numpy(), counts), batch["label"].to_numpy()
-    for left, right in tree.candidate_pairs(similarity.fraction):
-        apart = labels[left] != labels[right]
+    cells, labels, hubs = (batch[name].to_numpy() for name in ("cell", "label", "earlier_hub"))
+    for left, right in CountTree(cells, counts).candidate_pairs(similarity.fraction):
+        apart = (labels[left] != labels[right]) & (hubs[left] != hubs[right])
         yield left[apart], right[apart]
 
 
