@@ -160,24 +160,24 @@ def _components(
         cells = dealt.select(*_POINT, "cell", "label")
         return _verified(cells, documents, similarity, _spanning_forest, "node long, root long")
 
-    chunks = _hub_chunks(points, cell_sets)
-    points = join_summary(points, chunks, ["hub"])
+    large = stored(_hub_chunks(points, cell_sets).where("chunks > 1"), "large_hubs")
+    points = points.join(broadcast_if_small(large), "hub", "left")
 
     # A neighbourhood that must be split is dealt twice, into small cells. Since they overlap, they
     # tie a large group of copies together after few comparisons per set.
-    is_split = F.col("chunks") > 1
+    is_split = F.col("chunks").isNotNull()
     deal = F.explode(F.when(is_split, F.lit([1, 2])).otherwise(F.lit([1])))
     hands = F.when(is_split, 4 * F.col("chunks")).otherwise(1)
     cell = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("set_id", "hub", "deal"), hands))
     dealt = points.withColumn("deal", deal).withColumns({"cell": cell, "label": F.col("set_id")})
     roots = connected_components(links(dealt))
 
-    if (chunks.agg(F.max("chunks")).first()[0] or 0) <= 1:
+    if large.isEmpty():
         return roots
     labelled = points.where(is_split).join(roots.toDF("set_id", "root"), "set_id", "left")
-    labelled = stored(labelled.withColumn("label", F.coalesce("root", "set_id")), "large_hubs")
+    labelled = labelled.withColumn("label", F.coalesce("root", "set_id"))
     further = links(_exhaustive_cells(labelled, cell_sets))
-    return roots if further.count() == 0 else connected_components(roots.union(further))
+    return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
 def _exhaustive_cells(points: DataFrame, cell_sets: int) -> DataFrame:
@@ -239,9 +239,7 @@ def _verified(
         return rows.repartition("cell").sortWithinPartitions("cell", "size")
 
     survivors = stored(by_cell(points).mapInArrow(screen, points.schema), "close_sets")
-    wanted = stored(survivors.select("set_id", *IDENTITY).distinct(), "wanted_texts")
-    texts = with_texts(wanted, documents).select("set_id", "text").dropDuplicates(["set_id"])
-    cells = by_cell(survivors.drop(*IDENTITY).join(texts, "set_id"))
+    cells = by_cell(with_texts(survivors, documents).dropDuplicates(["cell", "set_id"]))
     return stored(cells.mapInArrow(verify_all, returns), "verified_links")
 
 
