@@ -15,7 +15,7 @@ from tripyard.llm.ragged import Ragged, positions_in
 from tripyard.llm.words import hash_spans
 
 # A worker remembers the first words that it meets, by their hashes, up to this many of their ids.
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_IDS = 5_000_000
 
 # The library keeps about a kilobyte per result, so it gets few strings at a time.
 _STRINGS_PER_CALL = 256

@@ -31,7 +31,6 @@ from tripyard.llm.words import text_portions
 
 MANIFEST = "part int, file string, n_documents long, n_tokens long, n_sequences long"
 
-_PORTION_BYTES = 4 << 20
 _DOCUMENT = pa.struct({"doc_id": pa.int64(), "offset": pa.int64(), "n_tokens": pa.int64()})
 
 
@@ -141,7 +140,8 @@ def _sequences(
     ids, starts = np.empty(0, encoder.id_type), np.empty(0, np.int64)
     documents = pa.array([], _DOCUMENT)
     for batch in batches:
-        for part in text_portions(batch["text"], _PORTION_BYTES):
+        pa.default_memory_pool().release_unused()
+        for part in text_portions(batch["text"]):
             new = encoder.encode(batch["text"][part])
             new_starts = len(ids) + new.offsets[:-1]
             fields = [batch["doc_id"][part], new_starts % length, new.lengths]
