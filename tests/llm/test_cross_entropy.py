@@ -20,8 +20,7 @@ MARKED = f"{DOCUMENTS}, good boolean"
 def brute_force(rows, settings):
     texts = [re.findall(rb"[0-9a-z\x80-\xff]+", (row[1] or "").encode().lower()) for row in rows]
     seen = Counter(word for text, row in zip(texts, rows) if row[2] for word in text)
-    too_rare = max(sorted(seen.values(), reverse=True)[settings.vocabulary_size :], default=0)
-    known = {word for word, n in seen.items() if n > too_rare and n >= settings.min_count}
+    known = {word for word, n in seen.items() if n >= settings.min_count}
 
     def events(text):
         tokens = ["$"] * 2 + [word if word in known else "?" for word in text] + ["$"]
@@ -55,12 +54,13 @@ def brute_force(rows, settings):
         yield len(document), in_target, loss(document, everything - counts, scale)
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_those_of_plain_models(spark, frame, order):
+@pytest.mark.parametrize(("order", "broadcast_words"), [(1, 0), (2, 40), (2, 1 << 20), (3, 40)])
+def test_losses_equal_those_of_plain_models(spark, frame, monkeypatch, order, broadcast_words):
+    monkeypatch.setattr("tripyard.llm.vocabulary.WORDS_PER_BUCKET", 16)
     odd = ODD_ROWS if order == 2 else ODD_ROWS[:-1]
     texts = [*odd, *((number, prose(number)) for number in range(40))]
     rows = [(*row, (True, False, None)[number % 3]) for number, row in enumerate(texts)]
-    settings = NgramSettings(order=order, vocabulary_size=40, prior_weight=5)
+    settings = NgramSettings(order=order, prior_weight=5, broadcast_words=broadcast_words)
     documents = with_clashes(frame(MARKED, *rows), "score", "is_target", "block")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = cross_entropy_difference(documents, F.col("good"), settings).collect()

@@ -11,38 +11,21 @@ and send the totals back. However frequent an n-gram is, it travels once per blo
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.llm.documents import identity, whole_text
-from tripyard.llm.ragged import (
-    Ragged,
-    pack,
-    pack_each,
-    positions_in,
-    run_bounds,
-    unpack,
-    unpack_each,
-)
-from tripyard.llm.runtime import ship_code, shuffle_partitions, stored
-from tripyard.llm.words import ALPHANUMERIC, hash_words, scramble, text_portions
-
-BLOCK_BYTES = 4 << 20
-GRAMS_PER_BUCKET = 1 << 20
+from tripyard.llm.ragged import Ragged, pack_each, run_bounds, unpack_each
+from tripyard.llm.runtime import shuffle_partitions
+from tripyard.llm.vocabulary import BOUNDARY, Vocabulary, block_tokens
+from tripyard.llm.words import scramble
 
-_ID_BITS = 21
-_BOUNDARY, _UNKNOWN = 1, 2
+GRAMS_PER_BUCKET = 1 << 20
 
-_BLOCKS = (
-    "block long, doc_ids array<long>, text_keys array<long>, targets array<boolean>, "
-    "lengths array<long>, sizes array<long>, tokens binary"
-)
 _COUNTS = "block long, bucket long, size long, in_target binary, in_all binary"
 _SCORES = "doc_id long, text_key long, n_tokens long, target_loss double, background_loss double"
 
@@ -51,22 +34,22 @@ _SCORES = "doc_id long, text_key long, n_tokens long, target_loss double, backgr
 class NgramSettings:
     """The shape of both models.
 
-    The vocabulary is the target's most frequent words: at most `vocabulary_size`, each seen at
-    least `min_count` times, and words of equal count together or not at all. All other words are
+    The vocabulary is every word that the target has at least `min_count` times. All other words are
     counted as one unknown word. Each order is smoothed towards the next lower one, which weighs
-    as much as `prior_weight` observations of the context.
+    as much as `prior_weight` observations of the context. `broadcast_words` bounds the part of the
+    vocabulary that is sent to every task, and does not change the result.
     """
 
     order: int = 2
-    vocabulary_size: int = 250_000
     min_count: int = 2
     prior_weight: float = 200.0
+    broadcast_words: int = 1 << 22
 
     def __post_init__(self):
-        if not 1 <= self.order <= 3 or not 0 < self.vocabulary_size < (1 << _ID_BITS) - _UNKNOWN:
-            raise ValueError("order must be 1 to 3, and vocabulary_size at most two million")
-        if self.prior_weight <= 0:
-            raise ValueError("prior_weight must be positive")
+        if not 1 <= self.order <= 3:
+            raise ValueError("order must be 1 to 3")
+        if self.prior_weight <= 0 or self.broadcast_words < 0:
+            raise ValueError("prior_weight must be positive, and broadcast_words not negative")
 
 
 def cross_entropy_difference(
@@ -83,17 +66,15 @@ def cross_entropy_difference(
     Repeated rows are all counted and returned, and ids may be null. Other columns are ignored. An
     empty table gives no rows.
     """
-    spark = documents.sparkSession
-    ship_code(spark)
     marked = F.coalesce(is_target, F.lit(False)).alias("is_target")
     rows = documents.select(*identity(), marked, whole_text().alias("text"))
-    vocabulary = _vocabulary(rows.where("is_target").select("text"), settings)
-    blocks = stored(_encoded(rows, vocabulary), "token_blocks")
+    targets = rows.where("is_target")
+    vocabulary = Vocabulary.of(targets, settings.min_count, settings.broadcast_words)
+    blocks = vocabulary.encode(rows)
 
-    sums = (F.zeroifnull(F.sum(F.col("sizes")[at])) for at in range(len(_Sizes._fields)))
-    sizes = _Sizes(*blocks.agg(*sums).first())
-    buckets = max(shuffle_partitions(spark), settings.order * sizes.tokens // GRAMS_PER_BUCKET)
-    models = _Models(settings, len(vocabulary) + 2, sizes, buckets)
+    sizes, tasks = _Sizes.of(blocks), shuffle_partitions(documents.sparkSession)
+    buckets = max(tasks, settings.order * sizes.tokens // GRAMS_PER_BUCKET)
+    models = _Models(settings, vocabulary.size + 2, vocabulary.id_limit | 1, sizes, buckets)
 
     local = blocks.mapInArrow(lambda batches: models.count(batches), f"{_COUNTS}, grams binary")
     totals = local.groupBy("bucket").applyInArrow(_add_up, _COUNTS)
@@ -102,58 +83,6 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """The sorted hashes of the words that the models know."""
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_portions(batch["text"], BLOCK_BYTES):
-                words, counts = np.unique(_words(batch["text"][part]).values, return_counts=True)
-                yield pa.record_batch({"word": words, "n": counts})
-
-    counted = texts.mapInArrow(count_words, "word long, n long").groupBy("word").sum("n")
-    words = stored(counted.toDF("word", "n").where(F.col("n") >= settings.min_count), "words")
-    room = settings.vocabulary_size
-    histogram = words.groupBy("n").count().orderBy(F.desc("n")).limit(room + 1).toArrow()
-    too_rare = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > room]
-    chosen = words.where(F.col("n") > int(too_rare.max(initial=0))).select("word")
-    return np.sort(chosen.toArrow()["word"].to_numpy())
-
-
-def _words(texts: pa.Array) -> Ragged:
-    words = hash_words(texts, ALPHANUMERIC)
-    return Ragged(words.values.view(np.int64), words.offsets)
-
-
-def _encoded(rows: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """One row per block of documents, with their word ids."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in batches:
-            for part in text_portions(batch["text"], BLOCK_BYTES):
-                block = batch[part]
-                words = _words(block["text"])
-                ids = positions_in(shared.value, words.values) + _UNKNOWN + 1
-                tokens = Ragged(ids, words.offsets).ended_with(_BOUNDARY)
-                targets = tokens.lengths[block["is_target"].to_numpy(zero_copy_only=False)]
-                sizes = _Sizes(len(targets), targets.sum(), len(block), len(tokens.values))
-                lists = {
-                    "doc_ids": block["doc_id"],
-                    "text_keys": block["text_key"],
-                    "targets": block["is_target"],
-                    "lengths": tokens.lengths,
-                    "sizes": np.array(sizes),
-                }
-                row = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in lists.items()}
-                yield pa.record_batch(
-                    {"block": [next(numbers)], **row, "tokens": [pack(tokens.values)]}
-                )
-
-    return rows.mapInArrow(encode, _BLOCKS)
-
-
 def _unpacked(cells: pa.Table, column: str) -> np.ndarray:
     return unpack_each(cells[column].combine_chunks(), cells["size"].to_numpy())
 
@@ -178,6 +107,13 @@ class _Sizes(NamedTuple):
     documents: int
     tokens: int
 
+    @classmethod
+    def of(cls, blocks: DataFrame) -> "_Sizes":
+        rows = blocks.select(F.inline(F.arrays_zip("is_target", "lengths")))
+        lengths = F.when(F.col("is_target"), F.col("lengths")), F.col("lengths")
+        figures = (F.zeroifnull(total(some)) for some in lengths for total in (F.count, F.sum))
+        return cls(*rows.agg(*figures).first())
+
 
 class _Grams(NamedTuple):
     """A block's distinct n-grams of all orders, sorted by bucket.
@@ -194,10 +130,15 @@ class _Grams(NamedTuple):
 
 @dataclass(frozen=True)
 class _Models:
-    """All that a task must know about the two models, other than their n-gram counts."""
+    """All that a task must know about the two models, other than their n-gram counts.
+
+    An n-gram's key has its ids as digits to the base `radix`. That base is odd, so a key that
+    outgrows 64 bits wraps around into a hash of all its ids.
+    """
 
     settings: NgramSettings
     symbols: int
+    radix: int
     sizes: _Sizes
     buckets: int
 
@@ -235,8 +176,8 @@ class _Models:
 
         return pa.table(
             {
-                "doc_id": block["doc_ids"][0].values,
-                "text_key": block["text_keys"][0].values,
+                "doc_id": block["doc_id"][0].values,
+                "text_key": block["text_key"][0].values,
                 "n_tokens": grams.tokens.lengths,
                 "target_loss": loss("in_target", grams.in_target, *self.sizes[:2]),
                 "background_loss": loss("in_all", np.ones(len(owners), bool), *self.sizes[2:]),
@@ -261,17 +202,16 @@ class _Models:
         return Ragged(-np.log2(chance), tokens.offsets).sums() / tokens.lengths
 
     def _grams(self, block: pa.Table | pa.RecordBatch) -> _Grams:
-        lengths = block["lengths"][0].values.to_numpy()
-        tokens = Ragged.from_lengths(unpack(block["tokens"][0].as_py(), lengths.sum()), lengths)
-        targets = block["targets"][0].values.to_numpy(zero_copy_only=False)
+        tokens = block_tokens(block)
+        targets = block["is_target"][0].values.to_numpy(zero_copy_only=False).repeat(tokens.lengths)
 
         keys, at, history, opening = [], [], 0, 0
         for _ in range(self.settings.order):
-            ending_here = history << _ID_BITS | tokens.values
+            ending_here = history * self.radix + tokens.values
             found, numbers = np.unique(ending_here, return_inverse=True)
             at.append(numbers + sum(map(len, keys)))
             keys.append(found)
-            history, opening = np.roll(ending_here, 1), opening << _ID_BITS | _BOUNDARY
+            history, opening = np.roll(ending_here, 1), opening * self.radix + BOUNDARY
             history[tokens.offsets[:-1]] = opening
 
         keys = np.concatenate(keys)
@@ -279,4 +219,4 @@ class _Models:
         order = np.argsort(buckets.astype(np.min_scalar_type(self.buckets)), kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
-        return _Grams(tokens, np.repeat(targets, lengths), keys[order], buckets[order], place[at])
+        return _Grams(tokens, targets, keys[order], buckets[order], place[at])
