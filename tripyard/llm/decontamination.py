@@ -10,6 +10,7 @@ Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +67,7 @@ def remove_contaminated(
 def _with_findings(
     documents: DataFrame, name: str, benchmark: DataFrame, window: int, block_bytes: int
 ) -> DataFrame:
-    """One block is searched in passing. The few hits of any others are stored and joined."""
+    """One block is searched in passing. The few hits of any others are stored and joined once."""
     if window < 1:
         raise ValueError("window must be positive")
     ship_code(documents.sparkSession)
@@ -79,17 +80,20 @@ def _with_findings(
         shared = documents.sparkSession.sparkContext.broadcast(_Block.of(rows.toArrow(), window))
         return map_texts(whole_text(), lambda some: shared.value.find(some), _FINDINGS, SHARD_BYTES)
 
-    def add_matches(other: Column) -> dict[str, Column]:
-        own = F.col(name)["matches"]
-        both = F.sort_array(F.concat(own, other["matches"]))
-        return {name: F.col(name).withField("matches", F.coalesce(both, own))}
-
-    searched = documents.withColumn(name, findings(0))
-    for number in range(1, blocks):
-        hits = documents.select(*identity(), findings(number)["matches"].alias("matches"))
-        hits = hits.where(F.size("matches") > 0).dropDuplicates(IDENTITY)
-        searched = with_results(searched, stored(hits, "benchmark_hits"), add_matches)
-    return searched
+    def hits(number: int) -> DataFrame:
+        found = documents.select(*identity(), findings(number)["matches"].alias("matches"))
+        return stored(found.where(F.size("matches") > 0).dropDuplicates(IDENTITY), "block_hits")
+
+    if blocks == 1:
+        return documents.withColumn(name, findings(0))
+    others = reduce(lambda so_far, more: so_far.union(more), map(hits, range(1, blocks)))
+    others = others.groupBy(*IDENTITY).agg(F.flatten(F.collect_list("matches")).alias("matches"))
+    others, earlier = stored(others, "benchmark_hits"), spare_name(documents, "_earlier")
+    joined = with_results(documents, others, lambda found: {earlier: found["matches"]})
+
+    own = F.col(name)["matches"]
+    merged = F.col(name).withField("matches", F.coalesce(F.sort_array(F.concat(own, earlier)), own))
+    return joined.withColumn(name, findings(0)).withColumn(name, merged).drop(earlier)
 
 
 def _covered(matches: Column) -> Column:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.operators.joins import broadcast_if_small
+from tripyard.llm.sieve import with_matches
 
 IDENTITY = ["doc_id", "text_key"]
 
@@ -44,20 +44,18 @@ def with_results(
 ) -> DataFrame:
     """Add the columns that `derive` makes of each document's row in `results`, or of null.
 
-    `results` is a stored table with at most one row per identity. While its files are small it is
-    broadcast and the texts stay in place; otherwise both sides are shuffled.
+    `results` is a stored table with at most one row per identity. While its files are small, all
+    texts stay in place. Beyond that, those that are likely to have a result are shuffled.
     """
     key, result = spare_name(documents, "_key"), spare_name(documents, "_result")
-    found, (doc_id, text_key) = F.col(result), identity()
-    packed = broadcast_if_small(results).select(F.struct("*").alias(result))
-    same = doc_id.eqNullSafe(found["doc_id"]) & (F.col(key) == found["text_key"])
-    joined = documents.withColumn(key, text_key).join(packed, same, "left")
-    return joined.withColumns(dict(derive(found))).drop(key, result)
+    doc_id, text_key = identity()
+    keyed, keys = documents.withColumn(key, text_key), {"doc_id": doc_id, "text_key": F.col(key)}
+    joined = with_matches(keyed, results, keys, result, keep_all=True)
+    return joined.withColumns(dict(derive(F.col(result)))).drop(key, result)
 
 
 def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     """Add `text` to the rows of a stored table of identities, once per row that holds the text."""
-    doc_id, text_key = identity()
-    texts = documents.select(doc_id, text_key, whole_text()).toDF("_id", "_key", "text")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))
-    return broadcast_if_small(wanted).join(texts, same).drop("_id", "_key")
+    texts = documents.select(*identity(), whole_text().alias("text"))
+    keys = {name: F.col(name) for name in IDENTITY}
+    return with_matches(texts, wanted, keys, "wanted", keep_all=False).select("wanted.*", "text")

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from tripyard.llm.cross_entropy import cross_entropy_difference
 from tripyard.llm.decontamination import with_benchmark_matches
-from tripyard.llm.documents import whole_text
+from tripyard.llm.documents import identity, whole_text
 from tripyard.llm.encoding import Encoding
 from tripyard.llm.jaccard_join import similarity_groups
 from tripyard.llm.line_dedup import remove_repeated_lines
 from tripyard.llm.mixing import mix_sources, repetition_rates
 from tripyard.llm.nearest import PostingIndex
+from tripyard.llm.runtime import stored
 from tripyard.llm.shingles import Similarity
+from tripyard.llm.sieve import with_matches
 from tripyard.llm.token_counts import with_token_counts
 from tripyard.llm.token_files import read_token_documents, write_token_files
 from tripyard.llm.toxicity import ToxicityModel
 from tripyard.llm.url_templates import ALLOW, BLOCK, Rule, judge_urls
-from tripyard.operators.joins import broadcast_if_small
 from tripyard.sources.dataset import table_path
 from tripyard.workspace import new_folder
 
@@ -90,10 +91,11 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled as good than like the corpus at large."""
     labels = corpus_table(spark, data_dir, "labels")
-    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").alias("good_id")).distinct()
+    doc_id, _ = identity()
+    good = stored(labels.where(F.col("quality") == 1).select(doc_id).distinct(), "good_ids")
     documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    marked = documents.join(broadcast_if_small(good), F.col("doc_id") == F.col("good_id"), "left")
-    return cross_entropy_difference(marked, F.col("good_id").isNotNull()).drop("text_key")
+    marked = with_matches(documents, good, {"doc_id": doc_id}, "good", keep_all=True)
+    return cross_entropy_difference(marked, F.col("good").isNotNull()).drop("text_key")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
