@@ -16,19 +16,22 @@ def is_within(one: str, other: str, edits: int) -> bool:
 
 
 def brute_force(rows, edits, min_chars):
+    def repeats(line: str, other: str) -> bool:
+        return is_within(line, other, edits if min(len(line), len(other)) >= min_chars else 0)
+
     earlier = []
     for doc_id, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            if len(line) < min_chars or not any(is_within(line, one, edits) for one in earlier):
+            if not line.strip() or not any(repeats(line, other) for other in earlier):
                 kept.append(line)
-            if len(line) >= min_chars:
+            if line.strip():
                 earlier.append(line)
         yield doc_id, "\n".join(kept)
 
 
-@pytest.mark.parametrize("edits", [0, 1, 2])
-def test_random_edits(frame, edits):
+@pytest.mark.parametrize(("edits", "min_chars"), [(0, 5), (1, 5), (2, 3)])
+def test_random_edits(frame, edits, min_chars):
     draw = random.Random(edits)
     bases = ["".join(draw.choices("ab😀é ", k=size)) for size in range(3, 43)]
 
@@ -39,8 +42,11 @@ def test_random_edits(frame, edits):
         return line
 
     rows = [(n, "\n".join(map(damaged, draw.choices(bases, k=5)))) for n in range(50)]
-    cleaned = remove_repeated_lines(frame(DOCUMENTS, *rows), edits, min_chars=5)
-    assert bag(cleaned.select("doc_id", "text")) == bag(brute_force(rows, edits, 5)) != bag(rows)
+    rows += [(n, f"Top\n\n \t    \nNo{n}") for n in (50, 51)]
+    cleaned = remove_repeated_lines(frame(DOCUMENTS, *rows), edits, min_chars)
+    found = bag(cleaned.select("doc_id", "text"))
+    assert found == bag(brute_force(rows, edits, min_chars))
+    assert (51, "\n \t    " + "\nNo51" * (min_chars > 4)) in found
 
 
 def test_odd_rows_long_lines_and_a_flood(frame):

@@ -66,24 +66,27 @@ def repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 20
     """Identity and `line_number` (from 0) of each line within `max_edits` of an earlier line.
 
     Edits insert, delete or replace a character. Earlier means a smaller `doc_id`, nulls last and
-    ties settled by the text's hash, or a smaller number in the same document. Lines of fewer than
-    `min_chars` characters, such as blank ones and headings, repeat by nature and take no part.
-    Long ones are compared whole.
+    ties settled by the text's hash, or a smaller number in the same document. A line of fewer than
+    `min_chars` characters must repeat exactly, because one edit turns "Step 1" into "Step 2". Long
+    lines are compared whole. Blank ones, of ASCII white space at most, are layout and always stay.
     """
     if not 0 <= max_edits < min_chars:
         raise ValueError("max_edits must be at least 0 and less than min_chars")
     texts = documents.select(*identity(), F.split(whole_text(), "\n").alias("lines"))
     numbered = texts.select(*IDENTITY, F.posexplode("lines").alias("line_number", "line"))
-    plans = _plans(_keyed(numbered.where(F.length("line") >= min_chars)), max_edits)
+    lines = _keyed(numbered.where(F.col("line").rlike(r"\S")))
+    plans = _plans(lines.withColumn("is_long", F.length("line") >= min_chars), max_edits)
 
-    # With one block more than there are gaps, some block is always left.
-    plans = _narrowed(plans, F.ceil(F.col("length") / (max_edits + 1)), max_edits)
+    # With one block more than there are gaps, some block is always left. Blocks of two characters
+    # or more can hold all gaps, so that every line has the plan that is marked `once`.
+    width = F.greatest(F.ceil(F.col("length") / (max_edits + 1)), F.lit(2))
     once = (sum(map(F.col, _plan_columns(max_edits)), F.lit(0)) == 0).alias("once")
-    parts = stored(plans.select("key", "place", *_LINE_KEY, once), "line_parts")
+    parts = _narrowed(plans, width, max_edits).select("key", "place", *_LINE_KEY, "is_long", once)
+    parts = stored(parts.where("is_long OR once"), "line_parts")
 
     places = _exact_copies(parts.where("once").select("place", *_LINE_KEY))
     if max_edits:
-        places = places.union(_near_copies(_suspects(parts, documents), max_edits))
+        places = places.union(_near_copies(_suspects(parts.where("is_long"), documents), max_edits))
     return places.select("place.*").drop("lacks_id").distinct()
 
 
