@@ -2,10 +2,12 @@
 
 import math
 import re
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.sinks.tables import Table
 from tripyard.warehouse.scans import scan_metrics
@@ -73,6 +75,23 @@ def shuffled_rows(frame: DataFrame) -> list[int]:
     return [round(float(rows)) for rows in re.findall(r"ShuffleQueryStage.*rowCount=(.*)\)", plan)]
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of the shuffle files that an action adds to a local session."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files() -> set[Path]:
+        folders = map(Path, disks.localDirsString())
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    before, total = files(), 0
+    action()
+    for file in files() - before:
+        # Spark removes the files of finished shuffles at any time.
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
 def files_of(table: Table) -> set[str]:
     """The table's data files. Every write gives its files new names."""
     return set(table.scan().inputFiles())

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import duck, files_of, final_plan, rows_of, scan_metric
+from tests.compare import duck, files_of, final_plan, rows_of, scan_metric, shuffled_bytes
 from tests.settings import NO_AUTOMATIC_BROADCAST, session_settings
 from tripyard import storage
 from tripyard.ingest import api_rides, conversion, csv_load, file_load, metrics, queries, validated
@@ -90,6 +90,22 @@ def test_a_restarted_backfill_equals_loading_each_file_in_order(merge, stop_afte
     assert figures == [(2, 2, 1), (3, 1, 1), (0, 0, 0)]
 
 
+def test_a_restart_shuffles_little_more_than_the_ids_it_compares(spark, merge, tmp_path):
+    for month, goal in (("2021-05", 71), ("2021-06", 72)):
+        write_month(tmp_path, f"{month}.csv", *(line(1, origin, goal) for origin in range(5000)))
+    merge.backfill(last=date(2021, 5, 1))
+    compared_ids, id_length = 15_000, 32
+    assert shuffled_bytes(spark, merge.backfill) < 1.25 * compared_ids * id_length
+    assert merge.stored().count() == 10_003
+
+
+def test_a_restart_takes_what_a_loaded_file_has_gained(merge, tmp_path):
+    merge.backfill().collect()
+    write_month(tmp_path, "2021-01.csv", line(), line(), line(vendor=2), line(vendor=3))
+    figures = [row[2:] for row in rows_of(merge.backfill())]
+    assert figures == [(4, 3, 2), (3, 1, 1), (0, 0, 0)]
+
+
 def test_a_flood_of_copies_goes_in_whole_and_is_written_by_many_tasks(spark, merge, tmp_path):
     others = (line(origin=number) for number in range(100, 6100))
     write_month(tmp_path, "2021-05.csv", *[line()] * 3000, *others)

@@ -68,6 +68,18 @@ def test_insert_new_takes_a_key_from_its_first_load(table, frame):
     assert notes(table) == [(1, "old"), (2, "old"), (3, "old"), (4, "a"), (5, "b")]
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**30])
+def test_insert_new_matches_null_keys_and_takes_a_null_load_last(
+    table, frame, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr("tripyard.operators.joins.BROADCAST_LIMIT_BYTES", broadcast_limit)
+    offers = [(1, None), (2, "c"), (4, None), (4, "b"), (5, None), (None, "b"), (None, "a")]
+    batch = frame(SCHEMA, *((key, MARCH, note) for key, note in offers))
+    for _ in range(2):
+        loads.insert_new(batch, table, ["id"], load_order="note")
+    assert notes(table) == [(1, "old"), (2, "old"), (3, "old"), (4, "b"), (5, None), (None, "a")]
+
+
 def test_upsert_rewrites_only_the_partitions_it_touches(table, frame):
     before = files_of(table)
     loads.upsert(frame(SCHEMA, (3, None, None), (4, FEBRUARY, "new")), table, ["id", "at"])

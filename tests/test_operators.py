@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import final_plan, rows_of, shuffled_rows
 from tests.settings import NO_AUTOMATIC_BROADCAST, session_settings
-from tripyard.operators.joins import broadcast_if_small, missing_from, with_lookup
+from tripyard.operators.joins import broadcast_if_small, missing_from, with_lookup, without_listed
 from tripyard.operators.ranking import keep_first, largest, leaderboard, smallest
 from tripyard.operators.reshape import summary_rows, union_all
 from tripyard.operators.running import range_bounds, with_earlier_maximum
@@ -67,6 +67,15 @@ def test_a_flood_in_one_input_task_is_never_shuffled(spark, hot, kept):
     assert shuffled_rows(unseen) and max(shuffled_rows(unseen)) == 40_000
 
 
+def test_a_long_list_of_keys_shuffles_only_the_rows_it_may_concern(spark, monkeypatch):
+    monkeypatch.setattr("tripyard.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    rows = spark.range(60_000).selectExpr("int(id) AS key")
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST):
+        kept = without_listed(rows, spark.range(0, 60_000, 100).toDF("key"))
+        assert rows_of(kept) == [(key,) for key in range(60_000) if key % 100]
+    assert max(shuffled_rows(kept)) < 3000
+
+
 def test_lookups_keep_unmatched_rows(frame):
     rows, lookup = frame("id int", (1,), (9,), (None,)), frame("id int, name string", (1, "one"))
     labelled = with_lookup(rows, "id", lookup, "id", label="name")

@@ -1,6 +1,7 @@
 """Idempotent loading of monthly CSV files: a row goes in only if its id is not stored yet."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +12,23 @@ from tripyard.functions.numbers import plain_text
 from tripyard.functions.times import month_of, time_text
 from tripyard.operators.reshape import count_by
 from tripyard.schemas import DATE, TEXT, Service, record
-from tripyard.session import literal_rows
-from tripyard.sinks.arrangement import in_ranges
+from tripyard.session import literal_rows, separate_session
+from tripyard.sinks.arrangement import BYTES_PER_TASK, in_ranges
 from tripyard.sinks.loads import insert_new
 from tripyard.sinks.partitions import by_column
 from tripyard.sinks.tables import Database, PartitionKey, Table
 from tripyard.sources.csv_files import read_csv
 from tripyard.sources.monthly import MonthlyFiles, file_name, source_month
 
+# Hexadecimal ids are most of a stored row. Zstandard halves them, which Snappy cannot.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(BYTES_PER_TASK)}
+
+# Rows take several times their stored size in memory, so larger tasks would sort them on disk.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": str(BYTES_PER_TASK),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(BYTES_PER_TASK),
+}
+
 
 def unique_row_id(service: Service, separator: str = "") -> Column:
     """A trip's id: the hash of its vendor, times, locations, fare and distance."""
@@ -84,12 +94,14 @@ class MonthlyMerge:
     def target(self) -> Table:
         """The table of loaded rows."""
         name = f"{self.service.name}_merged"
-        return self.database.table(name, by_column("trip_month"), arrange=in_ranges)
+        table = self.database.table(name, by_column("trip_month"), arrange=self._in_ranges)
+        return replace(table, parquet_options=_PARQUET_OPTIONS)
 
     @property
     def staging(self) -> Table:
-        """Holds the files being loaded, parsed and hashed once. It is empty between loads."""
-        return self.database.table(f"{self.service.name}_merge_staging")
+        """Holds the files being loaded, parsed and with their ids. It is empty between loads."""
+        table = self.database.table(f"{self.service.name}_merge_staging")
+        return replace(table, parquet_options=_PARQUET_OPTIONS)
 
     def stored(self) -> DataFrame:
         """The loaded rows, each with its id and the name of its file."""
@@ -122,8 +134,7 @@ class MonthlyMerge:
                 for name, month, rows in count_by(staged, "filename", "trip_month").collect():
                     file_rows[name] = file_rows.get(name, 0) + rows
                     months.add((month,))
-                order = "filename" if len(paths) > 1 else None
-                insert_new(staged, self.target, ["unique_row_id", "trip_month"], load_order=order)
+                self._merge_staged()
             finally:
                 self.staging.clear()
         return self._report(file_rows, months)
@@ -135,6 +146,22 @@ class MonthlyMerge:
         identified = with_identity(trips, service, source_month(), extension)
         return identified.withColumn("trip_month", month)
 
+    def _merge_staged(self) -> None:
+        spark = separate_session(self.database.spark, _TASK_SIZES)
+        insert_new(
+            replace(self.staging, spark=spark).read(),
+            replace(self.target, spark=spark),
+            ["unique_row_id", "trip_month"],
+            load_order="filename",
+            short_forms={"unique_row_id": F.unhex("unique_row_id")},
+        )
+        self.target.refresh()
+
+    def _in_ranges(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Ids follow from the other columns, so they are hashed again rather than shuffled."""
+        dealt = in_ranges(rows.drop("unique_row_id"), order)
+        return dealt.withColumn("unique_row_id", unique_row_id(self.service)).select(*rows.columns)
+
     def _report(self, file_rows: dict[str, int], months: set[PartitionKey]) -> DataFrame:
         files = literal_rows(
             self.database.spark,
@@ -144,7 +171,8 @@ class MonthlyMerge:
         touched = self.target.read_partitions(months)
         from_files = touched.where(F.col("filename").isin(list(file_rows)))
         stored = from_files.groupBy("filename").agg(
-            F.count("*").alias("stored_rows"), F.count_distinct("unique_row_id").alias("stored_ids")
+            F.count("*").alias("stored_rows"),
+            F.count_distinct(F.unhex("unique_row_id")).alias("stored_ids"),
         )
         report = files.join(stored, "filename", "left").fillna(0)
         return report.select(*files.columns, "stored_rows", "stored_ids")

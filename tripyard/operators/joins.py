@@ -11,6 +11,9 @@ BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
 # A key is hot if it has about two of this many parts of all rows, and at least this many rows.
 HOT_KEY_PARTS = 1000
 
+# With one key to a 64-bit word, one row in 64 is suspected by mistake. A full bitmap suspects more.
+MAX_BITMAP_WORDS = 1 << 21
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a plan's size, which is huge where it knows nothing."""
@@ -88,3 +91,24 @@ def missing_from(
     if skewed:
         return filter_by_keys(rows, known, "left_anti")
     return join_summary(rows, known, keys, "left_anti")
+
+
+def without_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """`missing_from` for keys that few of the rows have. `listed` should be cached or stored.
+
+    A short list is broadcast. Of a longer one a bitmap of its hashes is broadcast instead, and only
+    the rows whose bit is set are shuffled and compared.
+    """
+    keys, count = listed.columns, listed.count()
+    if not count:
+        return rows
+    if estimated_bytes(listed) <= BROADCAST_LIMIT_BYTES:
+        return join_summary(rows, F.broadcast(listed), keys, "left_anti")
+
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.shiftrightunsigned(digest, 6) % min(count, MAX_BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    cleared = missing_from(rows.join(bitmap, is_set, "left_semi"), listed, keys, skewed=True)
+    return rows.join(bitmap, is_set, "left_anti").union(cleared)

@@ -4,14 +4,14 @@ Parquet tables have no MERGE or DELETE, so a load reads the partitions that its
 overwrites or extends those. Its cost follows the size of the batch, not that of the table.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.times import Moment, in_interval, time_literal
-from tripyard.operators.joins import filter_by_keys, join_summary, missing_from
+from tripyard.operators.joins import join_summary, missing_from, without_listed
 from tripyard.operators.reshape import union_all
 from tripyard.session import cached
 from tripyard.sinks.tables import PartitionKey, Table
@@ -20,24 +20,36 @@ _PROGRESS, _FINISHED = "tripyard.merge_progress", "finished"
 
 
 def insert_new(
-    batch: DataFrame, table: Table, keys: Sequence[str], load_order: str | None = None
+    batch: DataFrame,
+    table: Table,
+    keys: Sequence[str],
+    load_order: str | None = None,
+    short_forms: Mapping[str, Column] | None = None,
 ) -> None:
     """Append the rows whose key is not stored yet. Repeats inside one load all go in.
 
     With `load_order`, the batch stands for one load per value of that column, in ascending order,
     and each key is taken only from the first load that has it.
+
+    The keys are compared apart from their rows, in one shuffle, and a load without a new key is
+    left out whole. `short_forms` gives key columns a lossless form that is cheaper to shuffle.
     """
     table.create(batch.schema)
     if _key_fixes_partition(table, keys):
         stored = table.read_partitions(table.partitions_of(batch))
     else:
         stored = table.read()
-    if load_order is None:
-        table.append(missing_from(batch, stored, keys, skewed=True))
-    else:
-        first_loads = batch.groupBy(*keys).agg(F.min(load_order).alias(load_order))
-        admitted = missing_from(first_loads, stored, keys)
-        table.append(filter_by_keys(batch, admitted, "left_semi"))
+    compared = {f"_key_{key}": (short_forms or {}).get(key, F.col(key)) for key in keys}
+    offered = batch.withColumns(compared | {"_load": F.col(load_order) if load_order else F.lit(0)})
+    known = stored.withColumns(compared).select(*compared)
+    with cached(_verdicts(offered, known)) as verdicts:
+        adding = {load for (load,) in verdicts.where("_admitted").select("_load").collect()}
+        if not adding:
+            return
+        adds = F.col("_load").isin(sorted(adding - {None}))
+        rows = offered.where(adds | F.col("_load").isNull() if None in adding else adds)
+        refused = verdicts.where("NOT _admitted").drop("_admitted")
+        table.append(without_listed(rows, refused).drop(*refused.columns))
 
 
 def upsert(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
@@ -119,6 +131,27 @@ def refill_with_backup(batch: DataFrame, table: Table, label: str) -> Table:
     return backup
 
 
+def _verdicts(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """An `_admitted` row for each `_load` that adds a key, and a row for each key it is refused."""
+    keys, load = known.columns, F.col("_load")
+    # A stored key makes a null claim, which sorts first. The claim of a null load sorts last.
+    claims = offered.select(*keys, F.struct(load.isNull().alias("last"), load).alias("_claim"))
+    ranked = F.sort_array(F.collect_set(F.struct("_claim")))
+    outcomes = (
+        union_all([claims, known])
+        .groupBy(*keys)
+        .agg(ranked.alias("_claims"))
+        .select(*keys, F.posexplode_outer("_claims._claim").alias("_place", "_claim"))
+        .where(F.col("_claim").isNotNull())
+        .select(*keys, "_claim._load", (F.col("_place") == 0).alias("_admitted"))
+    )
+    adding = outcomes.where("_admitted").select("_load").distinct()
+    refused = join_summary(
+        outcomes.where("NOT _admitted"), F.broadcast(adding), ["_load"], "left_semi"
+    )
+    return union_all([refused, adding.withColumn("_admitted", F.lit(True))])
+
+
 def _key_fixes_partition(table: Table, keys: Sequence[str]) -> bool:
     return bool(table.partitions) and all(part.source in keys for part in table.partitions)
 
