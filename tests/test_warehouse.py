@@ -6,7 +6,7 @@ from itertools import pairwise
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import files_of, rows_of, scan_metric
+from tests.compare import files_of, rows_of, scan_metric, shuffled_bytes
 from tests.settings import session_settings
 from tripyard.schemas import FOR_HIRE, YELLOW
 from tripyard.sinks.definitions import Definitions, attach
@@ -152,6 +152,33 @@ def test_even_files_overwrite_and_ignore_skew(spark, tmp_path):
     assert report == [(number, 1000, size) for number, size in enumerate(sizes, start=1)]
 
 
+def test_even_files_fetch_far_less_than_a_shuffle_of_rows(spark, data_dir, tmp_path):
+    trips, folder = read_trips(spark, data_dir, YELLOW), str(tmp_path / "even")
+    one_by_one = trips.repartition(4)
+    as_rows = shuffled_bytes(spark, one_by_one.collect)
+    assert shuffled_bytes(spark, lambda: write_even_files(trips, folder, 4)) < 0.6 * as_rows
+    assert rows_of(spark.read.parquet(folder)) == rows_of(trips)
+
+
+@pytest.mark.parametrize("count", [0, 100])
+def test_even_files_keep_types_and_balance_over_many_deals(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("tripyard.sinks.files.BYTES_PER_DEAL", 1)
+    rows = spark.range(0, count, 1, 1).selectExpr(
+        "id AS `trip.id`",
+        "map('stops', array(id, NULL)) AS route",
+        "named_struct('fare', CAST(id / 4 AS decimal(18, 3))) AS paid",
+        "timestamp_seconds(id) AS instant",
+        "TIMESTAMP_NTZ '2024-03-10 02:30:00' AS skipped_hour",
+        "parse_json(string(id)) AS extra",
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        write_even_files(rows, str(tmp_path / "even"), 4)
+    written = spark.read.parquet(str(tmp_path / "even"))
+    assert written.dtypes == rows.dtypes
+    assert sorted(written.toJSON().collect()) == sorted(rows.toJSON().collect())
+    assert set(rows_of(file_sizes(spark, str(tmp_path / "even")), "row_count")) == {(count // 4,)}
+
+
 def test_file_size_report_accounts_for_every_trip(spark, any_dir):
     files = queries.repartition_file_sizes(spark, any_dir).collect()
     total = read_trips(spark, any_dir, YELLOW).count()

@@ -1,16 +1,40 @@
 """Parquet folders for consumers outside the catalog."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from tripyard.operators.reshape import count_by
+from tripyard.schemas import TEXT
 
 BYTES_PER_MIB = 1024 * 1024
 
+# A task gathers this much before it deals, so that each file's share is worth compressing.
+BYTES_PER_DEAL = 16 * BYTES_PER_MIB
+
 
 def write_even_files(rows: DataFrame, path: str, files: int) -> None:
-    """Overwrite a folder with `files` files. Rows are dealt out in turn, so values cannot skew."""
-    rows.repartition(files).write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
+    """Overwrite a folder with `files` files. Rows are dealt out in turn, so values cannot skew.
+
+    One task writes each file and must fetch all its rows. They therefore cross the shuffle in
+    parcels of compressed columns, which are far smaller than the same rows one by one.
+    """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in batch["parcel"]:
+                yield from pa.ipc.open_stream(parcel.as_py())
+
+    # `mapInArrow` cannot find columns with a dot in their name.
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    parcels = _parcels(plain, files).repartitionById(files, "file")
+    dealt = parcels.mapInArrow(unpack, plain.schema).toDF(*rows.columns)
+    dealt.write.option("maxRecordsPerFile", 0).parquet(path, mode="overwrite")
 
 
 def file_sizes(spark: SparkSession, path: str) -> DataFrame:
@@ -29,3 +53,41 @@ def file_sizes(spark: SparkSession, path: str) -> DataFrame:
         F.avg(size_mib).over(all_files).alias("mean_size_mib"),
         F.sum("row_count").over(all_files).alias("total_rows"),
     )
+
+
+def _parcels(rows: DataFrame, files: int) -> DataFrame:
+    """Each task's rows, dealt out in turn, as Arrow streams with the number of their file."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= BYTES_PER_DEAL:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, size = [], 0
+        if held:
+            yield pa.Table.from_batches(held).combine_chunks()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        turn = TaskContext.get().partitionId()
+        for table in gather(batches):
+            for first in range(min(files, len(table))):
+                parcel = pa.BufferOutputStream()
+                with pa.ipc.new_stream(parcel, table.schema, options=options) as writer:
+                    writer.write_table(table.take(np.arange(first, len(table), files)))
+                file = pa.array([(turn + first) % files], pa.int32())
+                yield pa.record_batch({"file": file, "parcel": [parcel.getvalue().to_pybytes()]})
+            turn += len(table)
+
+    # Dealt in an order of their own, rows go to the same files when a task is repeated. Maps and
+    # variants have no hash, so they and what may hold them are hashed as text.
+    values = (
+        F.col(column.name)
+        if isinstance(column.dataType, AtomicType) and column.dataType != VariantType()
+        else F.col(column.name).cast(TEXT)
+        for column in rows.schema
+    )
+    ordered = rows.sortWithinPartitions(F.xxhash64(*values))
+    return ordered.mapInArrow(pack, "file int, parcel binary")
